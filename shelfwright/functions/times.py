@@ -15,6 +15,7 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 DAYS_PER_WEEK = 7
 HEAD_OFFICE_ZONE = "America/New_York"
+_SECONDS_PER_SLICE = 600
 
 
 def moment(value: datetime) -> Column:
@@ -44,6 +45,11 @@ def hour_start(time: Column) -> Column:
     return plus_hours(time.cast("date").cast("timestamp_ntz"), F.hour(time))
 
 
+def time_slice(time: Column) -> Column:
+    """A number that rises with ``time`` every ten minutes, for slicing series of any density."""
+    return F.floor((time - moment(datetime(1970, 1, 1))).cast("long") / _SECONDS_PER_SLICE)
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.trunc(day.cast("date"), "week")

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the jobs. Results do not depend on any of them."""
+"""Spark settings that suit the jobs. They change plans and speed, never results."""
 
 from __future__ import annotations
 
@@ -6,19 +6,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
+# These only take effect when a session starts.
+STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TUNING = {
+    # Parquet shrinks these tables up to a hundredfold, so file size vouches only for very small ones.
+    # Larger sides are broadcast or hashed once their shuffled size is measured, and merged otherwise.
+    "spark.sql.autoBroadcastJoinThreshold": "256KB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "4MB",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Daily stock is partitioned by variant. Joins on the variant and more leave it where it is.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those ``TUNING`` settings that the session's owner has not chosen."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("shelfwright").config(map={**RECOMMENDED, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("shelfwright").config(map={**STARTUP, **(config or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())

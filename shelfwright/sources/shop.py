@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from functools import cache
+from functools import cache, reduce
+from itertools import pairwise
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.files import SharedPath
 from shelfwright.functions.times import moment
+from shelfwright.session import tune
 from shelfwright.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, schema_problems
 
 MONTHLY_BORDERS = (datetime(2020, 10, 1), datetime(2020, 11, 1))
 
+# A stock feed below this size is read by a task or two, which would then sort it alone.
+_SMALL_FEED_BYTES = 8 * 2**20
+
 
 class SourceSchemaError(ValueError):
     """A source table is absent, lacks a column or holds one of the wrong type."""
@@ -40,6 +46,21 @@ def check_schemas(spark: SparkSession, folder: str, tables: Iterable[str] = tupl
         raise SourceSchemaError("; ".join(problems))
 
 
+def fingerprint(spark: SparkSession, folder: str) -> list[list[int]]:
+    """The size and last change of every source table, to tell whether two runs saw the same files."""
+    paths = [SharedPath(spark, table_path(folder, table)) for table in SCHEMAS]
+    return [[path.size(), path.modified_at()] for path in paths]
+
+
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A source table, read with its declared schema."""
+    path = table_path(folder, table)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    if table == "inventory_levels" and SharedPath(spark, path).is_file_below(_SMALL_FEED_BYTES):
+        return rows.repartition("inventory_item_id", "location_id")
+    return rows
+
+
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The files that land in a source table's folder, as a stream."""
     return spark.readStream.schema(SCHEMAS[table]).parquet(table_path(folder, table))
@@ -56,8 +77,9 @@ class Sources:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Sources:
-        """The tables of a source folder, read with their declared schemas."""
-        return cls(lambda table: spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table)))
+        """The tables of a source folder. Also fills in the session's unset tuning, see ``session``."""
+        tune(spark)
+        return cls(lambda table: read_table(spark, folder, table))
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
@@ -70,15 +92,20 @@ class Sources:
         """The rows that had arrived at or before a UTC time."""
         return self._arrived(lambda arrival: arrival <= moment(time))
 
+    def arrived_between(self, start: datetime | None, end: datetime | None) -> Sources:
+        """The rows that arrived from ``start`` up to, but not at, ``end``. ``None`` leaves a side open."""
+        batch = self._arrived(lambda arrival: arrival >= moment(start)) if start else self
+        return batch._arrived(lambda arrival: arrival < moment(end)) if end else batch
+
     def batches(self, borders: Sequence[datetime] = MONTHLY_BORDERS) -> list[Sources]:
         """The rows split by arrival time. Each border begins a new batch."""
+        return [self.arrived_between(*span) for span in pairwise([None, *sorted(borders), None])]
 
-        def between(start: datetime | None, end: datetime | None) -> Sources:
-            batch = self._arrived(lambda arrival: arrival >= moment(start)) if start else self
-            return batch._arrived(lambda arrival: arrival < moment(end)) if end else batch
-
-        ordered = sorted(borders)
-        return [between(start, end) for start, end in zip([None, *ordered], [*ordered, None])]
+    def last_arrival(self, tables: Sequence[str]) -> datetime | None:
+        """When the newest row of these tables arrived, if they have any."""
+        arrivals = reduce(DataFrame.union, [self[table].select(ARRIVAL_COLUMNS[table]) for table in tables])
+        newest = arrivals.agg(F.max(arrivals.columns[0]).cast("string")).first()[0]
+        return datetime.fromisoformat(newest) if newest else None
 
     def _arrived(self, condition: Callable[[Column], Column]) -> Sources:
         def open_table(table: str) -> DataFrame:
