@@ -27,6 +27,14 @@ MARKET_CODES = {
 }
 
 _TRACKED = ["macro_category", "micro_category", "target_selection", "qty_per_bin", "qty_of_bins"]
+_PREFERENCE = [
+    "qty_of_bins",
+    "qty_per_bin",
+    "product_name",
+    "macro_category",
+    "micro_category",
+    "target_selection",
+]
 
 
 def is_listing() -> Column:
@@ -45,24 +53,26 @@ def target_quantity() -> Column:
 
 
 def chosen_loads(loads: DataFrame) -> DataFrame:
-    """The last load of each UTC day, and the day on which the next chosen load ``replaced`` it.
+    """The last load of each UTC day, ``snapshot_date``, and the day on which the next one ``replaced`` it.
 
     A day whose last load lists nothing has no catalog, even if an earlier load did. There is one row
     per day at most.
     """
-    last_of_day = (
-        loads.groupBy("load_date")
-        .agg(F.bool_or(is_listing()).alias("usable"))
-        .groupBy(F.col("load_date").cast("date").alias("day"))
-        .agg(F.max("load_date").alias("load_date"), F.max_by("usable", "load_date").alias("usable"))
+    days = loads.groupBy(F.expr("date(load_date) AS snapshot_date")).agg(
+        F.expr("max(load_date) AS load_date"), F.max(F.when(is_listing(), F.col("load_date"))).alias("usable")
     )
-    replaced = F.lead("day").over(Window.orderBy("day")).alias("replaced")
-    return broadcast_if_small(last_of_day.where("usable").select("load_date", replaced))
+    chosen = days.where("load_date = usable").select(
+        "load_date",
+        "snapshot_date",
+        head_office_time(F.col("load_date")).alias("load_timestamp"),
+        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("replaced"),
+    )
+    return broadcast_if_small(chosen)
 
 
 def load_in_force(chosen: DataFrame, day: Column) -> DataFrame:
     """The newest of the chosen loads on or before a day, if there is one."""
-    return chosen.where((F.col("load_date").cast("date") <= day) & F.coalesce(F.col("replaced") > day, F.lit(True)))
+    return chosen.where((F.col("snapshot_date") <= day) & (F.isnull("replaced") | (F.col("replaced") > day)))
 
 
 def daily_snapshots(loads: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -70,10 +80,10 @@ def daily_snapshots(loads: DataFrame, chosen: DataFrame) -> DataFrame:
     codes = F.map_from_arrays(F.lit(list(MARKET_CODES)), F.lit(list(MARKET_CODES.values())))
     return (
         loads.where(is_listing())
-        .join(chosen, "load_date", "left_semi")
+        .join(chosen, "load_date")
         .select(
-            head_office_time(F.col("load_date")).alias("load_timestamp"),
-            F.col("load_date").cast("date").alias("date"),
+            "load_timestamp",
+            F.col("snapshot_date").alias("date"),
             "variant_id",
             "product_name",
             assigned("macro_category"),
@@ -89,11 +99,8 @@ def daily_snapshots(loads: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def fill_days(snapshots: DataFrame, chosen: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per calendar day and listing of the newest snapshot. Of rival rows, the roomiest wins."""
-    preference = ["qty_of_bins", "qty_per_bin", "product_name", *_TRACKED[:3]]
-    settled = greatest_per_key(snapshots, LISTING_DAY, preference, F.count("*").alias("versions"))
-    in_force = settled.withColumnRenamed("date", "snapshot_date").join(
-        chosen.selectExpr("date(load_date) AS snapshot_date", "replaced"), "snapshot_date"
-    )
+    settled = greatest_per_key(snapshots, LISTING_DAY, _PREFERENCE, F.count("*").alias("versions"))
+    in_force = settled.withColumnRenamed("date", "snapshot_date").join(chosen, "snapshot_date")
     until = F.coalesce(F.date_sub("replaced", 1), calendar.last_day)
     return calendar.expand(in_force, F.col("snapshot_date"), until).select(
         "date", "variant_id", "msa", "snapshot_date", "versions", "product_name", *_TRACKED

@@ -36,10 +36,10 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def is_file_below(self, size: int) -> bool:
-        """Whether this is a single file of fewer bytes than ``size``. Folders are not listed."""
+    def file_size(self) -> int | None:
+        """The bytes in this file, or None for a folder, which is not listed."""
         status = self._system.getFileStatus(self._path)
-        return status.isFile() and status.getLen() < size
+        return status.getLen() if status.isFile() else None
 
     def modified_at(self) -> int:
         """When this file or folder last changed, in milliseconds since 1970."""

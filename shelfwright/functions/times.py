@@ -25,7 +25,7 @@ def moment(value: datetime) -> Column:
 
 def plus_hours(time: Column, hours: Column | int) -> Column:
     """``time`` moved by a signed number of hours."""
-    return time + F.make_dt_interval(hours=F.lit(hours))
+    return time + F.lit(hours).cast("interval hour")
 
 
 def head_office_time(utc: Column) -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 STARTUP = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One report generates more classes than the default cache holds, and each is slow until compiled hot.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,12 +5,13 @@ All of these run inside ``Target.publishing``, and create the table if it is not
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from shelfwright.operators.joins import matching, not_matching
 from shelfwright.sinks.target import Table, Target
+from shelfwright.workspace import side_by_side
 
 
 def lookup(target: Target, table: Table, keys: DataFrame) -> DataFrame:
@@ -38,9 +39,13 @@ def upsert(target: Target, table: Table, rows: DataFrame, keys: DataFrame) -> No
     target.write(table, not_matching(target.read(table, touched), keys).unionByName(rows), replacing=touched)
 
 
-def append_unseen(target: Target, table: Table, rows: DataFrame) -> DataFrame:
-    """Add the distinct rows that the table lacks, and return them. Nothing stored is rewritten."""
-    unseen = rows.distinct()
-    if target.has(table):
-        unseen = not_matching(unseen, target.read(table, table.partitions_of(rows)))
-    return target.write(table, unseen, replacing=())
+def append_unseen(target: Target, additions: Mapping[Table, DataFrame]) -> list[DataFrame]:
+    """Add to each table the distinct rows that it lacks, and return those. Nothing stored is rewritten."""
+
+    def append(table: Table) -> DataFrame:
+        unseen = additions[table].distinct()
+        if target.has(table):
+            unseen = not_matching(unseen, target.read(table, table.partitions_of(additions[table])))
+        return target.write(table, unseen, replacing=())
+
+    return side_by_side(target.spark, append, additions)

@@ -33,6 +33,10 @@ _IDS_PER_BLOCK = 2**25
 _BLOCKS = 256
 
 
+class UnpublishedTableError(LookupError):
+    """A table was asked for that the target does not hold."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name and how its files are split into folders.
@@ -96,7 +100,7 @@ class Target:
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those of some partitions. Later writes do not change the result."""
         if not self.has(table):
-            raise LookupError(f"table {table.name} has not been published in {self.folder}")
+            raise UnpublishedTableError(f"table {table.name} has not been published in {self.folder}")
         folders = self._state["tables"][table.name]["folders"]
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]

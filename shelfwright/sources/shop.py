@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import cache, reduce
 from itertools import pairwise
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +14,18 @@ from shelfwright.files import SharedPath
 from shelfwright.functions.times import moment
 from shelfwright.session import tune
 from shelfwright.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, schema_problems
+from shelfwright.workspace import side_by_side
 
 MONTHLY_BORDERS = (datetime(2020, 10, 1), datetime(2020, 11, 1))
 
-# A stock feed below this size is read by a task or two, which would then sort it alone.
-_SMALL_FEED_BYTES = 8 * 2**20
+_ONE_TASK_BYTES = 256 * 2**10
+_FEW_SPLITS_BYTES = 8 * 2**20
+# The keys by which the tables that are costly to clean are first grouped.
+_FIRST_KEYS = {
+    "inventory_levels": ("inventory_item_id", "location_id"),
+    "catalog_loads": ("variant_id",),
+    "order_lines": ("id",),
+}
 
 
 class SourceSchemaError(ValueError):
@@ -36,12 +42,14 @@ def check_schemas(spark: SparkSession, folder: str, tables: Iterable[str] = tupl
 
     Reading with a declared schema turns a missing column into nulls, so jobs check before they write.
     """
-    problems = []
-    for table in tables:
-        try:
-            problems += schema_problems(table, spark.read.parquet(table_path(folder, table)).schema)
-        except AnalysisException as error:
-            problems.append(f"{table} cannot be read ({error.getCondition()})")
+
+    def inspect(table: str) -> list[str]:
+        path = table_path(folder, table)
+        if not SharedPath(spark, path).exists():
+            return [f"{table} is missing"]
+        return schema_problems(table, spark.read.parquet(path).schema)
+
+    problems = [problem for found in side_by_side(spark, inspect, tables) for problem in found]
     if problems:
         raise SourceSchemaError("; ".join(problems))
 
@@ -53,12 +61,18 @@ def fingerprint(spark: SparkSession, folder: str) -> list[list[int]]:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A source table, read with its declared schema."""
+    """A source table, read with its declared schema.
+
+    A single small file gets one task however it is read. A tiny one is declared a single partition, which
+    spares its lookups their shuffles; a larger one is shared out at once, so that no core stays idle.
+    """
     path = table_path(folder, table)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    if table == "inventory_levels" and SharedPath(spark, path).is_file_below(_SMALL_FEED_BYTES):
-        return rows.repartition("inventory_item_id", "location_id")
-    return rows
+    rows, size = spark.read.schema(SCHEMAS[table]).parquet(path), SharedPath(spark, path).file_size()
+    if size is None or size > _FEW_SPLITS_BYTES:
+        return rows
+    if size < _ONE_TASK_BYTES:
+        return rows.coalesce(1)
+    return rows.repartition(*_FIRST_KEYS[table]) if table in _FIRST_KEYS else rows
 
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -32,7 +32,7 @@ _LINE_ARRIVALS = Table.by_id("unmatched_lines_lines", "order_id")
 
 def _merge_alerts(target: Target, batch: Stages) -> None:
     """Redo a shelf's alerts from its earliest new reading on, starting at the one reading before that."""
-    new = append_unseen(target, _READINGS, batch.readings)
+    (new,) = append_unseen(target, {_READINGS: batch.readings})
     if not target.has(_ALERTS):
         target.write(_ALERTS, alerts(new))
         return
@@ -71,8 +71,7 @@ def _merge_unmatched(target: Target, batch: Stages) -> None:
     """Judge anew the lines of every order that the batch mentions."""
     order_rows = batch.sources["shop_orders"].selectExpr("id AS order_id", "synced_at")
     line_rows = batch.sources["order_lines"].selectExpr("id AS line_id", "_sdc_source_key_id AS order_id", "synced_at")
-    new_orders = append_unseen(target, _ORDER_ARRIVALS, order_rows)
-    new_lines = append_unseen(target, _LINE_ARRIVALS, line_rows)
+    new_orders, new_lines = append_unseen(target, {_ORDER_ARRIVALS: order_rows, _LINE_ARRIVALS: line_rows})
 
     touched = new_orders.select("order_id").union(new_lines.select("order_id")).distinct()
     with cached(touched):

@@ -42,9 +42,9 @@ _HOURLY_IDS = Table("hourly_orders_ids", partition_by="utc_date", derived_from="
 
 def _merge_facts(target: Target, batch: Stages) -> None:
     """Settle anew every line that has a new version, or whose order or refunds have one."""
-    new_orders = append_unseen(target, _FACT_ORDERS, batch.sources["shop_orders"])
-    new_lines = append_unseen(target, _FACT_LINES, batch.sources["order_lines"])
-    new_refunds = append_unseen(target, _FACT_REFUNDS, batch.sources["refund_lines"])
+    ledgers = zip((_FACT_ORDERS, _FACT_LINES, _FACT_REFUNDS), ORDER_TABLES)
+    arrivals = {ledger: batch.sources[feed] for ledger, feed in ledgers}
+    new_orders, new_lines, new_refunds = append_unseen(target, arrivals)
     if not target.has(_FACTS):
         target.write(_FACTS, line_facts(new_orders, new_lines, new_refunds, batch.rules))
         return
@@ -65,9 +65,12 @@ def _merge_facts(target: Target, batch: Stages) -> None:
 def _merge_sales(target: Target, batch: Stages) -> None:
     """Take back what the orders concerned have counted so far, and add what they count now."""
     before = target.as_published()
-    new_orders = append_unseen(target, _SALES_ORDERS, batch.counted_orders)
-    new_lines = append_unseen(target, _SALES_LINES, batch.counted_lines)
-    new_refunds = append_unseen(target, _SALES_REFUNDS, batch.counted_refunds)
+    arrivals = {
+        _SALES_ORDERS: batch.counted_orders,
+        _SALES_LINES: batch.counted_lines,
+        _SALES_REFUNDS: batch.counted_refunds,
+    }
+    new_orders, new_lines, new_refunds = append_unseen(target, arrivals)
     if not target.has(_SALES):
         target.write(_SALES, _total_sales(_signed(net_lines(new_orders, new_lines, new_refunds), 1)))
         return
@@ -97,8 +100,8 @@ def _total_sales(signed: DataFrame) -> DataFrame:
 def _merge_trailing(target: Target, batch: Stages) -> None:
     """Add the new matches: new orders with all their lines, and known orders with their new lines."""
     before = target.as_published()
-    new_orders = append_unseen(target, _TRAILING_ORDERS, batch.counted_orders)
-    new_lines = append_unseen(target, _TRAILING_LINES, batch.counted_lines)
+    arrivals = {_TRAILING_ORDERS: batch.counted_orders, _TRAILING_LINES: batch.counted_lines}
+    new_orders, new_lines = append_unseen(target, arrivals)
     matches = new_orders.join(target.read(_TRAILING_LINES, _TRAILING_LINES.partitions_of(new_orders)), "order_id")
     if before.has(_TRAILING_ORDERS):
         known_orders = before.read(_TRAILING_ORDERS, _TRAILING_ORDERS.partitions_of(new_lines))

@@ -1,17 +1,21 @@
-"""Where intermediate results live, so that they outlast the loss of an executor."""
+"""Keeping intermediate results so that they outlast an executor, and running Spark jobs side by side."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_Item, _Result = TypeVar("_Item"), TypeVar("_Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,3 +55,10 @@ def cached(*frames: DataFrame) -> Iterator[None]:
     finally:
         for frame in reversed(frames):
             frame.unpersist()
+
+
+def side_by_side(spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
+    """``map`` for independent Spark actions, all started at once and in the caller's job group."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [each.result() for each in running]

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfwright import Target
+from shelfwright import Stages, Target
 from shelfwright.session import build_session
+from shelfwright.settings import DEFAULTS, Settings
+from tests.made_up import FIXED_TABLES, odd_tables, write_sources
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -41,6 +43,27 @@ def medium_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_sources(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stages_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Stages]:
+    """Builds a run from a few source rows. Calendar, locations and rules have defaults."""
+
+    def build(settings: Settings = DEFAULTS, **tables: list[tuple]) -> Stages:
+        folder = write_sources(tmp_path_factory.mktemp("sources"), **{**FIXED_TABLES, **tables})
+        return Stages.read(spark, folder, settings)
+
+    return build
+
+
 @pytest.fixture
 def target(spark: SparkSession, tmp_path) -> Target:
     return Target(spark, str(tmp_path / "target"))
