@@ -10,75 +10,87 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwright.functions.numbers import positive_part
+from shelfwright.functions.numbers import or_zero, positive_part
 from shelfwright.functions.times import DAYS_PER_WEEK
 from shelfwright.operators.greatest import top_per_key
 from shelfwright.workspace import checkpointed
 
 # The weight of an imaginary peer that sells nothing. It tempers estimates that rest on little evidence.
-_DOUBT = 0.5
+_DOUBT = 0.1
 
 
 def recommend(store_days: DataFrame, listings: DataFrame, count: int = 10) -> DataFrame:
     """Per store, the ``count`` new variants with the highest ``expected_weekly_units``.
 
     The estimate is the mean over all stores that carry the variant, weighted by how alike they sell and
-    scaled to the store's size. Only variants that some market still lists are proposed;
+    scaled to the store's pace. Only variants that some market still lists are proposed;
     ``listed_in_market`` tells whether the store's own does.
     """
     weekly_units = positive_part(DAYS_PER_WEEK * F.avg("sku_sales_quantity")).alias("units")
-    shelves = checkpointed(store_days.groupBy("variant_id", "inventory_location", "msa").agg(weekly_units))
-    stores = shelves.groupBy("inventory_location", "msa").agg(F.sum("units").alias("size")).toArrow()
-    stores = stores.sort_by("inventory_location")
-
-    names = F.lit(stores["inventory_location"].to_pylist()).cast("array<string>")
-    by_store = F.map_from_entries(F.collect_list(F.struct("inventory_location", "units")))
-    variants = (
-        shelves.groupBy("variant_id")
-        .agg(by_store.alias("by_store"))
-        .select(
-            "variant_id",
-            F.transform(names, lambda name: F.col("by_store")[name]).alias("rates"),
-            F.array_except(names, F.map_keys("by_store")).alias("missing_at"),
-        )
+    shelves = checkpointed(
+        store_days.groupBy("variant_id", "inventory_location", "msa")
+        .agg(weekly_units)
+        .withColumn("chain_units", F.avg("units").over(Window.partitionBy("variant_id")))
     )
+    pace = F.expr("(sum(units) + 1) / (sum(chain_units) + 1) AS pace")
+    stores = shelves.groupBy("inventory_location", "msa").agg(pace).toArrow().sort_by("inventory_location")
+    variants = _rates_by_store(shelves, stores["inventory_location"].to_pylist())
     peers = store_days.sparkSession.createDataFrame(_with_peer_weights(stores, variants))
     markets = listings.groupBy("variant_id").agg(F.collect_set("msa").alias("markets"))
 
-    def weighted_sum(weights: str, term: str) -> str:
-        return f"aggregate(zip_with(rates, {weights}, (rate, w) -> if(rate IS NULL, 0, {term})), 0D, (a, b) -> a + b)"
-
+    carried = F.expr("transform(rates, rate -> double(rate IS NOT NULL))")
+    peer_units, peer_pace = _dot(F.col("rates"), F.col("weights")), _dot(carried, F.col("paced_weights"))
+    estimate = F.col("pace") * peer_units / (peer_pace + _DOUBT)
     candidates = (
         variants.join(markets, "variant_id")
         .withColumn("inventory_location", F.explode("missing_at"))
         .join(peers, "inventory_location")
-        .selectExpr(
+        .select(
             "inventory_location",
             "msa",
             "variant_id",
-            f"round({weighted_sum('scaled', 'w * rate')} / ({weighted_sum('weights', 'w')} + {_DOUBT}), 6)"
-            " AS expected_weekly_units",
-            "size(array_compact(rates)) AS carrying_stores",
-            "array_contains(markets, msa) AS listed_in_market",
+            F.round(estimate, 6).alias("expected_weekly_units"),
+            F.expr("size(array_compact(rates)) AS carrying_stores"),
+            F.expr("array_contains(markets, msa) AS listed_in_market"),
         )
-        .where("expected_weekly_units > 0")
     )
     order = [F.desc("expected_weekly_units"), "variant_id"]
-    return top_per_key(candidates, ["inventory_location"], order, count, "recommendation_rank")
+    best = top_per_key(candidates, ["inventory_location"], order, count, "recommendation_rank")
+    return best.where("expected_weekly_units > 0")
+
+
+def _rates_by_store(shelves: DataFrame, stores: list[str]) -> DataFrame:
+    """Per variant, its ``rates`` in the order of ``stores``, and the stores that it is ``missing_at``."""
+    names = F.lit(stores).cast("array<string>")
+    by_store = F.map_from_entries(F.collect_list(F.struct("inventory_location", "units")))
+    return (
+        shelves.groupBy("variant_id")
+        .agg(by_store.alias("by_store"))
+        .select(
+            "variant_id",
+            F.transform(names, lambda name: F.col("by_store")[name]).alias("rates"),
+            F.array_except(names, F.map_keys("by_store")).alias("missing_at"),
+        )
+    )
 
 
 def _with_peer_weights(stores: pa.Table, variants: DataFrame) -> pa.Table:
-    """Add each store's ``weights`` for all stores, and the same ``scaled`` by the ratio of their sizes."""
+    """Add each store's ``weights`` for all stores, and the same times the pace of those stores."""
     likeness = np.zeros((len(stores), len(stores)))
-    if len(variants.take(2)) == 2:
+    if variants.limit(2).count() == 2:
         # Logarithms, or the best seller alone would make all stores look alike.
-        vectors = variants.select(array_to_vector(F.expr("transform(rates, r -> ln(1 + coalesce(r, 0)))")).alias("v"))
-        likeness = np.nan_to_num(Correlation.corr(vectors, "v").first()[0].toArray())
-    weights = likeness.clip(min=0) ** 2
-    sizes = stores["size"].to_numpy() + 1
-    rows = pa.list_(pa.float64())
-    weighted = stores.append_column("weights", pa.array(weights.tolist(), rows))
-    return weighted.append_column("scaled", pa.array((weights * np.outer(sizes, 1 / sizes)).tolist(), rows))
+        damped = array_to_vector(F.expr("transform(rates, rate -> ln(1 + coalesce(rate, 0)))"))
+        (correlations,) = Correlation.corr(variants.select(damped.alias("rates")), "rates").first()
+        likeness = np.nan_to_num(correlations.toArray())
+    weights, pace = likeness.clip(min=0) ** 2, stores["pace"].to_numpy()
+    for name, matrix in {"weights": weights, "paced_weights": weights * pace}.items():
+        stores = stores.append_column(name, pa.array(matrix.tolist(), pa.list_(pa.float64())))
+    return stores
+
+
+def _dot(left: Column, right: Column) -> Column:
+    products = F.zip_with(left, right, lambda a, b: or_zero(a * b))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

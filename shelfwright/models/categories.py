@@ -28,8 +28,8 @@ def named_variants(loads: DataFrame) -> DataFrame:
 
 def predict_categories(variants: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to all variants, by naive Bayes on the words of the training names."""
-    # Through upper case first, so that "ß" and "SS" fold alike. Digits only tell the pack size.
-    words = F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"\p{L}+"), 0)
+    # Upper case, in which "ß" and "ss" are alike. Digits only tell the pack size.
+    words = F.regexp_extract_all(F.upper("product_name"), F.lit(r"\p{L}+"), 0)
     examples = checkpointed(variants.withColumn("words", words))
     training = examples.where("split = 'train'")
     if training.isEmpty():

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +33,12 @@ def segment(profiles: DataFrame, segments: int = 4, seed: int = 1, attempts: int
     The best of several attempts counts. Segments are numbered by how late in the week they sell.
     """
     points = checkpointed(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
-        return points.selectExpr("variant_id", "units_sold", "0 AS segment", "0D AS distance")
-    models = [KMeans(k=segments, seed=seed + attempt, tol=1e-3).fit(points) for attempt in range(attempts)]
-    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
-    mean_weekdays = [float(center @ list(_WEEKDAYS)) for center in model.clusterCenters()]
-    by_weekday = sorted(range(len(mean_weekdays)), key=mean_weekdays.__getitem__)
-    number = (F.array_position(F.lit(by_weekday), F.col("prediction")) - 1).cast("int")
-    assigned = model.transform(points).withColumn("segment", number)
+    possible = points.select("profile").distinct().limit(segments).count()
+    if possible < 2:
+        assigned = points.withColumn("segment", F.lit(0))
+    else:
+        models = [KMeans(k=possible, seed=seed + attempt, tol=1e-3).fit(points) for attempt in range(attempts)]
+        assigned = _assign(points, min(models, key=lambda model: model.summary.trainingCost))
 
     profile, mean = F.col("profile"), F.col("mean")
     means = assigned.groupBy("segment").agg(F.array(*(F.avg(profile[day]) for day in _WEEKDAYS)).alias("mean"))
@@ -47,3 +46,9 @@ def segment(profiles: DataFrame, segments: int = 4, seed: int = 1, attempts: int
     return assigned.join(broadcast_if_small(means), "segment").select(
         "variant_id", "units_sold", "segment", distance.alias("distance")
     )
+
+
+def _assign(points: DataFrame, model: KMeansModel) -> DataFrame:
+    by_mean_weekday = np.argsort(np.dot(model.clusterCenters(), _WEEKDAYS)).tolist()
+    number = F.array_position(F.lit(by_mean_weekday), F.col("prediction")) - 1
+    return model.transform(points).withColumn("segment", number.cast("int"))

@@ -119,13 +119,14 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     ]
     levels += [(*row[:2], stamp(datetime.fromisoformat(row[2][:19])), pick(quantities)) for row in levels[:400]]
     levels += [(10, STORE, invalid, 5) for invalid in INVALID_STAMPS] + levels[400:600]
-    levels += [(60, STORE, "2019-02-03T10:00:00-05:00", 7)]
+    levels += [(60, location, "2019-02-03T10:00:00-05:00", 7) for location in (STORE, OTHER_STORE)]
     backfill = [
         (pick([stamp(at), stamp(at), "soon"]), at - timedelta(hours=4), pick([*names, None]), pick(location_ids))
         + (pick([100, 200, 777]), pick(["A-1", None]), None, "Fizz", pick(quantities), pick("NY"), pick(shops))
         for at in [time() for _ in range(40)]
     ]
     wrong = [(pick([*names[:3], None]), pick([100, 200, None]), row[2]) for row in draw.sample(levels, 900)]
+    wrong += [("NYC-2", 600, levels[-1][2])]
     loads = [
         listing(at, variant, msa, pick([4, 4, 4, 7, 0, -3, None]), pick([3, 3, 3, 1, None]), *words)
         for at in [time(step_hours=12) for _ in range(60)]

@@ -2,46 +2,82 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Sequence
+from contextlib import redirect_stdout
+from datetime import timedelta
 from functools import cache
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwright import definitions
-from shelfwright.sources.schemas import SCHEMAS
+from shelfwright.settings import DEFAULTS
+from shelfwright.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 
 
 class Expected:
-    """DuckDB over a source folder. Each definition is computed once and kept as a table."""
+    """DuckDB over a source folder. Each definition is computed once and kept as a table.
 
-    def __init__(self, folder: str) -> None:
+    With ``days_earlier``, it is the run of that many days before, over the rows known by then.
+    """
+
+    def __init__(self, folder: str, days_earlier: int = 0, emptied: tuple[str, ...] = ()) -> None:
         self.database = duckdb.connect()
+        self.as_of = DEFAULTS.as_of - timedelta(days=days_earlier)
         for table in SCHEMAS:
-            self.database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+            visible = "false" if table in emptied else "true"
+            if days_earlier and table in ARRIVAL_COLUMNS:
+                visible = f"{ARRIVAL_COLUMNS[table]} <= '{self.as_of}'"
+            self.database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet' WHERE {visible}")
 
     def table(self, name: str) -> pa.Table:
         return self.query(f"FROM {name}", uses=[name])
 
-    def query(self, sql: str, uses: list[str] | None = None, **results: pa.Table) -> pa.Table:
-        for name in uses or []:
+    def query(self, sql: str, uses: Sequence[str] = (), **results: pa.Table) -> pa.Table:
+        for name in uses:
             for step in (*definitions.prerequisites(name), name):
-                self.database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {definitions.statement(step)}")
+                text = definitions.statement(step).replace(str(DEFAULTS.as_of), str(self.as_of))
+                self.database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {text}")
         for name, rows in results.items():
             self.database.register(name, rows)
         return pa.table(self.database.sql(sql))
 
+    def row(self, sql: str, uses: Sequence[str] = (), **results: pa.Table) -> tuple:
+        (only,) = self.query(sql, uses, **results).to_pylist()
+        return tuple(only.values())
+
 
 @cache
 def expected(folder: str) -> Expected:
     return Expected(folder)
 
 
-def bag(rows: DataFrame, *columns: str) -> Counter:
-    """The rows as a multiset of tuples."""
-    return Counter(tuple(row) for row in rows.select(*columns or ["*"]).collect())
+def to_spark(spark: SparkSession, rows: pa.Table) -> DataFrame:
+    """An Arrow table as a DataFrame whose times have no zone."""
+    return spark.createDataFrame(rows, from_arrow_schema(rows.schema, prefer_timestamp_ntz=True))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query, and give the plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def initial_plan(rows: DataFrame) -> str:
+    """The physical plan before anything runs."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def bag(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, sorted with nulls first."""
+    tuples = map(tuple, rows.select(*columns or ["*"]).collect())
+    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
