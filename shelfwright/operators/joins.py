@@ -27,19 +27,21 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join on equally named keys in which two nulls are equal. The keys come from the left."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all its columns. Two nulls are equal."""
-    return _filter_join(rows, keys, "left_semi")
+    return null_safe_join(rows, keys, keys.columns, "left_semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``matching`` leaves out."""
-    return _filter_join(rows, keys, "left_anti")
-
-
-def _filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    equal = " AND ".join(f"`{name}` <=> `_key_{name}`" for name in keys.columns)
-    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), F.expr(equal), how)
+    return null_safe_join(rows, keys, keys.columns, "left_anti")
 
 
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -52,19 +54,19 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
-def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregates per key, for joining to a table in which one key may be hot.
 
     Spark splits a hot key only if both sides of the join come straight from a shuffle. After a plain
-    ``groupBy(key)`` it would reuse the aggregate's partitioning instead; grouping by the key's hash as
+    ``groupBy`` it would reuse the aggregate's partitioning instead; grouping by the key's hash as
     well prevents that.
     """
-    return rows.groupBy(F.xxhash64(key).alias("_hash"), key).agg(*aggregates).drop("_hash")
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
 def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Add aggregates over each non-null key's rows, without gathering them as a window would."""
-    return rows.join(per_key(rows, key, *aggregates), key)
+    return rows.join(per_key(rows, [key], *aggregates), key)
 
 
 def as_of_join(

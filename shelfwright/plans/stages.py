@@ -15,7 +15,6 @@ from shelfwright.sales import locations, net, settled
 from shelfwright.scorecard import card, supply
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.rules import Rules
-from shelfwright.sources.schemas import ORDER_TABLES
 from shelfwright.sources.shop import Sources
 from shelfwright.stock import feed, intervals, records
 from shelfwright.stock.calendar import SHIFT_DAYS, Calendar
@@ -219,7 +218,14 @@ class Stages:
     @cached_property
     def line_facts(self) -> DataFrame:
         """Each order line once, in its newest version."""
-        return settled.line_facts(*(self.sources[table] for table in ORDER_TABLES), self.rules)
+        orders = settled.settled_orders(self.sources["shop_orders"])
+        return settled.line_facts(orders, self.sources["order_lines"], self.sources["refund_lines"])
+
+    @cached_property
+    def located_line_facts(self) -> DataFrame:
+        """``line_facts`` with the selling location."""
+        orders = settled.settled_orders(self.sources["shop_orders"], self.rules)
+        return settled.line_facts(orders, self.sources["order_lines"], self.sources["refund_lines"])
 
     @cached_property
     def shop_stock(self) -> DataFrame:

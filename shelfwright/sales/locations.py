@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.numbers import or_zero
 from shelfwright.functions.times import DAYS_PER_WEEK, head_office_time
 from shelfwright.operators.days import day_window
 from shelfwright.sources.rules import Rules
@@ -42,13 +41,14 @@ def on_full_grid(sales: DataFrame, calendar: Calendar) -> DataFrame:
 
     Without any sales the grid still has its days, under a null variant.
     """
-    in_calendar = sales.where(F.col("local_order_date").between(calendar.first_day, calendar.last_day))
-    # One entry per calendar day at most.
-    by_day = F.map_from_entries(F.collect_list(F.struct("local_order_date", "sku_sales_quantity")))
-    variants = checkpointed(in_calendar.groupBy("variant_id").agg(by_day.alias("by_day")))
-    if variants.isEmpty():
-        variants = variants.agg(F.first("variant_id").alias("variant_id"), F.first("by_day").alias("by_day"))
-    sold = or_zero(F.when(F.isnotnull("variant_id"), F.try_element_at("by_day", "date")))
-    return calendar.expand(variants, calendar.first_day, calendar.last_day).select(
-        "date", "day_of_week", "variant_id", sold.alias("sku_sales_quantity")
+    dated = sales.withColumnRenamed("local_order_date", "date")
+    sold = checkpointed(dated.where(F.col("date").between(calendar.first_day, calendar.last_day)))
+    variants = sold.select("variant_id").distinct()
+    if sold.isEmpty():
+        variants = sales.sparkSession.sql("SELECT bigint(NULL) AS variant_id")
+    return (
+        calendar.expand(variants, calendar.first_day, calendar.last_day)
+        .join(sold, ["variant_id", "date"], "left")
+        .select("date", "day_of_week", "variant_id", "sku_sales_quantity")
+        .fillna({"sku_sales_quantity": 0})
     )

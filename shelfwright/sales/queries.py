@@ -82,7 +82,7 @@ def refund_cancel_rates(spark: SparkSession, folder: str) -> DataFrame:
 def stock_at_sale(spark: SparkSession, folder: str) -> DataFrame:
     """The stock level at the moment of each sale, flagging lines that sold more than was there."""
     stages = Stages.read(spark, folder)
-    return shelf_check.with_stock_before(stages.line_facts, stages.readings, stages.sources["product_variants"])
+    return shelf_check.with_stock_before(stages.located_line_facts, stages.readings, stages.variants)
 
 
 def smoothed_demand_rate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

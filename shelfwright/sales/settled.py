@@ -16,17 +16,25 @@ def newest_versions(versions: DataFrame, *also: Column) -> DataFrame:
     return greatest_per_key(versions, ["id"], ["synced_at", *content], *also).drop("synced_at")
 
 
-def line_facts(
-    shop_orders: DataFrame, order_lines: DataFrame, refund_lines: DataFrame, rules: Rules
-) -> DataFrame:
-    """One row per line whose order is known, with the order's details and the units refunded.
+def settled_orders(shop_orders: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """Each order once; with ``rules``, also with its ``sales_location_id``.
 
     An order is cancelled if any of its versions is, since an older copy can arrive after the newer.
     """
     cancelled = F.expr("bool_or(cancelled_at IS NOT NULL) AS cancelled")
-    orders = rules.with_sales_location(newest_versions(shop_orders, cancelled))
-    about_order = ["schema_src", "created_at", "sales_location_id", "cancelled"]
-    lines = newest_versions(order_lines).withColumnsRenamed({"id": "line_id", "_sdc_source_key_id": "order_id"})
+    about_order = ["id AS order_id", "schema_src", "created_at"]
+    if rules is None:
+        anonymous = shop_orders.drop("location_id", "customer__first_name", "customer__last_name")
+        return newest_versions(anonymous, cancelled).selectExpr(*about_order, "cancelled")
+    located = rules.with_sales_location(newest_versions(shop_orders, cancelled))
+    return located.selectExpr(*about_order, "sales_location_id", "cancelled")
+
+
+def line_facts(orders: DataFrame, order_lines: DataFrame, refund_lines: DataFrame) -> DataFrame:
+    """One row per line of the ``settled_orders``, with the order's details and the units refunded."""
+    lines = newest_versions(order_lines).selectExpr(
+        "id AS line_id", "_sdc_source_key_id AS order_id", "variant_id", "quantity"
+    )
     refunded = (
         newest_versions(refund_lines)
         .groupBy(F.col("line_item_id").alias("line_id"))
@@ -34,11 +42,10 @@ def line_facts(
     )
     return (
         lines.join(refunded, "line_id", "left")
-        .join(orders.selectExpr("id AS order_id", *about_order), "order_id")
+        .join(orders, "order_id")
         .selectExpr(
             "line_id",
-            "order_id",
-            *about_order,
+            *orders.columns,
             "variant_id",
             "coalesce(quantity, 0) AS quantity",
             "coalesce(refund_quantity, 0) AS refund_quantity",

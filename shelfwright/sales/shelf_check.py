@@ -9,10 +9,9 @@ from shelfwright.operators.joins import as_of_join, per_key
 from shelfwright.stock.feed import SHELF
 
 
-def with_stock_before(facts: DataFrame, readings: DataFrame, product_variants: DataFrame) -> DataFrame:
+def with_stock_before(facts: DataFrame, readings: DataFrame, variants: DataFrame) -> DataFrame:
     """Each uncancelled line with the last reading of its item at its location, and whether it sold more."""
-    variants = product_variants.withColumnRenamed("id", "variant_id")
-    items = per_key(variants, "variant_id", F.min("inventory_item_id").alias("inventory_item_id"))
+    items = per_key(variants, ["variant_id"], F.min("inventory_item_id").alias("inventory_item_id"))
     sales = (
         facts.where("NOT cancelled")
         .selectExpr("line_id", "variant_id", "sales_location_id AS location_id", "created_at", "quantity")

@@ -16,11 +16,13 @@ STARTUP = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PLANNED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 TUNING = {
     # Parquet shrinks these tables up to a hundredfold, so file size vouches only for very small ones.
     # Larger sides are broadcast or hashed once their shuffled size is measured, and merged otherwise.
-    "spark.sql.autoBroadcastJoinThreshold": "256KB",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "4MB",
+    _PLANNED_BROADCAST: "256KB",
+    _MEASURED_BROADCAST: "4MB",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -32,9 +34,12 @@ TUNING = {
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those ``TUNING`` settings that the session's owner has not chosen."""
-    for setting, value in TUNING.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    chosen = {setting for setting in TUNING if spark.conf.get(setting, None) is not None}
+    if _PLANNED_BROADCAST in chosen:
+        # Spark takes this limit for measured sizes too, unless told otherwise.
+        chosen.add(_MEASURED_BROADCAST)
+    for setting in TUNING.keys() - chosen:
+        spark.conf.set(setting, TUNING[setting])
     return spark
 
 

@@ -1,15 +1,16 @@
 """Changing part of a stored table. Only the partitions that a change touches are read and rewritten.
 
-All of these run inside ``Target.publishing``, and create the table if it is not there yet.
+Those that write do so inside ``Target.publishing``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfwright.operators.joins import matching, not_matching
+from shelfwright.operators.joins import matching, not_matching, null_safe_join
 from shelfwright.sinks.target import Table, Target
 from shelfwright.workspace import side_by_side
 
@@ -39,6 +40,26 @@ def upsert(target: Target, table: Table, rows: DataFrame, keys: DataFrame) -> No
     target.write(table, not_matching(target.read(table, touched), keys).unionByName(rows), replacing=touched)
 
 
+def replace_tails(
+    target: Target, table: Table, starts: DataFrame, time: str, rebuild: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the end of some series, in an existing table that is partitioned by the date of ``time``.
+
+    ``starts`` has the keys of a series and the time ``since`` which it has changed. The series' rows from
+    then on, and those whose ``time`` is still open, give way to what ``rebuild`` makes of them.
+    """
+
+    def reaches(since: Column) -> Column:
+        return since.isNotNull() & (F.isnull(time) | (F.col(time) >= since))
+
+    earliest = starts.agg(F.min("since")).scalar()
+    touched = table.partitions_of(target.read(table).where(reaches(earliest)))
+    stored = null_safe_join(target.read(table, touched), starts, starts.drop("since").columns, "left")
+    in_tail = reaches(F.col("since"))
+    kept, tails = stored.where(~in_tail).drop("since"), stored.where(in_tail).drop("since")
+    target.write(table, kept.unionByName(rebuild(tails)), replacing=touched)
+
+
 def append_unseen(target: Target, additions: Mapping[Table, DataFrame]) -> list[DataFrame]:
     """Add to each table the distinct rows that it lacks, and return those. Nothing stored is rewritten."""
 

@@ -50,6 +50,11 @@ class Table:
     partition_by: str | None = None
     derived_from: str | None = None
 
+    @classmethod
+    def by_day(cls, name: str, time: str) -> Table:
+        """A table split by the date of a timestamp column."""
+        return cls(name, "day", f"date({time})")
+
     @classmethod
     def by_id(cls, name: str, column: str) -> Table:
         """A table split into blocks of neighbouring ids, so that a batch of recent ids touches few."""

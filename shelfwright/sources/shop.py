@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwright.files import SharedPath
 from shelfwright.functions.times import moment
 from shelfwright.session import tune
-from shelfwright.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, schema_problems
+from shelfwright.sources.schemas import ARRIVAL_COLUMNS, FIXED_TABLES, SCHEMAS, schema_problems
 from shelfwright.workspace import side_by_side
 
 MONTHLY_BORDERS = (datetime(2020, 10, 1), datetime(2020, 11, 1))
@@ -64,14 +64,15 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A source table, read with its declared schema.
 
     A single small file gets one task however it is read. A tiny one is declared a single partition, which
-    spares its lookups their shuffles; a larger one is shared out at once, so that no core stays idle.
+    spares it its shuffles, and is broadcast if it is one of the tables that do not grow. A somewhat larger
+    one is shared out at once, so that no core stays idle. All else is left to the planner.
     """
     path = table_path(folder, table)
     rows, size = spark.read.schema(SCHEMAS[table]).parquet(path), SharedPath(spark, path).file_size()
     if size is None or size > _FEW_SPLITS_BYTES:
         return rows
     if size < _ONE_TASK_BYTES:
-        return rows.coalesce(1)
+        return F.broadcast(rows.coalesce(1)) if table in FIXED_TABLES else rows.coalesce(1)
     return rows.repartition(*_FIRST_KEYS[table]) if table in _FIRST_KEYS else rows
 
 

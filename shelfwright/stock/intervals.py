@@ -19,10 +19,12 @@ from shelfwright.sources.rules import Rules
 from shelfwright.stock.calendar import Calendar
 
 SERIES = ["inventory_location", "variant_id"]
-_LOCAL_TIME = "inventory_update_local_timestamp"
+LOCAL_TIME = "inventory_update_local_timestamp"
+RECUT_COLUMNS = ("inventory_update_utc_timestamp", "next_start")
+
 # Time first; the other columns only make the order of simultaneous records repeatable.
 _RECORD_ORDER = [
-    _LOCAL_TIME,
+    LOCAL_TIME,
     "location_id",
     "inventory_quantity",
     "sku_id",
@@ -40,19 +42,26 @@ def cut_intervals(records: DataFrame, as_of: datetime) -> DataFrame:
     """One interval per record, lasting until the next record of its series or until now.
 
     A day belongs to the last record that begins on it, so earlier ones end the day before they start.
+    The ``RECUT_COLUMNS`` let stored intervals be cut again without their sources.
     """
-    series = Series(SERIES, _RECORD_ORDER, time_slice(F.col(_LOCAL_TIME)))
-    return series.with_neighbours(records, following={"next_start": _LOCAL_TIME}).select(
+    series = Series(SERIES, _RECORD_ORDER, time_slice(F.col(LOCAL_TIME)))
+    return series.with_neighbours(records, following={"next_start": LOCAL_TIME}).select(
         "inventory_location",
         *_ARTICLE,
-        F.col(_LOCAL_TIME).alias("start_timestamp"),
+        F.col(LOCAL_TIME).alias("start_timestamp"),
         F.coalesce("next_start", _local_now(as_of)).alias("end_timestamp"),
-        F.col(_LOCAL_TIME).cast("date").alias("start_date"),
+        F.col(LOCAL_TIME).cast("date").alias("start_date"),
         _last_day(F.col("next_start"), as_of).alias("end_date"),
         *_ORIGIN,
+        *RECUT_COLUMNS,
     )
 
 
+def as_records(intervals: DataFrame) -> DataFrame:
+    """The records that intervals were cut from."""
+    return intervals.withColumnRenamed("start_timestamp", LOCAL_TIME).select(*SERIES, *_RECORD_ORDER)
+
+
 def closing_spans(records: DataFrame, as_of: datetime) -> DataFrame:
     """The last record of each series and local day, with the ``start_date`` and ``end_date`` it holds.
 
@@ -60,7 +69,7 @@ def closing_spans(records: DataFrame, as_of: datetime) -> DataFrame:
     to partition by variant alone, which every later join, sum and window per variant can then reuse:
     the daily rows, which are several times as many, are not shuffled again.
     """
-    dated = records.withColumn("start_date", F.col(_LOCAL_TIME).cast("date"))
+    dated = records.withColumn("start_date", F.col(LOCAL_TIME).cast("date"))
     closings = greatest_per_key(dated, [*SERIES, "start_date"], _RECORD_ORDER).repartition("variant_id")
     by_day = Window.partitionBy("variant_id", "inventory_location").orderBy("start_date")
     return closings.withColumn("end_date", _last_day(F.lead("start_date").over(by_day), as_of))

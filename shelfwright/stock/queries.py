@@ -36,7 +36,8 @@ def inventory_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_intervals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """From when to when each stock level held."""
-    return intervals.cut_intervals(Stages.read(spark, folder).corrected_records, settings.as_of)
+    records = Stages.read(spark, folder).corrected_records
+    return intervals.cut_intervals(records, settings.as_of).drop(*intervals.RECUT_COLUMNS)
 
 
 def reference_calendar(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

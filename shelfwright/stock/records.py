@@ -54,11 +54,11 @@ def enrich(updates: DataFrame, variants: DataFrame, products: DataFrame, names:
     )
 
 
-def correct(records: DataFrame, wrong_history: DataFrame, backfill: DataFrame) -> DataFrame:
-    """Drop the records on the delete list, then add the hand-written ones.
+def without_wrong(records: DataFrame, wrong_history: DataFrame) -> DataFrame:
+    """The records that are not on the delete list. A null in the key matches nothing."""
+    return records.join(wrong_history.distinct(), RECORD_KEY, "left_anti").select(records.columns)
 
-    The order matters, because a hand-written record often has the very key that is deleted. A null
-    in the key matches nothing.
-    """
-    kept = records.join(wrong_history.distinct(), RECORD_KEY, "left_anti")
-    return kept.select(records.columns).unionByName(backfill)
+
+def correct(records: DataFrame, wrong_history: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Delete first and add the hand-written records after, since they often have a deleted record's key."""
+    return without_wrong(records, wrong_history).unionByName(backfill)

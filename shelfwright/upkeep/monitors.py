@@ -12,7 +12,7 @@ from shelfwright.functions.times import SECONDS_PER_DAY, moment, plus_hours, sec
 from shelfwright.operators.greatest import greatest_per_key
 from shelfwright.operators.joins import per_key
 from shelfwright.plans.stages import Stages
-from shelfwright.sinks.merges import append_unseen, lookup, merge, upsert
+from shelfwright.sinks.merges import append_unseen, lookup, merge, replace_tails, upsert
 from shelfwright.sinks.target import Table, Target
 from shelfwright.stock.feed import SHELF, timed_updates
 from shelfwright.stock.stockouts import alerts
@@ -21,8 +21,8 @@ from shelfwright.workspace import cached
 
 ORDER_PATIENCE_HOURS = 1
 
-_ALERTS = Table.by_id("stockout_alerts", "inventory_item_id")
-_READINGS = Table("stockout_alerts_readings", partition_by="utc_date", derived_from="date(reading_at)")
+_ALERTS = Table.by_day("stockout_alerts", "event_time")
+_READINGS = Table.by_day("stockout_alerts_readings", "reading_at")
 _SILENCES = Table("silent_locations")
 _ACTIVE_DAYS = Table("silent_locations_days")
 _UNMATCHED = Table.by_id("unmatched_lines", "order_id")
@@ -36,16 +36,12 @@ def _merge_alerts(target: Target, batch: Stages) -> None:
     if not target.has(_ALERTS):
         target.write(_ALERTS, alerts(new))
         return
-    shelves = new.groupBy(*SHELF).agg(F.min("reading_at").alias("since"))
+    shelves = per_key(new, SHELF, F.min("reading_at").alias("since"))
     history = target.read(_READINGS).join(shelves, list(SHELF))
     # All readings before ``since`` share one group, of which the last remains.
     moments = history.withColumn("moment", F.expr("if(reading_at >= since, reading_at, NULL)"))
-    tail = greatest_per_key(moments, [*SHELF, "moment"], ["reading_at", "available"])
-
-    touched = _ALERTS.partitions_of(new)
-    stored = target.read(_ALERTS, touched).join(shelves, list(SHELF), "left")
-    kept = stored.where("since IS NULL OR event_time < since").drop("since")
-    target.write(_ALERTS, kept.unionByName(alerts(tail)), replacing=touched)
+    recent = greatest_per_key(moments, [*SHELF, "moment"], ["reading_at", "available"])
+    replace_tails(target, _ALERTS, shelves, "event_time", lambda outdated: alerts(recent))
 
 
 def _merge_silences(target: Target, batch: Stages) -> None:
@@ -68,19 +64,28 @@ def _merge_silences(target: Target, batch: Stages) -> None:
 
 
 def _merge_unmatched(target: Target, batch: Stages) -> None:
-    """Judge anew the lines of every order that the batch mentions."""
-    order_rows = batch.sources["shop_orders"].selectExpr("id AS order_id", "synced_at")
-    line_rows = batch.sources["order_lines"].selectExpr("id AS line_id", "_sdc_source_key_id AS order_id", "synced_at")
-    new_orders, new_lines = append_unseen(target, {_ORDER_ARRIVALS: order_rows, _LINE_ARRIVALS: line_rows})
-
+    """Look again at the lines of every order that the batch mentions."""
+    orders, lines = batch.sources["shop_orders"], batch.sources["order_lines"]
+    arrivals = {
+        _ORDER_ARRIVALS: orders.selectExpr("id AS order_id", "synced_at"),
+        _LINE_ARRIVALS: lines.selectExpr("id AS line_id", "_sdc_source_key_id AS order_id", "synced_at"),
+    }
+    new_orders, new_lines = append_unseen(target, arrivals)
     touched = new_orders.select("order_id").union(new_lines.select("order_id")).distinct()
     with cached(touched):
-        orders = per_key(lookup(target, _ORDER_ARRIVALS, touched), "order_id", F.min("synced_at").alias("order_synced_at"))
-        lines = lookup(target, _LINE_ARRIVALS, touched).groupBy("line_id", "order_id")
-        waits = lines.agg(F.min("synced_at").alias("line_synced_at")).join(orders, "order_id", "left")
-        in_time = F.col("order_synced_at") <= plus_hours(F.col("line_synced_at"), ORDER_PATIENCE_HOURS)
-        overdue = waits.where(F.isnull("order_synced_at") | ~in_time)
-        upsert(target, _UNMATCHED, overdue.select("line_id", "order_id", "line_synced_at", "order_synced_at"), touched)
+        overdue = _overdue_lines(*(lookup(target, ledger, touched) for ledger in arrivals))
+        upsert(target, _UNMATCHED, overdue, touched)
+
+
+def _overdue_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    deadline = plus_hours(F.col("line_synced_at"), ORDER_PATIENCE_HOURS)
+    return (
+        lines.groupBy("line_id", "order_id")
+        .agg(F.min("synced_at").alias("line_synced_at"))
+        .join(per_key(orders, ["order_id"], F.min("synced_at").alias("order_synced_at")), "order_id", "left")
+        .where(F.isnull("order_synced_at") | (F.col("order_synced_at") > deadline))
+        .select("line_id", "order_id", "line_synced_at", "order_synced_at")
+    )
 
 
 STOCKOUT_ALERTS = Upkeep(_ALERTS, ("inventory_levels",), _merge_alerts)

@@ -6,7 +6,7 @@ there, and rows that are sent again are recognised there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from shelfwright.operators.days import repeat_on_later_days
 from shelfwright.operators.joins import matching
 from shelfwright.plans.stages import Stages
 from shelfwright.sales.net import SKU_DAY, net_lines
-from shelfwright.sales.settled import line_facts
+from shelfwright.sales.settled import line_facts, settled_orders
 from shelfwright.sinks.merges import append_unseen, lookup, merge, upsert
 from shelfwright.sinks.target import Table, Target
 from shelfwright.sources.schemas import ORDER_TABLES
@@ -25,7 +25,9 @@ from shelfwright.upkeep.job import Upkeep
 from shelfwright.workspace import cached
 
 _FACTS = Table.by_id("order_line_facts", "line_id")
-_FACT_ORDERS, _FACT_LINES, _FACT_REFUNDS = (Table.by_id(f"order_line_facts_{feed}", "id") for feed in ORDER_TABLES)
+_FACT_ORDERS = Table.by_id("order_line_facts_orders", "id")
+_FACT_LINES = Table.by_id("order_line_facts_lines", "id")
+_FACT_REFUNDS = Table.by_id("order_line_facts_refunds", "id")
 
 _SALES = Table("daily_sku_sales", partition_by="local_order_date")
 _SALES_ORDERS = Table.by_id("daily_sku_sales_orders", "order_id")
@@ -37,7 +39,7 @@ _TRAILING_ORDERS = Table.by_id("trailing_sales_orders", "order_id")
 _TRAILING_LINES = Table.by_id("trailing_sales_lines", "order_id")
 
 _HOURLY = Table("hourly_orders")
-_HOURLY_IDS = Table("hourly_orders_ids", partition_by="utc_date", derived_from="date(hour_start)")
+_HOURLY_IDS = Table.by_day("hourly_orders_ids", "hour_start")
 
 
 def _merge_facts(target: Target, batch: Stages) -> None:
@@ -46,20 +48,21 @@ def _merge_facts(target: Target, batch: Stages) -> None:
     arrivals = {ledger: batch.sources[feed] for ledger, feed in ledgers}
     new_orders, new_lines, new_refunds = append_unseen(target, arrivals)
     if not target.has(_FACTS):
-        target.write(_FACTS, line_facts(new_orders, new_lines, new_refunds, batch.rules))
+        target.write(_FACTS, line_facts(settled_orders(new_orders, batch.rules), new_lines, new_refunds))
         return
-    lines, refunds = target.read(_FACT_LINES), target.read(_FACT_REFUNDS)
+    orders, lines, refunds = map(target.read, arrivals)
     # A new version may move a refund to another line, so the lines of all its versions are concerned.
     touched = _distinct_union(
         new_lines.select("id"),
-        matching(lines, new_orders.selectExpr("id AS _sdc_source_key_id").distinct()).select("id"),
-        matching(refunds, new_refunds.select("id").distinct()).select("line_item_id"),
+        _having(lines, "_sdc_source_key_id", new_orders.select("id")).select("id"),
+        _having(refunds, "id", new_refunds.select("id")).select("line_item_id"),
     )
     with cached(touched):
-        own_lines = lookup(target, _FACT_LINES, touched)
-        own_orders = matching(target.read(_FACT_ORDERS), own_lines.selectExpr("_sdc_source_key_id AS id").distinct())
-        own_refunds = matching(refunds, matching(refunds, touched.toDF("line_item_id")).select("id").distinct())
-        upsert(target, _FACTS, line_facts(own_orders, own_lines, own_refunds, batch.rules), touched.toDF("line_id"))
+        lines = lookup(target, _FACT_LINES, touched)
+        orders = _having(orders, "id", lines.select("_sdc_source_key_id"))
+        refunds = _having(refunds, "id", _having(refunds, "line_item_id", touched).select("id"))
+        facts = line_facts(settled_orders(orders, batch.rules), lines, refunds)
+        upsert(target, _FACTS, facts, touched.toDF("line_id"))
 
 
 def _merge_sales(target: Target, batch: Stages) -> None:
@@ -74,16 +77,18 @@ def _merge_sales(target: Target, batch: Stages) -> None:
     if not target.has(_SALES):
         target.write(_SALES, _total_sales(_signed(net_lines(new_orders, new_lines, new_refunds), 1)))
         return
-    refunded = matching(target.read(_SALES_LINES), new_refunds.select("line_id").distinct())
+    refunded = _having(target.read(_SALES_LINES), "line_id", new_refunds.select("line_id"))
     touched = _distinct_union(*(rows.select("order_id") for rows in (new_orders, new_lines, refunded)))
     with cached(touched):
         blocks = _SALES_ORDERS.partitions_of(touched)
 
         def counted(tables: Target) -> DataFrame:
-            orders, lines = (matching(tables.read(t, blocks), touched) for t in (_SALES_ORDERS, _SALES_LINES))
-            return net_lines(orders, lines, tables.read(_SALES_REFUNDS))
+            orders = matching(tables.read(_SALES_ORDERS, blocks), touched)
+            return net_lines(orders, tables.read(_SALES_LINES, blocks), tables.read(_SALES_REFUNDS))
 
-        merge(target, _SALES, _signed(counted(target), 1).union(_signed(counted(before), -1)), _total_sales)
+        changes = _sum_by(_signed(counted(target), 1).union(_signed(counted(before), -1)), SKU_DAY)
+        with cached(changes):
+            merge(target, _SALES, changes, _total_sales)
 
 
 def _signed(net: DataFrame, sign: int) -> DataFrame:
@@ -93,7 +98,7 @@ def _signed(net: DataFrame, sign: int) -> DataFrame:
 
 def _total_sales(signed: DataFrame) -> DataFrame:
     """A group vanishes with its last row, as that of orders without lines does once the lines arrive."""
-    sums = _summing(SKU_DAY, "sales_quantity", "refund_quantity", "net_rows")(signed).where("net_rows > 0")
+    sums = _sum_by(signed.drop("sku_sales_quantity"), SKU_DAY).where("net_rows > 0")
     return sums.selectExpr("*", "sales_quantity - refund_quantity AS sku_sales_quantity")
 
 
@@ -102,7 +107,8 @@ def _merge_trailing(target: Target, batch: Stages) -> None:
     before = target.as_published()
     arrivals = {_TRAILING_ORDERS: batch.counted_orders, _TRAILING_LINES: batch.counted_lines}
     new_orders, new_lines = append_unseen(target, arrivals)
-    matches = new_orders.join(target.read(_TRAILING_LINES, _TRAILING_LINES.partitions_of(new_orders)), "order_id")
+    all_lines = target.read(_TRAILING_LINES, _TRAILING_LINES.partitions_of(new_orders))
+    matches = new_orders.join(all_lines, "order_id")
     if before.has(_TRAILING_ORDERS):
         known_orders = before.read(_TRAILING_ORDERS, _TRAILING_ORDERS.partitions_of(new_lines))
         matches = matches.union(known_orders.join(new_lines, "order_id"))
@@ -110,8 +116,8 @@ def _merge_trailing(target: Target, batch: Stages) -> None:
         F.count("*").alias("line_count"), F.expr("sum(coalesce(quantity, 0)) AS last_7_days_units")
     )
     with cached(days):
-        changes = repeat_on_later_days(days, "local_order_date", 1, DAYS_PER_WEEK)
-        merge(target, _TRAILING, changes, _summing(["date", *SKU_DAY[1:]], "line_count", "last_7_days_units"))
+        changes = repeat_on_later_days(days, "local_order_date", 1, DAYS_PER_WEEK).drop("local_order_date")
+        merge(target, _TRAILING, changes, lambda rows: _sum_by(rows, ["date", "schema_src", "variant_id"]))
 
 
 def _merge_hourly(target: Target, batch: Stages) -> None:
@@ -130,12 +136,16 @@ def _merge_hourly(target: Target, batch: Stages) -> None:
     upsert(target, _HOURLY, counts, days.select("hour_start").distinct())
 
 
+def _having(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    return matching(rows, values.toDF(column).distinct())
+
+
 def _distinct_union(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, parts).distinct()
 
 
-def _summing(keys: Sequence[str], *measures: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+def _sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
 LINE_FACTS = Upkeep(_FACTS, ORDER_TABLES, _merge_facts)

@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _Item, _Result = TypeVar("_Item"), TypeVar("_Result")
 
 

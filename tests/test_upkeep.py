@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfwright import Stages, Target
+from shelfwright import Settings, Stages, Target
 from shelfwright.plans.tables import QUARANTINE
 from shelfwright.registry import maintained_tables
 from shelfwright.sources.shop import MONTHLY_BORDERS, read_stream
@@ -75,6 +75,23 @@ def test_a_late_reading_moves_or_withdraws_an_alert(stages_of, target):
     assert alerts_after((3, 2), (5, 1)) == []
 
 
+def test_intervals_are_closed_split_displaced_and_extended(stages_of, target):
+    def intervals_after(day, *updates):
+        batch = stages_of(Settings(as_of=datetime(2020, 10, day, 20)), inventory_levels=updates)
+        table = apply(stock.INTERVALS, target, batch)
+        spans = bag(table, "start_date", "end_date", "inventory_quantity")
+        return [(start.day, end.day, units) for start, end, units in spans], set(table.inputFiles())
+
+    first, first_files = intervals_after(9, level(noon(1), 9), level(noon(2), 5))
+    assert first == [(1, 1, 9), (2, 9, 5)]
+    assert intervals_after(9, level(noon(8), 3))[0] == [(1, 1, 9), (2, 7, 5), (8, 9, 3)]
+    late = [level(noon(5), 4), level("2020-10-08T17:00:00-04:00", 2)]
+    assert intervals_after(9, *late)[0] == [(1, 1, 9), (2, 4, 5), (5, 7, 4), (8, 9, 2)]
+    last, last_files = intervals_after(12)
+    assert last == [(1, 1, 9), (2, 4, 5), (5, 7, 4), (8, 12, 2)]
+    assert len(first_files & last_files) == 1
+
+
 def test_the_group_of_orders_without_lines_vanishes_when_the_lines_arrive(stages_of, target):
     waiting = apply(sales.SHOP_SALES, target, stages_of(shop_orders=[order(1, datetime(2020, 10, 8, 18))]))
     assert bag(waiting) == [(october(8), "ny", None, 0, 0, 0)]
