@@ -17,8 +17,8 @@ def identity_groups(product_variants: DataFrame) -> DataFrame:
     a link per variant and not per pair.
     """
     item, sku = "'item ' || inventory_item_id", "'sku ' || nullif(lower(trim(sku)), '')"
-    marks = product_variants.selectExpr("id AS a", f"explode(array({item}, {sku})) AS mark").dropna().distinct()
-    links = with_group_values(marks, "mark", F.min("a").alias("b"))
+    marks = product_variants.selectExpr("id AS a", f"explode(array({item}, {sku})) AS mark")
+    links = with_group_values(marks.dropna().distinct(), "mark", F.min("a").alias("b"))
     members = checkpointed(with_component(product_variants.selectExpr("id AS node").distinct(), links))
     about_group = [F.min("node").alias("group_id"), F.count("*").alias("group_size")]
     grouped = with_group_values(members, "component", *about_group)

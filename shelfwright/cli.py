@@ -51,7 +51,7 @@ def _run(options: argparse.Namespace) -> None:
     """Run one report and publish it under its name. Jobs publish their own tables, and show their result."""
     report, target = registry.reports()[options.report], _target(options)
     offered = {"target": options.target, "settings": _settings(options)}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(report).parameters}
+    accepted = {name: offered[name] for name in offered.keys() & inspect.signature(report).parameters}
     if "target" in accepted:
         report(target.spark, options.source, **accepted).show()
         return
@@ -74,7 +74,7 @@ def _follow(options: argparse.Namespace) -> None:
     """Keep a maintained table up to date from the files that land in its feeds' folders."""
     job, target = registry.maintained_tables()[options.table], _target(options)
     streams = {feed: read_stream(target.spark, options.source, feed) for feed in job.feeds}
-    follow(job, streams, _checked_stages(options), target, options.every).awaitTermination()
+    follow(job, streams, lambda: _checked_stages(options), target, options.every).awaitTermination()
 
 
 def _show(options: argparse.Namespace) -> None:
@@ -97,7 +97,8 @@ def _target(options: argparse.Namespace) -> Target:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(options.as_of, **{name: getattr(options, name) for name in _START_DATES})
+    as_of = options.as_of or datetime.now(UTC).replace(tzinfo=None)
+    return Settings(as_of, **{name: getattr(options, name) for name in _START_DATES})
 
 
 def _checked_stages(options: argparse.Namespace) -> Stages:
@@ -105,8 +106,11 @@ def _checked_stages(options: argparse.Namespace) -> Stages:
     return Stages.read(_session(), options.source, _settings(options))
 
 
-def _utc_time(text: str) -> datetime:
-    time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+def _utc_time(text: str) -> datetime | None:
+    """None for ``now``, which a stream must read anew for every batch."""
+    if text == "now":
+        return None
+    time = datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 

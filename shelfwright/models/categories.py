@@ -22,8 +22,9 @@ def named_variants(loads: DataFrame) -> DataFrame:
     named = loads.where(F.isnotnull("product_name") & (F.col("variant_id") != PLACEHOLDER_VARIANT))
     cleaned = named.withColumn("macro_category", assigned("macro_category"))
     newest = greatest_per_key(cleaned, ["variant_id"], ["load_date", "macro_category", "product_name"])
-    split = F.when(F.isnull("macro_category"), "unlabelled").when(F.col("variant_id") % _TEST_ONE_IN == 0, "test")
-    return newest.select("variant_id", "product_name", "macro_category", split.otherwise("train").alias("split"))
+    held_out = F.col("variant_id") % _TEST_ONE_IN == 0
+    split = F.when(F.isnull("macro_category"), "unlabelled").when(held_out, "test").otherwise("train")
+    return newest.select("variant_id", "product_name", "macro_category", split.alias("split"))
 
 
 def predict_categories(variants: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions.numbers import positive_part
@@ -29,7 +29,7 @@ def forecast_week(shop_sales: DataFrame, start: date, sales_from: date, training
     The blend is learned on the weeks just before ``start``. Nothing from ``start`` on enters a forecast.
     """
     starts = [start - timedelta(weeks=back) for back in range(training_weeks + 1)]
-    examples = checkpointed(_examples(shop_sales, starts, sales_from))
+    examples = checkpointed(_examples(_histories(shop_sales, starts, sales_from)))
     weights = _fit(examples.where(F.col("start") < start))
     blend = sum(weight * F.col(name) for name, weight in zip(_MEAN_DAYS, weights))
     return examples.where(F.col("start") == start).select(
@@ -37,40 +37,48 @@ def forecast_week(shop_sales: DataFrame, start: date, sales_from: date, training
     )
 
 
-def _examples(shop_sales: DataFrame, starts: list[date], sales_from: date) -> DataFrame:
-    """One row per start, series known before it and day of its week, with features from before it."""
+def _histories(shop_sales: DataFrame, starts: list[date], sales_from: date) -> DataFrame:
+    """Per start and series known before it, its means and a ``week`` of figures by days from the start."""
     aged = (
         shop_sales.where("variant_id IS NOT NULL")
         .repartition("variant_id")
         .withColumn("start", F.explode(F.lit(starts)))
-        .selectExpr(*_SERIES, "start", "datediff(start, local_order_date) AS age", "sku_sales_quantity AS sold")
+        .withColumns({"age": F.datediff("start", "local_order_date"), "sold": F.col("sku_sales_quantity")})
         .where(F.col("age") > -DAYS_PER_WEEK)
     )
+
+    def sold_in_last(days: int) -> Column:
+        return F.expr(f"sum(if(age BETWEEN 1 AND {days}, sold, 0))")
+
+    def per_known_day(units: Column, days: int) -> Column:
+        known_days = F.greatest(F.datediff("start", F.lit(sales_from)), F.lit(1))
+        return positive_part(units) / F.least(known_days, F.lit(days))
+
     weekdays = aged.groupBy(*_SERIES, "start", F.expr(f"pmod(-age, {DAYS_PER_WEEK}) AS offset")).agg(
         F.max("age").alias("age"),
         F.expr("sum(if(age <= 0, sold, 0)) AS actual"),
-        F.expr(f"sum(if(age BETWEEN 1 AND {DAYS_PER_WEEK}, sold, 0)) AS baseline"),
         F.expr("sum(if(age > 0, greatest(sold, 0), 0)) AS past"),
-        *(F.expr(f"sum(if(age BETWEEN 1 AND {days}, sold, 0)) AS {name}") for name, days in _MEAN_DAYS.items()),
+        sold_in_last(DAYS_PER_WEEK).alias("baseline"),
+        *(sold_in_last(days).alias(name) for name, days in _MEAN_DAYS.items()),
     )
-    known_days = F.greatest(F.datediff("start", F.lit(sales_from)), F.lit(1))
     series = weekdays.groupBy(*_SERIES, "start").agg(
         F.max("age").alias("age"),
         F.expr("map_from_entries(collect_list((offset, (actual, baseline, past)))) AS week"),
-        *((positive_part(F.sum(name)) / F.least(known_days, F.lit(days))).alias(name) for name, days in _MEAN_DAYS.items()),
+        *(per_known_day(F.sum(name), days).alias(name) for name, days in _MEAN_DAYS.items()),
     )
-    days = (
-        series.where("age > 0")
-        .withColumn("offset", F.explode(F.lit(list(range(DAYS_PER_WEEK)))))
-        .selectExpr(
-            *_SERIES,
-            "start",
-            "date_add(start, offset) AS date",
-            "coalesce(week[offset].actual, 0) AS actual_quantity",
-            "coalesce(week[offset].baseline, 0) AS baseline_quantity",
-            "coalesce(week[offset].past, 0) AS past",
-            *_MEAN_DAYS,
-        )
+    return series.where("age > 0")
+
+
+def _examples(histories: DataFrame) -> DataFrame:
+    """One row per history and day of its week, with the means scaled by the variant's weekday rhythm."""
+    days = histories.withColumn("offset", F.explode(F.lit(list(range(DAYS_PER_WEEK))))).selectExpr(
+        *_SERIES,
+        "start",
+        "date_add(start, offset) AS date",
+        "coalesce(week[offset].actual, 0) AS actual_quantity",
+        "coalesce(week[offset].baseline, 0) AS baseline_quantity",
+        "coalesce(week[offset].past, 0) AS past",
+        *_MEAN_DAYS,
     )
     on_weekday = F.sum("past").over(Window.partitionBy("variant_id", "start", "date"))
     on_average = F.sum("past").over(Window.partitionBy("variant_id", "start")) / DAYS_PER_WEEK
@@ -88,6 +96,7 @@ def _fit(examples: DataFrame) -> list[float]:
         F.col("actual_quantity").alias("label"),
         (1 / (F.col("month_mean") + 0.2)).alias("weight"),
     )
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3, weightCol="weight").fit(training)
+    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3, weightCol="weight")
+    model = regression.fit(training)
     # Rounded, so that the order in which tasks finish does not show in the forecast.
     return [round(float(weight), 6) for weight in model.coefficients]

@@ -29,7 +29,8 @@ def stockout_risk(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 
 def category_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """A macro category for every variant, learned from names, to fill in those left unassigned."""
-    return categories.predict_categories(categories.named_variants(Sources.read(spark, folder)["catalog_loads"]))
+    loads = Sources.read(spark, folder)["catalog_loads"]
+    return categories.predict_categories(categories.named_variants(loads))
 
 
 def demand_segments(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,4 +47,5 @@ def assortment_recommendations(spark: SparkSession, folder: str, settings: Setti
 def stockout_substitutes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which variants take over when another is out of stock, and how many sales are really lost."""
     stages = Stages.read(spark, folder, settings)
-    return substitutes.learn_substitutes(stages.store_days, substitutes.families(stages.variants, stages.products))
+    members = substitutes.families(stages.variants, stages.products)
+    return substitutes.learn_substitutes(stages.store_days, members)

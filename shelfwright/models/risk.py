@@ -58,7 +58,8 @@ def _fit(examples: DataFrame) -> Column:
     ran_out, total = examples.agg(F.count_if("ran_out"), F.count("*")).first()
     if ran_out in (0, total):
         return F.lit((ran_out + 1) / (total + 2))
-    training = examples.select(array_to_vector("features").alias("features"), F.expr("double(ran_out) AS label"))
+    vector = array_to_vector("features").alias("features")
+    training = examples.select(vector, F.expr("double(ran_out) AS label"))
     model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=30).fit(training)
     terms = (float(weight) * F.col("features")[index] for index, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -17,8 +17,9 @@ _WEEKDAYS = range(DAYS_PER_WEEK)
 
 def weekday_profiles(shop_sales: DataFrame, min_units: int = 30) -> DataFrame:
     """The shares of each variant's units by weekday, from Monday, if it sold enough to show a rhythm."""
-    units = [F.expr(f"sum(if(weekday(local_order_date) = {day}, sku_sales_quantity, 0))") for day in _WEEKDAYS]
-    total = F.sum("sku_sales_quantity")
+    weekday, sold = F.weekday("local_order_date"), F.col("sku_sales_quantity")
+    units = [F.sum(F.when(weekday == day, sold).otherwise(0)) for day in _WEEKDAYS]
+    total = F.sum(sold)
     return (
         shop_sales.where("variant_id IS NOT NULL AND sku_sales_quantity > 0")
         .groupBy("variant_id")
@@ -37,11 +38,12 @@ def segment(profiles: DataFrame, segments: int = 4, seed: int = 1, attempts: int
     if possible < 2:
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        models = [KMeans(k=possible, seed=seed + attempt, tol=1e-3).fit(points) for attempt in range(attempts)]
+        models = [KMeans(k=possible, seed=seed + turn, tol=1e-3).fit(points) for turn in range(attempts)]
         assigned = _assign(points, min(models, key=lambda model: model.summary.trainingCost))
 
     profile, mean = F.col("profile"), F.col("mean")
-    means = assigned.groupBy("segment").agg(F.array(*(F.avg(profile[day]) for day in _WEEKDAYS)).alias("mean"))
+    mean_profile = F.array(*(F.avg(profile[day]) for day in _WEEKDAYS))
+    means = assigned.groupBy("segment").agg(mean_profile.alias("mean"))
     distance = F.sqrt(sum((profile[day] - mean[day]) ** 2 for day in _WEEKDAYS))
     return assigned.join(broadcast_if_small(means), "segment").select(
         "variant_id", "units_sold", "segment", distance.alias("distance")

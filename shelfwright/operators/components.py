@@ -28,7 +28,8 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _normalised(edges: DataFrame) -> DataFrame:
-    return checkpointed(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return checkpointed(undirected.distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

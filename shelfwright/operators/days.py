@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwright.functions.times import DAYS_PER_WEEK
 
+_PERIOD_DAYS = 28
+
 
 def day_window(keys: Sequence[str], day: str, first: int, last: int) -> WindowSpec:
     """The rows of a key dated from ``first`` to ``last`` days after each row; negative is before."""
@@ -29,6 +31,32 @@ def repeat_on_later_days(rows: DataFrame, day: str, first: int, last: int, name:
     return rows.withColumn(name, F.explode(later))
 
 
+def with_recent_totals(
+    rows: DataFrame, amounts: DataFrame, keys: Sequence[str], value: str, days_back: Mapping[str, range]
+) -> DataFrame:
+    """For each {name: days before a row's ``date``}, add the sum of its key's ``amounts`` on those days.
+
+    Amounts are unique by keys and ``date``. Rather than by a range join, they are matched through one
+    small map per key and four-week period, which also holds the last days of the period before.
+    """
+    reach = max(max(days) for days in days_back.values())
+
+    def period(days_later: int) -> Column:
+        return F.expr(f"(unix_date(date) + {days_later}) div {_PERIOD_DAYS}")
+
+    packed = (
+        amounts.withColumn("_period", F.explode(F.sequence(period(0), period(reach))))
+        .groupBy(*keys, "_period")
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", value))).alias("_by_day"))
+    )
+    totals = [
+        " + ".join(f"coalesce(_by_day[date - {back}], 0)" for back in days) + f" AS {name}"
+        for name, days in days_back.items()
+    ]
+    joined = rows.withColumn("_period", period(0)).join(packed, [*keys, "_period"], "left")
+    return joined.selectExpr(*rows.columns, *totals)
+
+
 def with_run_number(
     rows: DataFrame, keys: Sequence[str], day: str, name: str, same: Sequence[str] = ()
 ) -> DataFrame:

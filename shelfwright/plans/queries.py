@@ -25,7 +25,8 @@ def daily_location_inventory(
 ) -> DataFrame:
     """Publish daily stock and refill need per location and variant."""
     check_schemas(spark, folder, _REFILL_SOURCES)
-    return Target(spark, target).publish(DAILY_LOCATION_INVENTORY, Stages.read(spark, folder, settings).shelves)
+    stages = Stages.read(spark, folder, settings)
+    return Target(spark, target).publish(DAILY_LOCATION_INVENTORY, stages.shelves)
 
 
 def replenishment_report(

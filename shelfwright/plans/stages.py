@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.catalog import snapshots
+from shelfwright.catalog import snapshots as catalog
 from shelfwright.functions.times import moment
-from shelfwright.refill import allocation, shelves
+from shelfwright.refill import allocation
+from shelfwright.refill import shelves as refill
 from shelfwright.sales import locations, net, settled
 from shelfwright.scorecard import card, supply
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.rules import Rules
 from shelfwright.sources.shop import Sources
 from shelfwright.stock import feed, intervals, records
-from shelfwright.stock.calendar import SHIFT_DAYS, Calendar
+from shelfwright.stock.calendar import Calendar, report_date
 from shelfwright.workspace import checkpointed
 
 
@@ -53,13 +54,16 @@ class Stages:
 
     def between(self, first: date, last: date) -> Stages:
         """The run for some report dates only. Stock is still read whole, since an old level may hold."""
-        shift, day = timedelta(days=SHIFT_DAYS), timedelta(days=1)
-        created, sources = F.col("created_at"), self.sources
-        sold = (created >= moment(net.sales_day_start(first))) & (created < moment(net.sales_day_start(last + day)))
+        length = last - first + timedelta(days=1)
+
+        def rows_from(table: str, time: str, start: datetime) -> DataFrame:
+            within = (F.col(time) >= moment(start)) & (F.col(time) < moment(start + length))
+            return self.sources[table].where(within)
+
         return self.with_sources(
-            calendar_dates=sources["calendar_dates"].where(F.col("date").between(first - shift, last - shift)),
-            catalog_loads=sources["catalog_loads"].where(F.col("load_date").cast("date").between(first, last)),
-            shop_orders=sources["shop_orders"].where(sold),
+            calendar_dates=self.sources["calendar_dates"].where(report_date().between(first, last)),
+            catalog_loads=rows_from("catalog_loads", "load_date", datetime.fromordinal(first.toordinal())),
+            shop_orders=rows_from("shop_orders", "created_at", net.sales_day_start(first)),
         )
 
     def keep_stock(self) -> Stages:
@@ -68,9 +72,9 @@ class Stages:
 
     def catalog_on(self, day: Column) -> DataFrame:
         """The rows of ``filled_catalog`` on one day, computed from that day's load alone."""
-        load = snapshots.load_in_force(self.chosen_loads, day)
-        listings = snapshots.daily_snapshots(self.sources["catalog_loads"], load)
-        return snapshots.fill_days(listings, load, self.calendar).where(F.col("date") == day)
+        load = catalog.load_in_force(self.chosen_loads, day)
+        listings = catalog.daily_snapshots(self.sources["catalog_loads"], load)
+        return catalog.fill_days(listings, load, self.calendar).where(F.col("date") == day)
 
     @cached_property
     def rules(self) -> Rules:
@@ -136,32 +140,32 @@ class Stages:
     @cached_property
     def chosen_loads(self) -> DataFrame:
         """The catalog load that counts for each day."""
-        return snapshots.chosen_loads(self.sources["catalog_loads"])
+        return catalog.chosen_loads(self.sources["catalog_loads"])
 
     @cached_property
     def snapshots(self) -> DataFrame:
         """The listings of each day that has a catalog, disagreeing rows included."""
-        return snapshots.daily_snapshots(self.sources["catalog_loads"], self.chosen_loads)
+        return catalog.daily_snapshots(self.sources["catalog_loads"], self.chosen_loads)
 
     @cached_property
     def filled_catalog(self) -> DataFrame:
         """One row per calendar day, variant and market."""
-        return snapshots.fill_days(self.snapshots, self.chosen_loads, self.calendar)
+        return catalog.fill_days(self.snapshots, self.chosen_loads, self.calendar)
 
     @cached_property
     def listed_stock(self) -> DataFrame:
         """Daily stock with its catalog rows and refill need."""
-        return shelves.listed_stock(self.daily_stock, self.snapshots)
+        return refill.listed_stock(self.daily_stock, self.snapshots)
 
     @cached_property
     def shelves(self) -> DataFrame:
         """The rows of table ``daily_location_inventory``."""
-        return shelves.dashboard_rows(self.listed_stock, self.settings.as_of)
+        return refill.dashboard_rows(self.listed_stock, self.settings.as_of)
 
     @cached_property
     def suppliable_shelves(self) -> DataFrame:
         """The rows of table ``replenishment_report``."""
-        return shelves.suppliable(self.shelves, self.rules)
+        return refill.suppliable(self.shelves, self.rules)
 
     @cached_property
     def store_needs(self) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import stamps
+from shelfwright.functions.numbers import or_zero
 from shelfwright.functions.times import seconds_between
 from shelfwright.operators.greatest import greatest_per_key
+from shelfwright.operators.joins import per_key
 from shelfwright.operators.percentiles import estimated_percentiles
 from shelfwright.stock.feed import SHELF, counted_updates, valid_updates
 from shelfwright.stock.movements import shelf_history
+from shelfwright.stock.records import RECORD_KEY
 
 # With this many counters, the frequent-items sketch is off by less than 0.1 percent of a shop's rows.
 _TRACKED_ITEMS = 4_096
@@ -33,9 +36,10 @@ def with_listed_flag(
 ) -> DataFrame:
     """Add ``listed``: whether the delete list has the update under any of its names and variants."""
     key = [*SHELF, "updated_at"]
+    names = locations.selectExpr("id AS location_id", "name AS inventory_location").distinct()
     listed = (
         wrong_history.distinct()
-        .join(locations.selectExpr("id AS location_id", "name AS inventory_location").distinct(), "inventory_location")
+        .join(names, "inventory_location")
         .join(product_variants.selectExpr("id AS variant_id", "inventory_item_id").distinct(), "variant_id")
         .selectExpr(*SHELF, "inventory_update_utc_timestamp AS updated_at", "true AS listed")
         .distinct()
@@ -72,3 +76,25 @@ def arrival_lag(levels: DataFrame) -> DataFrame:
     exact = [F.count("*").alias("update_count"), F.max("lag").alias("max_lag_seconds")]
     percents = {"p50": 50, "p95": 95, "p99": 99}
     return estimated_percentiles(lags, ["schema_src", "utc_date"], "lag", percents, *exact, rank_error=0.0005)
+
+
+def check_delete_list(
+    wrong_history: DataFrame, all_records: DataFrame, daily_records: DataFrame
+) -> DataFrame:
+    """What each entry of the hand-kept delete list achieves, as its ``outcome``.
+
+    An entry ``deletes`` records, is ``incomplete``, is ``not_needed`` because a later update of the same
+    day counts anyway, or is ``unmatched``, which usually means a typing error.
+    """
+    entries = per_key(wrong_history, RECORD_KEY, F.count("*").alias("times_listed"))
+    for records, name in [(all_records, "feed_records"), (daily_records, "deleted_records")]:
+        listed = records.join(wrong_history.distinct(), RECORD_KEY, "left_semi")
+        entries = entries.join(per_key(listed, RECORD_KEY, F.count("*").alias(name)), RECORD_KEY, "left")
+    outcome = (
+        F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in RECORD_KEY)), "incomplete")
+        .when(F.isnotnull("deleted_records"), "deletes")
+        .when(F.isnotnull("feed_records"), "not_needed")
+        .otherwise("unmatched")
+    )
+    deleted = or_zero("deleted_records").alias("deleted_records")
+    return entries.select(*RECORD_KEY, "times_listed", deleted, outcome.alias("outcome"))

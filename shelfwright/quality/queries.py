@@ -45,6 +45,13 @@ def suspect_stock_updates(spark: SparkSession, folder: str) -> DataFrame:
     return feed.with_listed_flag(feed.spikes(sources["inventory_levels"]), *lookups)
 
 
+def delete_list_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which entries of the hand-kept delete list take effect, and why the others do not."""
+    stages = Stages.read(spark, folder)
+    all_records = stages.with_stages(daily_levels=stages.updates).enriched_records
+    return feed.check_delete_list(stages.sources["wrong_history"], all_records, stages.enriched_records)
+
+
 def approx_busiest_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items that flood each shop's stock feed."""
     return feed.busiest_items(Sources.read(spark, folder)["inventory_levels"])

@@ -13,10 +13,12 @@ from shelfwright.sources.rules import Rules
 from shelfwright.stock.calendar import Calendar
 
 
-def refill_coverage(daily_stock: DataFrame, snapshots: DataFrame, chosen: DataFrame, rules: Rules) -> DataFrame:
+def refill_coverage(
+    daily_stock: DataFrame, snapshots: DataFrame, chosen: DataFrame, rules: Rules
+) -> DataFrame:
     """Per day and shop, the stock that reaches the refill report, and the first hurdle of the rest."""
     listings = snapshots.selectExpr(*LISTING_DAY).distinct().selectExpr("*", "true AS listed")
-    catalog_days = chosen.selectExpr("date(load_date) AS date", "true AS has_catalog")
+    catalog_days = chosen.selectExpr("snapshot_date AS date", "true AS has_catalog")
     joined = daily_stock.join(listings, LISTING_DAY, "left").join(catalog_days, "date", "left")
     in_warehouse = F.expr("bool_or(is_warehouse AND inventory_quantity > 0)")
     outcome = (

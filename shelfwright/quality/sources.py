@@ -39,7 +39,8 @@ def check_report(sources: Sources) -> DataFrame:
     reports.append(_check_feed(sources["inventory_levels"], Rules(sources["report_rules"])))
     for table, links in LINKS.items():
         for check, (column, parent, key) in links.items():
-            reports.append(_check_link(table, check, sources[table].select(column), sources[parent].select(key)))
+            used, known = sources[table].select(column), sources[parent].select(key)
+            reports.append(_check_link(table, check, used, known))
     return reduce(DataFrame.union, reports)
 
 
@@ -76,8 +77,12 @@ def _copies_if(condition: Column) -> Column:
 
 
 def _check_versions(table: str, rows: DataFrame) -> DataFrame:
-    ids = _with_copies(rows).groupBy("id").agg(F.expr("sum(copies) AS copies"), F.expr("count(*) AS versions"))
-    failures = {"repeated_row": F.expr("copies - versions"), "conflicting_id": _copies_if(F.expr("versions > 1"))}
+    versions = _with_copies(rows)
+    ids = versions.groupBy("id").agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
+    failures = {
+        "repeated_row": F.expr("copies - versions"),
+        "conflicting_id": _copies_if(F.expr("versions > 1")),
+    }
     return _report(table, ids, failures)
 
 
@@ -97,7 +102,8 @@ def _check_link(table: str, check: str, used: DataFrame, known: DataFrame) -> Da
 
 
 def _report(table: str, groups: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
-    failed = F.map_from_arrays(F.lit(list(failures)), F.array(*(or_zero(F.sum(n)) for n in failures.values())))
+    counts = F.array(*(or_zero(F.sum(failing)) for failing in failures.values()))
+    failed = F.map_from_arrays(F.lit(list(failures)), counts)
     return groups.agg(failed.alias("failed"), or_zero(F.sum("copies")).alias("total_rows")).select(
         F.lit(table).alias("table_name"), F.explode("failed").alias("check_name", "failed_rows"), "total_rows"
     )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwright.catalog.snapshots import LISTING_DAY, target_quantity
-from shelfwright.functions.numbers import positive_part, truncated_div
+from shelfwright.functions.numbers import positive_part, ratio, truncated_div
+from shelfwright.functions.times import week_start
 from shelfwright.operators.greatest import top_per_key
 from shelfwright.sources.rules import Rules
 
@@ -28,9 +29,8 @@ def store_needs(daily_stock: DataFrame, snapshots: DataFrame, rules: Rules) -> D
         rules.with_warehouse_flag(daily_stock.join(targets, LISTING_DAY))
         .withColumn("supply", supply)
         .where("NOT is_warehouse")
-        .selectExpr(
-            *_GROUP, "inventory_location", "inventory_quantity", "target - inventory_quantity AS need", "supply"
-        )
+        .withColumn("need", F.expr("target - inventory_quantity"))
+        .select(*_GROUP, "inventory_location", "inventory_quantity", "need", "supply")
     )
 
 
@@ -49,6 +49,20 @@ def shortfalls(needs: DataFrame) -> DataFrame:
     return short.selectExpr("*", "store_need - supply AS shortfall", "supply = 0 AS withheld")
 
 
+def stockout_causes(needs: DataFrame) -> DataFrame:
+    """Per week and store, how many empty shelves a warehouse of the market could have refilled.
+
+    Those are a matter of delivery; the others are a matter of purchasing.
+    """
+    shelves = needs.where("inventory_quantity IS NOT NULL")
+    weeks = shelves.groupBy(week_start(F.col("date")).alias("week_start"), "inventory_location", "msa").agg(
+        F.count("*").alias("shelf_days"),
+        F.expr("count_if(inventory_quantity <= 0) AS empty_days"),
+        F.expr("count_if(inventory_quantity <= 0 AND supply > 0) AS avoidable_days"),
+    )
+    return weeks.withColumn("avoidable_share", ratio(F.col("avoidable_days"), F.col("empty_days")))
+
+
 def pick_lists(needs: DataFrame, length: int = 10) -> DataFrame:
     """Each store's most urgent refills that a warehouse can supply: empty shelves, then larger needs."""
     urgency = [F.expr("inventory_quantity > 0"), F.desc("need"), "variant_id"]
@@ -96,7 +110,8 @@ def fair_shares(needs: DataFrame) -> DataFrame:
         needs.where("need > 0")
         .withColumn("proposal", truncated_div(left, sharing))
         .withColumn("even", F.least("need", F.max("proposal").over(_group())))
-        .select(*_GROUP, "inventory_location", "need", (F.col("even") + one_more.cast("long")).alias("allocated"))
+        .withColumn("allocated", F.col("even") + one_more.cast("long"))
+        .select(*_GROUP, "inventory_location", "need", "allocated")
     )
 
 
@@ -106,7 +121,8 @@ def transfers(needs: DataFrame) -> DataFrame:
     Donors are laid end to end on a number line, and receivers on the same line. Every stretch between
     two ends is one transfer, so a group has fewer transfers than stores and no pairs are formed.
     """
-    stores = needs.where("supply = 0 AND need != 0").selectExpr("*", "need < 0 AS donor", "abs(need) AS amount")
+    unsupplied = needs.where("supply = 0 AND need != 0")
+    stores = unsupplied.selectExpr("*", "need < 0 AS donor", "abs(need) AS amount")
     queue = Window.partitionBy(*LISTING_DAY, "donor").orderBy(F.desc("amount"), "inventory_location")
     downwards = Window.partitionBy(*LISTING_DAY).orderBy(F.desc("end"), "donor")
 

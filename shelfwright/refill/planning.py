@@ -21,7 +21,8 @@ def reorder_levels(
 
     Only days with stock tell about demand. The default safety factor covers 95 percent of lead times.
     """
-    today, demand = F.col("date") == report_day, F.expr("if(inventory_quantity > 0, sku_sales_quantity, NULL)")
+    today = F.col("date") == report_day
+    demand = F.expr("if(inventory_quantity > 0, sku_sales_quantity, NULL)")
     history = (
         market_days.where(F.isnotnull("variant_id") & (F.col("date") <= report_day))
         .groupBy("schema_src", "variant_id")
@@ -91,3 +92,19 @@ def unstocked_listings(daily_stock: DataFrame, filled: DataFrame, rules: Rules,
             target_quantity().alias("target_quantity"),
         )
     )
+
+
+def leftover_stock(daily_stock: DataFrame, filled: DataFrame, report_day: date) -> DataFrame:
+    """The report day's stock of variants that the market once listed and lists no more.
+
+    The refill report drops such rows, so nobody is told to clear the shelf.
+    """
+    last_listing = (
+        filled.where(F.col("date") <= report_day)
+        .groupBy("variant_id", "msa")
+        .agg(F.max("date").alias("last_listed"), F.max_by("product_name", "date").alias("product_name"))
+    )
+    on_hand = daily_stock.where((F.col("date") == report_day) & (F.col("inventory_quantity") > 0))
+    return on_hand.join(last_listing.where(F.col("last_listed") < report_day), ["variant_id", "msa"]).select(
+        "inventory_location", "variant_id", "msa", "product_name", "inventory_quantity", "last_listed"
+    )

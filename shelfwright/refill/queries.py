@@ -63,3 +63,14 @@ def bin_capacity_review(spark: SparkSession, folder: str, settings: Settings = D
     """The catalog's number of bins beside the number that a busy week would need."""
     stages = Stages.read(spark, folder, settings)
     return planning.suggest_bins(stages.store_days, stages.catalog_on(F.lit(settings.report_day)))
+
+
+def avoidable_stockouts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How often each store's shelves were empty although a warehouse of its market had the variant."""
+    return allocation.stockout_causes(Stages.read(spark, folder, settings).store_needs)
+
+
+def delisted_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stock that is left of variants which the market's catalog has dropped."""
+    stages = Stages.read(spark, folder, settings)
+    return planning.leftover_stock(stages.daily_stock, stages.filled_catalog, settings.report_day)

@@ -55,7 +55,7 @@ def suppliable(shelves: DataFrame, rules: Rules) -> DataFrame:
 
 def with_traffic(listed: DataFrame, traffic: DataFrame) -> DataFrame:
     """Refill need beside the location's recent order count, which is 0 on days without an order."""
-    counts = traffic.selectExpr("local_order_date AS date", "sales_location_id AS location_id", "last_7_day_sales")
+    counts = traffic.withColumnsRenamed({"local_order_date": "date", "sales_location_id": "location_id"})
     return listed.join(broadcast_if_small(counts), ["date", "location_id"], "left").select(
         "date",
         "msa",

@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame
 from shelfwright.upkeep import monitors, sales, stock
 from shelfwright.upkeep.job import Upkeep
 
-AREAS = ("plans", "stock", "catalog", "sales", "refill", "scorecard", "quality", "upkeep", "streaming", "models")
+AREAS = (
+    "plans",
+    "stock",
+    "catalog",
+    "sales",
+    "refill",
+    "scorecard",
+    "quality",
+    "upkeep",
+    "streaming",
+    "models",
+)
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:

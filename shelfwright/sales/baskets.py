@@ -39,7 +39,7 @@ def _mine(items: DataFrame, min_orders: int) -> DataFrame:
     total = baskets.count()
     if total < min_orders:
         return baskets.limit(0).selectExpr("items", "0L AS freq")
-    # The model rounds support times total up, so half an order less is safe from rounding errors.
+    # The model takes the ceiling of support times total, so half an order less cannot tip over.
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     model = FPGrowth(minSupport=(min_orders - 0.5) / total, numPartitions=tasks).fit(baskets)
     return model.freqItemsets.where("size(items) > 1")

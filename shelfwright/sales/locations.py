@@ -15,7 +15,9 @@ from shelfwright.workspace import checkpointed
 def located_orders(shop_orders: DataFrame, rules: Rules) -> DataFrame:
     """The order rows that have a selling location, copies and cancelled orders included."""
     located = rules.with_sales_location(shop_orders).where("sales_location_id IS NOT NULL")
-    return located.selectExpr("id AS order_id", "created_at", "customer_name", "sales_location_id", "overridden")
+    return located.selectExpr(
+        "id AS order_id", "created_at", "customer_name", "sales_location_id", "overridden"
+    )
 
 
 def orders_per_day(located: DataFrame) -> DataFrame:

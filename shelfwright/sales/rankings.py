@@ -12,7 +12,8 @@ from shelfwright.operators.series import Series
 
 def top_sellers(sku_sales: DataFrame, count: int = 10) -> DataFrame:
     """Each shop's best sellers per week, with their rank in the week before, however low it was."""
-    weekly = _units_sold(sku_sales.withColumn("week_start", week_start(F.col("local_order_date"))), "week_start")
+    in_weeks = sku_sales.withColumn("week_start", week_start(F.col("local_order_date")))
+    weekly = _units_sold(in_weeks, "week_start")
     ranked = _best_first("week_start").with_position(weekly, "sales_rank")
     previous_rank = a_week_earlier("sales_rank", ["variant_id", "schema_src"], "week_start")
     return (

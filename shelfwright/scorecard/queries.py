@@ -24,6 +24,12 @@ def score_card_base(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return Stages.read(spark, folder, settings).categorised_days
 
 
+def trailing7_sku_sales(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The score card's sales of the previous seven days, once per day, market and variant."""
+    rows = Stages.read(spark, folder, settings).score_card
+    return rows.select("date", "msa", "variant_id", "last_7_days_sku_sales").distinct()
+
+
 def market_sales_with_blanks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily stock and sales per shop, plus a pseudo shop for the sales without a location."""
     stages = Stages.read(spark, folder, settings)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwright.catalog.snapshots import LISTING_DAY
 from shelfwright.functions.numbers import or_zero, positive_part, ratio
 from shelfwright.functions.times import DAYS_PER_WEEK
-from shelfwright.operators.days import day_window, repeat_on_later_days
+from shelfwright.operators.days import day_window, with_recent_totals
 from shelfwright.operators.percentiles import estimated_percentiles
 
 UNKNOWN = "unknown"
@@ -32,29 +32,18 @@ def market_supply(market_days: DataFrame, trailing_from: date) -> DataFrame:
 
 def location_supply(daily_stock: DataFrame, location_sales: DataFrame, trailing_from: date) -> DataFrame:
     """Days of supply per day, location and variant. Sales count whether or not stock was known then."""
-    # Partitioned like daily stock before each row is repeated for the week after it.
-    sales = location_sales.dropna(subset=["sales_location_id", "variant_id"]).repartition("variant_id")
-    trailing = (
-        repeat_on_later_days(sales, "local_order_date", 0, DAYS_PER_WEEK)
-        .groupBy("variant_id", F.col("sales_location_id").alias("location_id"), "date")
-        .agg(
-            F.expr("sum(if(date = local_order_date, sku_sales_quantity, 0)) AS today"),
-            F.expr("sum(if(date > local_order_date, sku_sales_quantity, 0)) AS last_week"),
-        )
+    sales = location_sales.selectExpr(
+        "variant_id", "sales_location_id AS location_id", "local_order_date AS date", "sku_sales_quantity"
     )
     stock = daily_stock.where("inventory_location IS NOT NULL AND variant_id IS NOT NULL")
-    joined = stock.where(F.col("date") >= trailing_from).join(trailing, trailing.columns[:3], "left")
+    shelves = stock.where(F.col("date") >= trailing_from).select(
+        "date", "inventory_location", "location_id", "msa", "variant_id", "inventory_quantity"
+    )
+    days_back = {"sku_sales_quantity": range(1), "last_7_days_sku_sales": range(1, DAYS_PER_WEEK + 1)}
+    # Partitioned like daily stock, so that neither side is shuffled for the lookup.
+    sales = sales.repartition("variant_id")
     return _with_days_of_supply(
-        joined.selectExpr(
-            "date",
-            "inventory_location",
-            "location_id",
-            "msa",
-            "variant_id",
-            "inventory_quantity",
-            "coalesce(today, 0) AS sku_sales_quantity",
-            "coalesce(last_week, 0) AS last_7_days_sku_sales",
-        )
+        with_recent_totals(shelves, sales, ["variant_id", "location_id"], "sku_sales_quantity", days_back)
     )
 
 

@@ -15,9 +15,10 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,21 +80,28 @@ class Target:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = SharedPath(spark, folder or fresh_folder(spark))
-        self._unpublished: list[SharedPath] | None = None
         versions = [name for name in (self.folder / _VERSIONS).children() if name.endswith(".json")]
-        self._state: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}}
+        self._published: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}}
         if versions:
-            self._state = json.loads((self.folder / f"{_VERSIONS}/{versions[-1]}").read_text())
+            self._published = json.loads((self.folder / f"{_VERSIONS}/{versions[-1]}").read_text())
+        self._state = self._published
+        self._new_folders: list[SharedPath] = []
 
     @property
     def progress(self) -> dict[str, Any]:
         """How far each job has come. A note set inside ``publishing`` is published with the tables."""
         return self._state["progress"]
 
-    def as_published(self) -> Target:
-        """The tables as readers see them now, without the writes of an open ``publishing`` block."""
+    def reopened(self) -> Target:
+        """The folder as a new reader finds it."""
         return Target(self.spark, str(self.folder))
 
+    def before_block(self) -> Target:
+        """For reading: the tables without the writes of the open ``publishing`` block."""
+        view = copy.copy(self)
+        view._state = self._published
+        return view
+
     def table_names(self) -> list[str]:
         """The names of all tables here."""
         return sorted(self._state["tables"])
@@ -104,9 +112,7 @@ class Target:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those of some partitions. Later writes do not change the result."""
-        if not self.has(table):
-            raise UnpublishedTableError(f"table {table.name} has not been published in {self.folder}")
-        folders = self._state["tables"][table.name]["folders"]
+        folders = self._folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         return self._scan(table, folders)
@@ -114,41 +120,46 @@ class Target:
     @contextmanager
     def publishing(self) -> Iterator[None]:
         """Publish all writes of the block together or, if it fails, none of them."""
-        if self._unpublished is not None:
+        if self._state is not self._published:
             raise RuntimeError("publishing blocks cannot be nested")
-        published = copy.deepcopy(self._state)
-        self._unpublished = []
+        self._state, self._new_folders = copy.deepcopy(self._published), []
         try:
             yield
-            self._state["version"] += 1
-            # From here on readers may know of the new folders, so they stay whatever happens.
-            self._unpublished = []
-            version = self.folder / f"{_VERSIONS}/{self._state['version']:08d}.json"
-            version.create_text(json.dumps(self._state))
         except BaseException:
-            self._state = published
-            for folder in self._unpublished:
+            for folder in self._new_folders:
                 folder.discard()
             raise
+        else:
+            self._state["version"] += 1
+            version = self.folder / f"{_VERSIONS}/{self._state['version']:08d}.json"
+            version.create_text(json.dumps(self._state))
+            self._published = self._state
         finally:
-            self._unpublished = None
+            self._state = self._published
 
     def write(self, table: Table, rows: DataFrame, replacing: Collection[str] | None = None) -> DataFrame:
-        """Put ``rows`` in place of the whole table, or of the named partitions only; none appends.
+        """Put ``rows`` in place of the whole table, or of the named partitions; with ``()``, append them.
 
         Returns the new rows, read from their files.
         """
-        if self._unpublished is None:
+        if self._state is self._published:
             raise RuntimeError("tables are written inside a publishing block")
         kept = []
         if replacing is not None and self.has(table):
             self.require_same_columns(table, rows)
-            folders = self._state["tables"][table.name]["folders"]
-            kept = [folder for folder in folders if _partition_of(folder) not in replacing]
+            kept = [folder for folder in self._folders(table) if _partition_of(folder) not in replacing]
         written = self._write_files(table, rows)
-        self._state["tables"][table.name] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
+        entry = {"layout": asdict(table), "schema": rows.schema.jsonValue(), "folders": kept + written}
+        self._state["tables"][table.name] = entry
         return self._scan(table, written)
 
+    def compact(self, max_writes: int = 32) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_writes`` folders."""
+        for table in [Table(**entry["layout"]) for entry in self._state["tables"].values()]:
+            writes = Counter(map(_partition_of, self._folders(table)))
+            if scattered := {partition for partition, count in writes.items() if count > max_writes}:
+                self.write(table, self.read(table, scattered), replacing=scattered)
+
     def publish(self, table: Table, rows: DataFrame, replacing: Collection[str] | None = None) -> DataFrame:
         """Write and publish in one step. Returns the whole table as published."""
         with self.publishing():
@@ -165,19 +176,24 @@ class Target:
         """The writes that this version no longer uses, or that a killed job never published."""
         unused = []
         for name in self.folder.children():
-            folders = self._state["tables"].get(name, {}).get("folders", [])
+            folders = self._folders(Table(name)) if self.has(Table(name)) else []
             used = {folder.split("/")[0] for folder in folders}
             writes = [write for write in (self.folder / name).children() if write.startswith("write=")]
             unused += [f"{self.folder}/{name}/{write}" for write in writes if write not in used]
         return unused
 
+    def _folders(self, table: Table) -> list[str]:
+        if not self.has(table):
+            raise UnpublishedTableError(f"table {table.name} has not been published in {self.folder}")
+        return self._state["tables"][table.name]["folders"]
+
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._state["tables"][table.name]["schema"])
 
     def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
         name = f"write={uuid.uuid4()}"
         folder = self.folder / f"{table.name}/{name}"
-        self._unpublished.append(folder)
+        self._new_folders.append(folder)
         if table.partition_by is None:
             rows.write.parquet(str(folder))
             return [name]
@@ -195,4 +211,5 @@ class Target:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in ``write=…/column=value``; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]

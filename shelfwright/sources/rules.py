@@ -37,7 +37,8 @@ class Rules:
 
     def with_shop_market(self, rows: DataFrame, name: str = "msa") -> DataFrame:
         """Add the market of the shop in ``schema_src``; null for a shop without a rule."""
-        return rows.join(self._of_kind("shop_market", "schema_src", f"market AS {name}"), "schema_src", "left")
+        markets = self._of_kind("shop_market", "schema_src", f"market AS {name}")
+        return rows.join(markets, "schema_src", "left")
 
     def with_sales_location(self, orders: DataFrame) -> DataFrame:
         """Add ``customer_name``, ``sales_location_id`` and ``overridden`` to shop orders.
@@ -45,7 +46,7 @@ class Rules:
         Stores ring up walk-in sales under a till account, and such orders carry a wrong location or none.
         """
         tills = self._of_kind("customer_location", "customer_name", "location_id AS till_location_id")
-        named = orders.withColumn("customer_name", F.expr("customer__first_name || ' ' || customer__last_name"))
+        named = orders.selectExpr("*", "customer__first_name || ' ' || customer__last_name AS customer_name")
         return (
             named.join(tills, "customer_name", "left")
             .selectExpr(

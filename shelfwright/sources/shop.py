@@ -78,7 +78,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The files that land in a source table's folder, as a stream."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+    return tune(spark).readStream.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
 class Sources:

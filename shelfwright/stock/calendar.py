@@ -11,19 +11,23 @@ from pyspark.sql import functions as F
 from shelfwright.functions.times import weekday_name
 
 # The source calendar ends two days before today.
-SHIFT_DAYS = 2
+_SHIFT_DAYS = 2
+
+
+def report_date() -> Column:
+    """The report date that a row of the source calendar stands for."""
+    return F.date_add("date", _SHIFT_DAYS)
 
 
 class Calendar:
     """The source calendar from a start date on, shifted ahead so that it includes today."""
 
     def __init__(self, calendar_dates: DataFrame, calendar_from: date) -> None:
-        shifted = F.date_add("date", SHIFT_DAYS)
         # Dashboards rely on the number being that of the unshifted date, from 0 for Sunday.
         self.days = calendar_dates.where(F.col("date") >= calendar_from).select(
-            shifted.alias("date"),
+            report_date().alias("date"),
             (F.dayofweek("date") - 1).alias("day_of_week_num"),
-            weekday_name(shifted).alias("day_of_week"),
+            weekday_name(report_date()).alias("day_of_week"),
         )
 
     @cached_property

@@ -77,16 +77,17 @@ def availability(readings: DataFrame, as_of: datetime) -> DataFrame:
     )
     by_day = Window.partitionBy("location_id").orderBy("active_date")
     quiet_until = F.coalesce(F.date_sub(F.lead("active_date").over(by_day), 1), now.cast("date"))
-    all_days = active_days.select(
-        "*", quiet_until.alias("until"), *(F.sum(name).over(by_day).alias(f"{name}_items") for name in measures)
-    ).withColumn("utc_date", F.explode(F.sequence("active_date", "until")))
+    closing_counts = {f"{name}_items": F.sum(name).over(by_day) for name in measures}
+    carried = active_days.withColumns({"until": quiet_until, **closing_counts})
+    all_days = carried.withColumn("utc_date", F.explode(F.sequence("active_date", "until")))
 
     def seconds(name: str) -> Column:
         at_end, length = F.col(f"{name}_items"), rest_of_day(day.cast("timestamp_ntz"))
         on_active_day = (at_end - F.col(name)) * length + F.col(f"{name}_gain")
         return F.when(day == F.col("active_date"), on_active_day).otherwise(at_end * length)
 
-    totals = all_days.select("location_id", day, *(seconds(name).alias(f"{name}_seconds") for name in measures))
+    held = [seconds(name).alias(f"{name}_seconds") for name in measures]
+    totals = all_days.select("location_id", day, *held)
     share = F.col("in_stock_seconds") / F.col("covered_seconds")
     return totals.where("covered_seconds > 0").withColumn("availability", share)
 

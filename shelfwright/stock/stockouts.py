@@ -46,7 +46,8 @@ def alerts(readings: DataFrame) -> DataFrame:
 
 def wait_times(readings: DataFrame) -> DataFrame:
     """Per location, how often items ran out and how many seconds passed until they were back."""
-    paired = shelf_history("event_time").with_neighbours(alerts(readings), following={"back_at": "event_time"})
+    in_order = shelf_history("event_time")
+    paired = in_order.with_neighbours(alerts(readings), following={"back_at": "event_time"})
     wait = seconds_between(F.col("event_time"), F.col("back_at"))
     waits = paired.where("alert = 'out'").select("location_id", wait.alias("wait"))
     percents = {"median_wait_seconds": 50, "p90_wait_seconds": 90, "max_wait_seconds": 100}

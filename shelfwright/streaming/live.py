@@ -7,7 +7,7 @@ batch touches is read.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -22,23 +22,28 @@ from shelfwright.upkeep.job import Upkeep
 
 
 def follow(
-    job: Upkeep, streams: Mapping[str, DataFrame], static: Stages, target: Target, every: str | None = None
+    job: Upkeep,
+    streams: Mapping[str, DataFrame],
+    open_stages: Callable[[], Stages],
+    target: Target,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start merging ``streams``, one per feed of the job, into the target.
 
-    With ``every``, such as ``"5 minutes"``, the query runs until it is stopped; without, it ends when it
-    has caught up. A batch's tables are published together with its number, so a restarted query skips a
-    batch that was merged just before it died.
+    A batch's tables are published together with its number, so a restarted query skips a batch that was
+    merged just before it died.
+
+    Args:
+        open_stages: Gives the other tables and the as-of time. It is called for every batch, so that a
+            long-running query can see new catalog loads and the passing of time.
+        every: An interval such as ``"5 minutes"``. Without it, the query ends when it has caught up.
     """
     note = f"{job.table.name} stream batch"
 
     def merge(rows: DataFrame, batch_id: int) -> None:
-        if target.progress.get(note) == batch_id:
-            return
-        arrivals = {feed: rows.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in job.feeds}
-        with target.publishing():
-            job.merge(target, static.with_sources(**arrivals))
-            target.progress[note] = batch_id
+        if target.progress.get(note) != batch_id:
+            arrivals = {feed: rows.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in job.feeds}
+            job.apply(target, open_stages().with_sources(**arrivals), {note: batch_id})
 
     # One column per feed, so that a single query, with a single checkpoint, advances over all of them.
     tagged = [streams[feed].select(F.struct("*").alias(feed)) for feed in job.feeds]
@@ -62,5 +67,5 @@ def replay(
         for feed in job.feeds:
             period[feed].write.mode("append").parquet(table_path(landing, feed))
         streams = {feed: read_stream(target.spark, landing, feed) for feed in job.feeds}
-        follow(job, streams, history, target).awaitTermination()
+        follow(job, streams, lambda: history, target).awaitTermination()
     return job.read(target)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -31,21 +32,26 @@ class Upkeep:
         """The table as it stands."""
         return target.read(self.table).drop(*self.bookkeeping)
 
+    def apply(self, target: Target, batch: Stages, progress: Mapping[str, object] | None = None) -> None:
+        """Merge one batch, and publish the result together with the caller's notes of ``progress``."""
+        with target.publishing():
+            self.merge(target, batch)
+            target.compact()
+            target.progress.update(progress or {})
+
     def catch_up(self, target: Target, stages: Stages, borders: Sequence[datetime] = ()) -> DataFrame:
         """Merge the rows that have arrived since the last call, cut into batches at ``borders``.
 
         Each batch is published with the arrival time it reaches, so a stopped run resumes at the next.
         """
         note = f"{self.table.name} merged until"
-        start = datetime.fromisoformat(target.progress[note]) if note in target.progress else None
+        start = datetime.fromisoformat(target.progress[note]) if note in target.progress else datetime.min
         newest = stages.sources.arrived_between(start, None).last_arrival(self.feeds)
         if newest is None and target.has(self.table):
             return self.read(target)
-        last_end = (newest or datetime.min) + timedelta(microseconds=1)
-        for end in sorted({last_end, *(b for b in borders if (start or datetime.min) < b < last_end)}):
-            arrivals = stages.sources.arrived_between(start, end)
-            with target.publishing():
-                self.merge(target, stages.with_sources(**{feed: arrivals[feed] for feed in self.feeds}))
-                target.progress[note] = end.isoformat()
-            start = end
+        end = (newest or start) + timedelta(microseconds=1)
+        for since, until in pairwise(sorted({start, end, *(at for at in borders if start < at < end)})):
+            arrivals = stages.sources.arrived_between(since, until)
+            batch = stages.with_sources(**{feed: arrivals[feed] for feed in self.feeds})
+            self.apply(target, batch, {note: until.isoformat()})
         return self.read(target)

@@ -47,7 +47,10 @@ def _merge_alerts(target: Target, batch: Stages) -> None:
 def _merge_silences(target: Target, batch: Stages) -> None:
     """A gap of over a day cannot lie within one, so a location's first and last time per day suffice."""
     times = timed_updates(batch.sources["inventory_levels"]).selectExpr(
-        "location_id", "date(utc_timestamp) AS utc_date", "utc_timestamp AS first_at", "utc_timestamp AS last_at"
+        "location_id",
+        "date(utc_timestamp) AS utc_date",
+        "utc_timestamp AS first_at",
+        "utc_timestamp AS last_at",
     )
 
     def first_and_last(rows: DataFrame) -> DataFrame:

@@ -40,6 +40,8 @@ def daily_sku_sales_incremental(
     return _catch_up(sales.SHOP_SALES, spark, folder, target, settings)
 
 
-def _catch_up(job: Upkeep, spark: SparkSession, folder: str, target: str | None, settings: Settings) -> DataFrame:
+def _catch_up(
+    job: Upkeep, spark: SparkSession, folder: str, target: str | None, settings: Settings
+) -> DataFrame:
     check_schemas(spark, folder, job.feeds)
     return job.catch_up(Target(spark, target), Stages.read(spark, folder, settings), MONTHLY_BORDERS)

@@ -67,7 +67,7 @@ def _merge_facts(target: Target, batch: Stages) -> None:
 
 def _merge_sales(target: Target, batch: Stages) -> None:
     """Take back what the orders concerned have counted so far, and add what they count now."""
-    before = target.as_published()
+    before = target.before_block()
     arrivals = {
         _SALES_ORDERS: batch.counted_orders,
         _SALES_LINES: batch.counted_lines,
@@ -104,7 +104,7 @@ def _total_sales(signed: DataFrame) -> DataFrame:
 
 def _merge_trailing(target: Target, batch: Stages) -> None:
     """Add the new matches: new orders with all their lines, and known orders with their new lines."""
-    before = target.as_published()
+    before = target.before_block()
     arrivals = {_TRAILING_ORDERS: batch.counted_orders, _TRAILING_LINES: batch.counted_lines}
     new_orders, new_lines = append_unseen(target, arrivals)
     all_lines = target.read(_TRAILING_LINES, _TRAILING_LINES.partitions_of(new_orders))

@@ -57,7 +57,9 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
-def side_by_side(spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
+def side_by_side(
+    spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]
+) -> list[_Result]:
     """``map`` for independent Spark actions, all started at once and in the caller's job group."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

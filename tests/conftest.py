@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from shelfwright import Stages, Target
 from shelfwright.session import build_session
 from shelfwright.settings import DEFAULTS, Settings
-from tests.made_up import FIXED_TABLES, odd_tables, write_sources
+from tests.made_up import LOOKUP_TABLES, odd_tables, write_sources
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -58,7 +58,7 @@ def stages_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     """Builds a run from a few source rows. Calendar, locations and rules have defaults."""
 
     def build(settings: Settings = DEFAULTS, **tables: list[tuple]) -> Stages:
-        folder = write_sources(tmp_path_factory.mktemp("sources"), **{**FIXED_TABLES, **tables})
+        folder = write_sources(tmp_path_factory.mktemp("sources"), **{**LOOKUP_TABLES, **tables})
         return Stages.read(spark, folder, settings)
 
     return build

@@ -16,7 +16,7 @@ from shelfwright.sources.schemas import SCHEMAS
 DEPOT, STORE, OTHER_STORE, TEST_SITE, OFFICE = 1, 2, 3, 4, 5
 ARRIVAL = datetime(2020, 11, 16)
 
-FIXED_TABLES = {
+LOOKUP_TABLES = {
     "calendar_dates": [(date(2020, 9, 1) + timedelta(days=offset),) for offset in range(75)],
     "locations": [
         (DEPOT, "NYC-Depot"),
@@ -66,11 +66,15 @@ def noon(day: int) -> str:
     return f"2020-10-{day:02d}T16:00:00-04:00"
 
 
-def listing(loaded: datetime, variant=100, msa="New York", per_bin=4, bins=3, macro="Drinks", tier="Core") -> tuple:
+def listing(
+    loaded: datetime, variant=100, msa="New York", per_bin=4, bins=3, macro="Drinks", tier="Core"
+) -> tuple:
     return (loaded, variant, "Fizz", macro, "Soda", tier, per_bin, bins, msa)
 
 
-def order(order_id: int, created_at: datetime | None, cancelled_at=None, location=STORE, synced_at=ARRIVAL) -> tuple:
+def order(
+    order_id: int, created_at: datetime | None, cancelled_at=None, location=STORE, synced_at=ARRIVAL
+) -> tuple:
     return (order_id, created_at, cancelled_at, "ny", location, "Ada", "Example", synced_at)
 
 
@@ -92,64 +96,20 @@ def write_sources(folder: Path, **tables: Sequence[tuple]) -> str:
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """Random tables over tiny domains, so that ties, nulls, copies and rival versions are the rule."""
-    draw = Random(seed)
-    pick = draw.choice
-
-    def time(step_hours: int = 3) -> datetime:
-        """Mostly around the end of summer time and the as-of time, and sometimes beyond the latter."""
-        start, days = pick([(datetime(2020, 8, 30, 1, 30), 80), (datetime(2020, 10, 28, 2), 21)])
-        return start + timedelta(hours=step_hours * draw.randrange(24 * days // step_hours))
-
-    def stamp(at: datetime) -> str:
-        return at.isoformat() + pick(["-04:00", "-04:00", "-05:00", "-08:00", "+05:30", "-01:00"])
-
-    def with_copies(rows: list[tuple]) -> list[tuple]:
-        repeated = rows + draw.sample(rows, len(rows) // 5)
-        return draw.sample(repeated, len(repeated))
-
-    names = ["NYC-Depot", "NYC-1", "NYC-2", "NYC-Trial", "Office", "BAL-Hub", "BAL-1", "Kiosk é", " NYC", "WAS-1"]
-    locations = [*enumerate(names, start=1), (2, "NYC-1 (moved)"), (11, "NYC-2"), (12, None), (4, "NYC-😀")]
-    location_ids = [1, 1, 2, 2, 3, 3, *range(4, 14)]
-    shops, variants = ["ny", "ny", "ny2", "bal", "nowhere", "blank"], [100, 100, 200, 300, 400, 500, 999, 1, None]
-    quantities = [None, -3, 0, 0, 1, 2, 5, 9, 14, 30, 900]
-
-    levels = [
-        (pick([10, 10, 20, 30, 40, 41, 98, 99]), pick(location_ids), stamp(time()), pick(quantities))
-        for _ in range(2500)
-    ]
-    levels += [(*row[:2], stamp(datetime.fromisoformat(row[2][:19])), pick(quantities)) for row in levels[:400]]
-    levels += [(10, STORE, invalid, 5) for invalid in INVALID_STAMPS] + levels[400:600]
-    levels += [(60, location, "2019-02-03T10:00:00-05:00", 7) for location in (STORE, OTHER_STORE)]
-    backfill = [
-        (pick([stamp(at), stamp(at), "soon"]), at - timedelta(hours=4), pick([*names, None]), pick(location_ids))
-        + (pick([100, 200, 777]), pick(["A-1", None]), None, "Fizz", pick(quantities), pick("NY"), pick(shops))
-        for at in [time() for _ in range(40)]
-    ]
-    wrong = [(pick([*names[:3], None]), pick([100, 200, None]), row[2]) for row in draw.sample(levels, 900)]
-    wrong += [("NYC-2", 600, levels[-1][2])]
-    loads = [
-        listing(at, variant, msa, pick([4, 4, 4, 7, 0, -3, None]), pick([3, 3, 3, 1, None]), *words)
-        for at in [time(step_hours=12) for _ in range(60)]
-        for variant in pick([[*variants, 600]] * 6 + [[1], [100]])
-        for msa in ["New York", "BAL/WAS", pick(["NYC", "BAL", "new york", None])]
-        for words in [(pick(["Drinks", "Drinks", "0", "unknown", None]), pick(["Core", "CORE", "Été ", None]))]
-    ]
-    orders = [
-        (order_id, pick([created] * 8 + [time(), None]), pick([None] * 5 + [created]), pick(shops))
-        + (pick([*location_ids, None, None, None]), pick(["Till", "Ada", None]), pick(["1", "2", None]), time())
-        for order_id, created in enumerate(time(step_hours=1) for _ in range(900))
-        for _ in range(pick([1, 1, 1, 2]))
-    ]
-    lines = [
-        line(line_id, pick([owner] * 5 + [7]), pick([None, -1, 1, 1, 2, 6]), pick(variants), time(step_hours=1))
-        for line_id, owner in enumerate(draw.randrange(950) for _ in range(2600))
-        for _ in range(pick([1, 1, 1, 2]))
-    ]
-    refunds = [(draw.randrange(400), draw.randrange(0, 2700, 9), pick([None, 1, 2]), time()) for _ in range(450)]
-    tables = {
-        "inventory_levels": [(*row, pick(["N", "Y", None]), pick(shops), time()) for row in levels],
+    draw = _OddRows(seed)
+    levels, backfill = draw.levels(), [draw.written_record() for _ in range(40)]
+    growing = {
+        "inventory_levels": levels,
+        "wrong_history": draw.delete_list(levels, backfill),
+        "inventory_backfill": backfill,
+        "catalog_loads": [row for _ in range(60) for row in draw.catalog_load()],
+        "shop_orders": [row for order_id in range(900) for row in draw.order_versions(order_id)],
+        "order_lines": [row for line_id in range(2600) for row in draw.line_versions(line_id)],
+        "refund_lines": [draw.refund() for _ in range(450)],
+        "locations": [*enumerate(_NAMES, 1), (2, "NYC-1 (moved)"), (11, "NYC-2"), (12, None), (4, "NYC-😀")],
+        "products": [*LOOKUP_TABLES["products"], (1000, None, "Fizz, new"), (3000, "", None)],
         "product_variants": [
-            *FIXED_TABLES["product_variants"],
+            *LOOKUP_TABLES["product_variants"],
             (100, 1000, 10, " a-1 "),
             (300, 2000, 20, None),
             (300, 3000, 30, ""),
@@ -158,19 +118,12 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             (500, 2000, None, "é-4"),
             (600, 1000, 60, ""),
         ],
-        "products": [*FIXED_TABLES["products"], (1000, None, "Fizz, new"), (3000, "", None)],
-        "locations": locations,
-        "wrong_history": wrong + [(row[2], row[4], row[0]) for row in backfill[:5]],
-        "inventory_backfill": backfill,
-        "catalog_loads": loads,
-        "shop_orders": orders,
-        "order_lines": lines,
-        "refund_lines": refunds,
     }
-    return {name: with_copies(rows) for name, rows in tables.items()} | {
-        "calendar_dates": [day for day in FIXED_TABLES["calendar_dates"] if day[0] not in map(october, (2, 9))],
+    gaps = {(october(2),), (october(9),)}
+    return {name: draw.with_copies(rows) for name, rows in growing.items()} | {
+        "calendar_dates": [day for day in LOOKUP_TABLES["calendar_dates"] if day not in gaps],
         "report_rules": [
-            *FIXED_TABLES["report_rules"],
+            *LOOKUP_TABLES["report_rules"],
             ("warehouse", "BAL-Hub", None, None),
             ("location_market", "Kiosk é", "NYC", None),
             ("location_market", "BAL-1", None, None),
@@ -180,3 +133,74 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             ("customer_location", "Till 2", None, None),
         ],
     }
+
+
+_NAMES = [*(name for _, name in LOOKUP_TABLES["locations"]), "BAL-Hub", "BAL-1", "Kiosk é", " NYC", "WAS-1"]
+_LOCATIONS = [1, 1, 2, 2, 3, 3, *range(4, 14)]
+_SHOPS = ["ny", "ny", "ny2", "bal", "nowhere", "blank"]
+_ITEMS = [10, 10, 20, 30, 40, 41, 98, 99]
+_VARIANTS = [100, 100, 200, 300, 400, 500, 999, 1, None]
+_LEVELS = [None, -3, 0, 0, 1, 2, 5, 9, 14, 30, 900]
+_LONG_AGO = "2019-02-03T10:00:00-05:00"
+
+
+class _OddRows(Random):
+    def time(self, step_hours: int = 3) -> datetime:
+        """Mostly around the end of summer time and the as-of time, and sometimes beyond the latter."""
+        start, days = self.choice([(datetime(2020, 8, 30, 1, 30), 80), (datetime(2020, 10, 28, 2), 21)])
+        return start + timedelta(hours=step_hours * self.randrange(24 * days // step_hours))
+
+    def stamp(self, at: datetime) -> str:
+        return at.isoformat() + self.choice(["-04:00", "-04:00", "-05:00", "-08:00", "+05:30", "-01:00"])
+
+    def one_of_each(self, *domains: Sequence) -> tuple:
+        return tuple(map(self.choice, domains))
+
+    def versions(self) -> range:
+        return range(self.choice([1, 1, 1, 2]))
+
+    def with_copies(self, rows: list[tuple]) -> list[tuple]:
+        repeated = rows + self.sample(rows, len(rows) // 5)
+        return self.sample(repeated, len(repeated))
+
+    def levels(self) -> list[tuple]:
+        moments = [(*self.one_of_each(_ITEMS, _LOCATIONS), self.time()) for _ in range(2500)]
+        rows = [(*shelf, self.stamp(at), self.choice(_LEVELS)) for *shelf, at in moments + moments[:400]]
+        rows += rows[400:600] + [(10, STORE, invalid, 5) for invalid in INVALID_STAMPS]
+        rows += [(60, location, _LONG_AGO, 7) for location in (STORE, OTHER_STORE)]
+        return [(*row, *self.one_of_each(["N", "Y", None], _SHOPS), self.time()) for row in rows]
+
+    def written_record(self) -> tuple:
+        at = self.time()
+        times = self.choice([self.stamp(at), self.stamp(at), "soon"]), at - timedelta(hours=4)
+        article = self.one_of_each([*_NAMES, None], _LOCATIONS, [100, 200, 777], ["A-1", None])
+        return (*times, *article, None, "Fizz", *self.one_of_each(_LEVELS, "NY", _SHOPS))
+
+    def delete_list(self, levels: list[tuple], backfill: list[tuple]) -> list[tuple]:
+        stamps = [stamp for _, _, stamp, *_ in self.sample(levels, 900)]
+        guesses = [(*self.one_of_each([*_NAMES[:3], None], [100, 200, None]), stamp) for stamp in stamps]
+        rewritten = [(name, variant, stamp) for stamp, _, name, _, variant, *_ in backfill[:5]]
+        return [*guesses, *rewritten, ("NYC-2", 600, _LONG_AGO)]
+
+    def catalog_load(self) -> list[tuple]:
+        at = self.time(step_hours=12)
+        bins = [4, 4, 4, 7, 0, -3, None], [3, 3, 3, 1, None]
+        words = ["Drinks", "Drinks", "0", "unknown", None], ["Core", "CORE", "Été ", None]
+        return [
+            listing(at, variant, msa, *self.one_of_each(*bins, *words))
+            for variant in self.choice([[*_VARIANTS, 600]] * 6 + [[1], [100]])
+            for msa in ["New York", "BAL/WAS", self.choice(["NYC", "BAL", "new york", None])]
+        ]
+
+    def order_versions(self, order_id: int) -> list[tuple]:
+        created = self.time(step_hours=1)
+        times = [created] * 8 + [self.time(), None], [None] * 5 + [created]
+        details = _SHOPS, [*_LOCATIONS, None, None, None], ["Till", "Ada", None], ["1", "2", None]
+        return [(order_id, *self.one_of_each(*times, *details), self.time()) for _ in self.versions()]
+
+    def line_versions(self, line_id: int) -> list[tuple]:
+        content = [self.randrange(950)] * 5 + [7], _VARIANTS, [None, -1, 1, 1, 2, 6]
+        return [(line_id, *self.one_of_each(*content), self.time(step_hours=1)) for _ in self.versions()]
+
+    def refund(self) -> tuple:
+        return (*self.one_of_each(range(400), range(0, 2700, 9), [None, 1, 2]), self.time())

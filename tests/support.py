@@ -93,4 +93,4 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
             continue
         for index, (got, want) in enumerate(zip(actual[name].to_pylist(), wanted[name].to_pylist())):
             close = name in doubles and got == pytest.approx(want, rel=1e-9, abs=1e-9)
-            assert got == want or close, (actual.slice(index, 1).to_pylist(), wanted.slice(index, 1).to_pylist())
+            assert got == want or close, [rows.slice(index, 1).to_pylist() for rows in (actual, wanted)]

@@ -23,7 +23,8 @@ def test_only_the_last_load_of_a_day_counts(stages_of):
         listing(evening, 300, "Miami"),
         listing(datetime(2020, 11, 2, 1), 400, "miami"),
     ]
-    assert bag(stages_of(catalog_loads=loads).snapshots, "variant_id", "msa", "macro_category", "load_timestamp") == [
+    snapshots = stages_of(catalog_loads=loads).snapshots
+    assert bag(snapshots, "variant_id", "msa", "macro_category", "load_timestamp") == [
         (100, "BAL", None, datetime(2020, 10, 8, 18)),
         (100, "WAS", None, datetime(2020, 10, 8, 18)),
         (300, "MIA", "Drinks", datetime(2020, 10, 8, 18)),
@@ -56,6 +57,7 @@ def test_values_that_return_start_a_new_version_but_case_does_not(stages_of):
 
 
 def test_variants_link_through_items_and_skus_but_not_through_blanks(stages_of):
-    variants = [(5, 0, 10, "a"), (3, 0, 10, " B"), (9, 0, None, "b "), (7, 0, None, " "), (8, 0, None, ""), (2, 0, 11, "10")]
+    linked = [(5, 0, 10, "a"), (3, 0, 10, " B"), (9, 0, None, "b ")]
+    variants = [*linked, (7, 0, None, " "), (8, 0, None, ""), (2, 0, 11, "10")]
     groups = identity_groups(stages_of(product_variants=variants).sources["product_variants"])
     assert bag(groups) == [(2, 2, 1), (3, 3, 3), (5, 3, 3), (7, 7, 1), (8, 8, 1), (9, 3, 3)]

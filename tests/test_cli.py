@@ -12,7 +12,7 @@ from shelfwright.cli import main
 from shelfwright.plans.tables import SCORE_CARD
 from shelfwright.registry import reports
 from shelfwright.sources.schemas import SCHEMAS
-from tests.made_up import DEPOT, FIXED_TABLES, arrow_table, level, listing, noon, october
+from tests.made_up import DEPOT, LOOKUP_TABLES, arrow_table, level, listing, noon, october
 from tests.support import bag
 
 
@@ -25,19 +25,23 @@ def land(tmp_path):
         folder.mkdir(exist_ok=True)
         pq.write_table(arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
-    first = {"inventory_levels": [level(noon(8), 5, DEPOT)], "catalog_loads": [listing(datetime(2020, 10, 8))]}
+    first = {
+        "inventory_levels": [level(noon(8), 5, DEPOT)],
+        "catalog_loads": [listing(datetime(2020, 10, 8))],
+    }
     for table in SCHEMAS:
-        add(table, (FIXED_TABLES | first).get(table, []))
+        add(table, (LOOKUP_TABLES | first).get(table, []))
     return add
 
 
 @pytest.fixture
 def run(land, tmp_path, target):
-    options = ["--source", str(tmp_path), "--target", str(target.folder), "--as-of", "2020-10-09T23:00:00-04:00"]
+    folders = ["--source", str(tmp_path), "--target", str(target.folder)]
+    options = [*folders, "--as-of", "2020-10-09T23:00:00-04:00"]
 
     def command(*words):
         assert main([*words, *options]) == 0
-        return target.as_published()
+        return target.reopened()
 
     return command
 

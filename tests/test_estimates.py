@@ -37,14 +37,16 @@ def test_days_of_supply_quantiles(spark, folder):
     result = approx_days_of_supply_quantiles(spark, folder).toArrow()
     values = "SELECT date, msa, days_of_supply AS value FROM days_of_supply_location WHERE value IS NOT NULL"
     counts = f"SELECT date, msa, count(*) AS value_count FROM ({values}) GROUP BY ALL"
-    assert_same_rows(result.select(range(3)), expected(folder).query(counts, uses=["days_of_supply_location"]))
+    wanted = expected(folder).query(counts, uses=["days_of_supply_location"])
+    assert_same_rows(result.select(range(3)), wanted)
     assert_ranks_within(folder, result, values, "date, msa", {"p10": 0.1, "p50": 0.5, "p90": 0.9}, 0.01)
 
 
 def test_feed_lag_quantiles(spark, folder):
     result = approx_feed_lag(spark, folder).toArrow()
     values = """
-        SELECT schema_src, utc_time::DATE AS utc_date, floor(epoch(min(synced_at) - utc_time))::BIGINT AS value
+        SELECT schema_src, utc_time::DATE AS utc_date,
+               floor(epoch(min(synced_at) - utc_time))::BIGINT AS value
         FROM stamped_updates GROUP BY schema_src, inventory_item_id, location_id, updated_at, utc_time
     """
     exact = f"""
@@ -57,7 +59,8 @@ def test_feed_lag_quantiles(spark, folder):
 
 
 def test_active_assortment_is_within_five_percent(spark, folder):
-    result, exact = approx_active_assortment(spark, folder).toArrow(), expected(folder).table("active_assortment")
+    result = approx_active_assortment(spark, folder).toArrow()
+    exact = expected(folder).table("active_assortment")
     assert_same_rows(result.select(range(3)), exact.select(range(3)))
     order = [("local_order_date", "ascending"), ("schema_src", "ascending")]
     for name in ("variant_count", "order_count"):
@@ -106,9 +109,11 @@ def test_the_count_sample_takes_a_twentieth_of_each_location(spark, folder):
 
 
 def test_the_count_sample_is_even_repeatable_and_independent(spark):
-    stock = spark.range(20_000).selectExpr("id % 2 AS location_id", "id div 2 AS inventory_item_id", "0 AS inventory_quantity")
+    columns = ["id % 2 AS location_id", "id div 2 AS inventory_item_id", "0 AS inventory_quantity"]
+    stock = spark.range(20_000).selectExpr(*columns)
     sample = count_sample(stock, seed=1)
-    assert bag(sample) == bag(count_sample(stock.orderBy(F.rand(4)), seed=1)) != bag(count_sample(stock, seed=2))
+    assert bag(sample) == bag(count_sample(stock.orderBy(F.rand(4)), seed=1))
+    assert bag(sample) != bag(count_sample(stock, seed=2))
     mean, distinct = sample.agg(F.avg("inventory_item_id"), F.count_distinct("inventory_item_id")).first()
     assert 4_600 < mean < 5_400
     assert distinct > 940

@@ -15,7 +15,7 @@ from shelfwright.workspace import side_by_side
 from tests.made_up import october
 from tests.support import assert_same_rows, bag, expected
 
-STORE_DAY = "date date, inventory_location string, msa string, variant_id long, inventory_quantity long, sku_sales_quantity long"
+STORE_DAY = ["date", "inventory_location", "msa", "variant_id", "inventory_quantity", "sku_sales_quantity"]
 
 
 @pytest.mark.parametrize("tables", ["odd_folder", "empty_folder"])
@@ -63,8 +63,9 @@ def test_risk_ranks_the_shelves_that_ran_out_first(spark, medium_folder):
     labelled = """
         SELECT date, inventory_location, variant_id, inventory_quantity,
                EXISTS (FROM days_of_supply_location AS later
-                       WHERE later.inventory_location = shelf.inventory_location AND later.inventory_quantity <= 0
-                         AND later.variant_id = shelf.variant_id AND later.date - shelf.date IN (1, 2, 3)) AS ran_out
+                       WHERE later.inventory_location = shelf.inventory_location
+                         AND later.variant_id = shelf.variant_id AND later.inventory_quantity <= 0
+                         AND later.date - shelf.date IN (1, 2, 3)) AS ran_out
         FROM days_of_supply_location AS shelf ANTI JOIN warehouse_names USING (inventory_location)
         WHERE inventory_quantity > 0 AND date BETWEEN '2020-11-06' AND '2020-11-12'
     """
@@ -77,8 +78,10 @@ def test_risk_ranks_the_shelves_that_ran_out_first(spark, medium_folder):
 
 
 def test_risk_does_not_look_ahead(spark, small_folder):
-    day, days = date(2020, 11, 6), spark.createDataFrame(expected(small_folder).table("days_of_supply_location"))
-    scores = [risk.score_risk(known, day, day).drop("ran_out") for known in (days, days.where(F.col("date") <= day))]
+    day = date(2020, 11, 6)
+    days = spark.createDataFrame(expected(small_folder).table("days_of_supply_location"))
+    so_far = days.where(F.col("date") <= day)
+    scores = [risk.score_risk(known, day, day).drop("ran_out") for known in (days, so_far)]
     assert_same_rows(*scores)
 
 
@@ -112,10 +115,12 @@ def test_categories_ignore_case_and_test_labels(spark):
 
 
 def test_segments_explain_the_weekly_rhythm(spark, medium_folder):
-    result = queries.demand_segments(spark, medium_folder).toArrow().to_pandas().set_index("variant_id").sort_index()
+    result = queries.demand_segments(spark, medium_folder).toArrow().to_pandas()
+    result = result.set_index("variant_id").sort_index()
     sales = expected(medium_folder).table("daily_sku_sales").drop_null().to_pandas(date_as_object=False)
     sales = sales[sales.sku_sales_quantity > 0]
-    units = sales.groupby(["variant_id", sales.local_order_date.dt.weekday]).sku_sales_quantity.sum().unstack(fill_value=0)
+    by_weekday = sales.groupby(["variant_id", sales.local_order_date.dt.weekday])
+    units = by_weekday.sku_sales_quantity.sum().unstack(fill_value=0)
     units = units[units.sum(axis=1) >= 30]
     profiles = units.div(units.sum(axis=1), axis=0)
     distances = np.linalg.norm(profiles - profiles.groupby(result.segment).transform("mean"), axis=1)
@@ -142,19 +147,26 @@ def test_a_store_is_offered_what_its_like_sell(spark):
         "office": {**office, staplers: 9},
         "closed": dict.fromkeys(beach, 0),
     }
-    rows = [(october(8), name, "MIA", variant, 5, units) for name in stores for variant, units in stores[name].items()]
+    rows = [
+        (october(8), name, "MIA", variant, 5, units)
+        for name, sales in stores.items()
+        for variant, units in sales.items()
+    ]
     listings = spark.createDataFrame([(variant, "NYC") for variant in range(delisted)], ["variant_id", "msa"])
     offers = assortment.recommend(spark.createDataFrame(rows, STORE_DAY), listings)
-    columns = ["inventory_location", "variant_id", "recommendation_rank", "carrying_stores", "listed_in_market"]
-    assert bag(offers, *columns) == [("new beach", sunscreen, 1, 1, False)]
+    columns = ["variant_id", "recommendation_rank", "carrying_stores", "listed_in_market"]
+    assert bag(offers, "inventory_location", *columns) == [("new beach", sunscreen, 1, 1, False)]
 
 
 def test_recommendations_predict_the_sales_of_held_out_shelves(spark, medium_folder):
     store_days = "FROM days_of_supply_location ANTI JOIN warehouse_names USING (inventory_location)"
-    days = spark.createDataFrame(expected(medium_folder).query(store_days, ["days_of_supply_location", "warehouse_names"]))
-    shelf, held_out = ["inventory_location", "variant_id"], F.expr("xxhash64(inventory_location, variant_id) % 10 = 0")
+    uses = ["days_of_supply_location", "warehouse_names"]
+    days = spark.createDataFrame(expected(medium_folder).query(store_days, uses))
+    shelf = ["inventory_location", "variant_id"]
+    held_out = F.xxhash64(*shelf) % 10 == 0
     offers = assortment.recommend(days.where(~held_out), days, count=10_000)
-    actual = days.groupBy(*shelf).agg((7 * F.avg("sku_sales_quantity")).alias("sold"), F.first(held_out).alias("new"))
+    sold = (7 * F.avg("sku_sales_quantity")).alias("sold")
+    actual = days.groupBy(*shelf).agg(sold, F.first(held_out).alias("new"))
     compared = offers.join(actual, shelf).toArrow().to_pandas()
     assert len(compared) > 100
     assert compared.new.all()

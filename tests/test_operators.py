@@ -54,7 +54,8 @@ def series(request, spark):
 
 def test_neighbours_equal_lag_and_lead(series_rows, series):
     plain = Window.partitionBy("key").orderBy("time")
-    wanted = series_rows.withColumns({"before": F.lag("value").over(plain), "after": F.lead("time").over(plain)})
+    neighbours = {"before": F.lag("value").over(plain), "after": F.lead("time").over(plain)}
+    wanted = series_rows.withColumns(neighbours)
     assert_same_rows(series.with_neighbours(series_rows, {"before": "value"}, {"after": "time"}), wanted)
 
 
@@ -101,12 +102,14 @@ def test_as_of_join_equals_a_search_per_event(frame):
 
 
 def test_left_join_children_is_a_left_join(frame):
-    parents, children = frame(id=[1, 1, 2, None], name=list("abcd")), frame(id=[1, 1, 3, None], size=[4, 4, 5, 6])
+    parents = frame(id=[1, 1, 2, None], name=list("abcd"))
+    children = frame(id=[1, 1, 3, None], size=[4, 4, 5, 6])
     assert_same_rows(left_join_children(parents, children, "id"), parents.join(children, "id", "left"))
 
 
 def test_matching_takes_nulls_as_equal_and_repeats_nothing(frame):
-    rows, keys = frame(a=[1, 1, None, 2], b=[None, 1, None, 2]), frame(a=[1, 1, None, 3], b=[None, None, None, 3])
+    rows = frame(a=[1, 1, None, 2], b=[None, 1, None, 2])
+    keys = frame(a=[1, 1, None, 3], b=[None, None, None, 3])
     assert bag(matching(rows, keys)) == [(None, None), (1, None)]
     assert bag(not_matching(rows, keys)) == [(1, 1), (2, 2)]
 
@@ -126,7 +129,8 @@ def test_exact_percentiles_take_the_smallest_value_that_suffices(frame):
 
 
 def test_runs_end_at_gaps_and_changes(frame):
-    rows = frame(key=[1] * 6, day=[october(day) for day in (1, 2, 3, 4, 6, 7)], value=[None, None, 5, None, None, None])
+    days = [october(day) for day in (1, 2, 3, 4, 6, 7)]
+    rows = frame(key=[1] * 6, day=days, value=[None, None, 5, None, None, None])
     numbered = with_run_number(rows, ["key"], "day", "run", same=["value"])
     assert [run for _, run in bag(numbered, "day", "run")] == [1, 1, 2, 3, 4, 4]
 
@@ -136,7 +140,8 @@ def test_components_follow_long_chains_and_hubs(frame):
     a, b = [*chain[:-1], *[1000] * 300, 2000], [*chain[1:], *range(1001, 1301), 2000]
     labelled = with_component(frame(node=sorted({*a, *b, 3000})), frame(a=a, b=b))
     groups = labelled.groupBy("component").agg(F.min("node").alias("low"), F.max("node"), F.count("*"))
-    assert bag(groups.drop("component")) == [(0, 599, 600), (1000, 1300, 301), (2000, 2000, 1), (3000, 3000, 1)]
+    singles = [(2000, 2000, 1), (3000, 3000, 1)]
+    assert bag(groups.drop("component")) == [(0, 599, 600), (1000, 1300, 301), *singles]
 
 
 def test_differences_notice_copies_and_moved_nulls(frame):
@@ -163,6 +168,8 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
     time = moment(skipped_in_sydney)
     just_before = moment(skipped_in_sydney - timedelta(milliseconds=1))
     row = spark.range(1).select(
-        hour_start(time), seconds_between(moment(datetime(2020, 10, 4)), time), seconds_between(time, just_before)
+        hour_start(time),
+        seconds_between(moment(datetime(2020, 10, 4)), time),
+        seconds_between(time, just_before),
     )
     assert bag(row) == [(datetime(2020, 10, 4, 2), 9_000, -1)]

@@ -19,7 +19,8 @@ def test_need_may_be_negative_or_unknown_and_bins_are_cut_toward_zero(stages_of)
     updates = [level(noon(8), 23, DEPOT), level(noon(8), -7, STORE), level(noon(8), None, OTHER_STORE)]
     stages = stages_of(inventory_levels=updates, catalog_loads=[LOAD])
     assert bag(stages.shelves, "qty_replenishment") == [(None,), (-11,), (19,)]
-    bins = bag(shelves.in_whole_bins(stages.listed_stock), "qty_of_bins_current", "bin_replenishment", "bin_units")
+    in_bins = shelves.in_whole_bins(stages.listed_stock)
+    bins = bag(in_bins, "qty_of_bins_current", "bin_replenishment", "bin_units")
     assert bins == [(None, None, None), (-1.7, 4, 16), (5.7, -3, -12)]
 
 
@@ -34,7 +35,10 @@ def groups():
     """{variant: (supply, {store: need})}"""
     draw = Random(11)
     return {
-        variant: (draw.choice([0, 0, 1, 5, 10, 17, 99]), {s: draw.randint(-6, 9) for s in "AaBbÉ"[: draw.randint(1, 5)]})
+        variant: (
+            draw.choice([0, 0, 1, 5, 10, 17, 99]),
+            {store: draw.randint(-6, 9) for store in "AaBbÉ"[: draw.randint(1, 5)]},
+        )
         for variant in range(400)
     }
 

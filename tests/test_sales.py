@@ -27,7 +27,7 @@ def test_the_score_card_repeats_a_line_per_distinct_refund_and_the_facts_do_not(
 
 
 def test_cancelled_versions_drop_out_and_orders_without_variants_stay(stages_of):
-    cancelled = [order(number, NIGHT_OF_THE_8TH, cancelled_at=ARRIVAL, synced_at=NIGHT_OF_THE_8TH) for number in (1, 2)]
+    cancelled = [order(number, NIGHT_OF_THE_8TH, ARRIVAL, synced_at=NIGHT_OF_THE_8TH) for number in (1, 2)]
     stages = stages_of(
         shop_orders=[*cancelled, order(2, NIGHT_OF_THE_8TH), order(3, NIGHT_OF_THE_8TH)],
         order_lines=[line(1, 1, 5), line(2, 2, 6), line(3, 3, 7, variant=None)],
@@ -45,7 +45,11 @@ def test_sales_days_ignore_winter_time_and_traffic_days_follow_it(stages_of):
 def test_traffic_spans_eight_dates_and_counts_till_orders_at_their_store(stages_of):
     till = (9, datetime(2020, 10, 9, 16), None, "ny", None, "Till", "1", ARRIVAL)
     stages = stages_of(shop_orders=[till, *(order(day, datetime(2020, 10, day, 16)) for day in (1, 1, 8))])
-    assert bag(stages.traffic) == [(october(1), STORE, 2, 2), (october(8), STORE, 1, 3), (october(9), STORE, 1, 2)]
+    assert bag(stages.traffic) == [
+        (october(1), STORE, 2, 2),
+        (october(8), STORE, 1, 3),
+        (october(9), STORE, 1, 2),
+    ]
 
 
 def test_a_class_ends_exactly_at_its_share(spark):

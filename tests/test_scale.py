@@ -15,7 +15,7 @@ from shelfwright.sources.schemas import SCHEMAS
 from shelfwright.sources.shop import table_path
 from shelfwright.stock import stockouts
 from shelfwright.workspace import CHECKPOINT_SETTING, fresh_folder, shared_folder
-from tests.made_up import FIXED_TABLES, order, write_sources
+from tests.made_up import LOOKUP_TABLES, order, write_sources
 from tests.support import final_plan, initial_plan
 
 PER_VARIANT = {
@@ -32,14 +32,19 @@ PER_VARIANT = {
 def cluster(spark):
     """A session that finds partitions large early, and takes none of the shortcuts for small files."""
     session = spark.newSession()
-    for setting in ("autoBroadcastJoinThreshold", "advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+    for setting in (
+        "autoBroadcastJoinThreshold",
+        "advisoryPartitionSizeInBytes",
+        "skewJoin.skewedPartitionThresholdInBytes",
+    ):
         session.conf.set(f"spark.sql.adaptive.{setting}", "16KB")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8KB")
     return tune(session)
 
 
 def plain_stages(session, folder) -> Stages:
-    return Stages(Sources(lambda table: session.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))))
+    sources = Sources(lambda table: session.read.schema(SCHEMAS[table]).parquet(table_path(folder, table)))
+    return Stages(sources)
 
 
 @pytest.mark.parametrize("name", PER_VARIANT)
@@ -73,7 +78,7 @@ def test_an_order_with_most_lines_is_split_over_tasks(cluster, tmp_path, stage):
         "1L AS quantity",
         "TIMESTAMP_NTZ '2020-10-09' AS synced_at",
     )
-    stages = plain_stages(cluster, write_sources(tmp_path, shop_orders=orders, **FIXED_TABLES))
+    stages = plain_stages(cluster, write_sources(tmp_path, shop_orders=orders, **LOOKUP_TABLES))
     assert "skew=true" in final_plan(getattr(stages.with_sources(order_lines=lines), stage))
 
 

@@ -23,9 +23,10 @@ def trailing_by_day(rows) -> list[tuple]:
 def test_rival_catalog_rows_multiply_trailing_sales_but_not_days_of_supply(stages_of):
     rivals = [listing(datetime(2020, 10, day, 10), bins=bins) for day in (8, 9) for bins in (1, 2)]
     stages = stages_of(EVENING_OF_THE_16TH, catalog_loads=rivals, **SALE_ON_THE_8TH)
-    rest_of_week = [(day, 30) for day in range(10, 16)]
-    assert trailing_by_day(stages.score_card) == [(8, None), (8, None), (9, 60), (9, 60), *rest_of_week, (16, 0)]
-    assert [days for _, days in bag(stages.market_supply, "date", "days_of_supply")] == [None, *[14] * 7, None]
+    repeated, rest = [(8, None)] * 2 + [(9, 60)] * 2, [(day, 30) for day in range(10, 16)]
+    assert trailing_by_day(stages.score_card) == [*repeated, *rest, (16, 0)]
+    supply = bag(stages.market_supply, "date", "days_of_supply")
+    assert [days for _, days in supply] == [None, *[14] * 7, None]
 
 
 def test_a_shop_without_a_market_keeps_its_rows_but_has_no_trailing_sales(stages_of):

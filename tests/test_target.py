@@ -19,7 +19,8 @@ DAYS, OTHER = Table("days", partition_by="day"), Table.by_id("other", "value")
 @pytest.fixture
 def rows(spark):
     def build(*pairs):
-        return spark.createDataFrame([(day and october(day), value) for day, value in pairs], "day date, value long")
+        dated = [(day and october(day), value) for day, value in pairs]
+        return spark.createDataFrame(dated, "day date, value long")
 
     return build
 
@@ -31,7 +32,7 @@ def data_files(target: Target) -> set[Path]:
 def test_a_new_version_replaces_the_old_for_new_readers_only(target, rows):
     old = target.publish(DAYS, rows((1, 1), (2, 2)))
     target.publish(DAYS, rows((3, 3)))
-    assert bag(target.as_published().read(DAYS)) == [(october(3), 3)]
+    assert bag(target.reopened().read(DAYS)) == [(october(3), 3)]
     assert bag(old) == [(october(1), 1), (october(2), 2)]
     assert len(target.superseded()) == 1
 
@@ -56,9 +57,9 @@ def test_a_failed_block_publishes_nothing_and_leaves_no_files(target, rows):
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"), target.publishing():
         target.write(DAYS, rows((1, 2)))
         target.progress["job"] = 1
-        assert bag(target.as_published().read(DAYS)) == [(october(1), 1)]
+        assert bag(target.reopened().read(DAYS)) == [(october(1), 1)]
         target.write(OTHER, rows((1, 0)).selectExpr("1 div value AS value"))
-    for view in (target, target.as_published()):
+    for view in (target, target.reopened()):
         assert (bag(view.read(DAYS)), view.progress, view.table_names()) == ([(october(1), 1)], {}, ["days"])
     assert data_files(target) == before
 
@@ -66,17 +67,17 @@ def test_a_failed_block_publishes_nothing_and_leaves_no_files(target, rows):
 def test_the_files_of_a_killed_job_stay_invisible(target, rows):
     rows((1, 1)).write.partitionBy("day").parquet(f"{target.folder}/days/write=killed")
     with pytest.raises(UnpublishedTableError):
-        target.as_published().read(DAYS)
+        target.reopened().read(DAYS)
     assert bag(target.publish(DAYS, rows((1, 2)))) == [(october(1), 2)]
     assert target.superseded() == [f"{target.folder}/days/write=killed"]
 
 
 def test_a_writer_that_fell_behind_is_refused(target, rows):
-    rival = target.as_published()
+    rival = target.reopened()
     target.publish(DAYS, rows((1, 1)))
     with pytest.raises(FileExistsError):
         rival.publish(DAYS, rows((1, 2)))
-    assert bag(target.as_published().read(DAYS)) == [(october(1), 1)]
+    assert bag(target.reopened().read(DAYS)) == [(october(1), 1)]
 
 
 def test_part_of_a_table_cannot_get_other_columns(target, rows):
@@ -97,6 +98,16 @@ def test_upsert_deletes_keys_that_get_no_new_rows(target, rows):
     assert bag(target.read(OTHER)) == [(october(1), -7), (october(1), 2**40), (october(2), 1)]
 
 
+@pytest.mark.parametrize("table", [DAYS, Table("flat")], ids=lambda table: table.name)
+def test_compaction_gathers_appends_and_keeps_their_rows(target, rows, table):
+    for value in (1, 1, 2):
+        appended = target.publish(table, rows((1, value)), replacing=())
+    with target.publishing():
+        target.compact(max_writes=2)
+    assert bag(target.read(table)) == bag(appended)
+    assert len(target.superseded()) == 3
+
+
 def test_append_unseen_returns_only_what_is_new(target, rows):
     with target.publishing():
         append_unseen(target, {DAYS: rows((1, None), (1, None))})

@@ -22,8 +22,7 @@ from tests.support import assert_same_rows, bag, expected
 
 
 def apply(job, target, batch):
-    with target.publishing():
-        job.merge(target, batch)
+    job.apply(target, batch)
     return job.read(target)
 
 
@@ -59,7 +58,7 @@ def test_a_stopped_catch_up_resumes_at_the_next_batch(spark, small_folder, targe
     with pytest.raises(InterruptedError):
         job.catch_up(target, stages, MONTHLY_BORDERS)
     for _ in range(2):
-        table = job.catch_up(target.as_published(), stages, MONTHLY_BORDERS)
+        table = job.catch_up(target.reopened(), stages, MONTHLY_BORDERS)
         assert_same_rows(table, expected(small_folder).table("current_stock"))
     assert months == [9, 10, 10, 11]
 
@@ -111,7 +110,9 @@ def test_the_board_follows_the_warehouse_and_the_catalog(stages_of, target):
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_stream_that_dies_loses_and_doubles_nothing(spark, stages_of, tmp_path, target, monkeypatch, published):
+def test_a_stream_that_dies_loses_and_doubles_nothing(
+    spark, stages_of, tmp_path, target, monkeypatch, published
+):
     landing = tmp_path / "inventory_levels.parquet"
     landing.mkdir()
 
@@ -119,7 +120,7 @@ def test_a_stream_that_dies_loses_and_doubles_nothing(spark, stages_of, tmp_path
         if file:
             pq.write_table(arrow_table("inventory_levels", rows), file)
         streams = {"inventory_levels": read_stream(spark, str(tmp_path), "inventory_levels")}
-        follow(stock.DAILY_LEVELS, streams, stages_of(), tables).awaitTermination()
+        follow(stock.DAILY_LEVELS, streams, stages_of, tables).awaitTermination()
 
     def die_at_publishing(path, text, create=type(target.folder).create_text):
         if published:
@@ -130,8 +131,9 @@ def test_a_stream_that_dies_loses_and_doubles_nothing(spark, stages_of, tmp_path
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(type(target.folder), "create_text", die_at_publishing)
         run(target, landing / "second.parquet", level(noon(8), 6), level(noon(2), 7), level("", 1))
-    run(target.as_published())
+    run(target.reopened())
 
-    final = target.as_published()
-    assert bag(stock.DAILY_LEVELS.read(final), "utc_date", "inventory_quantity") == [(october(2), 7), (october(8), 6)]
+    final = target.reopened()
+    levels = bag(stock.DAILY_LEVELS.read(final), "utc_date", "inventory_quantity")
+    assert levels == [(october(2), 7), (october(8), 6)]
     assert final.read(QUARANTINE).count() == 2
