@@ -92,5 +92,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
         if actual[name].equals(wanted[name]):
             continue
         for index, (got, want) in enumerate(zip(actual[name].to_pylist(), wanted[name].to_pylist())):
-            close = name in doubles and got == pytest.approx(want, rel=1e-9, abs=1e-9)
-            assert got == want or close, [rows.slice(index, 1).to_pylist() for rows in (actual, wanted)]
+            tolerated = pytest.approx(want, rel=1e-9, abs=1e-9) if isinstance(want, float) else want
+            assert got == tolerated, [rows.slice(index, 1).to_pylist() for rows in (actual, wanted)]
