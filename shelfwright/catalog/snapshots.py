@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,9 +72,11 @@ def chosen_loads(loads: DataFrame) -> DataFrame:
     return broadcast_if_small(chosen)
 
 
-def load_in_force(chosen: DataFrame, day: Column) -> DataFrame:
-    """The newest of the chosen loads on or before a day, if there is one."""
-    return chosen.where((F.col("snapshot_date") <= day) & (F.isnull("replaced") | (F.col("replaced") > day)))
+def load_in_force(chosen: DataFrame, day: Column) -> datetime | None:
+    """The time of the newest chosen load on or before a day, if there is one."""
+    lasts = F.isnull("replaced") | (F.col("replaced") > day)
+    load = chosen.where((F.col("snapshot_date") <= day) & lasts).first()
+    return load.load_date if load else None
 
 
 def daily_snapshots(loads: DataFrame, chosen: DataFrame) -> DataFrame:

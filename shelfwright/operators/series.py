@@ -54,12 +54,14 @@ class Series:
         }
         return near.withColumns(stitched).drop("_slice", "_opens", "_closes")
 
-    def with_running_total(self, rows: DataFrame, name: str, value: Column, total: str = "_all") -> DataFrame:
+    def with_running_total(
+        self, rows: DataFrame, name: str, value: Column, total: str | None = None
+    ) -> DataFrame:
         """Add the sum of a non-null ``value`` up to each row and, if ``total`` names it, over the series."""
-        folded = self._fold(rows, value, F.sum).withColumn(name, or_zero("_earlier") + F.col("_own"))
-        return folded.withColumnRenamed("_all", total).drop("_own", "_earlier", "_all")
+        sums = {name: or_zero("_earlier") + F.col("_own")} | ({total: F.col("_all")} if total else {})
+        return self._fold(rows, value, F.sum).withColumns(sums).drop("_own", "_earlier", "_all")
 
-    def with_position(self, rows: DataFrame, name: str, total: str = "_all") -> DataFrame:
+    def with_position(self, rows: DataFrame, name: str, total: str | None = None) -> DataFrame:
         """Add each row's number in its series, from 1, and, if ``total`` names it, the series' length."""
         return self.with_running_total(rows, name, F.lit(1), total)
 

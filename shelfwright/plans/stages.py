@@ -72,9 +72,10 @@ class Stages:
 
     def catalog_on(self, day: Column) -> DataFrame:
         """The rows of ``filled_catalog`` on one day, computed from that day's load alone."""
-        load = catalog.load_in_force(self.chosen_loads, day)
-        listings = catalog.daily_snapshots(self.sources["catalog_loads"], load)
-        return catalog.fill_days(listings, load, self.calendar).where(F.col("date") == day)
+        loaded_at = catalog.load_in_force(self.chosen_loads, day)
+        load = self.sources["catalog_loads"].where(F.col("load_date") == moment(loaded_at or datetime.min))
+        listings = catalog.daily_snapshots(load, self.chosen_loads)
+        return catalog.fill_days(listings, self.chosen_loads, self.calendar).where(F.col("date") == day)
 
     @cached_property
     def rules(self) -> Rules:

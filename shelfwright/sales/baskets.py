@@ -6,33 +6,45 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.operators.greatest import top_per_key
 from shelfwright.operators.joins import with_group_values
 from shelfwright.workspace import checkpointed
 
+_ITEM = ["order_id", "variant_id"]
 
-def frequent_sets(facts: DataFrame, min_orders: int = 10, bulk_size: int = 500) -> DataFrame:
+
+def frequent_sets(facts: DataFrame, min_orders: int = 10, bulk_size: int = 50) -> DataFrame:
     """Every set of two or more variants that at least ``min_orders`` uncancelled orders contain.
 
-    Parallel FP-growth finds them without forming the pairs of a basket. The few largest orders above
-    ``bulk_size`` variants are never gathered into baskets: the others are mined with the threshold
-    lowered by their number, and they are then counted by a join. The result is exact either way.
+    Parallel FP-growth finds them without forming the pairs of a basket. So that no task has to hold a
+    huge order, each variant is first taken out of its few largest orders above ``bulk_size`` variants.
+    All variants rank those orders alike, so no set loses more orders than one variant does. Mining with a
+    threshold lower by that number therefore misses nothing, and a join then adds the lost orders back.
     """
-    bought = facts.where("NOT cancelled AND variant_id IS NOT NULL").select("order_id", "variant_id")
-    counted = with_group_values(checkpointed(bought.distinct()), "variant_id", F.count("*").alias("orders"))
-    items = counted.where(F.col("orders") >= min_orders).select("order_id", "variant_id")
-
-    sizes = items.groupBy("order_id").count().where(F.col("count") > bulk_size)
-    bulk_orders = [row.order_id for row in sizes.orderBy(F.desc("count")).take(min_orders // 2)]
-    is_bulk = F.col("order_id").isin(bulk_orders)
-
-    sets = _mine(items.where(~is_bulk), min_orders - len(bulk_orders))
-    if bulk_orders:
-        sets = _add_containing_orders(checkpointed(sets), items.where(is_bulk))
+    items = _frequent_items(facts, min_orders)
+    bulk = items.where(F.col("order_size") > bulk_size)
+    spared = bulk.select("order_id").distinct().limit(min_orders // 2).count()
+    if spared:
+        largest = top_per_key(bulk, ["variant_id"], [F.desc("order_size"), "order_id"], spared, "taken_out")
+        bulk = checkpointed(bulk.join(largest.drop("order_size"), _ITEM, "left"))
+        ordinary = items.where(F.col("order_size") <= bulk_size).select(_ITEM)
+        candidates = _mine(ordinary.union(bulk.where("taken_out IS NULL").select(_ITEM)), min_orders - spared)
+        sets = _add_lost_orders(checkpointed(candidates), bulk)
+    else:
+        sets = _mine(items, min_orders)
     return sets.where(F.col("freq") >= min_orders).selectExpr(
         "array_join(sort_array(items), ',') AS variant_ids", "size(items) AS set_size", "freq AS order_count"
     )
 
 
+def _frequent_items(facts: DataFrame, min_orders: int) -> DataFrame:
+    """The distinct variants of each order that are frequent on their own, with their ``order_size``."""
+    bought = checkpointed(facts.where("NOT cancelled AND variant_id IS NOT NULL").select(_ITEM).distinct())
+    counted = with_group_values(bought, "variant_id", F.count("*").alias("orders"))
+    frequent = counted.where(F.col("orders") >= min_orders).select(_ITEM)
+    return checkpointed(with_group_values(frequent, "order_id", F.count("*").alias("order_size")))
+
+
 def _mine(items: DataFrame, min_orders: int) -> DataFrame:
     gathered = items.groupBy("order_id").agg(F.collect_list("variant_id").alias("items"))
     baskets = checkpointed(gathered.where("size(items) > 1").select("items"))
@@ -45,8 +57,11 @@ def _mine(items: DataFrame, min_orders: int) -> DataFrame:
     return model.freqItemsets.where("size(items) > 1")
 
 
-def _add_containing_orders(sets: DataFrame, items: DataFrame) -> DataFrame:
-    members = sets.select("items", F.explode("items").alias("variant_id"))
-    overlaps = members.join(items, "variant_id").groupBy("items", "order_id").count()
-    contained = overlaps.where("count = size(items)").selectExpr("items", "1L AS freq")
-    return sets.unionByName(contained).groupBy("items").agg(F.sum("freq").alias("freq"))
+def _add_lost_orders(sets: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Count in the bulk orders that contain a set but had one of its variants taken out."""
+    member = F.explode("items").alias("variant_id")
+    suspects = sets.select("items", member).join(bulk.where("taken_out IS NOT NULL"), "variant_id")
+    present = suspects.select("items", "order_id").distinct().select("*", member).join(bulk, _ITEM)
+    lost = present.groupBy("items", "order_id").count().where("count = size(items)")
+    counts = sets.unionByName(lost.selectExpr("items", "1L AS freq"))
+    return counts.groupBy("items").agg(F.sum("freq").alias("freq"))

@@ -76,3 +76,10 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, bulk_size):
     facts = spark.createDataFrame(rows, "order_id long, variant_id long, cancelled boolean")
     wanted = sorted((",".join(map(str, s)), len(s), count) for s, count in subsets.items() if count >= 10)
     assert bag(baskets.frequent_sets(facts, bulk_size=bulk_size)) == wanted
+
+
+def test_many_huge_orders_are_counted_without_being_gathered(spark):
+    huge = spark.range(8 * 2_000).selectExpr("-1 - id div 2000 AS order_id", "id AS variant_id")
+    nine_per_pair = spark.range(9 * 16_000).selectExpr("id div 2 AS order_id", "id % 16000 AS variant_id")
+    sets = baskets.frequent_sets(huge.union(nine_per_pair).selectExpr("*", "false AS cancelled"))
+    assert bag(sets) == sorted((f"{first},{first + 1}", 2, 10) for first in range(0, 16_000, 2))
