@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.times import head_office_time
 from shelfwright.operators.days import with_run_number
 from shelfwright.operators.greatest import greatest_per_key
 from shelfwright.operators.joins import broadcast_if_small
+from shelfwright.operators.series import Series
 from shelfwright.stock.calendar import Calendar
 
 LISTING_DAY = ["variant_id", "date", "msa"]
@@ -55,28 +56,20 @@ def target_quantity() -> Column:
 
 
 def chosen_loads(loads: DataFrame) -> DataFrame:
-    """The last load of each UTC day, ``snapshot_date``, and the day on which the next one ``replaced`` it.
+    """The last load of each UTC day, its ``snapshot_date``.
 
-    A day whose last load lists nothing has no catalog, even if an earlier load did. There is one row
-    per day at most.
+    A day whose last load lists nothing has no catalog, even if an earlier load did.
     """
     days = loads.groupBy(F.expr("date(load_date) AS snapshot_date")).agg(
         F.expr("max(load_date) AS load_date"), F.max(F.when(is_listing(), F.col("load_date"))).alias("usable")
     )
-    chosen = days.where("load_date = usable").select(
-        "load_date",
-        "snapshot_date",
-        head_office_time(F.col("load_date")).alias("load_timestamp"),
-        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("replaced"),
-    )
-    return broadcast_if_small(chosen)
+    chosen = days.where("load_date = usable").drop("usable")
+    return broadcast_if_small(chosen.withColumn("load_timestamp", head_office_time(F.col("load_date"))))
 
 
 def load_in_force(chosen: DataFrame, day: Column) -> datetime | None:
     """The time of the newest chosen load on or before a day, if there is one."""
-    lasts = F.isnull("replaced") | (F.col("replaced") > day)
-    load = chosen.where((F.col("snapshot_date") <= day) & lasts).first()
-    return load.load_date if load else None
+    return chosen.where(F.col("snapshot_date") <= day).agg(F.max("load_date")).first()[0]
 
 
 def daily_snapshots(loads: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -104,7 +97,9 @@ def daily_snapshots(loads: DataFrame, chosen: DataFrame) -> DataFrame:
 def fill_days(snapshots: DataFrame, chosen: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per calendar day and listing of the newest snapshot. Of rival rows, the roomiest wins."""
     settled = greatest_per_key(snapshots, LISTING_DAY, _PREFERENCE, F.count("*").alias("versions"))
-    in_force = settled.withColumnRenamed("date", "snapshot_date").join(chosen, "snapshot_date")
+    in_order = Series([], ["snapshot_date"], F.year("snapshot_date"))
+    terms = in_order.with_neighbours(chosen, following={"replaced": "snapshot_date"})
+    in_force = settled.withColumnRenamed("date", "snapshot_date").join(terms, "snapshot_date")
     until = F.coalesce(F.date_sub("replaced", 1), calendar.last_day)
     return calendar.expand(in_force, F.col("snapshot_date"), until).select(
         "date", "variant_id", "msa", "snapshot_date", "versions", "product_name", *_TRACKED

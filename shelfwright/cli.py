@@ -62,6 +62,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _backfill(options: argparse.Namespace) -> None:
     """Rebuild a range of dates in the published score card."""
+    if options.first > options.last:
+        sys.exit("shelfwright: the first date lies after the last")
     backfill_score_card(_target(options), _checked_stages(options), options.first, options.last)
 
 

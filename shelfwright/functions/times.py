@@ -11,7 +11,6 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 DAYS_PER_WEEK = 7
 HEAD_OFFICE_ZONE = "America/New_York"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.catalog.snapshots import LISTING_DAY
@@ -14,6 +14,12 @@ from shelfwright.operators.days import day_window, with_recent_totals
 from shelfwright.operators.percentiles import estimated_percentiles
 
 UNKNOWN = "unknown"
+_LEVELS = {
+    "total": ["date"],
+    "market": ["date", "msa"],
+    "macro": ["date", "msa", "macro_category"],
+    "micro": ["date", "msa", "macro_category", "micro_category"],
+}
 
 
 def market_supply(market_days: DataFrame, trailing_from: date) -> DataFrame:
@@ -55,22 +61,45 @@ def with_categories(rows: DataFrame, filled: DataFrame) -> DataFrame:
 
 
 def supply_rollup(supply: DataFrame, filled: DataFrame) -> DataFrame:
-    """``market_supply`` summed per day by micro category, macro category, market and in total."""
-    levels = ["msa", "macro_category", "micro_category"]
-    rows = with_categories(supply, filled).fillna(UNKNOWN, ["msa"])
-    depths = [["date", *levels[:depth]] for depth in range(len(levels) + 1)]
-    sums = rows.groupingSets(depths, "date", *levels).agg(
-        F.count_distinct("variant_id").alias("variant_count"),
-        F.sum(positive_part("inventory_quantity")).alias("inventory_quantity"),
-        F.sum(or_zero("last_7_days_sku_sales")).alias("last_7_days_sku_sales"),
+    """``market_supply`` summed per day by micro category, macro category, market and in total.
+
+    A distinct count would shuffle every row once per level. Instead, a variant's first row in each group is
+    marked where the variant already lies, and the marks are summed like the other figures.
+    """
+    finest = _LEVELS["micro"]
+    in_order = Window.partitionBy("variant_id", "date").orderBy(*finest)
+    marks = {
+        level: ~F.lag(F.struct(*keys)).over(in_order).eqNullSafe(F.struct(*keys))
+        for level, keys in _LEVELS.items()
+    }
+    details = (
+        with_categories(supply, filled)
+        .fillna(UNKNOWN, ["msa"])
+        .withColumns(marks)
+        .groupBy(*finest)
+        .agg(
+            *(F.count_if(level).alias(level) for level in _LEVELS),
+            F.sum(positive_part("inventory_quantity")).alias("stock"),
+            F.sum(or_zero("last_7_days_sku_sales")).alias("sold"),
+        )
     )
-    level = (
-        F.when(F.isnull("msa"), "total")
-        .when(F.isnull("macro_category"), "market")
-        .when(F.isnull("micro_category"), "macro")
-        .otherwise("micro")
+    at_each_level = [
+        F.struct(
+            F.lit(level).alias("level"),
+            *(F.when(F.lit(key in keys), F.col(key)).alias(key) for key in finest),
+            F.col(level).alias("variants"),
+        )
+        for level, keys in _LEVELS.items()
+    ]
+    return _with_days_of_supply(
+        details.select(F.inline(F.array(*at_each_level)), "stock", "sold")
+        .groupBy("date", "level", *finest[1:])
+        .agg(
+            F.sum("variants").alias("variant_count"),
+            F.sum("stock").alias("inventory_quantity"),
+            F.sum("sold").alias("last_7_days_sku_sales"),
+        )
     )
-    return _with_days_of_supply(sums.select("date", level.alias("level"), *sums.drop("date").columns))
 
 
 def supply_spread(supply: DataFrame) -> DataFrame:

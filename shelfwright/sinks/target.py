@@ -167,7 +167,7 @@ class Target:
         return self.read(table)
 
     def require_same_columns(self, table: Table, rows: DataFrame) -> None:
-        """Refuse rows whose column names or types differ from the stored table's."""
+        """Fail unless the table exists, with the column names and types of ``rows``."""
         stored, offered = self._schema(table).simpleString(), rows.schema.simpleString()
         if stored != offered:
             raise ValueError(f"table {table.name} holds {stored}, not {offered}")
@@ -182,13 +182,16 @@ class Target:
             unused += [f"{self.folder}/{name}/{write}" for write in writes if write not in used]
         return unused
 
-    def _folders(self, table: Table) -> list[str]:
+    def _entry(self, table: Table) -> dict[str, Any]:
         if not self.has(table):
             raise UnpublishedTableError(f"table {table.name} has not been published in {self.folder}")
-        return self._state["tables"][table.name]["folders"]
+        return self._state["tables"][table.name]
+
+    def _folders(self, table: Table) -> list[str]:
+        return self._entry(table)["folders"]
 
     def _schema(self, table: Table) -> StructType:
-        return StructType.fromJson(self._state["tables"][table.name]["schema"])
+        return StructType.fromJson(self._entry(table)["schema"])
 
     def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
         name = f"write={uuid.uuid4()}"

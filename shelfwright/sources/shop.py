@@ -78,7 +78,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The files that land in a source table's folder, as a stream."""
-    return tune(spark).readStream.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+    path = SharedPath(spark, table_path(folder, table))
+    if not path.exists() or path.file_size() is not None:
+        raise SourceSchemaError(f"{path} must be a folder to be read as a stream")
+    return tune(spark).readStream.schema(SCHEMAS[table]).parquet(str(path))
 
 
 class Sources:

@@ -28,11 +28,13 @@ def location_names(locations: DataFrame, rules: Rules) -> DataFrame:
     return rules.without_excluded_locations(named).select("location_id", "inventory_location").distinct()
 
 
-def enrich(updates: DataFrame, variants: DataFrame, products: DataFrame, names: DataFrame) -> DataFrame:
+def enrich(
+    updates: DataFrame, variants: DataFrame, products: DataFrame, names: DataFrame, *also: str
+) -> DataFrame:
     """One record per update and combination of matching variant, product and location name.
 
     No update is lost: stock of unknown items or excluded sites stays, with nulls, and still counts
-    toward its shop's total.
+    toward its shop's total. Further columns of the updates can be kept by naming them in ``also``.
     """
     items = variants.where("inventory_item_id IS NOT NULL").join(products, "product_id", "left")
     return (
@@ -50,6 +52,7 @@ def enrich(updates: DataFrame, variants: DataFrame, products: DataFrame, names:
             "inventory_quantity",
             "current_inventory_indicator",
             "schema_src",
+            *also,
         )
     )
 

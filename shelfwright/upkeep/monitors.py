@@ -17,7 +17,7 @@ from shelfwright.sinks.target import Table, Target
 from shelfwright.stock.feed import SHELF, timed_updates
 from shelfwright.stock.stockouts import alerts
 from shelfwright.upkeep.job import Upkeep
-from shelfwright.workspace import cached
+from shelfwright.workspace import set_aside
 
 ORDER_PATIENCE_HOURS = 1
 
@@ -36,12 +36,12 @@ def _merge_alerts(target: Target, batch: Stages) -> None:
     if not target.has(_ALERTS):
         target.write(_ALERTS, alerts(new))
         return
-    shelves = per_key(new, SHELF, F.min("reading_at").alias("since"))
-    history = target.read(_READINGS).join(shelves, list(SHELF))
-    # All readings before ``since`` share one group, of which the last remains.
-    moments = history.withColumn("moment", F.expr("if(reading_at >= since, reading_at, NULL)"))
-    recent = greatest_per_key(moments, [*SHELF, "moment"], ["reading_at", "available"])
-    replace_tails(target, _ALERTS, shelves, "event_time", lambda outdated: alerts(recent))
+    with set_aside(new.groupBy(*SHELF).agg(F.min("reading_at").alias("since"))) as shelves:
+        history = target.read(_READINGS).join(shelves, list(SHELF))
+        # All readings before ``since`` share one group, of which the last remains.
+        moments = history.withColumn("moment", F.expr("if(reading_at >= since, reading_at, NULL)"))
+        recent = greatest_per_key(moments, [*SHELF, "moment"], ["reading_at", "available"])
+        replace_tails(target, _ALERTS, shelves, "event_time", lambda outdated: alerts(recent))
 
 
 def _merge_silences(target: Target, batch: Stages) -> None:
@@ -74,8 +74,7 @@ def _merge_unmatched(target: Target, batch: Stages) -> None:
         _LINE_ARRIVALS: lines.selectExpr("id AS line_id", "_sdc_source_key_id AS order_id", "synced_at"),
     }
     new_orders, new_lines = append_unseen(target, arrivals)
-    touched = new_orders.select("order_id").union(new_lines.select("order_id")).distinct()
-    with cached(touched):
+    with set_aside(new_orders.select("order_id").union(new_lines.select("order_id")).distinct()) as touched:
         overdue = _overdue_lines(*(lookup(target, ledger, touched) for ledger in arrivals))
         upsert(target, _UNMATCHED, overdue, touched)
 

@@ -22,7 +22,7 @@ from shelfwright.sinks.merges import append_unseen, lookup, merge, upsert
 from shelfwright.sinks.target import Table, Target
 from shelfwright.sources.schemas import ORDER_TABLES
 from shelfwright.upkeep.job import Upkeep
-from shelfwright.workspace import cached
+from shelfwright.workspace import set_aside
 
 _FACTS = Table.by_id("order_line_facts", "line_id")
 _FACT_ORDERS = Table.by_id("order_line_facts_orders", "id")
@@ -52,12 +52,12 @@ def _merge_facts(target: Target, batch: Stages) -> None:
         return
     orders, lines, refunds = map(target.read, arrivals)
     # A new version may move a refund to another line, so the lines of all its versions are concerned.
-    touched = _distinct_union(
+    concerned = _distinct_union(
         new_lines.select("id"),
         _having(lines, "_sdc_source_key_id", new_orders.select("id")).select("id"),
         _having(refunds, "id", new_refunds.select("id")).select("line_item_id"),
     )
-    with cached(touched):
+    with set_aside(concerned) as touched:
         lines = lookup(target, _FACT_LINES, touched)
         orders = _having(orders, "id", lines.select("_sdc_source_key_id"))
         refunds = _having(refunds, "id", _having(refunds, "line_item_id", touched).select("id"))
@@ -78,16 +78,16 @@ def _merge_sales(target: Target, batch: Stages) -> None:
         target.write(_SALES, _total_sales(_signed(net_lines(new_orders, new_lines, new_refunds), 1)))
         return
     refunded = _having(target.read(_SALES_LINES), "line_id", new_refunds.select("line_id"))
-    touched = _distinct_union(*(rows.select("order_id") for rows in (new_orders, new_lines, refunded)))
-    with cached(touched):
+    concerned = _distinct_union(*(rows.select("order_id") for rows in (new_orders, new_lines, refunded)))
+    with set_aside(concerned) as touched:
         blocks = _SALES_ORDERS.partitions_of(touched)
 
         def counted(tables: Target) -> DataFrame:
             orders = matching(tables.read(_SALES_ORDERS, blocks), touched)
             return net_lines(orders, tables.read(_SALES_LINES, blocks), tables.read(_SALES_REFUNDS))
 
-        changes = _sum_by(_signed(counted(target), 1).union(_signed(counted(before), -1)), SKU_DAY)
-        with cached(changes):
+        signed = _signed(counted(target), 1).union(_signed(counted(before), -1))
+        with set_aside(_sum_by(signed, SKU_DAY)) as changes:
             merge(target, _SALES, changes, _total_sales)
 
 
@@ -112,10 +112,10 @@ def _merge_trailing(target: Target, batch: Stages) -> None:
     if before.has(_TRAILING_ORDERS):
         known_orders = before.read(_TRAILING_ORDERS, _TRAILING_ORDERS.partitions_of(new_lines))
         matches = matches.union(known_orders.join(new_lines, "order_id"))
-    days = matches.groupBy(*SKU_DAY).agg(
+    sums = matches.groupBy(*SKU_DAY).agg(
         F.count("*").alias("line_count"), F.expr("sum(coalesce(quantity, 0)) AS last_7_days_units")
     )
-    with cached(days):
+    with set_aside(sums) as days:
         changes = repeat_on_later_days(days, "local_order_date", 1, DAYS_PER_WEEK).drop("local_order_date")
         merge(target, _TRAILING, changes, lambda rows: _sum_by(rows, ["date", "schema_src", "variant_id"]))
 

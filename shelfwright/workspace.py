@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.files import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _Item, _Result = TypeVar("_Item"), TypeVar("_Result")
@@ -45,6 +47,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as a table in the shared folder, which is removed when the block ends.
+
+    Unlike a checkpoint this leaves nothing behind, however many batches a stream runs, and the planner
+    knows its size: a few keys are broadcast, so that the table they are looked up in is not shuffled.
+    """
+    spark = rows.sparkSession
+    folder = SharedPath(spark, fresh_folder(spark))
+    try:
+        rows.write.parquet(str(folder))
+        yield spark.read.schema(rows.schema).parquet(str(folder))
+    finally:
+        folder.discard()
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Cache frames for the length of a block. They keep their lineage, so lost blocks are rebuilt."""

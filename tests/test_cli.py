@@ -74,6 +74,18 @@ def test_a_maintained_table_picks_up_new_files(run, land, command):
     assert bag(run(command, table.name).read(table), "inventory_quantity") == [(4,)]
 
 
+def test_a_backfill_does_not_pass_a_few_dates_off_as_the_score_card(land, tmp_path, target, capsys):
+    folders = ["--source", str(tmp_path), "--target", str(target.folder)]
+    assert main(["backfill", "2020-10-08", "2020-10-09", *folders, "--as-of", "now"]) == 1
+    assert "score_card has not been published" in capsys.readouterr().err
+
+
+def test_a_single_file_cannot_be_followed(small_folder, target, capsys):
+    folders = ["--source", small_folder, "--target", str(target.folder)]
+    assert main(["follow", "current_stock", *folders, "--as-of", "now"]) == 1
+    assert "must be a folder" in capsys.readouterr().err
+
+
 def test_a_missing_source_is_reported_in_one_line(spark, tmp_path, capsys):
     assert main(["refresh", "--source", str(tmp_path), "--target", str(tmp_path), "--as-of", "now"]) == 1
     assert "inventory_levels is missing" in capsys.readouterr().err

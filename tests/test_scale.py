@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,7 @@ from shelfwright.session import TUNING, tune
 from shelfwright.sources.schemas import SCHEMAS
 from shelfwright.sources.shop import table_path
 from shelfwright.stock import stockouts
-from shelfwright.workspace import CHECKPOINT_SETTING, fresh_folder, shared_folder
+from shelfwright.workspace import CHECKPOINT_SETTING, fresh_folder, set_aside, shared_folder
 from tests.made_up import LOOKUP_TABLES, order, write_sources
 from tests.support import final_plan, initial_plan
 
@@ -91,6 +92,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert fresh_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_rows_set_aside_are_removed_and_nothing_else_is(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    with set_aside(spark.range(3)) as rows:
+        assert rows.count() == 3
+        assert set(Path(shared_folder(spark)).iterdir()) > before
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -11,7 +11,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwright import Settings, Stages, Target
-from shelfwright.plans.tables import QUARANTINE
 from shelfwright.registry import maintained_tables
 from shelfwright.sources.shop import MONTHLY_BORDERS, read_stream
 from shelfwright.streaming.live import follow
@@ -136,4 +135,4 @@ def test_a_stream_that_dies_loses_and_doubles_nothing(
     final = target.reopened()
     levels = bag(stock.DAILY_LEVELS.read(final), "utc_date", "inventory_quantity")
     assert levels == [(october(2), 7), (october(8), 6)]
-    assert final.read(QUARANTINE).count() == 2
+    assert final.read(stock.DAILY_LEVELS_QUARANTINE).count() == 2
