@@ -28,6 +28,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily stock is partitioned by variant. Joins on the variant and more leave it where it is.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Rows shrink to a few bytes and are later expanded into days, so even a small partition is real work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # A few months of day folders are listed faster directly than by a job of their own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 

@@ -184,7 +184,9 @@ class Target:
 
     def _entry(self, table: Table) -> dict[str, Any]:
         if not self.has(table):
-            raise UnpublishedTableError(f"table {table.name} has not been published in {self.folder}")
+            known = ", ".join(self.table_names()) or "no tables"
+            message = f"{table.name} has not been published in {self.folder}, which holds {known}"
+            raise UnpublishedTableError(message)
         return self._state["tables"][table.name]
 
     def _folders(self, table: Table) -> list[str]:

@@ -18,8 +18,8 @@ from shelfwright.workspace import side_by_side
 
 MONTHLY_BORDERS = (datetime(2020, 10, 1), datetime(2020, 11, 1))
 
-_ONE_TASK_BYTES = 256 * 2**10
-_FEW_SPLITS_BYTES = 8 * 2**20
+_TINY_BYTES = 256 * 2**10
+_SMALL_BYTES = 8 * 2**20
 # The keys by which the tables that are costly to clean are first grouped.
 _FIRST_KEYS = {
     "inventory_levels": ("inventory_item_id", "location_id"),
@@ -63,17 +63,19 @@ def fingerprint(spark: SparkSession, folder: str) -> list[list[int]]:
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A source table, read with its declared schema.
 
-    A single small file gets one task however it is read. A tiny one is declared a single partition, which
-    spares it its shuffles, and is broadcast if it is one of the tables that do not grow. A somewhat larger
-    one is shared out at once, so that no core stays idle. All else is left to the planner.
+    A table that is one small file would be worked on by one task. So a small feed is shared out at once,
+    and a tiny lookup table is spared its shuffles and, if it does not grow, marked for broadcast. Folders
+    and larger files are left to the planner.
     """
     path = table_path(folder, table)
     rows, size = spark.read.schema(SCHEMAS[table]).parquet(path), SharedPath(spark, path).file_size()
-    if size is None or size > _FEW_SPLITS_BYTES:
+    if size is None:
         return rows
-    if size < _ONE_TASK_BYTES:
+    if table in _FIRST_KEYS and _TINY_BYTES <= size < _SMALL_BYTES:
+        return rows.repartition(*_FIRST_KEYS[table])
+    if table not in ARRIVAL_COLUMNS and size < _TINY_BYTES:
         return F.broadcast(rows.coalesce(1)) if table in FIXED_TABLES else rows.coalesce(1)
-    return rows.repartition(*_FIRST_KEYS[table]) if table in _FIRST_KEYS else rows
+    return rows
 
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
