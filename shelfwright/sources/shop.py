@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import cache, reduce
 from itertools import pairwise
@@ -87,10 +87,7 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 class Sources:
-    """The source tables by name. A table is opened on first use.
-
-    ``Sources.read`` opens a folder of Parquet files; ``Sources(spark.table)`` uses a catalog instead.
-    """
+    """The source tables by name. A table is opened on first use."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open_table = cache(open_table)
@@ -101,6 +98,12 @@ class Sources:
         tune(spark)
         return cls(lambda table: read_table(spark, folder, table))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Sources:
+        """Catalog tables or views, cut to the declared columns. ``names`` says what some are called."""
+        tune(spark)
+        return cls(lambda table: spark.table((names or {}).get(table, table)).to(SCHEMAS[table]))
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import ceil_div, floor_div
 from shelfwright.functions.times import hour_start, moment, seconds_between
 from shelfwright.operators.components import with_component
-from shelfwright.operators.days import with_run_number
+from shelfwright.operators.days import with_recent_totals, with_run_number
 from shelfwright.operators.differences import change_counts, changed_groups
 from shelfwright.operators.greatest import greatest_per_key
 from shelfwright.operators.joins import (
@@ -128,6 +128,21 @@ def test_exact_percentiles_take_the_smallest_value_that_suffices(frame):
     assert bag(found) == [(1, 10, 1, 5, 6, 9), (2, 0, 1, None, None, None)]
 
 
+def test_recent_totals_reach_across_periods(frame):
+    draw, start = Random(9), date(1969, 11, 20)
+    days = [start + timedelta(days=offset) for offset in range(120)]
+    amounts = {day: draw.randint(-2, 9) for day in draw.sample(days, 50)}
+    totals = with_recent_totals(
+        frame(key=[1] * 120 + [2, None], date=[*days, start, start]),
+        frame(key=[1] * 50, date=list(amounts), amount=list(amounts.values())),
+        ["key"],
+        "amount",
+        {"week": range(1, 8)},
+    )
+    weeks = [sum(amounts.get(day - timedelta(days=back), 0) for back in range(1, 8)) for day in days]
+    assert bag(totals) == [(None, start, 0), *zip([1] * 120, days, weeks), (2, start, 0)]
+
+
 def test_runs_end_at_gaps_and_changes(frame):
     days = [october(day) for day in (1, 2, 3, 4, 6, 7)]
     rows = frame(key=[1] * 6, day=days, value=[None, None, 5, None, None, None])
