@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwright.functions.numbers import or_zero, positive_part
+from shelfwright.functions.numbers import positive_part
 from shelfwright.functions.times import DAYS_PER_WEEK
 from shelfwright.operators.greatest import top_per_key
 from shelfwright.workspace import checkpointed
@@ -41,8 +41,8 @@ def recommend(store_days: DataFrame, listings: DataFrame, count: int = 10) -> Da
     peers = store_days.sparkSession.createDataFrame(_with_peer_weights(stores, variants))
     markets = listings.groupBy("variant_id").agg(F.collect_set("msa").alias("markets"))
 
-    carried = F.expr("transform(rates, rate -> double(rate IS NOT NULL))")
-    peer_units, peer_pace = _dot(F.col("rates"), F.col("weights")), _dot(carried, F.col("paced_weights"))
+    peer_units = F.expr("aggregate(carriers, 0D, (total, peer) -> total + weights[peer] * rates[peer])")
+    peer_pace = F.expr("aggregate(carriers, 0D, (total, peer) -> total + paced_weights[peer])")
     estimate = F.col("pace") * peer_units / (peer_pace + _DOUBT)
     candidates = (
         variants.join(markets, "variant_id")
@@ -53,7 +53,7 @@ def recommend(store_days: DataFrame, listings: DataFrame, count: int = 10) -> Da
             "msa",
             "variant_id",
             F.round(estimate, 6).alias("expected_weekly_units"),
-            F.expr("size(array_compact(rates)) AS carrying_stores"),
+            F.size("carriers").alias("carrying_stores"),
             F.expr("array_contains(markets, msa) AS listed_in_market"),
         )
     )
@@ -63,7 +63,7 @@ def recommend(store_days: DataFrame, listings: DataFrame, count: int = 10) -> Da
 
 
 def _rates_by_store(shelves: DataFrame, stores: list[str]) -> DataFrame:
-    """Per variant, its ``rates`` in the order of ``stores``, and the stores that it is ``missing_at``."""
+    """Per variant, its ``rates`` by store, the places of its ``carriers`` and where it is ``missing_at``."""
     names = F.lit(stores).cast("array<string>")
     by_store = F.map_from_entries(F.collect_list(F.struct("inventory_location", "units")))
     return (
@@ -74,6 +74,7 @@ def _rates_by_store(shelves: DataFrame, stores: list[str]) -> DataFrame:
             F.transform(names, lambda name: F.col("by_store")[name]).alias("rates"),
             F.array_except(names, F.map_keys("by_store")).alias("missing_at"),
         )
+        .withColumn("carriers", F.expr("array_compact(transform(rates, (rate, at) -> nvl2(rate, at, NULL)))"))
     )
 
 
@@ -89,8 +90,3 @@ def _with_peer_weights(stores: pa.Table, variants: DataFrame) -> pa.Table:
     for name, matrix in {"weights": weights, "paced_weights": weights * pace}.items():
         stores = stores.append_column(name, pa.array(matrix.tolist(), pa.list_(pa.float64())))
     return stores
-
-
-def _dot(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda a, b: or_zero(a * b))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -77,8 +77,9 @@ def unstocked_listings(daily_stock: DataFrame, filled: DataFrame, rules: Rules,
     bounded by the market's locations, and only the missing stores ever become rows.
     """
     stock = rules.without_warehouses(daily_stock.where(F.isnotnull("msa") & (F.col("date") <= until)))
-    names = F.collect_set("inventory_location")
-    stores = broadcast_if_small(stock.groupBy("date", "msa").agg(names.alias("stores")))
+    names = F.collect_list("inventory_location")
+    open_stores = stock.select("date", "msa", "inventory_location").distinct()
+    stores = broadcast_if_small(open_stores.groupBy("date", "msa").agg(names.alias("stores")))
     stocking = stock.groupBy("variant_id", "date", "msa").agg(names.alias("stocking"))
     missing = F.expr("array_except(stores, coalesce(stocking, array()))")
     return (
