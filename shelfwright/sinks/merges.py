@@ -42,11 +42,12 @@ def upsert(target: Target, table: Table, rows: DataFrame, keys: DataFrame) -> No
 
 def replace_tails(
     target: Target, table: Table, starts: DataFrame, time: str, rebuild: Callable[[DataFrame], DataFrame]
-) -> None:
+) -> tuple[DataFrame, set[str]]:
     """Replace the end of some series, in an existing table that is partitioned by the date of ``time``.
 
     ``starts`` has the keys of a series and the time ``since`` which it has changed. The series' rows from
-    then on, and those whose ``time`` is still open, give way to what ``rebuild`` makes of them.
+    then on, and those whose ``time`` is still open, give way to what ``rebuild`` makes of them. Partitions
+    before the earliest change are left alone. Returns the rows written and the partitions they replace.
     """
 
     def reaches(since: Column) -> Column:
@@ -57,7 +58,7 @@ def replace_tails(
     stored = null_safe_join(target.read(table, touched), starts, starts.drop("since").columns, "left")
     in_tail = reaches(F.col("since"))
     kept, tails = stored.where(~in_tail).drop("since"), stored.where(in_tail).drop("since")
-    target.write(table, kept.unionByName(rebuild(tails)), replacing=touched)
+    return target.write(table, kept.unionByName(rebuild(tails)), replacing=touched), touched
 
 
 def append_unseen(target: Target, additions: Mapping[Table, DataFrame]) -> list[DataFrame]:

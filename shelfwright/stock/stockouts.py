@@ -32,22 +32,27 @@ def spells(daily_stock: DataFrame) -> DataFrame:
     )
 
 
-def alerts(readings: DataFrame) -> DataFrame:
-    """The readings at which an item runs ``out`` at a location or is ``back``. The two alternate."""
-    steps = shelf_history().with_neighbours(readings, previous={"previous_quantity": "available"})
-    return steps.where("(available > 0) != (previous_quantity > 0)").selectExpr(
+def with_steps(readings: DataFrame) -> DataFrame:
+    """Each reading with the time and level of its shelf's next one, ``next_at`` and ``next_quantity``."""
+    following = {"next_at": "reading_at", "next_quantity": "available"}
+    return shelf_history().with_neighbours(readings, following=following)
+
+
+def alerts(steps: DataFrame) -> DataFrame:
+    """The steps in which an item runs ``out`` at a location or is ``back``. The two alternate."""
+    return steps.where("(available > 0) != (next_quantity > 0)").selectExpr(
         *SHELF,
-        "reading_at AS event_time",
-        "if(available > 0, 'back', 'out') AS alert",
-        "available AS inventory_quantity",
-        "previous_quantity",
+        "next_at AS event_time",
+        "if(next_quantity > 0, 'back', 'out') AS alert",
+        "next_quantity AS inventory_quantity",
+        "available AS previous_quantity",
     )
 
 
 def wait_times(readings: DataFrame) -> DataFrame:
     """Per location, how often items ran out and how many seconds passed until they were back."""
     in_order = shelf_history("event_time")
-    paired = in_order.with_neighbours(alerts(readings), following={"back_at": "event_time"})
+    paired = in_order.with_neighbours(alerts(with_steps(readings)), following={"back_at": "event_time"})
     wait = seconds_between(F.col("event_time"), F.col("back_at"))
     waits = paired.where("alert = 'out'").select("location_id", wait.alias("wait"))
     percents = {"median_wait_seconds": 50, "p90_wait_seconds": 90, "max_wait_seconds": 100}

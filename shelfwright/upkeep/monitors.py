@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions.times import SECONDS_PER_DAY, moment, plus_hours, seconds_between
-from shelfwright.operators.greatest import greatest_per_key
 from shelfwright.operators.joins import per_key
 from shelfwright.plans.stages import Stages
 from shelfwright.sinks.merges import append_unseen, lookup, merge, replace_tails, upsert
 from shelfwright.sinks.target import Table, Target
-from shelfwright.stock.feed import SHELF, timed_updates
-from shelfwright.stock.stockouts import alerts
+from shelfwright.stock.feed import SHELF, counted_updates, readings, timed_updates
+from shelfwright.stock.stockouts import alerts, with_steps
 from shelfwright.upkeep.job import Upkeep
 from shelfwright.workspace import set_aside
 
 ORDER_PATIENCE_HOURS = 1
 
+# Partitioned alike, so that the alerts of rewritten steps are replaced along with them.
 _ALERTS = Table.by_day("stockout_alerts", "event_time")
-_READINGS = Table.by_day("stockout_alerts_readings", "reading_at")
+_STEPS = Table.by_day("stockout_alerts_steps", "next_at")
 _SILENCES = Table("silent_locations")
 _ACTIVE_DAYS = Table("silent_locations_days")
 _UNMATCHED = Table.by_id("unmatched_lines", "order_id")
@@ -31,17 +31,18 @@ _LINE_ARRIVALS = Table.by_id("unmatched_lines_lines", "order_id")
 
 
 def _merge_alerts(target: Target, batch: Stages) -> None:
-    """Redo a shelf's alerts from its earliest new reading on, starting at the one reading before that."""
-    (new,) = append_unseen(target, {_READINGS: batch.readings})
-    if not target.has(_ALERTS):
-        target.write(_ALERTS, alerts(new))
-        return
-    with set_aside(new.groupBy(*SHELF).agg(F.min("reading_at").alias("since"))) as shelves:
-        history = target.read(_READINGS).join(shelves, list(SHELF))
-        # All readings before ``since`` share one group, of which the last remains.
-        moments = history.withColumn("moment", F.expr("if(reading_at >= since, reading_at, NULL)"))
-        recent = greatest_per_key(moments, [*SHELF, "moment"], ["reading_at", "available"])
-        replace_tails(target, _ALERTS, shelves, "event_time", lambda outdated: alerts(recent))
+    """Link a shelf's readings anew from its earliest new one on, and publish the alerts among them."""
+    new = counted_updates(batch.sources["inventory_levels"]).select(*SHELF, "reading_at", "available")
+
+    def relink(tails: DataFrame) -> DataFrame:
+        return with_steps(readings(tails.select(new.columns).union(new)))
+
+    if target.has(_STEPS):
+        with set_aside(new.groupBy(*SHELF).agg(F.min("reading_at").alias("since"))) as starts:
+            steps, days = replace_tails(target, _STEPS, starts, "next_at", relink)
+    else:
+        steps, days = target.write(_STEPS, with_steps(readings(new))), None
+    target.write(_ALERTS, alerts(steps), replacing=days)
 
 
 def _merge_silences(target: Target, batch: Stages) -> None:
