@@ -17,6 +17,7 @@ from shelfwright.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
+_MOST_BUCKETS = 100_000
 _Item, _Result = TypeVar("_Item"), TypeVar("_Result")
 
 
@@ -47,6 +48,37 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them as a Parquet table in the shared folder.
+
+    Unlike a checkpoint the table is compressed, can be read column by column and has a known size.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stored_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``stored``, but a later join on ``key`` moves only its other side.
+
+    Nothing is shuffled for the write, so each task should hold only a few values of the key.
+    """
+    spark = rows.sparkSession
+    name = f"scratch_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(min(shuffle_partitions(spark), _MOST_BUCKETS), key)
+    writer.saveAsTable(name, format="parquet", path=fresh_folder(spark), compression="zstd")
+    table = spark.table(name)
+    # The files and their layout outlast the name, which would only litter the catalog.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` as a table in the shared folder, which is removed when the block ends.
