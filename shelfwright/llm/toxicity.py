@@ -12,8 +12,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,10 @@ from shelfwright.llm.samples import labelled_sample
 from shelfwright.llm.texts import per_text, pieces
 from shelfwright.workspace import set_aside
 
-STEM_LENGTH = 4
+STEM_LENGTHS = (3, 5, 7)
 STEM_MARK = "-"
+# Training on a toxic document is taken to cost three times as much as losing a harmless one.
+MIN_PROBABILITY = 0.25
 _WORD = re.compile(r"\w+")
 _LEAST_GAP = 0.05
 
@@ -35,13 +38,14 @@ class ToxicityTraining:
     """The model is fitted on at most ``sample_size`` labelled documents and has at most ``max_terms`` terms.
 
     A term is considered if its likelihood-ratio statistic for being commoner in toxic documents reaches
-    ``min_evidence``. The penalty ``l1`` then drops those that others explain.
+    ``min_evidence``. The elastic-net penalties ``l1`` and ``l2`` then drop those that others explain.
     """
 
-    sample_size: int = 12_000
+    sample_size: int = 10_000
     max_terms: int = 2000
     min_evidence: float = 12.0
-    l1: float = 0.5
+    l1: float = 0.1
+    l2: float = 0.1
     steps: int = 400
 
 
@@ -52,29 +56,37 @@ class ToxicityModel:
     weights: Mapping[str, float]
     thresholds: np.ndarray
 
+    @cached_property
+    def _beginnings(self) -> frozenset[str]:
+        return frozenset(term[: STEM_LENGTHS[0]] for term in self.weights)
+
     def predict(self, text: str) -> tuple[float, int, float]:
         """One text's expected severity, its median grade, and the chance that it is not harmless."""
-        counts = term_counts(text)
+        counts = term_counts(text, self._beginnings)
         known = counts.keys() & self.weights.keys()
         score = math.fsum(self.weights[term] * math.log1p(counts[term]) for term in known)
         at_least = sigmoid(score - self.thresholds)
         return float(at_least.sum()), int((at_least >= 0.5).sum()), float(at_least.max(initial=0))
 
 
-def grade_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def grade_toxicity(
+    docs: DataFrame, model: ToxicityModel, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
     """One row per input row: ``doc_id``, expected ``severity``, median ``grade``, ``probability``, ``toxic``.
 
-    A document is toxic if a grade above 0 has a probability of one half or more. Texts of any length count
-    whole. Null and empty texts get the lowest severity that the model gives. Repeated rows get equal answers,
-    and an empty table gives an empty result.
+    A document is toxic if the probability of a grade above 0 reaches ``min_probability``. Texts of any length
+    count whole. Null and empty texts get the lowest severity that the model gives. Repeated rows get equal
+    answers, and an empty table gives an empty result.
     """
     graded = docs.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
-    return graded.withColumn("toxic", F.col("grade") > 0)
+    return graded.withColumn("toxic", F.col("probability") >= min_probability)
 
 
-def without_toxic(docs: DataFrame, model: ToxicityModel, max_grade: int = 0) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose grade by ``grade_toxicity`` is at most ``max_grade``."""
-    return docs.where(_prediction(model)["grade"] <= max_grade)
+def without_toxic(
+    docs: DataFrame, model: ToxicityModel, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``grade_toxicity`` does not find toxic."""
+    return docs.where(_prediction(model)["probability"] < min_probability)
 
 
 def fit_grades(
@@ -82,7 +94,7 @@ def fit_grades(
 ) -> ToxicityModel:
     """Learn from ``labels(doc_id, label)``, whose labels are grades from 0 up.
 
-    Null labels are skipped. Without any toxic example, the model finds everything harmless.
+    Null labels are skipped. If no term tells toxic examples from others, everything has severity 0.
     """
     examples = _examples(docs, labels, training)
     return examples.model(*examples.fit(examples.labels, training))
@@ -105,13 +117,19 @@ def fit_flags(
     return examples.model(*examples.fit(grades, training))
 
 
-def term_counts(text: str) -> Counter[str]:
-    """A text's lower-cased words and, so that unseen inflections count, the stems of the longer ones."""
-    counts = Counter()
+def term_counts(text: str, beginnings: Container[str] | None = None) -> Counter[str]:
+    """A text's lower-cased words and, so that unseen inflections count, the stems of the longer ones.
+
+    With ``beginnings``, words that begin otherwise are skipped, which saves counting terms without a weight.
+    """
+    counts, shortest = Counter(), STEM_LENGTHS[0]
     for piece in pieces(text):
         words = _WORD.findall(piece.lower())
+        if beginnings is not None:
+            words = [word for word in words if word[:shortest] in beginnings]
         counts.update(words)
-        counts.update([word[:STEM_LENGTH] + STEM_MARK for word in words if len(word) > STEM_LENGTH])
+        for length in STEM_LENGTHS:
+            counts.update([word[:length] + STEM_MARK for word in words if len(word) > length])
     return counts
 
 
@@ -132,7 +150,8 @@ class _Examples:
 
     def model(self, weights: np.ndarray, thresholds: np.ndarray) -> ToxicityModel:
         """The model of the terms that kept a weight."""
-        return ToxicityModel(dict(zip(self.terms[weights > 0], weights[weights > 0].tolist())), thresholds)
+        kept = dict(zip(self.terms[weights > 0], weights[weights > 0].tolist()))
+        return ToxicityModel(kept, thresholds if kept else np.empty(0))
 
     def fit(self, grades: np.ndarray, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
         """The weights and thresholds of greatest penalised likelihood, by Adam within lower bounds.
@@ -145,7 +164,7 @@ class _Examples:
         momentum, energy = np.zeros((2, len(unknowns)))
         for step in range(1, training.steps + 1):
             gradient = self._gradient(unknowns[:width], np.cumsum(unknowns[width:]), grades)
-            gradient[:width] += training.l1
+            gradient[:width] += training.l1 + training.l2 * unknowns[:width]
             momentum += 0.1 * (gradient - momentum)
             energy += 0.05 * (gradient**2 - energy)
             direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-9)
