@@ -39,3 +39,8 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
 def hash_bucket(key: Column | str, buckets: int) -> Column:
     """A stable bucket number from 0 to ``buckets - 1``. A null key has a bucket too."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def positive_hash(*keys: Column | str) -> Column:
+    """A stable hash of 63 bits, which is never negative."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.workspace import checkpointed
+from shelfwright.workspace import checkpointed, stored
 
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _normalised(edges: DataFrame) -> DataFrame:
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpointed(undirected.distinct())
+    return stored(undirected.distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -64,9 +64,9 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
-def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+def with_group_values(rows: DataFrame, key: str | list[str], *aggregates: Column) -> DataFrame:
     """Add aggregates over each non-null key's rows, without gathering them as a window would."""
-    return rows.join(per_key(rows, [key], *aggregates), key)
+    return rows.join(per_key(rows, [key] if isinstance(key, str) else key, *aggregates), key)
 
 
 def as_of_join(

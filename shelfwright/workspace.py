@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -24,7 +26,7 @@ _Item, _Result = TypeVar("_Item"), TypeVar("_Result")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -32,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _SINGLE_MACHINE.fullmatch(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="shelfwright-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -52,6 +55,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them as a Parquet table in the shared folder.
 
     Unlike a checkpoint the table is compressed, can be read column by column and has a known size.
+    Loops of joins need the last: a checkpoint keeps an estimate, whose digits multiply with each pass.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark)

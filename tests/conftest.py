@@ -34,13 +34,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_folder(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_folder(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
