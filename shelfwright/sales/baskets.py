@@ -2,66 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.greatest import top_per_key
 from shelfwright.operators.joins import with_group_values
-from shelfwright.workspace import checkpointed
+from shelfwright.workspace import checkpointed, stored
 
-_ITEM = ["order_id", "variant_id"]
+# A set is its greatest variant and a prefix of the others. A table of holdings says which orders contain it.
+_SET = ["prefix", "variant_id"]
+_HOLDING = [*_SET, "order_id"]
 
 
-def frequent_sets(facts: DataFrame, min_orders: int = 10, bulk_size: int = 50) -> DataFrame:
+def frequent_sets(facts: DataFrame, min_orders: int = 10) -> DataFrame:
     """Every set of two or more variants that at least ``min_orders`` uncancelled orders contain.
 
-    Parallel FP-growth finds them without forming the pairs of a basket. So that no task has to hold a
-    huge order, each variant is first taken out of its few largest orders above ``bulk_size`` variants.
-    All variants rank those orders alike, so no set loses more orders than one variant does. Mining with a
-    threshold lower by that number therefore misses nothing, and a join then adds the lost orders back.
+    Sets grow by one variant at a time, and only from two frequent sets with the same prefix (Eclat; Zaki,
+    2000). Every step is joins and counts, so no order or list of variants is ever gathered in one place.
     """
-    items = _frequent_items(facts, min_orders)
-    bulk = items.where(F.col("order_size") > bulk_size)
-    spared = bulk.select("order_id").distinct().limit(min_orders // 2).count()
-    if spared:
-        largest = top_per_key(bulk, ["variant_id"], [F.desc("order_size"), "order_id"], spared, "taken_out")
-        bulk = checkpointed(bulk.join(largest.drop("order_size"), _ITEM, "left"))
-        ordinary = items.where(F.col("order_size") <= bulk_size).select(_ITEM)
-        candidates = _mine(ordinary.union(bulk.where("taken_out IS NULL").select(_ITEM)), min_orders - spared)
-        sets = _add_lost_orders(checkpointed(candidates), bulk)
-    else:
-        sets = _mine(items, min_orders)
-    return sets.where(F.col("freq") >= min_orders).selectExpr(
-        "array_join(sort_array(items), ',') AS variant_ids", "size(items) AS set_size", "freq AS order_count"
-    )
-
+    bought = facts.where("NOT cancelled AND variant_id IS NOT NULL")
+    holdings = _frequent(bought.selectExpr("'' AS prefix", "variant_id", "order_id").distinct(), min_orders)
+    levels = []
+    while not levels or not holdings.isEmpty():
+        holdings = _frequent(_extended(holdings, min_orders), min_orders)
+        sets = holdings.select("variant_ids", F.lit(len(levels) + 2).alias("set_size"), "order_count")
+        levels.append(sets.distinct())
+    return reduce(DataFrame.union, levels)
 
-def _frequent_items(facts: DataFrame, min_orders: int) -> DataFrame:
-    """The distinct variants of each order that are frequent on their own, with their ``order_size``."""
-    bought = checkpointed(facts.where("NOT cancelled AND variant_id IS NOT NULL").select(_ITEM).distinct())
-    counted = with_group_values(bought, "variant_id", F.count("*").alias("orders"))
-    frequent = counted.where(F.col("orders") >= min_orders).select(_ITEM)
-    return checkpointed(with_group_values(frequent, "order_id", F.count("*").alias("order_size")))
 
+def _frequent(holdings: DataFrame, min_orders: int) -> DataFrame:
+    """The holdings of the sets that enough orders contain, with their ``variant_ids`` and ``order_count``."""
+    named = checkpointed(holdings.selectExpr(*_HOLDING, "prefix || variant_id AS variant_ids"))
+    counted = with_group_values(named, ["variant_ids"], F.count("*").alias("order_count"))
+    return stored(counted.where(F.col("order_count") >= min_orders))
 
-def _mine(items: DataFrame, min_orders: int) -> DataFrame:
-    gathered = items.groupBy("order_id").agg(F.collect_list("variant_id").alias("items"))
-    baskets = checkpointed(gathered.where("size(items) > 1").select("items"))
-    total = baskets.count()
-    if total < min_orders:
-        return baskets.limit(0).selectExpr("items", "0L AS freq")
-    # The model takes the ceiling of support times total, so half an order less cannot tip over.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(minSupport=(min_orders - 0.5) / total, numPartitions=tasks).fit(baskets)
-    return model.freqItemsets.where("size(items) > 1")
 
+def _extended(holdings: DataFrame, min_orders: int) -> DataFrame:
+    """All holdings of the next larger sets that can be frequent, without pairing up the largest orders.
 
-def _add_lost_orders(sets: DataFrame, bulk: DataFrame) -> DataFrame:
-    """Count in the bulk orders that contain a set but had one of its variants taken out."""
-    member = F.explode("items").alias("variant_id")
-    suspects = sets.select("items", member).join(bulk.where("taken_out IS NOT NULL"), "variant_id")
-    present = suspects.select("items", "order_id").distinct().select("*", member).join(bulk, _ITEM)
-    lost = present.groupBy("items", "order_id").count().where("count = size(items)")
-    counts = sets.unionByName(lost.selectExpr("items", "1L AS freq"))
-    return counts.groupBy("items").agg(F.sum("freq").alias("freq"))
+    A frequent extension of a set is in at least one of its orders besides the ``min_orders - 1`` largest.
+    So only the others propose partners, and the largest are merely asked whether they hold those too.
+    """
+    counted = with_group_values(holdings.select(_HOLDING), ["prefix", "order_id"], F.count("*").alias("size"))
+    sized = checkpointed(counted.where("size > 1"))
+    largest = top_per_key(sized, _SET, [F.desc("size"), "order_id"], min_orders - 1, "place").select(_HOLDING)
+    partners = sized.selectExpr("prefix", "order_id", "variant_id AS partner")
+
+    ordinary = sized.select(_HOLDING).join(largest, _HOLDING, "left_anti")
+    found = checkpointed(ordinary.join(partners, ["prefix", "order_id"]).where("partner > variant_id"))
+    asked = found.select(*_SET, "partner").distinct().join(largest, _SET)
+    confirmed = asked.join(partners, partners.columns, "left_semi")
+    return found.unionByName(confirmed).selectExpr(
+        "prefix || variant_id || ',' AS prefix", "partner AS variant_id", "order_id"
+    )

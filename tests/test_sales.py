@@ -66,16 +66,16 @@ def test_smoothed_demand_follows_the_recurrence(spark):
     assert (rate.demand_size, rate.demand_interval) == pytest.approx((11, 3.8))
 
 
-@pytest.mark.parametrize("bulk_size", [500, 6, 1], ids=["no bulk orders", "two", "more than are set aside"])
-def test_frequent_sets_equal_a_count_of_all_subsets(spark, bulk_size):
+@pytest.mark.parametrize("least", [10, 2])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, least):
     draw = Random(2)
     orders = [range(12), range(9), *(sorted(draw.sample(range(8), draw.randint(1, 6))) for _ in range(70))]
     subsets = Counter(s for basket in orders for size in range(2, 13) for s in combinations(basket, size))
     rows = [(number, variant, False) for number, basket in enumerate(orders) for variant in [*basket, None]]
     rows += [*rows[:30], (999, 0, True), (999, 1, True)]
     facts = spark.createDataFrame(rows, "order_id long, variant_id long, cancelled boolean")
-    wanted = sorted((",".join(map(str, s)), len(s), count) for s, count in subsets.items() if count >= 10)
-    assert bag(baskets.frequent_sets(facts, bulk_size=bulk_size)) == wanted
+    wanted = sorted((",".join(map(str, s)), len(s), count) for s, count in subsets.items() if count >= least)
+    assert bag(baskets.frequent_sets(facts, min_orders=least)) == wanted
 
 
 def test_many_huge_orders_are_counted_without_being_gathered(spark):
@@ -83,3 +83,11 @@ def test_many_huge_orders_are_counted_without_being_gathered(spark):
     nine_per_pair = spark.range(9 * 16_000).selectExpr("id div 2 AS order_id", "id % 16000 AS variant_id")
     sets = baskets.frequent_sets(huge.union(nine_per_pair).selectExpr("*", "false AS cancelled"))
     assert bag(sets) == sorted((f"{first},{first + 1}", 2, 10) for first in range(0, 16_000, 2))
+
+
+def test_large_orders_that_are_equal_but_too_few_are_never_paired_up(spark):
+    large = [range(30 + 60 * number, 90 + 60 * number) for number in range(5)] + [range(30)] * 5
+    singles = [[variant] for variant in range(330) for _ in range(5 if variant < 30 else 9)]
+    rows = [(number, variant, False) for number, basket in enumerate(large + singles) for variant in basket]
+    facts = spark.createDataFrame(rows, "order_id long, variant_id long, cancelled boolean")
+    assert (len(rows), bag(baskets.frequent_sets(facts))) == (3300, [])
