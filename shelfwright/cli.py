@@ -14,6 +14,7 @@ from shelfwright import registry
 from shelfwright.plans.refresh import refresh_steps
 from shelfwright.plans.restatements import backfill_score_card
 from shelfwright.plans.stages import Stages
+from shelfwright.plans.tables import REPORTING_TABLES
 from shelfwright.session import build_session
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sinks.target import Table, Target, UnpublishedTableError
@@ -69,7 +70,8 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _catch_up(options: argparse.Namespace) -> None:
     """Merge the rows that have arrived since the last call into a maintained table."""
-    registry.maintained_tables()[options.table].catch_up(_target(options), _checked_stages(options))
+    check_schemas(_session(), options.source)
+    registry.maintained_tables()[options.table].catch_up(_target(options), options.source, _settings(options))
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -81,7 +83,13 @@ def _follow(options: argparse.Namespace) -> None:
 
 def _show(options: argparse.Namespace) -> None:
     """Print the first rows of a published table."""
-    _target(options).read(Table(options.table)).show()
+    job, target = registry.maintained_tables().get(options.table), _target(options)
+    (job.read(target) if job else target.read(Table(options.table))).show()
+
+
+def _expose(options: argparse.Namespace) -> None:
+    """Keep the three reporting tables as views in a catalog database, for dashboards to query."""
+    _target(options).expose(options.database, REPORTING_TABLES)
 
 
 def _superseded(options: argparse.Namespace) -> None:
@@ -145,5 +153,6 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("table", choices=registry.maintained_tables())
     following.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
     add("show", _show, reading).add_argument("table")
+    add("expose", _expose, reading).add_argument("database")
     add("superseded", _superseded, reading)
     return parser

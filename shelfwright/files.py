@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def absolute(self) -> str:
+        """The location with its file system and from the root, as another process would need it."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -55,15 +61,23 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Make a small file that appears whole or not at all. An existing file is never replaced."""
-        draft = SharedPath(self._spark, f"{self._location}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft._path, False)
+        with self.drafted() as draft:
+            stream = self._system.create(draft._path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafted(self) -> Iterator[SharedPath]:
+        """A hidden path to write a file or folder to, which gets this one's name if the block ends well."""
+        draft = SharedPath(self._spark, f"{self._location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         try:
-            stream.write(text.encode())
+            yield draft
+            if self.exists() or not self._system.rename(draft._path, self._path):
+                raise FileExistsError(self._location)
         finally:
-            stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
             draft.discard()
-            raise FileExistsError(self._location)
 
     def discard(self) -> None:
         """Remove a file or folder that the caller has just made under a random name."""

@@ -44,9 +44,9 @@ def hour_start(time: Column) -> Column:
     return plus_hours(time.cast("date").cast("timestamp_ntz"), F.hour(time))
 
 
-def time_slice(time: Column) -> Column:
-    """A number that rises with ``time`` every ten minutes, for slicing series of any density."""
-    return F.floor((time - moment(datetime(1970, 1, 1))).cast("long") / _SECONDS_PER_SLICE)
+def time_slice(time: Column, seconds: int = _SECONDS_PER_SLICE) -> Column:
+    """A number that rises with ``time`` every so many seconds. The default suits series of any density."""
+    return F.floor((time - moment(datetime(1970, 1, 1))).cast("long") / seconds)
 
 
 def week_start(day: Column) -> Column:

@@ -26,11 +26,15 @@ class Series:
 
     Without ``slice_by``, Spark samples the rows and cuts them into ranges of even size. That costs a
     further shuffle, but suits orders of which nothing is known, such as a ranking.
+
+    ``long_slices`` says that few rows are at the end of a slice. ``with_neighbours`` then reads its first
+    shuffle twice, and sends only those rows through the second.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
     slice_by: Column | None = None
+    long_slices: bool = False
 
     def with_neighbours(
         self,
@@ -41,7 +45,8 @@ class Series:
         """Add values of each row's neighbours, like ``lag`` and ``lead``. Mappings are {new: source}."""
         wanted = [(name, F.lag(source), "_opens") for name, source in (previous or {}).items()]
         wanted += [(name, F.lead(source), "_closes") for name, source in (following or {}).items()]
-        inside, ends = self._inside_slice(), self._across_slices(F.expr("_opens OR _closes"))
+        at_an_end = F.expr("_opens OR _closes")
+        inside, ends = self._inside_slice(), self._across_slices(at_an_end)
         near = self._sliced(rows).select(
             "*",
             F.lag("_slice").over(inside).isNull().alias("_opens"),
@@ -52,7 +57,11 @@ class Series:
             name: F.when(F.col(at_end), neighbour.over(ends)).otherwise(F.col(name))
             for name, neighbour, at_end in wanted
         }
-        return near.withColumns(stitched).drop("_slice", "_opens", "_closes")
+        if self.long_slices:
+            done = near.where(at_an_end).withColumns(stitched).union(near.where(~at_an_end))
+        else:
+            done = near.withColumns(stitched)
+        return done.drop("_slice", "_opens", "_closes")
 
     def with_running_total(
         self, rows: DataFrame, name: str, value: Column, total: str | None = None

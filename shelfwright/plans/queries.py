@@ -54,7 +54,7 @@ def reporting_refresh(
     """Rebuild all three reporting tables, or finish a rebuild that was cut short. Returns a summary."""
     tables = Target(spark, target)
     refresh.refresh(spark, folder, tables, settings)
-    return refresh.summary_by_date(tables)
+    return refresh.summary_by_date(tables.read)
 
 
 def score_card_refresh_in_place(
@@ -95,6 +95,6 @@ def correction_restatement(
     check_schemas(spark, folder, _REFILL_SOURCES)
     stages, tables = Stages.read(spark, folder, settings), Target(spark, target)
     if not tables.has(DAILY_LOCATION_INVENTORY):
-        uncorrected = stages.with_stages(corrected_records=stages.enriched_records)
-        tables.publish(DAILY_LOCATION_INVENTORY, uncorrected.shelves)
+        emptied = {name: stages.sources[name].limit(0) for name in ("wrong_history", "inventory_backfill")}
+        tables.publish(DAILY_LOCATION_INVENTORY, stages.with_sources(**emptied).shelves)
     return restatements.apply_corrections(tables, stages)

@@ -97,6 +97,16 @@ class Stages:
         """The distinct product rows."""
         return records.distinct_products(self.sources["products"])
 
+    @cached_property
+    def items(self) -> DataFrame:
+        """The stock items with their variants and products."""
+        return records.stocked_items(self.variants, self.products)
+
+    @cached_property
+    def descriptions(self) -> DataFrame:
+        """The numbers that stand for each variant's types and titles."""
+        return records.numbered_descriptions(self.items, self.sources["inventory_backfill"])
+
     @cached_property
     def location_names(self) -> DataFrame:
         """The names of the locations that reports show."""
@@ -120,7 +130,7 @@ class Stages:
     @cached_property
     def enriched_records(self) -> DataFrame:
         """The daily levels with variant, product and location name."""
-        return records.enrich(self.daily_levels, self.variants, self.products, self.location_names)
+        return records.enrich(self.daily_levels, self.items, self.location_names)
 
     @cached_property
     def corrected_records(self) -> DataFrame:
@@ -128,10 +138,18 @@ class Stages:
         corrections = self.sources["wrong_history"], self.sources["inventory_backfill"]
         return records.correct(self.enriched_records, *corrections)
 
+    @cached_property
+    def abridged_records(self) -> DataFrame:
+        """``corrected_records`` with a number for type and title, which makes them far cheaper to shuffle."""
+        items = records.abridged(self.items, self.descriptions)
+        backfill = records.abridged(self.sources["inventory_backfill"], self.descriptions)
+        enriched = records.enrich(self.daily_levels, items, self.location_names)
+        return records.correct(enriched, self.sources["wrong_history"], backfill)
+
     @cached_property
     def stock_spans(self) -> DataFrame:
         """Each day's closing record and the days it holds for, partitioned by variant."""
-        return intervals.closing_spans(self.corrected_records, self.settings.as_of)
+        return intervals.closing_spans(self.abridged_records, self.settings.as_of)
 
     @cached_property
     def daily_stock(self) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Spark settings that suit the jobs. They change plans and speed, never results."""
+"""Spark settings that suit the jobs. They change plans and speed, never results.
+
+Only ``build_session`` and ``tune`` apply them. No job changes the session that it is given.
+"""
 
 from __future__ import annotations
 
@@ -30,6 +33,8 @@ TUNING = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Rows shrink to a few bytes and are later expanded into days, so even a small partition is real work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # For the same reason, a row group is worth a task of its own long before it has Spark's default 4 MB.
+    "spark.sql.files.openCostInBytes": "512KB",
     # A few months of day folders are listed faster directly than by a job of their own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }

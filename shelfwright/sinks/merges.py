@@ -7,17 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfwright.operators.joins import matching, not_matching, null_safe_join
+from shelfwright.operators.joins import matching, not_matching
 from shelfwright.sinks.target import Table, Target
 from shelfwright.workspace import side_by_side
 
 
 def lookup(target: Target, table: Table, keys: DataFrame) -> DataFrame:
     """The stored rows that match ``keys``, whose columns must determine the partition."""
-    return matching(target.read(table, table.partitions_of(keys)), keys)
+    return matching(target.read(table, target.partitions_of(table, keys)), keys)
 
 
 def merge(
@@ -26,7 +25,7 @@ def merge(
     """Rewrite the touched partitions as ``combine`` of their rows and the changes. Returns their new rows."""
     if not target.has(table):
         return target.write(table, combine(changes))
-    touched = table.partitions_of(changes)
+    touched = target.partitions_of(table, changes)
     both = target.read(table, touched).unionByName(changes, allowMissingColumns=True)
     return target.write(table, combine(both), replacing=touched)
 
@@ -36,38 +35,18 @@ def upsert(target: Target, table: Table, rows: DataFrame, keys: DataFrame) -> No
     if not target.has(table):
         target.write(table, rows)
         return
-    touched = table.partitions_of(keys)
+    touched = target.partitions_of(table, keys)
     target.write(table, not_matching(target.read(table, touched), keys).unionByName(rows), replacing=touched)
 
 
-def replace_tails(
-    target: Target, table: Table, starts: DataFrame, time: str, rebuild: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, set[str]]:
-    """Replace the end of some series, in an existing table that is partitioned by the date of ``time``.
-
-    ``starts`` has the keys of a series and the time ``since`` which it has changed. The series' rows from
-    then on, and those whose ``time`` is still open, give way to what ``rebuild`` makes of them. Partitions
-    before the earliest change are left alone. Returns the rows written and the partitions they replace.
-    """
-
-    def reaches(since: Column) -> Column:
-        return since.isNotNull() & (F.isnull(time) | (F.col(time) >= since))
-
-    earliest = starts.agg(F.min("since")).scalar()
-    touched = table.partitions_of(target.read(table).where(reaches(earliest)))
-    stored = null_safe_join(target.read(table, touched), starts, starts.drop("since").columns, "left")
-    in_tail = reaches(F.col("since"))
-    kept, tails = stored.where(~in_tail).drop("since"), stored.where(in_tail).drop("since")
-    return target.write(table, kept.unionByName(rebuild(tails)), replacing=touched), touched
-
-
 def append_unseen(target: Target, additions: Mapping[Table, DataFrame]) -> list[DataFrame]:
     """Add to each table the distinct rows that it lacks, and return those. Nothing stored is rewritten."""
 
     def append(table: Table) -> DataFrame:
         unseen = additions[table].distinct()
         if target.has(table):
-            unseen = not_matching(unseen, target.read(table, table.partitions_of(additions[table])))
+            touched = target.partitions_of(table, additions[table])
+            unseen = not_matching(unseen, target.read(table, touched))
         return target.write(table, unseen, replacing=())
 
     return side_by_side(target.spark, append, additions)

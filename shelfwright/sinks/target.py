@@ -3,9 +3,12 @@
 Overwriting Parquet in place shows readers half a table, and loses the old one if the job dies. So
 every write goes to a new folder, and a small numbered file then lists the folders that are current::
 
-    score_card/write=4f2a…/date=2020-10-05/part-00000.parquet
+    score_card/_writes/write=4f2a…/date=2020-10-05/part-00000.parquet
     _versions/00000007.json
 
+Parquet readers skip names that begin with an underscore, so a plain read of ``score_card`` cannot mix old
+rows with new ones. Other tools open a table through the view that ``Target.expose`` keeps on it.
+
 Published folders are never changed or removed here; ``Target.superseded`` names those that a
 retention job may clear. A target takes one writer at a time.
 """
@@ -15,8 +18,8 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -26,12 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.files import SharedPath
+from shelfwright.functions.arrays import constant, count_up_to
 from shelfwright.workspace import fresh_folder
 
+# Reduces the rows that appends have left for a key to one. It must be right for any part of them, too.
+Fold = Callable[[DataFrame], DataFrame]
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_IDS_PER_BLOCK = 2**25
-_BLOCKS = 256
+_WRITES = "_writes"
+_LOWEST_ID = -(2**63)
 
 
 class UnpublishedTableError(LookupError):
@@ -45,11 +52,13 @@ class Table:
     Attributes:
         partition_by: A date or integer column.
         derived_from: SQL for that column, if the table's rows do not carry it themselves.
+        ranged: Whether a partition holds all values from its own up to that of the next one.
     """
 
     name: str
     partition_by: str | None = None
     derived_from: str | None = None
+    ranged: bool = False
 
     @classmethod
     def by_day(cls, name: str, time: str) -> Table:
@@ -58,20 +67,11 @@ class Table:
 
     @classmethod
     def by_id(cls, name: str, column: str) -> Table:
-        """A table split into blocks of neighbouring ids, so that a batch of recent ids touches few."""
-        return cls(name, "id_block", f"pmod({column} div {_IDS_PER_BLOCK}, {_BLOCKS})")
-
-    @property
-    def partition(self) -> Column:
-        """The partition of a row."""
-        return F.expr(self.derived_from or self.partition_by)
+        """A table split into ranges of ids, so that a batch of recent ids touches few.
 
-    def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The partitions that ``rows`` fall into, one per day or block at most. None stands for all."""
-        if self.partition_by is None:
-            return None
-        found = rows.select(self.partition.alias("value")).distinct().selectExpr("string(value)").collect()
-        return {value or _NULL_PARTITION for (value,) in found}
+        It starts as one range. ``compaction`` splits those that grow, however the ids are spread.
+        """
+        return cls(name, "ids_from", column, ranged=True)
 
 
 class Target:
@@ -81,11 +81,12 @@ class Target:
         self.spark = spark
         self.folder = SharedPath(spark, folder or fresh_folder(spark))
         versions = [name for name in (self.folder / _VERSIONS).children() if name.endswith(".json")]
-        self._published: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}}
+        self._published: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}, "views": {}}
         if versions:
             self._published = json.loads((self.folder / f"{_VERSIONS}/{versions[-1]}").read_text())
         self._state = self._published
         self._new_folders: list[SharedPath] = []
+        self._view_texts: dict[tuple[str, str], str] = {}
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -106,10 +107,40 @@ class Target:
         """The names of all tables here."""
         return sorted(self._state["tables"])
 
+    def tables(self) -> list[Table]:
+        """All tables here, with their layout."""
+        return [Table(**entry["layout"]) for entry in self._state["tables"].values()]
+
     def has(self, table: Table) -> bool:
         """Whether the table has been written."""
         return table.name in self._state["tables"]
 
+    def partitions(self, table: Table) -> dict[str, list[str]]:
+        """A table's partitions that have rows, each with its folders."""
+        found = defaultdict(list)
+        for folder in self._folders(table) if self.has(table) else []:
+            found[_partition_of(folder)].append(folder)
+        return dict(found)
+
+    def partition(self, table: Table, new_borders: Iterable[int] = ()) -> Column:
+        """The partition of a row, as a date or number."""
+        value = F.expr(table.derived_from or table.partition_by)
+        if not table.ranged:
+            return value
+        borders = sorted({_LOWEST_ID, *map(int, self.partitions(table)), *new_borders})
+        return constant(borders, "array<long>")[F.greatest(count_up_to(value, borders), F.lit(1)) - 1]
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str] | None:
+        """The partitions that ``rows`` fall into, one per day or range at most. None stands for all."""
+        if table.partition_by is None:
+            return None
+        found = rows.select(self.partition(table).alias("value")).distinct().selectExpr("string(value)")
+        return {value or NULL_PARTITION for (value,) in found.collect()}
+
+    def path(self, table: Table, folder: str = "") -> SharedPath:
+        """Where one of a table's folders lies."""
+        return self.folder / f"{table.name}/{_WRITES}/{folder}"
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those of some partitions. Later writes do not change the result."""
         folders = self._folders(table)
@@ -136,29 +167,26 @@ class Target:
             self._published = self._state
         finally:
             self._state = self._published
+        self._point_views()
 
     def write(self, table: Table, rows: DataFrame, replacing: Collection[str] | None = None) -> DataFrame:
         """Put ``rows`` in place of the whole table, or of the named partitions; with ``()``, append them.
 
         Returns the new rows, read from their files.
         """
-        if self._state is self._published:
-            raise RuntimeError("tables are written inside a publishing block")
         kept = []
         if replacing is not None and self.has(table):
             self.require_same_columns(table, rows)
             kept = [folder for folder in self._folders(table) if _partition_of(folder) not in replacing]
-        written = self._write_files(table, rows)
-        entry = {"layout": asdict(table), "schema": rows.schema.jsonValue(), "folders": kept + written}
-        self._state["tables"][table.name] = entry
-        return self._scan(table, written)
+        return self._write(table, rows, kept)
 
-    def compact(self, max_writes: int = 32) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_writes`` folders."""
-        for table in [Table(**entry["layout"]) for entry in self._state["tables"].values()]:
-            writes = Counter(map(_partition_of, self._folders(table)))
-            if scattered := {partition for partition, count in writes.items() if count > max_writes}:
-                self.write(table, self.read(table, scattered), replacing=scattered)
+    def rewrite(
+        self, table: Table, folders: Collection[str], fold: Fold | None, new_borders: Iterable[int]
+    ) -> None:
+        """Write the rows of some folders anew as one write, through ``fold`` and cut at further borders."""
+        rows = self._scan(table, list(folders))
+        kept = [folder for folder in self._folders(table) if folder not in folders]
+        self._write(table, fold(rows) if fold else rows, kept, new_borders)
 
     def publish(self, table: Table, rows: DataFrame, replacing: Collection[str] | None = None) -> DataFrame:
         """Write and publish in one step. Returns the whole table as published."""
@@ -172,16 +200,55 @@ class Target:
         if stored != offered:
             raise ValueError(f"table {table.name} holds {stored}, not {offered}")
 
+    def expose(self, database: str, tables: Iterable[Table]) -> None:
+        """From now on, keep a view in a catalog database on the current rows of each of the tables.
+
+        Every later publication, by whichever job, switches the views over in one step each.
+        """
+        with self.publishing():
+            self._state["views"].update({table.name: database for table in tables})
+
     def superseded(self) -> list[str]:
-        """The writes that this version no longer uses, or that a killed job never published."""
+        """The writes, or partitions of them, that are no longer in use or were never published."""
         unused = []
-        for name in self.folder.children():
-            folders = self._folders(Table(name)) if self.has(Table(name)) else []
-            used = {folder.split("/")[0] for folder in folders}
-            writes = [write for write in (self.folder / name).children() if write.startswith("write=")]
-            unused += [f"{self.folder}/{name}/{write}" for write in writes if write not in used]
+        for table in map(Table, self.folder.children()):
+            current = set(self._folders(table)) if self.has(table) else set()
+            partly_used = {folder.partition("/")[0] for folder in current} - current
+            for write in self.path(table).children():
+                parts = self._partition_folders(table, write) if write in partly_used else [write]
+                unused += [str(self.path(table, part)) for part in parts if part not in current]
         return unused
 
+    def _point_views(self) -> None:
+        for table in self.tables():
+            database = self._state["views"].get(table.name)
+            if database and self._view_texts.get((database, table.name)) != (text := self._view_text(table)):
+                location = {"at": (self.folder / "_views").absolute()}
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :at", location)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table.name)} AS {text}")
+                self._view_texts[database, table.name] = text
+
+    def _view_text(self, table: Table) -> str:
+        """SQL for the table's rows: from each write in use, the partitions that are still current."""
+        schema, by_write = self._schema(table), defaultdict(list)
+        for folder in self._folders(table):
+            by_write[folder.partition("/")[0]].append(f"'{_partition_of(folder)}'")
+
+        def select(source: str | None) -> str:
+            return "SELECT " + ", ".join(
+                f"CAST({source or _quoted(f.name)} AS {f.dataType.simpleString()}) AS {_quoted(f.name)}"
+                for f in schema
+            )
+
+        column = table.partition_by or "''"
+        partition = f"coalesce(string({column}), '{NULL_PARTITION}')"
+        branches = [
+            f"{select(None)} FROM parquet.{_quoted(self.path(table, write).absolute())}"
+            f" WHERE {partition} IN ({', '.join(current)})"
+            for write, current in by_write.items()
+        ]
+        return " UNION ALL ".join(branches) or f"{select('NULL')} WHERE false"
+
     def _entry(self, table: Table) -> dict[str, Any]:
         if not self.has(table):
             known = ", ".join(self.table_names()) or "no tables"
@@ -195,20 +262,29 @@ class Target:
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._entry(table)["schema"])
 
-    def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, kept: list[str], cuts: Iterable[int] = ()) -> DataFrame:
+        if self._state is self._published:
+            raise RuntimeError("tables are written inside a publishing block")
         name = f"write={uuid.uuid4()}"
-        folder = self.folder / f"{table.name}/{name}"
-        self._new_folders.append(folder)
+        self._new_folders.append(folder := self.path(table, name))
         if table.partition_by is None:
             rows.write.parquet(str(folder))
-            return [name]
-        # Rebalancing gives few, well-sized files per partition, and shares a large one among tasks.
-        grouped = rows.withColumn(table.partition_by, table.partition).hint("rebalance", table.partition_by)
-        grouped.write.partitionBy(table.partition_by).parquet(str(folder))
-        return [f"{name}/{child}" for child in folder.children() if "=" in child]
+            written = [name]
+        else:
+            # Rebalancing gives few, well-sized files per partition, and shares a large one among tasks.
+            placed = rows.withColumn(table.partition_by, self.partition(table, cuts))
+            grouped = placed.hint("rebalance", table.partition_by)
+            grouped.write.partitionBy(table.partition_by).parquet(str(folder))
+            written = self._partition_folders(table, name)
+        entry = {"layout": asdict(table), "schema": rows.schema.jsonValue(), "folders": kept + written}
+        self._state["tables"][table.name] = entry
+        return self._scan(table, written)
+
+    def _partition_folders(self, table: Table, write: str) -> list[str]:
+        return [f"{write}/{child}" for child in self.path(table, write).children() if "=" in child]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema, base = self._schema(table), f"{self.folder}/{table.name}"
+        schema, base = self._schema(table), str(self.path(table))
         if not folders:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         reader = self.spark.read.schema(schema).option("basePath", base)
@@ -218,3 +294,7 @@ class Target:
 def _partition_of(folder: str) -> str:
     """The value in ``write=…/column=value``; empty for a table without partitions."""
     return folder.partition("/")[2].partition("=")[2]
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

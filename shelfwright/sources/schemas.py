@@ -68,7 +68,6 @@ SCHEMAS = {
     "report_rules": _table(rule_kind=_TEXT, match_text=_TEXT, market=_TEXT, location_id=_LONG),
 }
 
-FIXED_TABLES = ("locations", "calendar_dates", "report_rules")
 ORDER_TABLES = ("shop_orders", "order_lines", "refund_lines")
 
 # The column that tells when a row became visible. Tables that are not listed have no such history.

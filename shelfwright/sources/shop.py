@@ -12,21 +12,11 @@ from pyspark.sql import functions as F
 
 from shelfwright.files import SharedPath
 from shelfwright.functions.times import moment
-from shelfwright.session import tune
-from shelfwright.sources.schemas import ARRIVAL_COLUMNS, FIXED_TABLES, SCHEMAS, schema_problems
+from shelfwright.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, schema_problems
 from shelfwright.workspace import side_by_side
 
 MONTHLY_BORDERS = (datetime(2020, 10, 1), datetime(2020, 11, 1))
 
-_TINY_BYTES = 256 * 2**10
-_SMALL_BYTES = 8 * 2**20
-# The keys by which the tables that are costly to clean are first grouped.
-_FIRST_KEYS = {
-    "inventory_levels": ("inventory_item_id", "location_id"),
-    "catalog_loads": ("variant_id",),
-    "order_lines": ("id",),
-}
-
 
 class SourceSchemaError(ValueError):
     """A source table is absent, lacks a column or holds one of the wrong type."""
@@ -61,29 +51,32 @@ def fingerprint(spark: SparkSession, folder: str) -> list[list[int]]:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A source table, read with its declared schema.
+    """A source table, read with its declared schema."""
+    return read_files(spark, table, [table_path(folder, table)])
 
-    A table that is one small file would be worked on by one task. So a small feed is shared out at once,
-    and a tiny lookup table is spared its shuffles and, if it does not grow, marked for broadcast. Folders
-    and larger files are left to the planner.
-    """
-    path = table_path(folder, table)
-    rows, size = spark.read.schema(SCHEMAS[table]).parquet(path), SharedPath(spark, path).file_size()
-    if size is None:
-        return rows
-    if table in _FIRST_KEYS and _TINY_BYTES <= size < _SMALL_BYTES:
-        return rows.repartition(*_FIRST_KEYS[table])
-    if table not in ARRIVAL_COLUMNS and size < _TINY_BYTES:
-        return F.broadcast(rows.coalesce(1)) if table in FIXED_TABLES else rows.coalesce(1)
-    return rows
+
+def read_files(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
+    """The rows of a source table in some of its files, which may be none."""
+    return spark.read.schema(SCHEMAS[table]).parquet(*paths)
+
+
+def list_files(spark: SparkSession, folder: str, tables: Iterable[str]) -> DataFrame:
+    """The files of some source tables: ``feed``, ``path``, and a ``stamp`` that changes with the file."""
+
+    def listed(table: str) -> DataFrame:
+        files = spark.read.format("binaryFile").load(table_path(folder, table))
+        stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
+        return files.select(F.lit(table).alias("feed"), "path", stamp.alias("stamp"))
+
+    return reduce(DataFrame.union, map(listed, tables))
 
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The files that land in a source table's folder, as a stream."""
+    """The files that land in or below a source table's folder, as a stream."""
     path = SharedPath(spark, table_path(folder, table))
     if not path.exists() or path.file_size() is not None:
         raise SourceSchemaError(f"{path} must be a folder to be read as a stream")
-    return tune(spark).readStream.schema(SCHEMAS[table]).parquet(str(path))
+    return spark.readStream.schema(SCHEMAS[table]).parquet(str(path), recursiveFileLookup=True)
 
 
 class Sources:
@@ -94,14 +87,12 @@ class Sources:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Sources:
-        """The tables of a source folder. Also fills in the session's unset tuning, see ``session``."""
-        tune(spark)
+        """The tables of a source folder."""
         return cls(lambda table: read_table(spark, folder, table))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Sources:
         """Catalog tables or views, cut to the declared columns. ``names`` says what some are called."""
-        tune(spark)
         return cls(lambda table: spark.table((names or {}).get(table, table)).to(SCHEMAS[table]))
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -124,11 +115,11 @@ class Sources:
         """The rows split by arrival time. Each border begins a new batch."""
         return [self.arrived_between(*span) for span in pairwise([None, *sorted(borders), None])]
 
-    def last_arrival(self, tables: Sequence[str]) -> datetime | None:
-        """When the newest row of these tables arrived, if they have any."""
+    def arrival_span(self, tables: Sequence[str]) -> list[datetime]:
+        """When the oldest and the newest row of these tables arrived. Empty if they have no rows."""
         arrivals = reduce(DataFrame.union, [self[table].select(ARRIVAL_COLUMNS[table]) for table in tables])
-        newest = arrivals.agg(F.max(arrivals.columns[0]).cast("string")).first()[0]
-        return datetime.fromisoformat(newest) if newest else None
+        span = arrivals.toDF("at").selectExpr("string(min(at))", "string(max(at))").first()
+        return [datetime.fromisoformat(end) for end in span if end]
 
     def _arrived(self, condition: Callable[[Column], Column]) -> Sources:
         def open_table(table: str) -> DataFrame:

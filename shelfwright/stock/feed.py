@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import stamps
@@ -63,6 +63,9 @@ def counted_updates(levels: DataFrame) -> DataFrame:
     return counted.withColumn("reading_at", stamps.utc_time(F.col("updated_at")))
 
 
-def readings(counted: DataFrame) -> DataFrame:
-    """One level per item, location and UTC second: the highest of the ``counted_updates``."""
-    return counted.groupBy(*SHELF, "reading_at").agg(F.max("available").alias("available"))
+def readings(counted: DataFrame, *also: Column) -> DataFrame:
+    """One level per item, location and UTC second: the highest of the ``counted_updates``.
+
+    Further aggregates can be asked for in ``also``.
+    """
+    return counted.groupBy(*SHELF, "reading_at").agg(F.max("available").alias("available"), *also)

@@ -12,29 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions import stamps
-from shelfwright.functions.times import moment, plus_hours, time_slice
+from shelfwright.functions.times import SECONDS_PER_DAY, moment, plus_hours, time_slice
 from shelfwright.operators.greatest import greatest_per_key
 from shelfwright.operators.series import Series
 from shelfwright.sources.rules import Rules
 from shelfwright.stock.calendar import Calendar
+from shelfwright.stock.records import DESCRIPTION
 
 SERIES = ["inventory_location", "variant_id"]
 LOCAL_TIME = "inventory_update_local_timestamp"
 RECUT_COLUMNS = ("inventory_update_utc_timestamp", "next_start")
-
-# Time first; the other columns only make the order of simultaneous records repeatable.
-_RECORD_ORDER = [
-    LOCAL_TIME,
-    "location_id",
-    "inventory_quantity",
-    "sku_id",
-    "product_type",
-    "product_title",
-    "current_inventory_indicator",
-    "schema_src",
-    "inventory_update_utc_timestamp",
-]
-_ARTICLE = ["location_id", "variant_id", "sku_id", "product_type", "product_title", "inventory_quantity"]
+_SLICE_DAYS = 28
 _ORIGIN = ["current_inventory_indicator", "schema_src"]
 
 
@@ -44,14 +32,17 @@ def cut_intervals(records: DataFrame, as_of: datetime) -> DataFrame:
     A day belongs to the last record that begins on it, so earlier ones end the day before they start.
     The ``RECUT_COLUMNS`` let stored intervals be cut again without their sources.
     """
-    series = Series(SERIES, _RECORD_ORDER, time_slice(F.col(LOCAL_TIME)))
+    # An item has one record a day at most, so only the series of all unknown items need fine slices.
+    fine, coarse = time_slice(F.col(LOCAL_TIME)), time_slice(F.col(LOCAL_TIME), _SLICE_DAYS * SECONDS_PER_DAY)
+    slices = F.when(F.isnull("variant_id"), fine).otherwise(coarse)
+    series = Series(SERIES, _record_order(records), slices, long_slices=True)
     return series.with_neighbours(records, following={"next_start": LOCAL_TIME}).select(
         "inventory_location",
-        *_ARTICLE,
+        *_article(records),
         F.col(LOCAL_TIME).alias("start_timestamp"),
         F.coalesce("next_start", _local_now(as_of)).alias("end_timestamp"),
         F.col(LOCAL_TIME).cast("date").alias("start_date"),
-        _last_day(F.col("next_start"), as_of).alias("end_date"),
+        _last_day(F.col("next_start"), _local_now(as_of)).alias("end_date"),
         *_ORIGIN,
         *RECUT_COLUMNS,
     )
@@ -59,7 +50,8 @@ def cut_intervals(records: DataFrame, as_of: datetime) -> DataFrame:
 
 def as_records(intervals: DataFrame) -> DataFrame:
     """The records that intervals were cut from."""
-    return intervals.withColumnRenamed("start_timestamp", LOCAL_TIME).select(*SERIES, *_RECORD_ORDER)
+    records = intervals.withColumnRenamed("start_timestamp", LOCAL_TIME)
+    return records.select(*SERIES, *_record_order(records))
 
 
 def closing_spans(records: DataFrame, as_of: datetime) -> DataFrame:
@@ -70,15 +62,33 @@ def closing_spans(records: DataFrame, as_of: datetime) -> DataFrame:
     the daily rows, which are several times as many, are not shuffled again.
     """
     dated = records.withColumn("start_date", F.col(LOCAL_TIME).cast("date"))
-    closings = greatest_per_key(dated, [*SERIES, "start_date"], _RECORD_ORDER).repartition("variant_id")
+    closings = greatest_per_key(dated, [*SERIES, "start_date"], _record_order(records)).select(
+        "inventory_location", *_article(records), *_ORIGIN, "start_date", _local_now(as_of).alias("now")
+    )
     by_day = Window.partitionBy("variant_id", "inventory_location").orderBy("start_date")
-    return closings.withColumn("end_date", _last_day(F.lead("start_date").over(by_day), as_of))
+    end_date = _last_day(F.lead("start_date").over(by_day), F.col("now"))
+    return closings.repartition("variant_id").withColumn("end_date", end_date).drop("now")
 
 
 def daily_stock(spans: DataFrame, calendar: Calendar, rules: Rules) -> DataFrame:
     """The closing level per calendar day, location name and variant, with the location's market."""
     days = calendar.expand(rules.with_location_market(spans), F.col("start_date"), F.col("end_date"))
-    return days.select("date", "day_of_week", "inventory_location", "msa", *_ARTICLE, *_ORIGIN)
+    return days.select("date", "day_of_week", "inventory_location", "msa", *_article(spans), *_ORIGIN)
+
+
+def _record_order(records: DataFrame) -> list[str]:
+    """Time first; the other columns only make the order of simultaneous records repeatable."""
+    article = ["location_id", "inventory_quantity", "sku_id", *_description(records)]
+    return [LOCAL_TIME, *article, *_ORIGIN, "inventory_update_utc_timestamp"]
+
+
+def _article(rows: DataFrame) -> list[str]:
+    return ["location_id", "variant_id", "sku_id", *_description(rows), "inventory_quantity"]
+
+
+def _description(rows: DataFrame) -> list[str]:
+    """Type and title, or the number that stands for them in abridged rows."""
+    return ["description"] if "description" in rows.columns else DESCRIPTION
 
 
 def _local_now(as_of: datetime) -> Column:
@@ -87,5 +97,5 @@ def _local_now(as_of: datetime) -> Column:
     return F.when(stamps.is_valid(stamp), plus_hours(moment(as_of), stamps.offset_hours(stamp)))
 
 
-def _last_day(next_start: Column, as_of: datetime) -> Column:
-    return F.coalesce(F.date_sub(next_start.cast("date"), 1), _local_now(as_of).cast("date"))
+def _last_day(next_start: Column, now: Column) -> Column:
+    return F.coalesce(F.date_sub(next_start.cast("date"), 1), now.cast("date"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.plans.stages import Stages
 from shelfwright.settings import DEFAULTS, Settings
-from shelfwright.stock import counting, feed, intervals, movements, stockouts
+from shelfwright.stock import counting, feed, hindsight, intervals, movements, records, stockouts
 
 
 def latest_level_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,8 +36,8 @@ def inventory_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_intervals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """From when to when each stock level held."""
-    records = Stages.read(spark, folder).corrected_records
-    return intervals.cut_intervals(records, settings.as_of).drop(*intervals.RECUT_COLUMNS)
+    corrected = Stages.read(spark, folder).corrected_records
+    return intervals.cut_intervals(corrected, settings.as_of).drop(*intervals.RECUT_COLUMNS)
 
 
 def reference_calendar(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,7 +47,15 @@ def reference_calendar(spark: SparkSession, folder: str, settings: Settings = DE
 
 def daily_inventory(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The closing stock per day, location and variant, with the location's market."""
-    return Stages.read(spark, folder, settings).daily_stock
+    stages = Stages.read(spark, folder, settings)
+    spans = records.spelled_out(stages.stock_spans, stages.descriptions)
+    return intervals.daily_stock(spans, stages.calendar, stages.rules)
+
+
+def stock_as_known(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The levels that each night's refresh saw, beside those known now, and the stock-outs that it missed."""
+    stages = Stages.read(spark, folder, settings)
+    return hindsight.known_and_final(stages.sources["inventory_levels"], stages.calendar)
 
 
 def stockout_spells(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions import stamps
+from shelfwright.operators.joins import null_safe_join
 from shelfwright.sources.rules import Rules
 
+DESCRIPTION = ["product_type", "product_title"]
 RECORD_KEY = ["inventory_location", "variant_id", "inventory_update_utc_timestamp"]
 
 
@@ -28,15 +30,18 @@ def location_names(locations: DataFrame, rules: Rules) -> DataFrame:
     return rules.without_excluded_locations(named).select("location_id", "inventory_location").distinct()
 
 
-def enrich(
-    updates: DataFrame, variants: DataFrame, products: DataFrame, names: DataFrame, *also: str
-) -> DataFrame:
-    """One record per update and combination of matching variant, product and location name.
+def stocked_items(variants: DataFrame, products: DataFrame) -> DataFrame:
+    """Each stock item with every combination of variant and product that matches it."""
+    items = variants.where("inventory_item_id IS NOT NULL").join(products, "product_id", "left")
+    return items.select("inventory_item_id", "variant_id", "sku_id", *DESCRIPTION)
+
+
+def enrich(updates: DataFrame, items: DataFrame, names: DataFrame, *also: str) -> DataFrame:
+    """One record per update and combination of matching row of ``items`` and location name.
 
     No update is lost: stock of unknown items or excluded sites stays, with nulls, and still counts
     toward its shop's total. Further columns of the updates can be kept by naming them in ``also``.
     """
-    items = variants.where("inventory_item_id IS NOT NULL").join(products, "product_id", "left")
     return (
         updates.join(items, "inventory_item_id", "left")
         .join(names, "location_id", "left")
@@ -45,10 +50,7 @@ def enrich(
             stamps.local_time(F.col("updated_at")).alias("inventory_update_local_timestamp"),
             "inventory_location",
             "location_id",
-            "variant_id",
-            "sku_id",
-            "product_type",
-            "product_title",
+            *items.drop("inventory_item_id").columns,
             "inventory_quantity",
             "current_inventory_indicator",
             "schema_src",
@@ -57,6 +59,29 @@ def enrich(
     )
 
 
+def numbered_descriptions(items: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Each variant's distinct types and titles, with a ``description`` number that sorts as they do.
+
+    Most reports need those long texts only to break ties, and can shuffle the number instead.
+    """
+    described = ["variant_id", *DESCRIPTION]
+    both = items.select(described).union(backfill.select(described)).repartition("variant_id").distinct()
+    in_order = Window.partitionBy("variant_id").orderBy(*DESCRIPTION)
+    return both.withColumn("description", F.row_number().over(in_order))
+
+
+def abridged(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """The rows with their number from ``numbered_descriptions`` in place of type and title."""
+    return null_safe_join(rows, descriptions, ["variant_id", *DESCRIPTION], "inner").drop(*DESCRIPTION)
+
+
+def spelled_out(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """``abridged`` rows with type and title in place of their number again."""
+    at = rows.columns.index("description")
+    joined = rows.join(descriptions, ["variant_id", "description"], "left")
+    return joined.select(*rows.columns[:at], *DESCRIPTION, *rows.columns[at + 1 :])
+
+
 def without_wrong(records: DataFrame, wrong_history: DataFrame) -> DataFrame:
     """The records that are not on the delete list. A null in the key matches nothing."""
     return records.join(wrong_history.distinct(), RECORD_KEY, "left_anti").select(records.columns)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwright.files import SharedPath
 from shelfwright.plans.stages import Stages
 from shelfwright.sinks.target import Target
 from shelfwright.sources.shop import MONTHLY_BORDERS, read_stream, table_path
@@ -58,14 +59,16 @@ def replay(
 ) -> DataFrame:
     """Send recorded feeds through the streaming job in their order of arrival. Returns the final table.
 
-    Each period's rows land as new files, and the query is started again from its checkpoint for each.
+    Each period's rows land as a folder of their own, and the query is started again from its checkpoint for
+    each. A period lands whole and only once, so a replay that was stopped can simply be called again.
     """
-    if target.has(job.table):
-        raise ValueError(f"{target.folder} already holds {job.table.name}; replay needs a target without it")
     landing = f"{target.folder}/_landing/{job.table.name}"
-    for period in history.sources.batches(borders):
+    for number, period in enumerate(history.sources.batches(borders)):
         for feed in job.feeds:
-            period[feed].write.mode("append").parquet(table_path(landing, feed))
+            folder = SharedPath(target.spark, f"{table_path(landing, feed)}/period-{number}")
+            if not folder.exists():
+                with folder.drafted() as draft:
+                    period[feed].write.parquet(str(draft))
         streams = {feed: read_stream(target.spark, landing, feed) for feed in job.feeds}
         follow(job, streams, lambda: history, target).awaitTermination()
     return job.read(target)

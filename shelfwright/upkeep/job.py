@@ -1,19 +1,22 @@
-"""What keeping a table up to date consists of, and running it over batches of arrivals."""
+"""What keeping a table up to date consists of, and running it over the files that have landed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
-from itertools import pairwise
+from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from shelfwright.files import SharedPath
 from shelfwright.plans.stages import Stages
-from shelfwright.sinks.target import Table, Target
+from shelfwright.settings import DEFAULTS, Settings
+from shelfwright.sinks.compaction import compact
+from shelfwright.sinks.target import Fold, Table, Target
+from shelfwright.sources.shop import Sources, list_files, read_files
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Upkeep:
     """A stored table and the way to work new source rows into it.
 
@@ -21,37 +24,64 @@ class Upkeep:
         feeds: The source tables whose rows arrive bit by bit. All others are read whole.
         merge: Writes the changes that one batch causes. Its stages see only the batch's feed rows.
         bookkeeping: Columns of the table that only ``merge`` needs.
+        folds: For the tables to which ``merge`` appends rival rows, how to settle them when they are read.
     """
 
     table: Table
     feeds: tuple[str, ...]
     merge: Callable[[Target, Stages], None]
     bookkeeping: tuple[str, ...] = ()
+    folds: Mapping[Table, Fold] = field(default_factory=dict)
 
     def read(self, target: Target) -> DataFrame:
         """The table as it stands."""
-        return target.read(self.table).drop(*self.bookkeeping)
+        rows, fold = target.read(self.table), self.folds.get(self.table)
+        return (fold(rows) if fold else rows).drop(*self.bookkeeping)
 
     def apply(self, target: Target, batch: Stages, progress: Mapping[str, object] | None = None) -> None:
         """Merge one batch, and publish the result together with the caller's notes of ``progress``."""
         with target.publishing():
             self.merge(target, batch)
-            target.compact()
+            compact(target, self.folds)
             target.progress.update(progress or {})
 
-    def catch_up(self, target: Target, stages: Stages, borders: Sequence[datetime] = ()) -> DataFrame:
-        """Merge the rows that have arrived since the last call, cut into batches at ``borders``.
+    def catch_up(
+        self, target: Target, folder: str, settings: Settings = DEFAULTS, borders: Sequence[datetime] = ()
+    ) -> DataFrame:
+        """Merge the feed files that are new or changed since the last call, whatever times their rows bear.
 
-        Each batch is published with the arrival time it reaches, so a stopped run resumes at the next.
+        The files are first noted in the target, and then merged in batches that end at the arrival times in
+        ``borders``. Each batch is published with the time it reaches, so a stopped run resumes at the next.
         """
-        note = f"{self.table.name} merged until"
-        start = datetime.fromisoformat(target.progress[note]) if note in target.progress else datetime.min
-        newest = stages.sources.arrived_between(start, None).last_arrival(self.feeds)
-        if newest is None and target.has(self.table):
-            return self.read(target)
-        end = (newest or start) + timedelta(microseconds=1)
-        for since, until in pairwise(sorted({start, end, *(at for at in borders if start < at < end)})):
-            arrivals = stages.sources.arrived_between(since, until)
-            batch = stages.with_sources(**{feed: arrivals[feed] for feed in self.feeds})
-            self.apply(target, batch, {note: until.isoformat()})
+        ledger = Table(f"{self.table.name}_files")
+        landed = list_files(target.spark, folder, self.feeds)
+        stages = Stages.read(target.spark, folder, settings)
+        if stopped := target.progress.get(self._note):
+            # A file may have been replaced by others in the meantime. Those are then among the fresh ones.
+            left = [file for file in stopped["files"] if SharedPath(target.spark, file[1]).exists()]
+            self._merge_files(target, stages, left, datetime.fromisoformat(stopped["since"]), borders)
+        fresh = landed.exceptAll(target.read(ledger)) if target.has(ledger) else landed
+        files = [[feed, path] for feed, path, _ in fresh.collect()]
+        if files or not target.has(self.table):
+            with target.publishing():
+                target.write(ledger, fresh, replacing=())
+                compact(target, self.folds)
+                target.progress[self._note] = {"files": files, "since": datetime.min.isoformat()}
+            self._merge_files(target, stages, files, datetime.min, borders)
         return self.read(target)
+
+    @property
+    def _note(self) -> str:
+        return f"{self.table.name} catch-up"
+
+    def _merge_files(
+        self, target: Target, stages: Stages, files: list, since: datetime, borders: Sequence[datetime]
+    ) -> None:
+        paths = {feed: [path for owner, path in files if owner == feed] for feed in self.feeds}
+        noted = Sources(lambda feed: read_files(target.spark, feed, paths[feed]))
+        span = noted.arrived_between(since, None).arrival_span(self.feeds)
+        for until in [*sorted(at for at in borders if span and span[0] < at <= span[1]), None]:
+            arrivals = noted.arrived_between(since, until)
+            batch = stages.with_sources(**{feed: arrivals[feed] for feed in self.feeds})
+            self.apply(target, batch, {self._note: until and {"files": files, "since": until.isoformat()}})
+            since = until

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfwright.functions.times import SECONDS_PER_DAY, moment, plus_hours, seconds_between
 from shelfwright.operators.joins import per_key
 from shelfwright.plans.stages import Stages
-from shelfwright.sinks.merges import append_unseen, lookup, merge, replace_tails, upsert
+from shelfwright.sinks.chains import Chain
+from shelfwright.sinks.merges import append_unseen, lookup, merge, upsert
 from shelfwright.sinks.target import Table, Target
 from shelfwright.stock.feed import SHELF, counted_updates, readings, timed_updates
 from shelfwright.stock.stockouts import alerts, with_steps
@@ -23,6 +24,7 @@ ORDER_PATIENCE_HOURS = 1
 # Partitioned alike, so that the alerts of rewritten steps are replaced along with them.
 _ALERTS = Table.by_day("stockout_alerts", "event_time")
 _STEPS = Table.by_day("stockout_alerts_steps", "next_at")
+_STEP_CHAIN = Chain(_STEPS, SHELF, {"next_at": "reading_at", "next_quantity": "available"})
 _SILENCES = Table("silent_locations")
 _ACTIVE_DAYS = Table("silent_locations_days")
 _UNMATCHED = Table.by_id("unmatched_lines", "order_id")
@@ -31,15 +33,16 @@ _LINE_ARRIVALS = Table.by_id("unmatched_lines_lines", "order_id")
 
 
 def _merge_alerts(target: Target, batch: Stages) -> None:
-    """Link a shelf's readings anew from its earliest new one on, and publish the alerts among them."""
+    """Link each new reading with those around it, and publish the alerts among them."""
     new = counted_updates(batch.sources["inventory_levels"]).select(*SHELF, "reading_at", "available")
 
-    def relink(tails: DataFrame) -> DataFrame:
-        return with_steps(readings(tails.select(new.columns).union(new)))
+    def relink(replaced: DataFrame, successors: DataFrame) -> DataFrame:
+        own = replaced.select(new.columns).union(new).withColumn("own", F.lit(True))
+        both = own.unionByName(successors, allowMissingColumns=True)
+        return with_steps(readings(both, F.bool_or("own").alias("own"))).where("own").drop("own")
 
     if target.has(_STEPS):
-        with set_aside(new.groupBy(*SHELF).agg(F.min("reading_at").alias("since"))) as starts:
-            steps, days = replace_tails(target, _STEPS, starts, "next_at", relink)
+        steps, days = _STEP_CHAIN.splice(target, new, relink)
     else:
         steps, days = target.write(_STEPS, with_steps(readings(new))), None
     target.write(_ALERTS, alerts(steps), replacing=days)

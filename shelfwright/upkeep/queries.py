@@ -1,14 +1,13 @@
 """Catching a stored table up with a source folder, a month of arrivals at a time.
 
-With a ``target``, a later call merges only what has arrived since. Without one, the table is built in a
-new folder below ``spark.checkpoint.dir``.
+With a ``target``, a later call merges only the files that have landed since. Without one, the table is
+built in a new folder below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.plans.stages import Stages
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sinks.target import Target
 from shelfwright.sources.shop import MONTHLY_BORDERS, check_schemas
@@ -44,4 +43,4 @@ def _catch_up(
     job: Upkeep, spark: SparkSession, folder: str, target: str | None, settings: Settings
 ) -> DataFrame:
     check_schemas(spark, folder, job.feeds)
-    return job.catch_up(Target(spark, target), Stages.read(spark, folder, settings), MONTHLY_BORDERS)
+    return job.catch_up(Target(spark, target), folder, settings, MONTHLY_BORDERS)

@@ -1,7 +1,8 @@
 """Sales tables that follow orders, lines and refunds, whichever of them arrives first.
 
 Each job appends the rows it has not seen to ledgers of its own. Rows that wait for their parent wait
-there, and rows that are sent again are recognised there.
+there, and rows that are sent again are recognised there. A ledger is split by the id that it is looked up
+by. Where rows are also sought by another id, a narrow ledger of links leads from that one to theirs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.times import DAYS_PER_WEEK, hour_start
 from shelfwright.operators.days import repeat_on_later_days
-from shelfwright.operators.joins import matching
 from shelfwright.plans.stages import Stages
 from shelfwright.sales.net import SKU_DAY, net_lines
 from shelfwright.sales.settled import line_facts, settled_orders
@@ -28,11 +28,14 @@ _FACTS = Table.by_id("order_line_facts", "line_id")
 _FACT_ORDERS = Table.by_id("order_line_facts_orders", "id")
 _FACT_LINES = Table.by_id("order_line_facts_lines", "id")
 _FACT_REFUNDS = Table.by_id("order_line_facts_refunds", "id")
+_FACT_ORDER_LINKS = Table.by_id("order_line_facts_order_links", "_sdc_source_key_id")
+_FACT_LINE_LINKS = Table.by_id("order_line_facts_line_links", "line_item_id")
 
 _SALES = Table("daily_sku_sales", partition_by="local_order_date")
 _SALES_ORDERS = Table.by_id("daily_sku_sales_orders", "order_id")
 _SALES_LINES = Table.by_id("daily_sku_sales_lines", "order_id")
 _SALES_REFUNDS = Table.by_id("daily_sku_sales_refunds", "line_id")
+_SALES_LINE_LINKS = Table.by_id("daily_sku_sales_line_links", "line_id")
 
 _TRAILING = Table("trailing_sales", partition_by="date")
 _TRAILING_ORDERS = Table.by_id("trailing_sales_orders", "order_id")
@@ -46,21 +49,22 @@ def _merge_facts(target: Target, batch: Stages) -> None:
     """Settle anew every line that has a new version, or whose order or refunds have one."""
     ledgers = zip((_FACT_ORDERS, _FACT_LINES, _FACT_REFUNDS), ORDER_TABLES)
     arrivals = {ledger: batch.sources[feed] for ledger, feed in ledgers}
-    new_orders, new_lines, new_refunds = append_unseen(target, arrivals)
+    arrivals[_FACT_ORDER_LINKS] = arrivals[_FACT_LINES].select("_sdc_source_key_id", "id")
+    arrivals[_FACT_LINE_LINKS] = arrivals[_FACT_REFUNDS].select("line_item_id", "id")
+    new_orders, new_lines, new_refunds, *_ = append_unseen(target, arrivals)
     if not target.has(_FACTS):
         target.write(_FACTS, line_facts(settled_orders(new_orders, batch.rules), new_lines, new_refunds))
         return
-    orders, lines, refunds = map(target.read, arrivals)
     # A new version may move a refund to another line, so the lines of all its versions are concerned.
     concerned = _distinct_union(
         new_lines.select("id"),
-        _having(lines, "_sdc_source_key_id", new_orders.select("id")).select("id"),
-        _having(refunds, "id", new_refunds.select("id")).select("line_item_id"),
+        _filed_under(target, _FACT_ORDER_LINKS, new_orders.select("id")).select("id"),
+        _filed_under(target, _FACT_REFUNDS, new_refunds.select("id")).select("line_item_id"),
     )
-    with set_aside(concerned) as touched:
-        lines = lookup(target, _FACT_LINES, touched)
-        orders = _having(orders, "id", lines.select("_sdc_source_key_id"))
-        refunds = _having(refunds, "id", _having(refunds, "line_item_id", touched).select("id"))
+    with set_aside(concerned) as touched, set_aside(lookup(target, _FACT_LINES, touched)) as lines:
+        orders = _filed_under(target, _FACT_ORDERS, lines.select("_sdc_source_key_id"))
+        refund_ids = _filed_under(target, _FACT_LINE_LINKS, touched).select("id")
+        refunds = _filed_under(target, _FACT_REFUNDS, refund_ids)
         facts = line_facts(settled_orders(orders, batch.rules), lines, refunds)
         upsert(target, _FACTS, facts, touched.toDF("line_id"))
 
@@ -72,19 +76,19 @@ def _merge_sales(target: Target, batch: Stages) -> None:
         _SALES_ORDERS: batch.counted_orders,
         _SALES_LINES: batch.counted_lines,
         _SALES_REFUNDS: batch.counted_refunds,
+        _SALES_LINE_LINKS: batch.counted_lines.select("line_id", "order_id"),
     }
-    new_orders, new_lines, new_refunds = append_unseen(target, arrivals)
+    new_orders, new_lines, new_refunds, _ = append_unseen(target, arrivals)
     if not target.has(_SALES):
         target.write(_SALES, _total_sales(_signed(net_lines(new_orders, new_lines, new_refunds), 1)))
         return
-    refunded = _having(target.read(_SALES_LINES), "line_id", new_refunds.select("line_id"))
+    refunded = _filed_under(target, _SALES_LINE_LINKS, new_refunds.select("line_id"))
     concerned = _distinct_union(*(rows.select("order_id") for rows in (new_orders, new_lines, refunded)))
     with set_aside(concerned) as touched:
-        blocks = _SALES_ORDERS.partitions_of(touched)
 
         def counted(tables: Target) -> DataFrame:
-            orders = matching(tables.read(_SALES_ORDERS, blocks), touched)
-            return net_lines(orders, tables.read(_SALES_LINES, blocks), tables.read(_SALES_REFUNDS))
+            orders, lines = (lookup(tables, ledger, touched) for ledger in (_SALES_ORDERS, _SALES_LINES))
+            return net_lines(orders, lines, _filed_under(tables, _SALES_REFUNDS, lines.select("line_id")))
 
         signed = _signed(counted(target), 1).union(_signed(counted(before), -1))
         with set_aside(_sum_by(signed, SKU_DAY)) as changes:
@@ -107,10 +111,10 @@ def _merge_trailing(target: Target, batch: Stages) -> None:
     before = target.before_block()
     arrivals = {_TRAILING_ORDERS: batch.counted_orders, _TRAILING_LINES: batch.counted_lines}
     new_orders, new_lines = append_unseen(target, arrivals)
-    all_lines = target.read(_TRAILING_LINES, _TRAILING_LINES.partitions_of(new_orders))
+    all_lines = target.read(_TRAILING_LINES, target.partitions_of(_TRAILING_LINES, new_orders))
     matches = new_orders.join(all_lines, "order_id")
     if before.has(_TRAILING_ORDERS):
-        known_orders = before.read(_TRAILING_ORDERS, _TRAILING_ORDERS.partitions_of(new_lines))
+        known_orders = before.read(_TRAILING_ORDERS, before.partitions_of(_TRAILING_ORDERS, new_lines))
         matches = matches.union(known_orders.join(new_lines, "order_id"))
     sums = matches.groupBy(*SKU_DAY).agg(
         F.count("*").alias("line_count"), F.expr("sum(coalesce(quantity, 0)) AS last_7_days_units")
@@ -136,8 +140,9 @@ def _merge_hourly(target: Target, batch: Stages) -> None:
     upsert(target, _HOURLY, counts, days.select("hour_start").distinct())
 
 
-def _having(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    return matching(rows, values.toDF(column).distinct())
+def _filed_under(target: Target, ledger: Table, ids: DataFrame) -> DataFrame:
+    """A ledger's rows for some values of the id that it is split by."""
+    return lookup(target, ledger, ids.toDF(ledger.derived_from).distinct())
 
 
 def _distinct_union(*parts: DataFrame) -> DataFrame:

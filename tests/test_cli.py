@@ -7,11 +7,11 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from shelfwright import Table
 from shelfwright.cli import main
 from shelfwright.plans.tables import SCORE_CARD
 from shelfwright.registry import reports
 from shelfwright.sources.schemas import SCHEMAS
+from shelfwright.upkeep.stock import CURRENT_STOCK
 from tests.made_up import DEPOT, LOOKUP_TABLES, arrow_table, level, listing, noon, october
 from tests.support import bag
 
@@ -57,7 +57,14 @@ def test_refresh_then_backfill_then_find_what_is_superseded(run, target, capsys)
     capsys.readouterr()
     main(["superseded", "--target", str(target.folder)])
     (folder,) = capsys.readouterr().out.splitlines()
-    assert folder.startswith(f"{target.folder}/score_card/write=")
+    assert folder.startswith(f"{target.folder}/score_card/_writes/write=")
+
+
+def test_exposed_tables_come_back_in_a_catalog_that_has_lost_them(spark, run, target):
+    assert main(["expose", "for_dashboards", "--target", str(target.folder)]) == 0
+    spark.sql("DROP DATABASE IF EXISTS for_dashboards")
+    run("run", "score_card")
+    assert spark.newSession().table("for_dashboards.score_card").count() == 2
 
 
 def test_a_report_is_published_under_its_name(run, target, capsys):
@@ -68,10 +75,9 @@ def test_a_report_is_published_under_its_name(run, target, capsys):
 
 @pytest.mark.parametrize("command", ["catch-up", "follow"])
 def test_a_maintained_table_picks_up_new_files(run, land, command):
-    table = Table("current_stock")
-    assert bag(run(command, table.name).read(table), "inventory_quantity") == [(5,)]
+    assert bag(CURRENT_STOCK.read(run(command, "current_stock")), "inventory_quantity") == [(5,)]
     land("inventory_levels", [level(noon(9), 4, DEPOT, synced_at=datetime(2020, 11, 17))])
-    assert bag(run(command, table.name).read(table), "inventory_quantity") == [(4,)]
+    assert bag(CURRENT_STOCK.read(run(command, "current_stock")), "inventory_quantity") == [(4,)]
 
 
 def test_a_backfill_does_not_pass_a_few_dates_off_as_the_score_card(land, tmp_path, target, capsys):

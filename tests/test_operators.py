@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from random import Random
 
@@ -52,7 +53,9 @@ def series(request, spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_neighbours_equal_lag_and_lead(series_rows, series):
+@pytest.mark.parametrize("long_slices", [False, True])
+def test_neighbours_equal_lag_and_lead(series_rows, series, long_slices):
+    series = replace(series, long_slices=long_slices)
     plain = Window.partitionBy("key").orderBy("time")
     neighbours = {"before": F.lag("value").over(plain), "after": F.lead("time").over(plain)}
     wanted = series_rows.withColumns(neighbours)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfwright import Table, Target
-from shelfwright.sinks.merges import append_unseen, upsert
+from shelfwright.sinks import compaction
+from shelfwright.sinks.merges import append_unseen, lookup, upsert
 from shelfwright.sinks.target import UnpublishedTableError
 from tests.made_up import october
 from tests.support import bag, initial_plan
@@ -40,10 +41,11 @@ def test_a_new_version_replaces_the_old_for_new_readers_only(target, rows):
 def test_named_partitions_are_replaced_or_dropped_and_others_keep_their_files(target, rows):
     target.publish(DAYS, rows((1, 1), (2, 2), (3, 3), (None, 4)))
     untouched = target.read(DAYS, {"2020-10-01"}).inputFiles()
-    after = target.publish(DAYS, rows((2, 20)), replacing=DAYS.partitions_of(rows((2, 0), (3, 0), (None, 0))))
+    named = target.partitions_of(DAYS, rows((2, 0), (3, 0), (None, 0)))
+    after = target.publish(DAYS, rows((2, 20)), replacing=named)
     assert bag(after) == [(october(1), 1), (october(2), 20)]
     assert set(untouched) < set(after.inputFiles())
-    assert target.superseded() == []
+    assert {folder.rpartition("day=")[2] for folder in target.superseded()} == named
 
 
 def test_readers_prune_partitions(target, rows):
@@ -65,11 +67,11 @@ def test_a_failed_block_publishes_nothing_and_leaves_no_files(target, rows):
 
 
 def test_the_files_of_a_killed_job_stay_invisible(target, rows):
-    rows((1, 1)).write.partitionBy("day").parquet(f"{target.folder}/days/write=killed")
+    rows((1, 1)).write.partitionBy("day").parquet(f"{target.folder}/days/_writes/write=killed")
     with pytest.raises(UnpublishedTableError):
         target.reopened().read(DAYS)
     assert bag(target.publish(DAYS, rows((1, 2)))) == [(october(1), 2)]
-    assert target.superseded() == [f"{target.folder}/days/write=killed"]
+    assert target.superseded() == [f"{target.folder}/days/_writes/write=killed"]
 
 
 def test_a_writer_that_fell_behind_is_refused(target, rows):
@@ -99,15 +101,57 @@ def test_upsert_deletes_keys_that_get_no_new_rows(target, rows):
 
 
 @pytest.mark.parametrize("table", [DAYS, Table("flat")], ids=lambda table: table.name)
-def test_compaction_gathers_appends_and_keeps_their_rows(target, rows, table):
+def test_compaction_gathers_appends_and_keeps_their_rows(target, rows, table, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 2)
     for value in (1, 1, 2):
-        appended = target.publish(table, rows((1, value)), replacing=())
-    with target.publishing():
-        target.compact(max_writes=2)
-    assert bag(target.read(table)) == bag(appended)
+        with target.publishing():
+            target.write(table, rows((1, value)), replacing=())
+            compaction.compact(target, folds={})
+    assert bag(target.read(table), "value") == [(1,), (1,), (2,)]
     assert len(target.superseded()) == 3
 
 
+def test_compaction_folds_small_appends_and_leaves_a_large_one(spark, target, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 2)
+    large = target.publish(flat := Table("flat"), spark.range(1, 50_000)).inputFiles()
+    with target.publishing():
+        for _ in range(2):
+            target.write(flat, spark.range(1), replacing=())
+        compaction.compact(target, folds={flat: lambda appended: appended.distinct()})
+    assert target.read(flat).count() == 50_000
+    assert set(large) < set(target.read(flat).inputFiles())
+
+
+@pytest.mark.parametrize("ids", ["id", "xxhash64(id)", "9223372036854775807 - id", "if(id % 3 = 0, 7, id)"])
+def test_ranges_are_split_however_the_ids_are_spread(spark, target, ids):
+    values = spark.range(100_000).selectExpr(f"{ids} AS value", "xxhash64(id) AS filling")
+    with target.publishing():
+        target.write(OTHER, values)
+        compaction.compact(target, folds={})
+    keys = values.where("filling % 1000 = 0").select("value").distinct()
+    assert len(target.partitions(OTHER)) >= 4
+    assert bag(lookup(target, OTHER, keys)) == bag(values.join(keys, "value", "left_semi"))
+
+
+def test_another_session_finds_exactly_the_current_rows_by_name(spark, target, rows):
+    def seen() -> list[tuple]:
+        return bag(spark.newSession().sql("SELECT * FROM shown.days"))
+
+    target.expose("shown", [DAYS])
+    target.publish(DAYS, rows())
+    assert seen() == []
+    target.publish(DAYS, rows((1, 0), (2, 0)))
+    target.publish(DAYS, rows((1, 1), (1, 1), (2, 2), (None, 3)))
+    with pytest.raises(InterruptedError), target.publishing():
+        target.write(DAYS, rows((1, 9)))
+        assert len(seen()) == 4
+        raise InterruptedError
+    target.reopened().publish(DAYS, rows((2, 20)), replacing={"2020-10-02"})
+    assert seen() == [(None, 3), (october(1), 1), (october(1), 1), (october(2), 20)]
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{target.folder}/days")
+
+
 def test_append_unseen_returns_only_what_is_new(target, rows):
     with target.publishing():
         append_unseen(target, {DAYS: rows((1, None), (1, None))})

@@ -12,13 +12,24 @@ from pyspark.errors import StreamingQueryException
 
 from shelfwright import Settings, Stages, Target
 from shelfwright.registry import maintained_tables
+from shelfwright.sources.schemas import SCHEMAS
 from shelfwright.sources.shop import MONTHLY_BORDERS, read_stream
+from shelfwright.streaming import queries as streams
 from shelfwright.streaming.live import follow
-from shelfwright.upkeep import monitors, sales, stock
+from shelfwright.upkeep import monitors, queries, sales, stock
+from shelfwright.upkeep.job import Upkeep
 from shelfwright.workspace import side_by_side
-from tests.made_up import DEPOT, STORE, arrow_table, level, line, listing, noon, october, order
+from tests.made_up import DEPOT, STORE, arrow_table, level, line, listing, noon, october, order, write_sources
 from tests.support import assert_same_rows, bag, expected
 
+CATCH_UPS = {
+    "current_stock": queries.current_stock_upsert,
+    "order_line_facts": queries.order_line_facts,
+    "inventory_intervals": queries.inventory_intervals_merge,
+    "daily_sku_sales": queries.daily_sku_sales_incremental,
+}
+STREAMS = {name: getattr(streams, f"stream_{name}") for name in maintained_tables() if name not in CATCH_UPS}
+
 
 def apply(job, target, batch):
     job.apply(target, batch)
@@ -48,20 +59,73 @@ def test_a_stopped_catch_up_resumes_at_the_next_batch(spark, small_folder, targe
     months = []
 
     def merge_and_fail_once(tables, batch):
-        months.append(batch.sources.last_arrival(["inventory_levels"]).month)
+        months.append(batch.sources.arrival_span(["inventory_levels"])[1].month)
         stock.CURRENT_STOCK.merge(tables, batch)
         if len(months) == 2:
             raise InterruptedError
 
-    job, stages = replace(stock.CURRENT_STOCK, merge=merge_and_fail_once), Stages.read(spark, small_folder)
+    job = replace(stock.CURRENT_STOCK, merge=merge_and_fail_once)
     with pytest.raises(InterruptedError):
-        job.catch_up(target, stages, MONTHLY_BORDERS)
+        job.catch_up(target, small_folder, borders=MONTHLY_BORDERS)
     for _ in range(2):
-        table = job.catch_up(target.reopened(), stages, MONTHLY_BORDERS)
+        table = job.catch_up(target.reopened(), small_folder, borders=MONTHLY_BORDERS)
         assert_same_rows(table, expected(small_folder).table("current_stock"))
     assert months == [9, 10, 10, 11]
 
 
+def test_files_that_land_with_equal_or_older_arrival_times_are_merged(spark, odd_folder, tmp_path):
+    def land(file: int) -> None:
+        """Feeds land in two halves, every other row each, which span the same arrival times."""
+        for table in SCHEMAS:
+            rows = pq.read_table(f"{odd_folder}/{table}.parquet")
+            (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            if "synced_at" in rows.column_names:
+                pq.write_table(rows[file::2], folder / f"half {file}.parquet")
+            else:
+                pq.write_table(rows, folder / "whole.parquet")
+
+    def catch_up(name: str):
+        return CATCH_UPS[name](spark, str(tmp_path), str(tmp_path / name))
+
+    for file in range(2):
+        land(file)
+        tables = side_by_side(spark, catch_up, CATCH_UPS)
+    for name, table, again in zip(CATCH_UPS, tables, side_by_side(spark, catch_up, CATCH_UPS)):
+        assert_same_rows(table, expected(odd_folder).table(name))
+        assert set(again.inputFiles()) == set(table.inputFiles())
+
+
+def test_a_file_that_is_written_anew_is_merged_again(spark, tmp_path, target):
+    folder = write_sources(tmp_path, shop_orders=[order(1, datetime(2020, 10, 8, 18))])
+    queries.daily_sku_sales_incremental(spark, folder, str(target.folder))
+    pq.write_table(arrow_table("order_lines", [line(9, 1, 3)]), tmp_path / "order_lines.parquet")
+    sold = queries.daily_sku_sales_incremental(spark, folder, str(target.folder))
+    assert bag(sold, "variant_id", "sku_sales_quantity") == [(100, 3)]
+
+
+def test_a_replay_that_is_stopped_twice_ends_like_an_unbroken_one(spark, odd_folder, tmp_path, monkeypatch):
+    stopped = set()
+
+    def die_once_in_the_first_two_batches(job, tables, batch, progress, apply=Upkeep.apply):
+        (step,) = progress.items()
+        if step[1] < 2 and step not in stopped:
+            stopped.add(step)
+            raise InterruptedError
+        apply(job, tables, batch, progress)
+
+    def replay(name: str):
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                STREAMS[name](spark, odd_folder, str(tmp_path / name))
+        return STREAMS[name](spark, odd_folder, str(tmp_path / name))
+
+    monkeypatch.setattr(Upkeep, "apply", die_once_in_the_first_two_batches)
+    for name, table in zip(STREAMS, side_by_side(spark, replay, STREAMS)):
+        assert_same_rows(table, expected(odd_folder).table(name))
+    quarantine = Target(spark, str(tmp_path / "latest_level_per_day")).read(stock.DAILY_LEVELS_QUARANTINE)
+    assert_same_rows(quarantine, expected(odd_folder).table("inventory_feed_quarantine"))
+
+
 def test_a_late_reading_moves_or_withdraws_an_alert(stages_of, target):
     def alerts_after(*readings):
         batch = stages_of(inventory_levels=[level(noon(day), units) for day, units in readings])
@@ -118,8 +182,8 @@ def test_a_stream_that_dies_loses_and_doubles_nothing(
     def run(tables: Target, file: Path | None = None, *rows):
         if file:
             pq.write_table(arrow_table("inventory_levels", rows), file)
-        streams = {"inventory_levels": read_stream(spark, str(tmp_path), "inventory_levels")}
-        follow(stock.DAILY_LEVELS, streams, stages_of, tables).awaitTermination()
+        feeds = {"inventory_levels": read_stream(spark, str(tmp_path), "inventory_levels")}
+        follow(stock.DAILY_LEVELS, feeds, stages_of, tables).awaitTermination()
 
     def die_at_publishing(path, text, create=type(target.folder).create_text):
         if published:
