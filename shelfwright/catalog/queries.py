@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.catalog import identity, snapshots
+from shelfwright.catalog import identity, launches, snapshots
 from shelfwright.plans.stages import Stages
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.shop import Sources
@@ -26,6 +26,13 @@ def catalog_history(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return snapshots.listing_history(stages.filled_catalog, stages.calendar)
 
 
+def listing_launches(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each new listing's way to the warehouse, the stores and its first sale, to find launches that stall."""
+    stages = Stages.read(spark, folder, settings)
+    new = launches.new_listings(stages.snapshots, stages.chosen_loads, settings.trailing_from)
+    return launches.follow_up(new, stages.rules.with_warehouse_flag(stages.location_supply))
+
+
 def variant_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of variants that share stock items or SKUs, so that a re-created one keeps its history."""
     return identity.identity_groups(Sources.read(spark, folder)["product_variants"])

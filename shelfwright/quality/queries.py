@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.plans.stages import Stages
 from shelfwright.plans.tables import CHECK_REPORT, QUARANTINE, VALID_UPDATES
-from shelfwright.quality import feed, reports
+from shelfwright.quality import feed, name_lists, reports
 from shelfwright.quality.sources import CHECKED_TABLES, audit_loads, check_report
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sinks.target import Target
@@ -52,6 +52,11 @@ def delete_list_audit(spark: SparkSession, folder: str) -> DataFrame:
     return feed.check_delete_list(stages.sources["wrong_history"], all_records, stages.enriched_records)
 
 
+def report_rules_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Name rules that match nothing, names that just miss a rule, and unlisted sites that never sell."""
+    return name_lists.audit_rules(Sources.read(spark, folder))
+
+
 def approx_busiest_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items that flood each shop's stock feed."""
     return feed.busiest_items(Sources.read(spark, folder)["inventory_levels"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwright.catalog.snapshots import is_listing
 from shelfwright.functions import stamps
 from shelfwright.functions.numbers import or_zero
+from shelfwright.operators.joins import broadcast_if_small
 from shelfwright.operators.series import Series
 from shelfwright.sources.rules import Rules
 from shelfwright.sources.shop import Sources
@@ -66,6 +67,12 @@ def audit_loads(loads: DataFrame) -> DataFrame:
     )
 
 
+def without_suspect_loads(loads: DataFrame) -> DataFrame:
+    """The rows of the catalog loads in which ``audit_loads`` finds nothing amiss."""
+    suspect = broadcast_if_small(audit_loads(loads).where("suspect").select("load_date"))
+    return loads.join(suspect, "load_date", "left_anti")
+
+
 def _with_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, whenever they arrived, and how many ``copies`` there are of each."""
     content = rows.drop("synced_at")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.plans.stages import Stages
-from shelfwright.refill import allocation, planning, shelves
+from shelfwright.quality.sources import without_suspect_loads
+from shelfwright.refill import allocation, backtest, planning, shelves
 from shelfwright.settings import DEFAULTS, Settings
 
 
@@ -71,6 +72,15 @@ def avoidable_stockouts(spark: SparkSession, folder: str, settings: Settings = D
 
 
 def delisted_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stock that is left of variants which the market's catalog has dropped."""
+    """Stock that is left of variants which the market's catalog has dropped. A failed load drops none."""
     stages = Stages.read(spark, folder, settings)
-    return planning.leftover_stock(stages.daily_stock, stages.filled_catalog, settings.report_day)
+    trusted = stages.with_sources(catalog_loads=without_suspect_loads(stages.sources["catalog_loads"]))
+    return planning.leftover_stock(stages.daily_stock, trusted.filled_catalog, settings.report_day)
+
+
+def refill_policy_backtest(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, lead_days: int = 2
+) -> DataFrame:
+    """Lost sales, refills and stock held if each shelf had been refilled in single units or in whole bins."""
+    stages = Stages.read(spark, folder, settings)
+    return backtest.replay_policies(stages.store_days, stages.filled_catalog, lead_days)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.catalog.snapshots import LISTING_DAY, target_quantity
-from shelfwright.functions.numbers import floor_div, or_zero
+from shelfwright.functions.numbers import floor_div, or_zero, truncated_div
 from shelfwright.functions.times import head_office_time, moment
 from shelfwright.operators.joins import broadcast_if_small
 from shelfwright.sources.rules import Rules
@@ -68,13 +68,15 @@ def with_traffic(listed: DataFrame, traffic: DataFrame) -> DataFrame:
     )
 
 
-def in_whole_bins(listed: DataFrame) -> DataFrame:
-    """How many bins are filled, cut to one decimal, and how many whole bins would still fit.
+def bins_to_fill(stock: Column, per_bin: Column, bins: Column) -> Column:
+    """How many whole bins still fit. It is worked out in tenths of a bin, so no rounding can cost one."""
+    return floor_div(10 * bins.cast("long") - _filled_tenths(stock, per_bin), 10)
 
-    The arithmetic runs in whole tenths of a bin, so that no rounding error can cost a bin.
-    """
-    filled_tenths = F.expr("(10 * inventory_quantity) div nullif(qty_per_bin, 0)")
-    bins = floor_div(10 * F.col("qty_of_bins").cast("long") - filled_tenths, 10)
+
+def in_whole_bins(listed: DataFrame) -> DataFrame:
+    """How many bins are filled, cut to one decimal, and how many whole bins would still fit."""
+    stock, per_bin = F.col("inventory_quantity"), F.col("qty_per_bin")
+    bins = bins_to_fill(stock, per_bin, F.col("qty_of_bins"))
     return listed.select(
         "date",
         "msa",
@@ -83,7 +85,11 @@ def in_whole_bins(listed: DataFrame) -> DataFrame:
         "inventory_quantity",
         "qty_per_bin",
         "qty_of_bins",
-        (filled_tenths / 10).alias("qty_of_bins_current"),
+        (_filled_tenths(stock, per_bin) / 10).alias("qty_of_bins_current"),
         bins.alias("bin_replenishment"),
-        (bins * F.col("qty_per_bin")).alias("bin_units"),
+        (bins * per_bin).alias("bin_units"),
     )
+
+
+def _filled_tenths(stock: Column, per_bin: Column) -> Column:
+    return truncated_div(10 * stock, F.when(per_bin != 0, per_bin))

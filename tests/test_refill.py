@@ -8,7 +8,9 @@ from random import Random
 
 import pytest
 
-from shelfwright.refill import allocation, shelves
+from shelfwright import Settings
+from shelfwright.refill import allocation, backtest, queries, shelves
+from tests import made_up
 from tests.made_up import DEPOT, OTHER_STORE, STORE, level, listing, noon, october
 from tests.support import bag
 
@@ -30,6 +32,47 @@ def test_the_report_keeps_a_whole_group_or_none_of_it(stages_of, in_depot, kept)
     assert stages_of(inventory_levels=updates, catalog_loads=[LOAD]).suppliable_shelves.count() == kept
 
 
+def test_a_cut_short_load_delists_nothing_but_a_real_delisting_shows(spark, tmp_path):
+    whole = [100, 200, 300, 400, 500]
+    catalogs = {8: whole, 9: [500], 10: [100, 300, 400, 500]}
+    folder = made_up.write_sources(
+        tmp_path,
+        inventory_levels=[level(noon(8), 5), level(noon(8), 7, item=20)],
+        catalog_loads=[listing(datetime(2020, 10, day), one) for day in catalogs for one in catalogs[day]],
+        **made_up.LOOKUP_TABLES,
+    )
+
+    def delisted_on(day: int) -> list[tuple]:
+        found = queries.delisted_stock(spark, folder, Settings(as_of=datetime(2020, 10, day + 1, 3)))
+        return bag(found, "variant_id", "inventory_quantity", "last_listed")
+
+    assert delisted_on(9) == []
+    assert delisted_on(10) == [(200, 7, october(9))]
+
+
+def test_a_stockout_is_avoidable_while_the_warehouse_has_stock(stages_of):
+    in_store = [level(noon(5), 2), level(noon(6), 0), level(noon(10), 3)]
+    in_depot = [level(noon(5), 9, DEPOT), level(noon(7), 0, DEPOT)]
+    loads = [listing(datetime(2020, 10, day)) for day in range(5, 12)]
+    stages = stages_of(inventory_levels=in_store + in_depot, catalog_loads=loads)
+    causes = allocation.stockout_causes(stages.store_needs)
+    assert bag(causes) == [(october(5), "NYC-1", "NYC", 7, 4, 1, 0.25)]
+
+
+@pytest.mark.parametrize(
+    ("lead_days", "in_bins", "in_units"),
+    [(2, (1, 2, 12, 4.75), (1, 4, 14, 5.25)), (1, (0, 2, 12, 7.0), (0, 4, 15, 8.25))],
+)
+def test_a_backtest_by_hand(spark, lead_days, in_bins, in_units):
+    # Three bins of four. The shelf opens with 5, and its customers then want 3, 3, 1 and 1.
+    rows = [(october(day), "NYC-1", "NYC", 100, 5, sold) for day, sold in enumerate([9, 3, 3, 1, 1], start=1)]
+    names = ["date", "inventory_location", "msa", "variant_id", "inventory_quantity", "sku_sales_quantity"]
+    days = spark.createDataFrame(rows, names)
+    plan = days.selectExpr("variant_id", "date", "msa", "4 AS qty_per_bin", "3 AS qty_of_bins")
+    played = backtest.replay_policies(days, plan, lead_days).drop("inventory_location", "variant_id")
+    assert bag(played) == [("bins", 4, 8, *in_bins), ("units", 4, 8, *in_units)]
+
+
 @pytest.fixture(scope="module")
 def groups():
     """{variant: (supply, {store: need})}"""

@@ -10,10 +10,9 @@ from types import SimpleNamespace
 import pytest
 
 from shelfwright import Sources, Stages
-from shelfwright.refill import allocation
+from shelfwright.refill import allocation, backtest
 from shelfwright.session import TUNING, tune
-from shelfwright.sources.schemas import SCHEMAS
-from shelfwright.sources.shop import table_path
+from shelfwright.sources.shop import read_stream
 from shelfwright.stock import stockouts
 from shelfwright.workspace import CHECKPOINT_SETTING, fresh_folder, set_aside, shared_folder
 from tests.made_up import LOOKUP_TABLES, order, write_sources
@@ -25,13 +24,14 @@ PER_VARIANT = {
     "days of supply": lambda stages: stages.location_supply,
     "fair shares": lambda stages: allocation.fair_shares(stages.store_needs),
     "transfers": lambda stages: allocation.transfers(stages.store_needs),
+    "backtest": lambda stages: backtest.replay_policies(stages.store_days, stages.filled_catalog),
     "spells": lambda stages: stockouts.spells(stages.daily_stock),
 }
 
 
 @pytest.fixture(scope="module")
 def cluster(spark):
-    """A session that finds partitions large early, and takes none of the shortcuts for small files."""
+    """A session that finds partitions large early."""
     session = spark.newSession()
     for setting in (
         "autoBroadcastJoinThreshold",
@@ -43,21 +43,37 @@ def cluster(spark):
     return tune(session)
 
 
-def plain_stages(session, folder) -> Stages:
-    sources = Sources(lambda table: session.read.schema(SCHEMAS[table]).parquet(table_path(folder, table)))
-    return Stages(sources)
-
-
 @pytest.mark.parametrize("name", PER_VARIANT)
 def test_daily_rows_are_never_shuffled(cluster, medium_folder, name):
-    tree = initial_plan(PER_VARIANT[name](plain_stages(cluster, medium_folder))).split("\n\n")[0]
+    tree = initial_plan(PER_VARIANT[name](Stages.read(cluster, medium_folder))).split("\n\n")[0]
     # Daily stock is the left input of every join, so the operators above its expansion are printed first.
     assert "Exchange" not in tree.split("Generate")[0]
     assert not re.search("NestedLoop|Cartesian|Python", tree)
 
 
+@pytest.mark.parametrize("stage", ["shelves", "suppliable_shelves", "score_card"])
+def test_no_title_is_shuffled_with_stock_rows(cluster, medium_folder, stage):
+    stages = Stages.read(cluster, medium_folder)
+    plan = initial_plan(getattr(stages, stage))
+    shuffled = re.findall(r"\) Exchange\nInput (.*inventory_quantity.*)\nArguments: (.*)", plan)
+    # Hand-written records bring their own titles, and are shuffled by them once to get their numbers.
+    assert ["product_title" in keys for columns, keys in shuffled if "product_title" in columns] == [True]
+    assert not re.search(r"max\(struct\(.*product_title", plan)
+    assert not {"product_title", "inventory_update_utc_timestamp"} & set(stages.stock_spans.columns)
+
+
+def test_reading_sources_leaves_the_session_as_it_was(spark, small_folder, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Sources.read(session, small_folder)["locations"].write.parquet(str(tmp_path / "locations.parquet"))
+    read_stream(session, str(tmp_path), "locations")
+    Sources.from_catalog(session)
+    assert session.conf.getAll == before
+    assert not before.keys() & TUNING.keys()
+
+
 def test_scans_are_pruned_and_filtered(cluster, medium_folder):
-    plan = initial_plan(plain_stages(cluster, medium_folder).score_card)
+    plan = initial_plan(Stages.read(cluster, medium_folder).score_card)
     read = " ".join(re.findall("ReadSchema: .*", plan))
     assert "synced_at" not in read
     assert "customer" not in read
@@ -65,7 +81,7 @@ def test_scans_are_pruned_and_filtered(cluster, medium_folder):
 
 
 def test_pick_lists_are_cut_before_the_shuffle(cluster, medium_folder):
-    plan = initial_plan(allocation.pick_lists(plain_stages(cluster, medium_folder).store_needs))
+    plan = initial_plan(allocation.pick_lists(Stages.read(cluster, medium_folder).store_needs))
     assert re.search(r"row_number\(\), 10, Partial", plan)
 
 
@@ -79,7 +95,7 @@ def test_an_order_with_most_lines_is_split_over_tasks(cluster, tmp_path, stage):
         "1L AS quantity",
         "TIMESTAMP_NTZ '2020-10-09' AS synced_at",
     )
-    stages = plain_stages(cluster, write_sources(tmp_path, shop_orders=orders, **LOOKUP_TABLES))
+    stages = Stages.read(cluster, write_sources(tmp_path, shop_orders=orders, **LOOKUP_TABLES))
     assert "skew=true" in final_plan(getattr(stages.with_sources(order_lines=lines), stage))
 
 

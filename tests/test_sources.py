@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwright import Settings, Sources
-from shelfwright.quality import feed
+from shelfwright.quality import feed, name_lists, queries
 from shelfwright.quality.sources import audit_loads, check_report
 from shelfwright.sources.shop import check_schemas
-from tests.made_up import ARRIVAL, level, line, listing, noon, order
+from tests.made_up import ARRIVAL, DEPOT, LOOKUP_TABLES, level, line, listing, noon, order, write_sources
 from tests.support import bag
 
 
@@ -63,3 +63,30 @@ def test_a_spike_needs_a_neighbour_on_both_sides(stages_of):
     levels = [level(noon(day), units) for day, units in enumerate([900, 0, 20, -5, 21, 1, 900], start=1)]
     spikes = feed.spikes(stages_of(inventory_levels=levels).sources["inventory_levels"])
     assert bag(spikes, "previous_quantity", "available", "next_quantity") == [(-5, 21, 1)]
+
+
+def test_each_entry_of_the_delete_list_gets_its_outcome(spark, tmp_path):
+    morning = "2020-10-08T12:00:00-04:00"
+    entries = [("NYC-1", 100, stamp) for stamp in (noon(8), noon(8), morning, noon(9), None)]
+    levels = [level(morning, 4), level(noon(8), 900)]
+    folder = write_sources(tmp_path, inventory_levels=levels, wrong_history=entries, **LOOKUP_TABLES)
+    assert bag(queries.delete_list_audit(spark, folder).drop("inventory_location", "variant_id")) == [
+        (None, 1, 0, "incomplete"),
+        (morning, 1, 0, "not_needed"),
+        (noon(8), 2, 1, "deletes"),
+        (noon(9), 1, 0, "unmatched"),
+    ]
+
+
+def test_a_renamed_warehouse_shows_in_all_three_findings(stages_of):
+    stages = stages_of(
+        locations=[(DEPOT, "nyc-Depot "), (DEPOT, "nyc-Depot "), (2, "NYC-1"), (3, "NYC-Closed")],
+        inventory_levels=[level(noon(8), 5, DEPOT), level(None, 5, DEPOT), level(noon(8), 5)],
+        shop_orders=[order(1, None)],
+        report_rules=[("warehouse", "NYC-Depot", None, None), ("shop_market", "ny", "NYC", None)],
+    )
+    assert bag(name_lists.audit_rules(stages.sources)) == [
+        ("near_miss", "warehouse", "NYC-Depot", "nyc-Depot ", 2),
+        ("never_sells", None, None, "nyc-Depot ", 2),
+        ("unused_rule", "warehouse", "NYC-Depot", None, 0),
+    ]
