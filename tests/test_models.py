@@ -100,6 +100,15 @@ def test_categories_are_mostly_right_on_held_out_variants(spark, medium_folder):
     assert truth.row(accuracy, result=result)[0] > 0.7
 
 
+@pytest.mark.parametrize(("scale", "least_rows", "least_accuracy"), [("sf0.01", 30, 0), ("sf0.1", 300, 0.8)])
+def test_categories_beat_guessing_the_commonest(spark, data_folder, scale, least_rows, least_accuracy):
+    result = queries.category_imputation(spark, f"{data_folder}/{scale}").toArrow().to_pandas()
+    train, test = (result[result.split == split] for split in ("train", "test"))
+    guessed = (test.macro_category == train.macro_category.mode().min()).mean()
+    assert len(test) >= least_rows
+    assert (test.predicted_category == test.macro_category).mean() >= max(guessed + 0.15, least_accuracy)
+
+
 def test_categories_ignore_case_and_test_labels(spark):
     rows = [
         (1, "Süße Brause", "Drinks", "train"),
@@ -194,3 +203,24 @@ def test_a_planted_substitute_is_found_with_its_share(spark):
     assert best[cola].substitute_id == other_cola
     assert (best[cola].takeover_share, best[cola].recovered_share) == pytest.approx((0.6, 0.6), abs=0.1)
     assert (best[soap].substitute_id, best[soap].lost_units) == (None, best[soap].missed_units)
+    assert 0 < best[cola].takeover_error < 0.1
+    assert water not in {row.substitute_id for row in learned.collect()}
+
+
+def test_chance_alone_rarely_names_a_substitute(spark):
+    draw, variants, days = np.random.default_rng(7), 400, 60
+    rows = []
+    for variant, rate in enumerate(draw.lognormal(-1, 1, variants)):
+        for store in "ABC":
+            # Sales come in lumps, and stock-outs in spells of three days that affect no other variant.
+            sales, out = draw.poisson(rate, days) * draw.geometric(0.6, days), draw.random(days) < 0.1
+            for day, wanted in enumerate(sales.tolist()):
+                stock, sold = (0, 0) if out[day // 3] else (9, wanted)
+                rows.append((october(1) + timedelta(days=day), store, "NYC", variant, stock, sold))
+    in_pairs_and_types = "explode(array(id div 2, -1 - id % 25)) AS family"
+    members = spark.range(variants).selectExpr("id AS variant_id", in_pairs_and_types)
+    learned = substitutes.learn_substitutes(spark.createDataFrame(rows, STORE_DAY), members).collect()
+    judged = {row.variant_id for row in learned}
+    assert len(judged) > 0.9 * variants
+    assert len({row.variant_id for row in learned if row.substitute_id is not None}) <= 0.05 * len(judged)
+    assert len({row.variant_id for row in learned if row.recovered_share > 0}) <= 0.05 * len(judged)
