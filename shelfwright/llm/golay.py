@@ -4,10 +4,12 @@ The code is perfect: every 23-bit word lies within three bits of exactly one of
 words one bit away from a word decode to that same codeword or, if the word is on the rim of its sphere, to
 one of five others. So a segment of a fingerprint has one home index and up to five nearby ones.
 
-A fingerprint has three segments. If two fingerprints differ in at most four bits, then leaving out the
-segment with most of those leaves a pair of segments that differ in at most two. Some 46-bit word is then
-within one bit of both, and its two home indices are a key of both. Keys of two segments, rather than one,
-make buckets 4,096 times finer.
+Two segments that differ in at most two bits have a word between them, and so share one of their indices.
+
+An index alone has twelve bits, far too few to tell billions of fingerprints apart. So a fingerprint is cut
+into six blocks, of which four errors must spare two. Each pair of blocks is taken as it is, and makes keys
+with the indices of another segment: the blocks that follow those two. Wherever the errors fall, some spared
+pair is followed by a segment with two at most. Unrelated fingerprints share a key once in some ten million.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ MAX_DISTANCE = 4
 LENGTH, CHECK_BITS, INDEX_BITS = 23, 11, 12
 # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, a generator polynomial of the [23, 12, 7] code.
 GENERATOR = 0b110001110101
-# The lowest bit and the width of each segment.
-SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# The lowest bit and the width of each block.
+BLOCKS = ((0, 11), (11, 11), (22, 10), (32, 11), (43, 11), (54, 10))
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
@@ -33,7 +35,8 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
 
 def _corrections() -> np.ndarray:
     """For each syndrome, six bit patterns that lead from a word to codewords: its home, then those nearby."""
-    errors = [sum(1 << bit for bit in bits) for count in range(4) for bits in combinations(range(LENGTH), count)]
+    places = [bits for count in range(4) for bits in combinations(range(LENGTH), count)]
+    errors = [sum(1 << bit for bit in bits) for bits in places]
     home = np.empty(1 << CHECK_BITS, np.int64)
     home[_syndromes(np.array(errors))] = errors
     flips = 1 << np.arange(LENGTH)
@@ -51,15 +54,31 @@ def codeword_indices(words: np.ndarray) -> np.ndarray:
 
 
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 3 to 33 keys of each fingerprint, as the fingerprint's position and the key.
+    """The 15 to 90 keys of each fingerprint, as the fingerprint's position and the key.
 
     Fingerprints that differ in at most ``MAX_DISTANCE`` bits always share a key.
     """
-    segments = [codeword_indices(fingerprints >> low & (1 << width) - 1) for low, width in SEGMENTS]
     columns = []
-    for table, (first, second) in enumerate(combinations(segments, 2)):
-        high = (table << INDEX_BITS | first) << INDEX_BITS
-        columns += [high | second[:, :1], high[:, :1] | second[:, 1:]]
-    keys = np.sort(np.hstack(columns), axis=1)
+    for table, spared in enumerate(combinations(range(len(BLOCKS)), 2)):
+        prefix = (table << LENGTH | _segment(fingerprints, spared)) << INDEX_BITS
+        columns.append(prefix[:, None] | codeword_indices(_segment(fingerprints, _following(spared))))
+    keys = np.hstack(columns)
     distinct = np.diff(keys, axis=1, prepend=-1) != 0
-    return np.nonzero(distinct)[0], keys[distinct].astype(np.int32)
+    return np.nonzero(distinct)[0], keys[distinct]
+
+
+def _segment(fingerprints: np.ndarray, blocks: tuple[int, int]) -> np.ndarray:
+    """Two blocks side by side, as the low bits of a 23-bit word."""
+    words = np.zeros_like(fingerprints)
+    for low, width in (BLOCKS[block] for block in blocks):
+        words = words << width | fingerprints >> low & (1 << width) - 1
+    return words
+
+
+def _following(blocks: tuple[int, int]) -> tuple[int, int]:
+    """After each of two blocks, the next one in the circle that is still free."""
+    taken = list(blocks)
+    for block in blocks:
+        circle = [(block + step) % len(BLOCKS) for step in range(len(BLOCKS))]
+        taken.append(next(later for later in circle if later not in taken))
+    return taken[2], taken[3]

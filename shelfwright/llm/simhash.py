@@ -71,7 +71,7 @@ def links(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = TILE_
     """Edges ``(a, b)`` that connect distinct ``fingerprint`` values exactly as all close pairs would."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"Golay keys find distances from 0 to {golay.MAX_DISTANCE}, not {max_distance}")
-    keyed = fingerprints.select("fingerprint").mapInArrow(_keyed, "key int, fingerprint long")
+    keyed = fingerprints.select("fingerprint").mapInArrow(_keyed, "key long, fingerprint long")
     shared = with_group_values(keyed, "key", F.count("*").alias("crowd")).where("crowd > 1")
     tile = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("crowd") / tile_size)).alias("tile")
     tiles = stored(shared.groupBy("key", tile).agg(F.collect_list("fingerprint").alias("members")))
@@ -119,7 +119,8 @@ def _verified(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[
         forest = np.empty((2, 0), np.int64)
         for pairs in _member_pairs(batch["ones"], batch["others"]):
             distance = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64))
-            forest = _spanning_forest(np.hstack([forest, pairs[:, (distance > 0) & (distance <= max_distance)]]))
+            close = pairs[:, (distance > 0) & (distance <= max_distance)]
+            forest = _spanning_forest(np.hstack([forest, close]))
         yield pa.record_batch({"a": forest[0], "b": forest[1]})
 
 

@@ -39,7 +39,8 @@ def close_pairs(prints: Iterable[int], distance: int = 4) -> list[tuple[int, int
 def plain_groups(rows: list[dict]) -> list[tuple]:
     prints = [plain_fingerprint(row["text"]) for row in rows]
     groups, named = groups_of(prints, close_pairs(prints)), {}
-    for doc_id, value in sorted((row["doc_id"], value) for row, value in zip(rows, prints) if row["doc_id"] is not None):
+    with_ids = [(row["doc_id"], value) for row, value in zip(rows, prints) if row["doc_id"] is not None]
+    for doc_id, value in sorted(with_ids):
         named.setdefault(groups[value], doc_id)
     return [(row["doc_id"], f"{value:016x}", named.get(groups[value])) for row, value in zip(rows, prints)]
 
@@ -52,18 +53,19 @@ def test_a_word_has_the_indices_of_all_its_neighbours():
 
 
 def test_every_pattern_of_up_to_four_errors_leaves_a_shared_key():
-    patterns = [sum(1 << bit for bit in bits) for count in range(5) for bits in combinations(range(64), count)]
+    patterns = [sum(1 << bit for bit in bits) for n in range(5) for bits in combinations(range(64), n)]
     dice = np.random.default_rng(0)
     for errors in np.array_split(np.array(patterns, np.uint64).view(np.int64), 20):
         prints = dice.integers(-(2**63), 2**63, len(errors))
-        one, other = (rows << 32 | keys for rows, keys in map(golay.fuzzy_keys, (prints, prints ^ errors)))
-        assert np.bincount(np.intersect1d(one, other, assume_unique=True) >> 32, minlength=len(errors)).all()
+        one, other = (rows << 40 | keys for rows, keys in map(golay.fuzzy_keys, (prints, prints ^ errors)))
+        assert np.bincount(np.intersect1d(one, other, assume_unique=True) >> 40, minlength=len(errors)).all()
 
 
 @pytest.mark.parametrize("folder", ["medium_folder", "odd_corpus", "empty_corpus"])
 def test_groups_equal_those_of_all_pairs(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    assert Counter(bag(queries.near_duplicate_groups(spark, folder))) == Counter(plain_groups(read_rows(folder)))
+    found = bag(queries.near_duplicate_groups(spark, folder))
+    assert Counter(found) == Counter(plain_groups(read_rows(folder)))
 
 
 @pytest.mark.parametrize("distance", [2, 4])
@@ -78,7 +80,8 @@ def test_a_crowd_cut_into_tiles_and_a_chain_lose_no_link(spark, distance):
         chain.append(flipped(chain[-1], dice.randint(1, 5)))
     crowd = [flipped(centre, dice.randint(1, 5)) for _ in range(800)]
     prints = np.unique(np.array(chain + crowd, np.uint64)).view(np.int64).tolist()
-    edges = bag(simhash.links(spark.createDataFrame(pa.table({"fingerprint": prints})), distance, tile_size=16))
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": prints}))
+    edges = bag(simhash.links(fingerprints, distance, tile_size=16))
     assert groups_of(prints, edges) == groups_of(prints, close_pairs(prints, distance))
     assert len(edges) < 10 * len(prints)
 
