@@ -17,7 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.expressions import indices, let, record, with_successors
+from shelfwright.functions.arrays import indices, let, record, with_successors
+from shelfwright.functions.numbers import positive_hash
 from shelfwright.llm.texts import paragraphs
 
 TABLES = 3
@@ -28,6 +29,7 @@ _RETRIES = 20
 # Peeling a sketch that has room takes about log log n passes. One that needs more is retried wider.
 _PASSES = 24
 _FIELDS = {"place": "long", "count": "int", "digest": "long", "checksum": "int"}
+_PEELED = "struct<removed: array<long>, added: array<long>, complete: boolean, width: long>"
 
 
 def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
@@ -37,7 +39,7 @@ def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
 
 def paragraph_digests(text: Column | str) -> Column:
     """The distinct 63-bit digests of a text's paragraphs: its lines that are not blank, without padding."""
-    return F.array_distinct(F.transform(paragraphs(text), lambda line: F.shiftrightunsigned(F.xxhash64(line), 1)))
+    return F.array_distinct(F.transform(paragraphs(text), lambda line: positive_hash(line)))
 
 
 def compare_versions(docs: DataFrame, versions: Mapping[str, Column], width: int = WIDTH) -> DataFrame:
@@ -56,7 +58,7 @@ def compare_versions(docs: DataFrame, versions: Mapping[str, Column], width: int
         return let(paragraph_digests(text), lambda own: record(digests=own, cells=_sketch(own, F.lit(width))))
 
     def against(old: Column) -> Column:
-        others = F.transform(F.array(*versions.values()), lambda text: sketched(text))
+        others = F.transform(F.array(*versions.values()), sketched)
         changes = F.transform(others, lambda new: _change(old, new, width))
         return record(fingerprint=_written(old["cells"], width), changes=changes)
 
@@ -76,7 +78,7 @@ def fingerprint_difference(old: Column | str, new: Column | str) -> Column:
         found = _peeled(_subtracted(pair[0]["cells"], pair[1]["cells"]), pair[0]["width"])
         return F.when(pair[0]["width"] == pair[1]["width"], found)
 
-    return let(F.transform(F.array(old, new), lambda written: _read(written)), difference)
+    return let(F.transform(F.array(old, new), _read), difference)
 
 
 def _change(old: Column, new: Column, width: int) -> Column:
@@ -99,29 +101,23 @@ def _change(old: Column, new: Column, width: int) -> Column:
         )
 
     sizes = F.lit([width * GROWTH**retry for retry in range(_RETRIES + 1)]).cast("array<long>")
-    untried = F.lit(None).cast("struct<removed: array<long>, added: array<long>, complete: boolean, width: long>")
-    return F.aggregate(sizes, untried, attempt, described)
+    return F.aggregate(sizes, F.lit(None).cast(_PEELED), attempt, described)
 
 
 def _peeled(cells: Column, width: Column) -> Column:
     """Take lone digests out of a difference, all at once in each pass, until none is left."""
 
-    def lone(cells: Column, count: int) -> Column:
-        pure = F.filter(cells, lambda cell: (cell["count"] == count) & (cell["checksum"] == _checksum(cell["digest"])))
-        return F.array_distinct(pure["digest"])
-
     def one_pass(state: Column) -> Column:
-        return let(
-            record(removed=lone(state["cells"], 1), added=lone(state["cells"], -1)),
-            lambda found: record(
-                cells=_subtracted(
-                    F.concat(state["cells"], _entries(found["added"], width)), _entries(found["removed"], width)
-                ),
+        def without(found: Column) -> Column:
+            restored = F.concat(state["cells"], _entries(found["added"], width))
+            return record(
+                cells=_subtracted(restored, _entries(found["removed"], width)),
                 removed=F.concat(state["removed"], found["removed"]),
                 added=F.concat(state["added"], found["added"]),
                 moving=F.size(found["removed"]) + F.size(found["added"]) > 0,
-            ),
-        )
+            )
+
+        return let(record(removed=_lone(state["cells"], 1), added=_lone(state["cells"], -1)), without)
 
     nothing = F.array().cast("array<long>")
     return F.aggregate(
@@ -137,6 +133,15 @@ def _peeled(cells: Column, width: Column) -> Column:
     )
 
 
+def _lone(cells: Column, count: int) -> Column:
+    """The digests that have a cell to themselves. The checksum exposes mixtures with the same count."""
+
+    def is_pure(cell: Column) -> Column:
+        return (cell["count"] == count) & (cell["checksum"] == _checksum(cell["digest"]))
+
+    return F.array_distinct(F.filter(cells, is_pure)["digest"])
+
+
 def _sketch(digests: Column, width: Column) -> Column:
     return _summed(_entries(digests, width))
 
@@ -149,7 +154,7 @@ def _entries(digests: Column, width: Column) -> Column:
         return record(place=place, count=F.lit(1), digest=digest, checksum=_checksum(digest))
 
     tables = F.sequence(F.lit(0), F.lit(TABLES - 1))
-    return F.flatten(F.transform(tables, lambda table: F.transform(digests, lambda digest: entry(digest, table))))
+    return F.flatten(F.transform(tables, lambda table: F.transform(digests, lambda one: entry(one, table))))
 
 
 def _subtracted(cells: Column, others: Column) -> Column:
@@ -173,11 +178,15 @@ def _summed(entries: Column) -> Column:
             zero = record(**{name: F.lit(0).cast(kind) for name, kind in _FIELDS.items()})
             return F.aggregate(run, zero, lambda cell, at: plus(cell, ordered[at]))
 
-        starts = F.filter(indices(ordered), lambda at: (at == 0) | (ordered[at]["place"] != ordered[at - 1]["place"]))
-        return with_successors(starts, total)
+        def starts_run(at: Column) -> Column:
+            return (at == 0) | (ordered[at]["place"] != ordered[at - 1]["place"])
+
+        return with_successors(F.filter(indices(ordered), starts_run), total)
+
+    def is_filled(cell: Column) -> Column:
+        return (cell["digest"] != 0) | (cell["count"] != 0) | (cell["checksum"] != 0)
 
-    cells = let(F.sort_array(entries), runs_summed)
-    return F.filter(cells, lambda cell: (cell["digest"] != 0) | (cell["count"] != 0) | (cell["checksum"] != 0))
+    return F.filter(let(F.sort_array(entries), runs_summed), is_filled)
 
 
 def _checksum(digest: Column) -> Column:
@@ -192,7 +201,8 @@ def _written(cells: Column, width: int) -> Column:
 
 def _read(written: Column) -> Column:
     def cell(digits: Column) -> Column:
-        return record(**{name: F.conv(digits[at], 16, 10).cast(_FIELDS[name]) for at, name in enumerate(_FIELDS)})
+        fields = enumerate(_FIELDS.items())
+        return record(**{name: F.conv(digits[at], 16, 10).cast(kind) for at, (name, kind) in fields})
 
     def parsed(parts: Column) -> Column:
         cells = F.transform(F.slice(parts, 2, F.size(parts)), lambda part: let(F.split(part, ":"), cell))

@@ -74,7 +74,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def fit_languages(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of ``docs``. Rows with a null in either or no letter are skipped."""
+    """Learn from ``text`` and ``lang``. Rows with a null in either or without a letter are skipped."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
     idf = inverse_document_frequencies(usable)
     labels = usable.select("doc_id", F.col("lang").alias("label"))

@@ -23,7 +23,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.expressions import constant, let, record
+from shelfwright.functions.arrays import constant, let, record
+from shelfwright.functions.numbers import positive_hash
 from shelfwright.llm.notices import LOOK_ALIKES, TEMPLATES
 from shelfwright.llm.probabilities import calibration
 from shelfwright.llm.texts import paragraphs
@@ -73,19 +74,20 @@ class Grams:
         # Spark searches a map entry by entry, so words are hashed into many small maps.
         buckets, followers = [{} for _ in range(2 * len(self.words))], [{} for _ in self.words]
         for word, number in self.words.items():
-            buckets[(xxhash.xxh64_intdigest(word.encode(), _SPARK_HASH_SEED) >> 1) % len(buckets)][word] = number
+            as_in_spark = xxhash.xxh64_intdigest(word.encode(), _SPARK_HASH_SEED) >> 1
+            buckets[as_in_spark % len(buckets)][word] = number
         for (word, following), number in self.pairs.items():
             followers[self.words[word]][following] = number
 
         def word_number(word: Column) -> Column:
-            bucket = F.shiftrightunsigned(F.xxhash64(word), 1) % len(buckets)
-            return constant(buckets, "array<map<string, int>>")[bucket][word]
+            return constant(buckets, "array<map<string, int>>")[positive_hash(word) % len(buckets)][word]
 
         def numbers(words: Column) -> Column:
             def pair_number(first: Column, at: Column) -> Column:
                 return constant(followers, "array<map<string, int>>")[first][F.get(words, at + 1)]
 
-            return let(F.transform(words, word_number), lambda own: F.concat(own, F.transform(own, pair_number)))
+            singles = F.transform(words, word_number)
+            return let(singles, lambda own: F.concat(own, F.transform(own, pair_number)))
 
         return F.array_compact(F.array_distinct(let(F.split(F.lower(paragraph), _BETWEEN_WORDS), numbers)))
 
@@ -102,16 +104,19 @@ class LicenceModel:
     def likeliest(self, grams: Column) -> Column:
         """The ``label`` of the likeliest class for a paragraph's grams, and its ``probability``."""
         weights = constant(self.weights.round(4).tolist(), "array<array<double>>")
+        intercepts = constant(self.intercepts.round(4).tolist(), "array<double>")
 
         def best(logits: Column) -> Column:
-            top = F.array_max(logits)
-            odds = let(top, lambda most: F.aggregate(logits, F.lit(0.0), lambda total, x: total + F.exp(x - most)))
-            return record(label=F.array_position(logits, top) - 1, probability=1 / odds)
+            def at_top(top: Column) -> Column:
+                total = F.aggregate(logits, F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - top))
+                return record(label=F.array_position(logits, top) - 1, probability=1 / total)
+
+            return let(F.array_max(logits), at_top)
 
         def with_gram(logits: Column, gram: Column) -> Column:
             return F.zip_with(logits, weights[gram], lambda logit, weight: logit + weight)
 
-        return F.aggregate(grams, constant(self.intercepts.round(4).tolist(), "array<double>"), with_gram, best)
+        return F.aggregate(grams, intercepts, with_gram, best)
 
     def likeness(self, grams: Column, label: Column) -> Column:
         """The largest share of the word pairs of one of a class's templates that are among the grams."""
@@ -170,7 +175,8 @@ def fit_licences(
 
     With an empty table, the templates and their look-alikes are all that the model learns from.
     """
-    notices = [(label, text) for label, texts in enumerate([LOOK_ALIKES, *templates.values()]) for text in texts]
+    classes = [LOOK_ALIKES, *templates.values()]
+    notices = [(label, text) for label, texts in enumerate(classes) for text in texts]
     grams = Grams([text for _, text in notices])
     examples = _examples(docs, notices, grams, training)
     names = [str(number) for number in range(len(grams))]
@@ -200,7 +206,8 @@ def _examples(
     docs: DataFrame, notices: Sequence[tuple[int, str]], grams: Grams, training: LicenceTraining
 ) -> DataFrame:
     """``label`` and ``grams`` of damaged notices alone, of the same after prose, and of that prose."""
-    listed = constant([{"label": label, "text": text} for label, text in notices], "array<struct<label int, text string>>")
+    rows = [{"label": label, "text": text} for label, text in notices]
+    listed = constant(rows, "array<struct<label int, text string>>")
     prose = _prose(docs, training.prose_size)
     # A paragraph that holds half of a template may well be a notice, and is no example of the opposite.
     templates = constant([grams.pairs_of(text) for label, text in notices if label], "array<array<int>>")
@@ -212,13 +219,13 @@ def _examples(
         "*", F.explode(F.array(listed[F.col("draw") % len(notices)], F.lit(None))).alias("notice")
     )
     alone = docs.sparkSession.range(len(notices) * training.variants).select(
-        _draw("id").alias("draw"), listed[F.col("id") % len(notices)].alias("notice")
+        positive_hash("id").alias("draw"), listed[F.col("id") % len(notices)].alias("notice")
     )
     damaged = F.filter(
-        F.split("notice.text", " "), lambda _, at: _draw("draw", at) % 100 >= training.dropout_percent
+        F.split("notice.text", " "), lambda _, at: positive_hash("draw", at) % 100 >= training.dropout_percent
     )
     return in_prose.unionByName(alone, allowMissingColumns=True).select(
-        _draw("draw").alias("draw"),
+        positive_hash("draw").alias("draw"),
         F.coalesce("notice.label", F.lit(0)).alias("label"),
         grams.found_in(F.concat_ws(" ", "prose", damaged)).cast("array<string>").alias("grams"),
     )
@@ -226,12 +233,8 @@ def _examples(
 
 def _prose(docs: DataFrame, size: int) -> DataFrame:
     """One paragraph each of at most ``size`` documents, which are drawn by their ids."""
-    chosen = docs.select("doc_id").distinct().orderBy(_draw("doc_id")).limit(size)
+    chosen = docs.select("doc_id").distinct().orderBy(positive_hash("doc_id")).limit(size)
     drawn = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    each = drawn.select(_draw("doc_id", "doc_id").alias("draw"), F.explode(paragraphs("text")).alias("prose"))
-    return each.groupBy("draw").agg(F.min_by("prose", _draw("draw", "prose")).alias("prose"))
-
-
-def _draw(*keys: Column | str) -> Column:
-    """A random number that is not negative, and the same for equal keys."""
-    return F.shiftrightunsigned(F.xxhash64(*keys), 1)
+    draw = positive_hash("doc_id", F.lit("prose")).alias("draw")
+    each = drawn.select(draw, F.explode(paragraphs("text")).alias("prose"))
+    return each.groupBy("draw").agg(F.min_by("prose", positive_hash("draw", "prose")).alias("prose"))

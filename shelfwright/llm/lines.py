@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.arrays import indices, let
 from shelfwright.llm.bloom import BROADCAST_BYTES, BloomFilter, broadcast_filter, membership_test
-from shelfwright.llm.expressions import indices, let
 from shelfwright.llm.texts import each_bytes, row_key, text_or_empty
 from shelfwright.operators.joins import per_key
-from shelfwright.workspace import stored
+from shelfwright.workspace import set_aside, stored
 
 HASHES_PER_SHARD = 1 << 24
 
@@ -108,19 +109,21 @@ def _twice_seen(docs: DataFrame, rule: LineRule) -> Broadcast[np.ndarray]:
             distinct, counts = np.unique(hashes, return_counts=True)
             yield pa.record_batch({"hash": np.repeat(distinct, np.minimum(counts, 2))})
 
-    seen = stored(docs.select("text").mapInArrow(sightings, "hash long"))
-    count = seen.count()
-    shards = max(docs.sparkSession.sparkContext.defaultParallelism, count // HASHES_PER_SHARD + 1)
+    with set_aside(docs.select("text").mapInArrow(sightings, "hash long")) as seen:
+        count = seen.count()
+        shards = max(docs.sparkSession.sparkContext.defaultParallelism, count // HASHES_PER_SHARD + 1)
+        again = partial(_seen_again, capacity=count // shards)
+        with set_aside(seen.repartition(shards, "hash").mapInArrow(again, "hash long").distinct()) as repeats:
+            return broadcast_filter(repeats, rule.filter_bytes)
 
-    def seen_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once_seen = BloomFilter.empty(count // shards)
-        for batch in batches:
-            distinct, counts = np.unique(batch["hash"].to_numpy(), return_counts=True)
-            yield pa.record_batch({"hash": distinct[(counts > 1) | once_seen.holds(distinct)]})
-            once_seen.add(distinct)
 
-    repeats = seen.repartition(shards, "hash").mapInArrow(seen_again, "hash long")
-    return broadcast_filter(stored(repeats.distinct()), rule.filter_bytes)
+def _seen_again(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pass a shard's hashes through its once-seen filter, and give those that it held already."""
+    once_seen = BloomFilter.empty(capacity)
+    for batch in batches:
+        distinct, counts = np.unique(batch["hash"].to_numpy(), return_counts=True)
+        yield pa.record_batch({"hash": distinct[(counts > 1) | once_seen.holds(distinct)]})
+        once_seen.add(distinct)
 
 
 def _hashes(keys: Iterator[bytes]) -> np.ndarray:
@@ -140,7 +143,8 @@ def _lines_to_drop(suspected: DataFrame, rule: LineRule) -> DataFrame:
 
 def _with_dropped_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """Each ``row`` with its ``dropped`` line numbers, or null. Rows that lose none bypass the join."""
-    drops = stored(_lines_to_drop(stored(suspected_lines(docs, rule)), rule))
+    with set_aside(suspected_lines(docs, rule)) as suspected:
+        drops = stored(_lines_to_drop(suspected, rule))
     is_affected = membership_test(drops.select(F.xxhash64("at").alias("hash")), rule.filter_bytes)
     rows = docs.select(row_key().alias("at"), F.struct("*").alias("row"))
     affected = is_affected(F.xxhash64("at"))

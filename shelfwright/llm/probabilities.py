@@ -21,7 +21,9 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def calibration(logits: np.ndarray, classes: np.ndarray, shifts: Sequence[float] = (0,)) -> tuple[float, float]:
+def calibration(
+    logits: np.ndarray, classes: np.ndarray, shifts: Sequence[float] = (0,)
+) -> tuple[float, float]:
     """The temperature, and the one of ``shifts`` added to class 0, that best explain held-back examples.
 
     Targets are smoothed as in Platt scaling, so that examples without any error do not lead to certainty.

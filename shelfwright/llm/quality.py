@@ -161,5 +161,5 @@ def _statistics(text: str, word_counts: np.ndarray) -> np.ndarray:
 
 
 def _tags(metadata: Sequence[Column]) -> Column:
-    tags = (F.concat_ws("=", F.lit(str(number)), value.cast("string")) for number, value in enumerate(metadata))
+    tags = (F.concat_ws("=", F.lit(str(at)), value.cast("string")) for at, value in enumerate(metadata))
     return F.array(*tags).cast("array<string>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwright.functions.numbers import positive_hash
 from shelfwright.llm.texts import text_or_empty
 from shelfwright.operators.joins import broadcast_if_small
 from shelfwright.workspace import stored
@@ -19,8 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """
     known = labels.select("doc_id", "label").dropna().distinct()
     totals = broadcast_if_small(known.groupBy("label").agg(F.count("*").alias("total")))
-    order = F.shiftrightunsigned(F.xxhash64("doc_id", "label"), 1)
-    drawn = known.join(totals, "label").withColumn("order", order)
+    drawn = known.join(totals, "label").withColumn("order", positive_hash("doc_id", "label"))
     chosen = stored(drawn.orderBy(F.col("order").cast("double") * F.col("total"), "order").limit(size))
     weighted = chosen.withColumn("weight", F.col("total") / F.count("*").over(Window.partitionBy("label")))
     documents = docs.withColumn("text", text_or_empty()).select("doc_id", F.struct("*").alias("document"))

@@ -50,7 +50,8 @@ class Vocabulary:
             return [ranks[word]]
         # The end of the part that starts at each byte, or 0 once it is merged away; and the part before it.
         ends, before = [*range(1, length + 1), 0], list(range(-1, length))
-        waiting = [(ranks[pair], at, at + 2) for at in range(length - 1) if (pair := word[at : at + 2]) in ranks]
+        starts = range(length - 1)
+        waiting = [(ranks[pair], at, at + 2) for at in starts if (pair := word[at : at + 2]) in ranks]
         heapify(waiting)
         while waiting:
             _, start, end = heappop(waiting)

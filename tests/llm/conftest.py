@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +16,7 @@ def odd_rows() -> list[dict]:
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory: pytest.TempPathFactory, odd_rows: list[dict]) -> str:
-    judged = [(0, 0, 0), (3, 1, 0), (3, 1, 0), (4, None, 0), (7, 1, None), (7, 0, 0), (None, 1, 1), (11, 0, 1)]
+    judged = [(0, 0, 0), (4, None, 0), (7, 1, None), (7, 0, 0), (None, 1, 1), (11, 0, 1)] + [(3, 1, 0)] * 2
     labels = [dict(zip(("doc_id", "quality", "toxic"), row)) for row in judged]
     return write_corpus(tmp_path_factory.mktemp("odd-corpus"), odd_rows, labels)
 
@@ -39,5 +37,5 @@ def no_docs(spark: SparkSession, empty_corpus: str) -> DataFrame:
 
 
 @pytest.fixture(scope="session")
-def large_folder(small_folder: str) -> str:
-    return str(Path(small_folder).with_name("sf0.1"))
+def large_folder(data_folder: str) -> str:
+    return f"{data_folder}/sf0.1"

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from shelfwright.definitions import standalone
 
 DOCUMENTS = pa.schema(
-    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
 )
-LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
+LABELS = pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"})
 FOOTER = "Subscribe to our weekly newsletter today"
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -32,8 +32,9 @@ def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> str:
     return " ".join("".join(dice.choices(letters, k=dice.randint(2, 6))) for _ in range(words))
 
 
-def document(doc_id: int | None, text: str | None, lang: str | None = "en", source: str | None = "web") -> dict:
-    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": text and len(text) or None}
+def document(doc_id: int | None, text: str | None, lang="en", source="web") -> dict:
+    n_chars = None if text is None else len(text)
+    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": n_chars}
 
 
 def numbered(texts: Iterable[str | None]) -> list[dict]:

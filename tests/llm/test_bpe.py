@@ -24,7 +24,8 @@ def vocabulary() -> Vocabulary:
 
 
 def library_encoder(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    return tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    pattern, ranks = vocabulary.pattern, vocabulary.ranks
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @settings(deadline=None)

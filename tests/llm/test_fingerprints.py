@@ -36,7 +36,7 @@ def assert_change(change, old: str | None, new: str | None) -> None:
 
 def test_peeling_recovers_every_difference_and_widens_when_stuck(spark):
     dice = random.Random(0)
-    pairs = [[paragraphs(*dice.sample(range(size), dice.randint(0, size))) for _ in "ab"] for size in range(200)]
+    pairs = [[paragraphs(*dice.sample(range(n), dice.randint(0, n))) for _ in "ab"] for n in range(200)]
     found = compare_versions(versions(spark, pairs), {"other": F.col("other")}).collect()
     for row in found:
         assert_change(row.other, row.document.text, row.document.other)
@@ -51,10 +51,11 @@ def test_shared_paragraphs_cancel_however_many(spark):
 
 
 def test_stored_fingerprints_are_compared_without_texts(spark):
-    docs = versions(spark, [(paragraphs(*range(300)), paragraphs(*range(last))) for last in (298, 100)] + [("", None)])
+    shortened = [(paragraphs(*range(300)), paragraphs(*range(last))) for last in (298, 100)]
+    docs = versions(spark, [*shortened, ("", None)])
 
     def found(old_width: int, new_width: int) -> list:
-        kept = docs.select("doc_id", fingerprint("text", old_width).alias("a"), fingerprint("other", new_width).alias("b"))
+        kept = docs.withColumns({"a": fingerprint("text", old_width), "b": fingerprint("other", new_width)})
         return [row[1] for row in sorted(kept.select("doc_id", fingerprint_difference("a", "b")).collect())]
 
     few, many, none = found(WIDTH, WIDTH)

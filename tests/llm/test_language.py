@@ -17,7 +17,7 @@ LETTERS = {"aa": "abcdefgh", "bb": "cdefghij", "el": "αβγδεζηθ"}
 
 @pytest.fixture(scope="module")
 def model(spark) -> language.LanguageModel:
-    rows = [document(number, prose(number, 40, LETTERS[name]), name) for number, name in enumerate([*LETTERS] * 60)]
+    rows = [document(at, prose(at, 40, LETTERS[name]), name) for at, name in enumerate([*LETTERS] * 60)]
     return language.fit_languages(frame(spark, rows))
 
 
@@ -32,7 +32,8 @@ def test_held_out_documents_are_identified_whatever_their_labels_say(spark, medi
 
     for row in held_out:
         row.update(lang="xx", source="elsewhere")
-    assert bag(queries.predicted_languages(spark, write_corpus(tmp_path, rows[::-1]))) == sorted(found.values())
+    mislabelled = write_corpus(tmp_path, rows[::-1])
+    assert bag(queries.predicted_languages(spark, mislabelled)) == sorted(found.values())
 
 
 def test_the_whole_of_a_long_text_counts(model):
@@ -42,10 +43,10 @@ def test_the_whole_of_a_long_text_counts(model):
 
 def test_the_l1_penalty_leaves_weights_at_zero():
     idf = np.ones(1 << language.BUCKET_BITS, np.float32)
-    examples = [(language.tf_idf(prose(seed, 40, LETTERS["bb" if seed % 2 else "aa"]), idf), seed % 2) for seed in range(100)]
-    dense, sparse = (
-        language.follow_the_regularised_leader(examples, 2, language.LanguageTraining(l1=l1)) for l1 in (0, 0.1)
-    )
+    texts = [prose(seed, 40, LETTERS[name]) for seed, name in enumerate(["aa", "bb"] * 50)]
+    examples = [(language.tf_idf(text, idf), number % 2) for number, text in enumerate(texts)]
+    trainings = language.LanguageTraining(l1=0), language.LanguageTraining(l1=0.1)
+    dense, sparse = (language.follow_the_regularised_leader(examples, 2, each) for each in trainings)
     assert len(sparse[1]) < len(dense[1]) / 2
     rows, weights = sparse
     assert all((values @ weights[rows[buckets]]).argmax() == label for (buckets, values), label in examples)
@@ -60,15 +61,15 @@ def test_calibration_finds_the_temperature_and_the_shift():
 
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     docs = frame(spark, numbered(["text"] * 1000) * 2)
-    labels = label_frame(spark, [(number, int(number < 5)) for number in range(1000)] * 2 + [(None, 1), (7, None)])
-    sample = labelled_sample(docs, labels, size=50)
+    labels = [(number, int(number < 5)) for number in range(1000)] * 2 + [(None, 1), (7, None)]
+    sample = labelled_sample(docs, label_frame(spark, labels), size=50)
     assert bag(sample, "label", "weight") == [(0, 995 / 45)] * 45 + [(1, 1.0)] * 5
 
 
 def test_odd_documents(odd_docs, odd_rows):
     found = language.identify_languages(odd_docs, language.fit_languages(odd_docs)).collect()
     assert len(found) == len(odd_rows)
-    assert sorted((row.doc_id, row.score) for row in found if row.lang_pred == "und") == [(0, 0), (1, 0), (2, 0), (11, 0)]
+    assert {row.doc_id: row.score for row in found if row.lang_pred == "und"} == {0: 0, 1: 0, 2: 0, 11: 0}
     assert {row.lang_pred for row in found} == {"und", "en", "ja"}
     assert all(0 <= row.score <= 1 for row in found)
 

@@ -63,7 +63,8 @@ def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
 
 
 def test_all_paragraphs_of_a_long_text_are_scanned(spark, model):
-    text = "\n".join(["All rights reserved.", *(prose(line, 20) for line in range(2000)), "Released under the MIT License."])
+    body = "\n".join(prose(line, 20) for line in range(2000))
+    text = f"All rights reserved.\n{body}\nReleased under the MIT License."
     (row,) = scanned(spark, model, [text])
     assert row.families == ["mit", "proprietary"]
     assert [one.paragraph for one in row.findings if one.confirmed] == [0, 2001]

@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, bag
 @pytest.mark.parametrize("folder", ["medium_folder", "odd_corpus", "empty_corpus"])
 def test_the_report_equals_its_definition(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    assert_same_rows(queries.repeated_line_counts(spark, folder), by_definition(folder, "repeated_line_counts"))
+    wanted = by_definition(folder, "repeated_line_counts")
+    assert_same_rows(queries.repeated_line_counts(spark, folder), wanted)
 
 
 def test_only_long_keys_of_three_documents_go(spark):
@@ -35,10 +36,9 @@ def test_only_long_keys_of_three_documents_go(spark):
 
 
 def test_the_oldest_may_hold_the_line_and_full_filters_change_nothing(spark):
-    own = [prose(number, 10) for number in range(300)]
-    docs = frame(spark, numbered(f"{text}\n{prose(1000 + number // 3, 10)}" for number, text in enumerate(own)))
-    found = bag(lines.deduplicated_lines(docs, LineRule(newest_first=False, filter_bytes=1)), "doc_id", "n_dropped")
-    assert found == [(number, int(number % 3 > 0)) for number in range(300)]
+    docs = frame(spark, numbered(f"{prose(seed, 10)}\n{prose(1000 + seed // 3, 10)}" for seed in range(300)))
+    found = lines.deduplicated_lines(docs, LineRule(newest_first=False, filter_bytes=1))
+    assert bag(found, "doc_id", "n_dropped") == [(number, int(number % 3 > 0)) for number in range(300)]
 
 
 def test_few_lines_but_the_repeats_are_shuffled(spark):

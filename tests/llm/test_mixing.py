@@ -40,7 +40,8 @@ def plain_targets(rows: list[dict]) -> dict[str | None, Fraction]:
 def test_every_source_comes_within_half_a_document_of_its_target(spark, request, folder):
     rows = read_rows(folder := request.getfixturevalue(folder))
     found = queries.source_mix(spark, folder).collect()
-    assert Counter((row.doc_id, row.size) for row in found) == Counter((row["doc_id"], size_of(row)) for row in rows)
+    sizes = Counter((row["doc_id"], size_of(row)) for row in rows)
+    assert Counter((row.doc_id, row.size) for row in found) == sizes
     sources = defaultdict(list)
     for row in found:
         sources[row.source].append(row)
@@ -65,7 +66,7 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(spark):
 
 def test_documents_are_included_with_their_unequal_probabilities(spark):
     text = F.repeat(F.lit("w "), F.lit([1, 3, 15])[F.col("id") % 3])
-    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("web").alias("source"), text.alias("text"))
+    docs = spark.range(9000).select("id", F.lit("web"), text).toDF("doc_id", "source", "text")
     mixed = mixing.mix(docs, mixing.cycling_weights(docs, [1.0]), MixRule(share=0.5, length_power=1))
     # Half of 19 words is taken of every three documents, in proportion to 2, 4 and 16.
     wanted = [9.5 * preference / (1 * 2 + 3 * 4 + 15 * 16) for preference in (2, 4, 16)]
@@ -76,4 +77,5 @@ def test_rows_are_repeated_unchanged_and_unweighted_sources_go(spark, odd_docs):
     weights = spark.sql("VALUES ('web', 1D), (NULL, 1D) AS weights(source, weight)")
     mixed = mixing.mixed_documents(odd_docs, weights)
     assert mixed.dtypes == odd_docs.dtypes
-    assert Counter(mixed.collect()) == Counter(odd_docs.where("source = 'web' OR source IS NULL").collect() * 3)
+    weighted = odd_docs.where("source = 'web' OR source IS NULL")
+    assert Counter(mixed.collect()) == Counter(weighted.collect() * 3)

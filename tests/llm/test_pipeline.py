@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = [document(number, text, source="abc"[number % 3]) for number, text in texts.items()]
     labels = [{"doc_id": number, "toxic": int(number >= 100)} for number in range(120)]
     folder = write_corpus(tmp_path, rows, labels)
-    harmless, trimmed, distinct, mixed, encoded = stage_results(spark, corpus.documents(spark, folder), folder)
+    docs = corpus.documents(spark, folder)
+    harmless, trimmed, distinct, mixed, encoded = stage_results(spark, docs, folder)
 
     assert sorted(row.doc_id for row in harmless) == [*range(90), 200, 201, 202]
     assert len(trimmed) == len(harmless)
@@ -38,7 +39,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(row.doc_id for row in distinct) == [*range(90), 200]
     words = sum(len(row.text.split()) for row in mixed if row.source == "a")
     assert words == pytest.approx(3 * 30 * 50, abs=25)
-    assert Counter((row.doc_id, row.text) for row in encoded) == Counter((row.doc_id, row.text) for row in mixed)
+    decoded, given = (Counter((row.doc_id, row.text) for row in rows) for rows in (encoded, mixed))
+    assert decoded == given
     assert all(0 < row.n_tokens == len(row.ids) for row in encoded)
 
 

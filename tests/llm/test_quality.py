@@ -42,12 +42,14 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_folder, tmp_
     labels = read_rows(medium_folder, "labels")
     held_out = [row for row in labels if found[row["doc_id"]].held_out]
     for label in (0, 1):
-        assert np.mean([found[row["doc_id"]].predicted == label for row in held_out if row["quality"] == label]) >= 0.85
+        predictions = [found[row["doc_id"]].predicted for row in held_out if row["quality"] == label]
+        assert predictions.count(label) / len(predictions) >= 0.85
 
     for row in held_out:
         row["quality"] ^= 1
     renamed = [row | {"lang": None, "source": "elsewhere"} for row in read_rows(medium_folder)]
-    assert bag(queries.quality_scores(spark, write_corpus(tmp_path, renamed, labels))) == sorted(found.values())
+    mislabelled = write_corpus(tmp_path, renamed, labels)
+    assert bag(queries.quality_scores(spark, mislabelled)) == sorted(found.values())
 
 
 def test_odd_documents_and_labels(spark, odd_docs, odd_corpus, odd_rows):

@@ -34,7 +34,7 @@ def test_length_neither_hides_an_insult_nor_makes_one(model):
 
 def test_flags_are_turned_into_grades_by_the_amount_of_abuse(spark):
     counts = [0, 1, 0, 4, 0, 16] * 60
-    docs = frame(spark, numbered(prose(number, 40) + " zwurst" * count for number, count in enumerate(counts)))
+    docs = frame(spark, numbered(prose(seed, 40) + " zwurst" * count for seed, count in enumerate(counts)))
     model = toxicity.fit_flags(docs, label_frame(spark, enumerate(min(count, 1) for count in counts)))
     assert [model.predict("zwurst " * count)[1] for count in (0, 1, 4, 16)] == [0, 1, 2, 3]
 
