@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, even those left empty, without their boilerplate lines and with ``n_chars`` recounted."""
+    """All documents, even those left empty, without boilerplate lines and with ``n_chars`` recounted."""
     return lines.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
