@@ -14,7 +14,7 @@ from __future__ import annotations
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import count
 from operator import itemgetter
 
@@ -45,15 +45,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_characters: int = BLOC
     split = partial(_blocks, pattern=vocabulary.pattern, block_characters=block_characters)
     cut = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, _BLOCK)
     blocks = stored_in_buckets(cut.withColumn("block", F.monotonically_increasing_id()), "block")
-
-    @F.arrow_udf("binary")
-    def packed_ids(words: pa.Array) -> pa.Array:
-        return pa.array(map(vocabulary.packed_ids, words.to_pylist()), pa.binary())
-
-    uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    lexicon = uses.select("word").distinct().withColumn("ids", packed_ids("word"))
-    answers = uses.join(lexicon, "word").select(F.col("block").alias("asker"), "slot", "ids")
-    together = blocks.drop("words").groupBy("block").cogroup(answers.groupBy("asker"))
+    uses = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("slot", "word"))
+    by_word = uses.repartition("word").sortWithinPartitions("word")
+    answers = by_word.mapInArrow(partial(_answers, vocabulary=vocabulary), "asker long, slot int, ids binary")
+    # Back in this order, the answers compress better in their shuffle.
+    by_block = answers.sortWithinPartitions("asker", "slot").groupBy("asker")
+    together = blocks.drop("words").groupBy("block").cogroup(by_block)
     id_code = vocabulary.id_code
     return together.applyInArrow(
         lambda block, words: _reassembled(block, words, id_code), "doc_id long, ids array<int>"
@@ -124,6 +121,16 @@ def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_characters: i
         yield block.as_row()
 
 
+def _answers(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Encode each of the sorted words once, and give its ids to every block that has it."""
+    # Remembering one word is enough for a run of equal words that goes on in the next batch.
+    packed_ids = lru_cache(maxsize=1)(vocabulary.packed_ids)
+    for batch in batches:
+        words = batch["word"].dictionary_encode()
+        ids = pa.array(map(packed_ids, words.dictionary.to_pylist()), pa.binary())
+        yield batch.select(["asker", "slot"]).append_column("ids", ids.take(words.indices))
+
+
 def _reassembled(block: pa.Table, words: pa.Table, id_code: str) -> pa.Table:
     """The documents of one block, from its one row and the packed ids of each of its slots."""
     planes = np.frombuffer(block["positions"][0].as_buffer(), np.uint8).reshape(4, -1)
