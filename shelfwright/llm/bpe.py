@@ -15,24 +15,28 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import count
+from itertools import count, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from shelfwright.functions.arrays import record
 from shelfwright.llm.texts import each_text
 from shelfwright.llm.vocabulary import Vocabulary
 from shelfwright.workspace import stored_in_buckets
 
 BLOCK_CHARACTERS = 1 << 25
 _BLOCK_ENTRIES = 1 << 19
+_HELD_BYTES = 1 << 27
 _BLOCK = "doc_ids array<long>, lengths array<int>, words array<binary>, positions binary"
+# Handing a row to Python costs far more than joining it, so ids are exploded several to a row.
+_TOKENS_PER_ROW = 8
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -42,7 +46,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_characters: int = BLOC
     Null and empty texts have no ids. A text longer than ``block_characters`` is encoded whole, in a block
     that ends with it. Null ids and repeated rows are kept as they are. An empty table gives an empty result.
     """
-    split = partial(_blocks, pattern=vocabulary.pattern, block_characters=block_characters)
+    split = partial(_blocks, pattern=vocabulary.pattern, characters=block_characters)
     cut = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, _BLOCK)
     blocks = stored_in_buckets(cut.withColumn("block", F.monotonically_increasing_id()), "block")
     uses = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("slot", "word"))
@@ -67,13 +71,22 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     column ``decoded`` is replaced. An empty table gives an empty result.
     """
     rows = encoded.drop("decoded").select(F.struct("*").withField("ids", F.lit(True)).alias("row"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    spelled = tokens.join(F.broadcast(vocabulary.token_table(encoded.sparkSession)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.coalesce("bytes", F.when(F.isnull("position"), b"").otherwise(_UNKNOWN_TOKEN)).alias("bytes"),
-    )
+    table, places = F.broadcast(vocabulary.token_table(encoded.sparkSession)), range(_TOKENS_PER_ROW)
+
+    def run(start: Column) -> Column:
+        ids = {f"id{place}": F.get("ids", start + place) for place in places}
+        return record(row=F.when(start == 0, F.col("row")), remaining=F.array_size("ids") - start, **ids)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(_TOKENS_PER_ROW))
+    runs, spellings = rows.select(F.inline(F.transform(starts, run))), []
+    for place in places:
+        runs = runs.join(table.toDF(f"id{place}", f"bytes{place}"), f"id{place}", "left")
+        unspelled = F.when(F.col("remaining") > place, _UNKNOWN_TOKEN).otherwise(b"")
+        spellings.append(F.coalesce(f"bytes{place}", unspelled))
+    spelled = runs.select("row", F.concat(*spellings).alias("bytes"))
     schema = StructType([spelled.schema["row"], StructField("decoded", BinaryType())])
-    return spelled.mapInArrow(_concatenated, schema).select("row.*", "decoded").drop("ids")
+    whole = spelled.mapInArrow(lambda batches: _held_back(_concatenated(batches)), schema)
+    return whole.select("row.*", "decoded").drop("ids")
 
 
 class _Block:
@@ -98,23 +111,23 @@ class _Block:
         np.add.at(uses, positions, 1)
         keys = pa.table({"rarity": -uses, "length": pc.binary_length(words), "word": words})
         order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
-        renumbered = np.argsort(order).astype("<u4")[positions]
+        planes = np.argsort(order).astype("<u4")[positions].view(np.uint8).reshape(-1, 4).T
         return pa.record_batch(
             {
                 "doc_ids": pa.array([self.doc_ids], pa.list_(pa.int64())),
                 "lengths": pa.array([self.lengths], pa.list_(pa.int32())),
                 "words": pa.ListArray.from_arrays([0, len(words)], words.take(order)),
-                "positions": pa.array([renumbered.view(np.uint8).reshape(-1, 4).T.tobytes()]),
+                "positions": pa.array([pa.compress(planes.tobytes(), "zstd", asbytes=True)]),
             }
         )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_characters: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, characters: int) -> Iterator[pa.RecordBatch]:
     splitter, block = regex.compile(pattern), _Block()
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])):
             block.add(doc_id, map(itemgetter(0), splitter.finditer(text, concurrent=False)), len(text))
-            if block.characters >= block_characters or len(block.slots) + len(block.doc_ids) >= _BLOCK_ENTRIES:
+            if block.characters >= characters or len(block.slots) + len(block.doc_ids) >= _BLOCK_ENTRIES:
                 yield block.as_row()
                 block = _Block()
     if block.doc_ids:
@@ -133,9 +146,10 @@ def _answers(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
 
 def _reassembled(block: pa.Table, words: pa.Table, id_code: str) -> pa.Table:
     """The documents of one block, from its one row and the packed ids of each of its slots."""
-    planes = np.frombuffer(block["positions"][0].as_buffer(), np.uint8).reshape(4, -1)
-    packed = words.sort_by("slot")["ids"].combine_chunks()
     lengths = block["lengths"][0].values.to_numpy()
+    positions = pa.decompress(block["positions"][0].as_buffer(), 4 * lengths.sum(), "zstd")
+    planes = np.frombuffer(positions, np.uint8).reshape(4, -1)
+    packed = words.sort_by("slot")["ids"].combine_chunks()
     ends = np.cumsum(lengths)
     documents = [
         np.frombuffer(_joined(packed.take(planes[:, start:end].T.copy().view("<u4").ravel())), id_code)
@@ -155,23 +169,37 @@ def _joined(values: pa.BinaryArray) -> memoryview:
 
 
 def _concatenated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ``bytes`` of consecutive tokens. A document's first token, and no other, carries its ``row``."""
-    rows, texts, waiting = [], [], 0
+    """Put consecutive ``bytes`` together. A document's first ones, and no others, carry its ``row``."""
+    rows, texts = [], []
     for batch in batches:
         tokens = batch["bytes"]
         starts = pc.indices_nonzero(batch["row"].is_valid()).to_pylist()
-        rest, *opened = (_joined(tokens[a:b]) for a, b in zip([0, *starts], [*starts, len(tokens)]))
+        rest, *opened = (_joined(tokens[start:end]) for start, end in pairwise([0, *starts, len(tokens)]))
         if texts:
             texts[-1] += rest
-        if starts and waiting >= _BLOCK_ENTRIES:
-            yield _documents(rows, texts)
-            rows, texts, waiting = [], [], 0
-        rows.append(batch["row"].drop_null())
-        texts += map(bytearray, opened)
-        waiting += len(tokens)
+        if starts:
+            if texts:
+                yield _documents(rows, texts)
+            rows, texts = batch["row"].take(starts), list(map(bytearray, opened))
     if texts:
         yield _documents(rows, texts)
 
 
-def _documents(rows: list[pa.Array], texts: list[bytearray]) -> pa.RecordBatch:
-    return pa.record_batch({"row": pa.concat_arrays(rows), "decoded": pa.array(texts, pa.binary())})
+def _held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand results over seldom, mostly once the input has ended.
+
+    Spark reads no results while it can still write input. Handed over early, they fill the task's socket in
+    both directions, from which some kernels never recover.
+    """
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _HELD_BYTES:
+            yield from waiting
+            waiting, size = [], 0
+    yield from waiting
+
+
+def _documents(rows: pa.Array, texts: list[bytearray]) -> pa.RecordBatch:
+    return pa.record_batch({"row": rows, "decoded": pa.array(texts, pa.binary())})

@@ -51,9 +51,10 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     encoded = bpe.encode(corpus.documents(spark, folder), vocabulary).select(
         "*",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
     )
-    return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    decoded = bpe.decode(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
