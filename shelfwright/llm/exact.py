@@ -23,7 +23,7 @@ from shelfwright.llm import golomb
 from shelfwright.llm.bloom import BROADCAST_BYTES, membership_test
 from shelfwright.llm.texts import BLANKS, row_key, text_or_empty
 from shelfwright.operators.joins import per_key
-from shelfwright.workspace import stored, stored_in_buckets
+from shelfwright.workspace import set_aside, stored, stored_in_buckets
 
 HASHES_PER_OWNER = 1 << 21
 HASHES_PER_SORT = 1 << 18
@@ -54,7 +54,8 @@ def exact_duplicates(
         F.regexp_replace(text_or_empty(), f"[{BLANKS}]+", "").cast("binary").alias("content"),
     )
     digests = stored(texts.select("doc_id", "holder", F.sha2("content", 256).alias("text_sha256")))
-    suspected = membership_test(stored(suspects(digests, sparseness)), filter_bytes)(F.col("holder"))
+    with set_aside(suspects(digests, sparseness)) as holders:
+        suspected = membership_test(holders, filter_bytes)(F.col("holder"))
     unique = digests.where(~suspected).selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
     )

@@ -67,7 +67,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many of its lines each document loses as boilerplate, and a digest of what remains."""
     remaining = lines.deduplicated_lines(corpus.documents(spark, folder))
-    return remaining.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+    return remaining.withColumn("kept_sha256", F.sha2(text_or_empty(), 256)).drop("text")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,13 @@ def stage_results(spark, docs, folder: str) -> list[list]:
     return results
 
 
+def assert_spelled(encoded: list, documents: list) -> None:
+    tokens = {rank: token for token, rank in corpus.vocabulary().ranks.items()}
+    spelled = Counter((row.doc_id, b"".join(map(tokens.get, row.ids)).decode()) for row in encoded)
+    assert spelled == Counter((row.doc_id, row.text or "") for row in documents)
+    assert all(row.round_trips for row in encoded)
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     texts = {number: f"{prose(number, 50)}\n{FOOTER}" for number in range(90)}
     texts |= {number: f"{prose(number, 50)} zwurst zwurst" for number in range(100, 130)}
@@ -39,8 +46,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(row.doc_id for row in distinct) == [*range(90), 200]
     words = sum(len(row.text.split()) for row in mixed if row.source == "a")
     assert words == pytest.approx(3 * 30 * 50, abs=25)
-    decoded, given = (Counter((row.doc_id, row.text) for row in rows) for rows in (encoded, mixed))
-    assert decoded == given
+    assert_spelled(encoded, mixed)
     assert all(0 < row.n_tokens == len(row.ids) for row in encoded)
 
 
@@ -48,9 +54,9 @@ def test_odd_documents_pass_through_all_stages(spark, odd_docs, odd_rows, odd_co
     harmless, trimmed, distinct, mixed, encoded = stage_results(spark, odd_docs, odd_corpus)
     assert len(odd_rows) == len(harmless) == len(trimmed) > len(distinct)
     assert set(mixed) <= set(distinct)
-    assert Counter(row.text for row in encoded) == Counter(row.text or "" for row in mixed)
+    assert_spelled(encoded, mixed)
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus):
     tokens = corpus_pipeline.run(spark, empty_corpus)
-    assert (tokens.columns, tokens.count()) == (["doc_id", "ids", "n_tokens", "text"], 0)
+    assert (tokens.columns, tokens.count()) == (["doc_id", "ids", "n_tokens", "round_trips"], 0)
