@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.llm import bpe, corpus, lines, mixing, simhash, toxicity
+from shelfwright.llm.texts import text_or_empty
+from shelfwright.operators.joins import null_safe_join
 from shelfwright.workspace import stored
 
 
@@ -34,14 +36,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``, and the ``text`` that the ids decode to.
+    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``, and whether they decode to its text again.
 
-    A null text has no ids, and decodes to the empty text.
+    A null text has no ids, and counts as the empty text.
     """
     vocabulary = corpus.vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary).withColumn("tokens", F.col("ids")), vocabulary)
-    return decoded.selectExpr(
-        "doc_id", "tokens AS ids", "bigint(size(tokens)) AS n_tokens", "string(decoded) AS text"
+    encoded = stored(bpe.encode(docs, vocabulary))
+    decoded = bpe.decode(encoded, vocabulary).select("doc_id", F.sha2("decoded", 256))
+    differing = decoded.subtract(docs.select("doc_id", F.sha2(text_or_empty(), 256)))
+    garbled = stored(differing.selectExpr("doc_id", "true AS garbled").distinct())
+    return null_safe_join(encoded, garbled, ["doc_id"], "left").selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "garbled IS NULL AS round_trips"
     )
 
 
