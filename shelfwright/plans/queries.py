@@ -15,7 +15,6 @@ from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sinks.target import Target
 from shelfwright.sources.schemas import ORDER_TABLES, SCHEMAS
 from shelfwright.sources.shop import check_schemas
-from shelfwright.workspace import cached
 
 _REFILL_SOURCES = tuple(table for table in SCHEMAS if table not in ORDER_TABLES)
 
@@ -34,8 +33,8 @@ def replenishment_report(
 ) -> DataFrame:
     """Publish daily stock, and then the part of it that a warehouse of the same market can supply."""
     check_schemas(spark, folder, _REFILL_SOURCES)
-    stages, tables = Stages.read(spark, folder, settings), Target(spark, target)
-    with cached(stages.stock_spans, stages.snapshots):
+    tables = Target(spark, target)
+    with Stages.read(spark, folder, settings).shared() as stages:
         tables.publish(DAILY_LOCATION_INVENTORY, stages.shelves)
         return tables.publish(REPLENISHMENT_REPORT, stages.suppliable_shelves)
 

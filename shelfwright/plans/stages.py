@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
@@ -19,7 +21,7 @@ from shelfwright.sources.rules import Rules
 from shelfwright.sources.shop import Sources
 from shelfwright.stock import feed, intervals, records
 from shelfwright.stock.calendar import Calendar, report_date
-from shelfwright.workspace import checkpointed
+from shelfwright.workspace import cached, checkpointed
 
 
 class Stages:
@@ -70,6 +72,13 @@ class Stages:
         """Compute the stock spans now and keep them, for a job that reads daily stock more than once."""
         return self.with_stages(stock_spans=checkpointed(self.stock_spans).repartition("variant_id"))
 
+    @contextmanager
+    def shared(self) -> Iterator[Stages]:
+        """The run with stock spans and catalog cached by variant, for a block that writes several tables."""
+        run = self.with_stages(snapshots=self.snapshots.repartition("variant_id"))
+        with cached(run.stock_spans, run.snapshots):
+            yield run
+
     def catalog_on(self, day: Column) -> DataFrame:
         """The rows of ``filled_catalog`` on one day, computed from that day's load alone."""
         loaded_at = catalog.load_in_force(self.chosen_loads, day)
