@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import null_safe_join, per_key
-from shelfwright.sinks.target import NULL_PARTITION, Table, Target
+from shelfwright.sinks.target import Table, Target
+from shelfwright.sinks.views import NULL_PARTITION
 from shelfwright.workspace import set_aside
 
 _FIRST_REACH_DAYS = 2

@@ -30,12 +30,12 @@ from pyspark.sql.types import StructType
 
 from shelfwright.files import SharedPath
 from shelfwright.functions.arrays import constant, count_up_to
+from shelfwright.sinks.views import NULL_PARTITION, current_rows, replace_view
 from shelfwright.workspace import fresh_folder
 
 # Reduces the rows that appends have left for a key to one. It must be right for any part of them, too.
 Fold = Callable[[DataFrame], DataFrame]
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
 _WRITES = "_writes"
 _LOWEST_ID = -(2**63)
@@ -86,7 +86,7 @@ class Target:
             self._published = json.loads((self.folder / f"{_VERSIONS}/{versions[-1]}").read_text())
         self._state = self._published
         self._new_folders: list[SharedPath] = []
-        self._view_texts: dict[tuple[str, str], str] = {}
+        self._view_queries: dict[tuple[str, str], str] = {}
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -220,34 +220,15 @@ class Target:
         return unused
 
     def _point_views(self) -> None:
-        for table in self.tables():
-            database = self._state["views"].get(table.name)
-            if database and self._view_texts.get((database, table.name)) != (text := self._view_text(table)):
-                location = {"at": (self.folder / "_views").absolute()}
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :at", location)
-                self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table.name)} AS {text}")
-                self._view_texts[database, table.name] = text
-
-    def _view_text(self, table: Table) -> str:
-        """SQL for the table's rows: from each write in use, the partitions that are still current."""
-        schema, by_write = self._schema(table), defaultdict(list)
-        for folder in self._folders(table):
-            by_write[folder.partition("/")[0]].append(f"'{_partition_of(folder)}'")
-
-        def select(source: str | None) -> str:
-            return "SELECT " + ", ".join(
-                f"CAST({source or _quoted(f.name)} AS {f.dataType.simpleString()}) AS {_quoted(f.name)}"
-                for f in schema
-            )
-
-        column = table.partition_by or "''"
-        partition = f"coalesce(string({column}), '{NULL_PARTITION}')"
-        branches = [
-            f"{select(None)} FROM parquet.{_quoted(self.path(table, write).absolute())}"
-            f" WHERE {partition} IN ({', '.join(current)})"
-            for write, current in by_write.items()
-        ]
-        return " UNION ALL ".join(branches) or f"{select('NULL')} WHERE false"
+        for table in (table for table in self.tables() if table.name in self._state["views"]):
+            view, writes = (self._state["views"][table.name], table.name), defaultdict(list)
+            for folder in self._folders(table):
+                writes[folder.partition("/")[0]].append(_partition_of(folder))
+            paths = {self.path(table, write).absolute(): current for write, current in writes.items()}
+            query = current_rows(self._schema(table), table.partition_by, paths)
+            if self._view_queries.get(view) != query:
+                replace_view(self.spark, *view, query, (self.folder / "_views").absolute())
+                self._view_queries[view] = query
 
     def _entry(self, table: Table) -> dict[str, Any]:
         if not self.has(table):
@@ -294,7 +275,3 @@ class Target:
 def _partition_of(folder: str) -> str:
     """The value in ``write=…/column=value``; empty for a table without partitions."""
     return folder.partition("/")[2].partition("=")[2]
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
