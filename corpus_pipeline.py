@@ -6,12 +6,15 @@ result is written as Parquet in the shared folder and read again, so a lost exec
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.llm import bpe, corpus, lines, mixing, simhash, toxicity
 from shelfwright.llm.texts import text_or_empty
 from shelfwright.operators.joins import null_safe_join
+from shelfwright.session import build_session
 from shelfwright.workspace import stored
 
 
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("tokens", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.tokens)
+
+
+if __name__ == "__main__":
+    main()
