@@ -24,7 +24,7 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
 
 
 def test_it_learns_an_interaction_that_no_linear_model_can(spark):
-    # Figures are good in one source and bad in the other, and prose the other way round.
+    # Figures are good in one source and bad in the other, and for prose it is the reverse.
     kinds = [(number % 2, number // 2 % 2) for number in range(1200)]
     rows = [
         document(number, prose(number, 30, "0123456789" if figures else "abcdefghij"), source="ab"[source])
