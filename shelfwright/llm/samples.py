@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.numbers import positive_hash
@@ -22,7 +22,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     totals = broadcast_if_small(known.groupBy("label").agg(F.count("*").alias("total")))
     drawn = known.join(totals, "label").withColumn("order", positive_hash("doc_id", "label"))
     chosen = stored(drawn.orderBy(F.col("order").cast("double") * F.col("total"), "order").limit(size))
-    weighted = chosen.withColumn("weight", F.col("total") / F.count("*").over(Window.partitionBy("label")))
+    weights = chosen.groupBy("label").agg((F.max("total") / F.count("*")).alias("weight"))
+    weighted = chosen.join(F.broadcast(weights), "label")
     documents = docs.withColumn("text", text_or_empty()).select("doc_id", F.struct("*").alias("document"))
     found = documents.join(F.broadcast(weighted), "doc_id")
     return found.groupBy("order", "label", "weight").agg(F.min("document").alias("document"))
