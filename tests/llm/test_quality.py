@@ -53,7 +53,7 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_folder, tmp_
 
 
 def test_odd_documents_and_labels(spark, odd_docs, odd_corpus, odd_rows):
-    metadata = [F.col("lang"), F.col("n_chars")]
+    metadata = [F.col("lang"), F.col("source")]
     model = quality.fit_quality(odd_docs, corpus.labels(spark, odd_corpus, "quality"), metadata)
     found = bag(quality.score_quality(odd_docs, model, metadata))
     assert len(found) == len(odd_rows)
