@@ -16,12 +16,10 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import count, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -46,7 +44,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_characters: int = BLOC
     Null and empty texts have no ids. A text longer than ``block_characters`` is encoded whole, in a block
     that ends with it. Null ids and repeated rows are kept as they are. An empty table gives an empty result.
     """
-    split = partial(_blocks, pattern=vocabulary.pattern, characters=block_characters)
+    split = partial(_blocks, vocabulary=vocabulary, characters=block_characters)
     cut = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, _BLOCK)
     blocks = stored_in_buckets(cut.withColumn("block", F.monotonically_increasing_id()), "block")
     uses = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("slot", "word"))
@@ -122,11 +120,13 @@ class _Block:
         )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, characters: int) -> Iterator[pa.RecordBatch]:
-    splitter, block = regex.compile(pattern), _Block()
+def _blocks(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, characters: int
+) -> Iterator[pa.RecordBatch]:
+    block = _Block()
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])):
-            block.add(doc_id, map(itemgetter(0), splitter.finditer(text, concurrent=False)), len(text))
+            block.add(doc_id, vocabulary.words(text), len(text))
             if block.characters >= characters or len(block.slots) + len(block.doc_ids) >= _BLOCK_ENTRIES:
                 yield block.as_row()
                 block = _Block()

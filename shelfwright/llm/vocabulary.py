@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 import base64
+import re
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 # How the public 50k vocabularies cut a text into words: English contractions, then runs of letters, of
 # digits and of other signs, each with an optional leading blank, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points, in hexadecimal, that became letters or numbers after Unicode 16. tiktoken 0.14 goes by that
+# version and splits them like any other sign, whereas the regex package knows them.
+NEWER_THAN_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+    1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+    3D000-3FC3F
+"""
+_NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda digits: chr(int(digits[1], 16)), NEWER_THAN_UNICODE_16)
+# The wide range in front spares the commonest scripts a walk through the long list.
+_NEWER = re.compile(f"[{_NEWER_RANGES[0]}-{_NEWER_RANGES[-1]}](?<=[{_NEWER_RANGES}])")
+# A noncharacter, which no version of Unicode will make a letter, a number or white space.
+_OTHER_SIGN = "\uffff"
+
 
 class Vocabulary:
     """The ``ranks`` of all tokens, which are also their ids, and the ``pattern`` that finds the words."""
@@ -24,6 +43,7 @@ class Vocabulary:
             raise ValueError(f"a byte-level vocabulary needs a token for every byte; {len(missing)} lack one")
         self.ranks, self.pattern = ranks, pattern
         self.id_code = "H" if max(ranks.values()) < 1 << 16 else "I"
+        self._splitter = regex.compile(pattern)
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -36,6 +56,12 @@ class Vocabulary:
         columns = {"id": pa.array(self.ranks.values(), pa.int32()), "bytes": pa.array(self.ranks.keys())}
         return spark.createDataFrame(pa.table(columns))
 
+    def words(self, text: str) -> Iterator[str]:
+        """The matches of the pattern in a text, with letters and numbers as Unicode 16 has them."""
+        masked, replaced = _NEWER.subn(_OTHER_SIGN, text)
+        matches = self._splitter.finditer(masked, concurrent=False)
+        return (text[slice(*match.span())] for match in matches) if replaced else map(itemgetter(0), matches)
+
     def packed_ids(self, word: bytes) -> bytes:
         """The ``ids`` of a word in as few bytes as the vocabulary allows."""
         return array(self.id_code, self.ids(word)).tobytes()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from shelfwright.llm import bpe, corpus, queries
 from shelfwright.llm.vocabulary import Vocabulary
-from tests.llm.corpora import read_rows
+from tests.llm.corpora import frame, numbered, read_rows
 from tests.support import bag, final_plan
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -45,6 +45,20 @@ def test_the_report_equals_the_library(spark, request, vocabulary, folder):
     assert Counter(bag(queries.token_digests(spark, folder))) == wanted
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_code_point_is_of_the_kind_that_the_library_takes_it_for(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    picking = Vocabulary(SINGLE_BYTES, kind)
+    wanted = bytes(library_encoder(picking).encode_ordinary(everything)).decode()
+    assert not set(picking.words(everything)) ^ set(wanted)
+
+
+def test_a_recent_letter_is_split_off_as_by_the_library(spark, vocabulary):
+    text = "\U000323b0's \ua7ce. 1\U00011de0'd"
+    wanted = library_encoder(vocabulary).encode_ordinary(text)
+    assert bag(bpe.encode(frame(spark, numbered([text])), vocabulary)) == [(0, wanted)]
+
+
 def test_small_blocks_round_trip(odd_docs, odd_rows, vocabulary):
     decoded = bpe.decode(bpe.encode(odd_docs, vocabulary, block_characters=0), vocabulary)
     assert Counter(bag(decoded)) == Counter((row["doc_id"], (row["text"] or "").encode()) for row in odd_rows)
