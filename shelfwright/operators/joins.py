@@ -86,5 +86,5 @@ def as_of_join(
     scattered = hash_bucket(F.struct(*events.columns), _UNMATCHABLE_SLICES) - F.lit(2**62)
     slice_by = F.when(complete, time_slice(F.col("_at"))).otherwise(scattered)
     series = Series(keys, ["_at", F.asc_nulls_first("_is_event")], slice_by)
-    found = series.with_last_known(timeline, "_found", F.col("_state"))
-    return found.where("_is_event").select(*events.columns, "_found.*")
+    found = series.with_last_known(timeline, "_found", F.col("_state"), gaps_only=True)
+    return found.select(*events.columns, "_found.*")

@@ -10,9 +10,8 @@ so the input is computed once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,12 +46,7 @@ class Series:
         wanted += [(name, F.lead(source), "_closes") for name, source in (following or {}).items()]
         at_an_end = F.expr("_opens OR _closes")
         inside, ends = self._inside_slice(), self._across_slices(at_an_end)
-        near = self._sliced(rows).select(
-            "*",
-            F.lag("_slice").over(inside).isNull().alias("_opens"),
-            F.lead("_slice").over(inside).isNull().alias("_closes"),
-            *(neighbour.over(inside).alias(name) for name, neighbour, _ in wanted),
-        )
+        near = self._with_ends(rows, *(neighbour.over(inside).alias(name) for name, neighbour, _ in wanted))
         stitched = {
             name: F.when(F.col(at_end), neighbour.over(ends)).otherwise(F.col(name))
             for name, neighbour, at_end in wanted
@@ -67,34 +61,46 @@ class Series:
         self, rows: DataFrame, name: str, value: Column, total: str | None = None
     ) -> DataFrame:
         """Add the sum of a non-null ``value`` up to each row and, if ``total`` names it, over the series."""
-        sums = {name: or_zero("_earlier") + F.col("_own")} | ({total: F.col("_all")} if total else {})
-        return self._fold(rows, value, F.sum).withColumns(sums).drop("_own", "_earlier", "_all")
+        closes, start = F.col("_closes"), Window.unboundedPreceding
+        ends = self._across_slices(closes)
+        frames = {"_earlier": ends.rowsBetween(start, -1)}
+        if total:
+            frames[total] = ends.rowsBetween(start, Window.unboundedFollowing)
+        within = self._with_ends(rows, F.sum(value).over(_so_far(self._inside_slice())).alias("_own"))
+        at_ends = {part: F.when(closes, F.sum("_own").over(frame)) for part, frame in frames.items()}
+        handed_back = {part: F.first(part, ignorenulls=True).over(self._whole_slice()) for part in frames}
+        parts = within.withColumns(at_ends).withColumns(handed_back)
+        summed = parts.withColumn(name, or_zero("_earlier") + F.col("_own"))
+        return summed.drop("_slice", "_opens", "_closes", "_own", "_earlier")
 
     def with_position(self, rows: DataFrame, name: str, total: str | None = None) -> DataFrame:
         """Add each row's number in its series, from 1, and, if ``total`` names it, the series' length."""
         return self.with_running_total(rows, name, F.lit(1), total)
 
-    def with_last_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the last non-null ``value`` up to each row."""
-        folded = self._fold(rows, value, partial(F.last, ignorenulls=True))
-        return folded.withColumn(name, F.coalesce("_own", "_earlier")).drop("_own", "_earlier", "_all")
-
-    def _fold(self, rows: DataFrame, value: Column, fold: Callable[[Column], Column]) -> DataFrame:
-        """Add the fold over the slice up to the row, ``_own``, over ``_earlier`` slices and over ``_all``."""
-        inside, closes, start = self._inside_slice(), F.col("_closes"), Window.unboundedPreceding
-        ends, whole_slice = self._across_slices(closes), Window.partitionBy(*self.keys, "_slice")
-        frames = {
-            "_earlier": ends.rowsBetween(start, -1),
-            "_all": ends.rowsBetween(start, Window.unboundedFollowing),
-        }
-        within = self._sliced(rows).select(
-            "*",
-            fold(value).over(inside.rowsBetween(start, Window.currentRow)).alias("_own"),
-            F.lead("_slice").over(inside).isNull().alias("_closes"),
+    def with_last_known(
+        self, rows: DataFrame, name: str, value: Column, gaps_only: bool = False
+    ) -> DataFrame:
+        """Add the last non-null ``value`` up to each row.
+
+        With ``gaps_only``, rows that have a value are dropped as soon as they have passed it on.
+        """
+        at_an_end, wanted = F.expr("_opens OR _closes"), F.col("_is_gap") if gaps_only else F.lit(True)
+        own = F.last(value, ignorenulls=True).over(_so_far(self._inside_slice()))
+        within = self._with_ends(rows, own.alias(name), value.isNull().alias("_is_gap"))
+        carried = F.last(name, ignorenulls=True).over(_so_far(self._across_slices(at_an_end)))
+        across = within.where(wanted | F.col("_closes")).withColumn(
+            name, F.when(at_an_end, carried).otherwise(F.col(name))
         )
-        at_ends = {name: F.when(closes, fold(F.col("_own")).over(frame)) for name, frame in frames.items()}
-        handed_back = {name: F.first(name, ignorenulls=True).over(whole_slice) for name in frames}
-        return within.withColumns(at_ends).withColumns(handed_back).drop("_slice", "_closes")
+        # A row that still lacks a value has only gaps before it, so the row that opens its slice is there.
+        opening = F.first(name).over(_so_far(self._whole_slice().orderBy(F.desc("_opens"))))
+        filled = across.where(wanted).withColumn(name, F.coalesce(name, opening))
+        return filled.drop("_slice", "_opens", "_closes", "_is_gap")
+
+    def _with_ends(self, rows: DataFrame, *also: Column) -> DataFrame:
+        """Add each row's ``_slice``, whether it ``_opens`` and ``_closes`` it, and the columns ``also``."""
+        inside = self._inside_slice()
+        opens, closes = F.lag("_slice").over(inside).isNull(), F.lead("_slice").over(inside).isNull()
+        return self._sliced(rows).select("*", opens.alias("_opens"), closes.alias("_closes"), *also)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if self.slice_by is not None:
@@ -102,9 +108,16 @@ class Series:
         # The range borders are fixed before the shuffle, so a retried task finds the same slices.
         return rows.repartitionByRange(*self.keys, *self.order).withColumn("_slice", F.spark_partition_id())
 
+    def _whole_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "_slice")
+
     def _inside_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        return self._whole_slice().orderBy(*self.order)
 
     def _across_slices(self, at_end: Column) -> WindowSpec:
         """A window that brings a series' end rows together, and leaves all others in their slices."""
         return Window.partitionBy(*self.keys, F.when(~at_end, F.col("_slice"))).orderBy("_slice", "_closes")
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

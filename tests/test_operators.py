@@ -76,6 +76,12 @@ def test_last_known_value_is_carried_over_slices_without_one(series_rows, series
     assert_same_rows(sliced, series_rows.withColumn("known", known))
 
 
+def test_gaps_are_filled_although_the_rows_with_a_value_are_dropped(series_rows, series):
+    known = F.last("value", ignorenulls=True).over(Window.partitionBy("key").orderBy("time"))
+    sliced = series.with_last_known(series_rows, "known", F.col("value"), gaps_only=True)
+    assert_same_rows(sliced, series_rows.withColumn("known", known).where("value IS NULL"))
+
+
 def test_of_identical_rows_only_one_sees_the_next_slice(frame):
     rows = frame(time=[1, 1, 1, 2])
     followed = Series([], ["time"], F.col("time")).with_neighbours(rows, following={"next": "time"})
