@@ -1,33 +1,37 @@
-"""Ranking a shop's variants. One shop may sell most of them, so rankings run as sliced series."""
+"""Ranking a shop's variants. One shop may sell most of them, so no task ever gets a whole ranking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.times import week_start
-from shelfwright.operators.days import a_week_earlier
+from shelfwright.functions.times import DAYS_PER_WEEK, week_start
+from shelfwright.operators.greatest import top_per_key
+from shelfwright.operators.joins import broadcast_if_small
 from shelfwright.operators.series import Series
+from shelfwright.workspace import stored
+
+_CHART = ["week_start", "schema_src"]
+_ENTRY = [*_CHART, "variant_id"]
 
 
 def top_sellers(sku_sales: DataFrame, count: int = 10) -> DataFrame:
-    """Each shop's best sellers per week, with their rank in the week before, however low it was."""
+    """Each shop's best sellers per week, with their rank in the week before, however low it was.
+
+    Only the best sellers need ranks, so the other weekly sums are counted where they lie and never shuffled.
+    """
     in_weeks = sku_sales.withColumn("week_start", week_start(F.col("local_order_date")))
-    weekly = _units_sold(in_weeks, "week_start")
-    ranked = _best_first("week_start").with_position(weekly, "sales_rank")
-    previous_rank = a_week_earlier("sales_rank", ["variant_id", "schema_src"], "week_start")
-    return (
-        ranked.withColumn("previous_rank", previous_rank)
-        .where(F.col("sales_rank") <= count)
-        .selectExpr(
-            "week_start", "schema_src", "int(sales_rank)", "variant_id", "units_sold", "int(previous_rank)"
-        )
+    weekly = stored(_units_sold(in_weeks, "week_start"))
+    best = stored(top_per_key(weekly, _CHART, _best_first(), count, "sales_rank"))
+    week_before = weekly.withColumn("week_start", F.date_add("week_start", DAYS_PER_WEEK))
+    return best.join(_ranks(best, week_before), _ENTRY, "left").selectExpr(
+        *_CHART, "sales_rank", "variant_id", "units_sold", "int(rank) AS previous_rank"
     )
 
 
 def classify_by_share(sku_sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class A, B or C per shop and variant, by the share of units that better sellers already hold."""
-    shares = _best_first().with_running_total(
+    shares = Series(["schema_src"], _best_first()).with_running_total(
         _units_sold(sku_sales), "cumulative", F.col("units_sold"), total="shop_units"
     )
     ahead, all_units = F.expr("100 * (cumulative - units_sold)"), F.col("shop_units")
@@ -46,5 +50,14 @@ def _units_sold(sku_sales: DataFrame, *period: str) -> DataFrame:
     return variants.agg(F.sum("sku_sales_quantity").alias("units_sold")).where("units_sold > 0")
 
 
-def _best_first(*period: str) -> Series:
-    return Series([*period, "schema_src"], [F.desc("units_sold"), "variant_id"])
+def _ranks(entries: DataFrame, weekly: DataFrame) -> DataFrame:
+    """The ``rank`` that some entries have in ``weekly``: how many variants of their chart are not behind."""
+    own = weekly.join(broadcast_if_small(entries.select(_ENTRY)), _ENTRY)
+    rivals = weekly.selectExpr(*_CHART, "variant_id AS rival", "units_sold AS rival_units")
+    not_behind = "rival_units > units_sold OR rival_units = units_sold AND rival <= variant_id"
+    compared = rivals.join(broadcast_if_small(own), _CHART).where(not_behind)
+    return compared.groupBy(_ENTRY).agg(F.count("*").alias("rank"))
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("units_sold"), F.asc("variant_id")]

@@ -11,6 +11,7 @@ import pytest
 
 from shelfwright import Sources, Stages
 from shelfwright.refill import allocation, backtest
+from shelfwright.sales import queries as sales
 from shelfwright.session import TUNING, tune
 from shelfwright.sources.shop import read_stream
 from shelfwright.stock import stockouts
@@ -85,6 +86,13 @@ def test_pick_lists_are_cut_before_the_shuffle(cluster, medium_folder):
     assert re.search(r"row_number\(\), 10, Partial", plan)
 
 
+def test_earlier_ranks_are_counted_without_shuffling_the_rivals(cluster, medium_folder):
+    plan = initial_plan(sales.weekly_top_sellers(cluster, medium_folder))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "rival" in plan and "rival" not in shuffled
+    assert not re.search("Window|NestedLoop|Cartesian", plan)
+
+
 @pytest.mark.parametrize("stage", ["net_lines", "line_facts"])
 def test_an_order_with_most_lines_is_split_over_tasks(cluster, tmp_path, stage):
     orders = [order(number, datetime(2020, 10, 8, 18)) for number in range(20_000)]
