@@ -21,7 +21,7 @@ from shelfwright.sources.rules import Rules
 from shelfwright.sources.shop import Sources
 from shelfwright.stock import feed, intervals, records
 from shelfwright.stock.calendar import Calendar, report_date
-from shelfwright.workspace import cached, checkpointed
+from shelfwright.workspace import cached, checkpointed, side_by_side
 
 
 class Stages:
@@ -76,7 +76,10 @@ class Stages:
     def shared(self) -> Iterator[Stages]:
         """The run with stock spans and catalog cached by variant, for a block that writes several tables."""
         run = self.with_stages(snapshots=self.snapshots.repartition("variant_id"))
-        with cached(run.stock_spans, run.snapshots):
+        inputs = run.stock_spans, run.snapshots
+        with cached(*inputs):
+            # The first query over both would fill one cache after the other.
+            side_by_side(run.snapshots.sparkSession, lambda rows: rows.count(), inputs)
             yield run
 
     def catalog_on(self, day: Column) -> DataFrame:
