@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm import golomb
 from shelfwright.llm.bloom import BROADCAST_BYTES, membership_test
+from shelfwright.llm.survivors import surviving_rows
 from shelfwright.llm.texts import BLANKS, row_key, text_or_empty
 from shelfwright.operators.joins import per_key
 from shelfwright.workspace import set_aside, stored, stored_in_buckets
 
+SPARSENESS = 1024
 HASHES_PER_OWNER = 1 << 21
 HASHES_PER_SORT = 1 << 18
 _MESSAGE = "serial int, owner int, payload binary, holders array<long>, repeats array<long>"
@@ -32,7 +34,7 @@ _REPLY = "sender int, serial int, bitmap binary"
 
 
 def exact_duplicates(
-    docs: DataFrame, sparseness: float = 1024, filter_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, sparseness: float = SPARSENESS, filter_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Group the documents whose texts are identical once all ASCII white space is deleted.
 
@@ -47,19 +49,19 @@ def exact_duplicates(
     toward ``group_size``, and all rows with the id that stays are marked ``kept``. Texts of any length are
     compared whole. An empty table gives an empty result.
     """
-    texts = docs.select(
-        "doc_id",
-        F.xxhash64(row_key()).alias("holder"),
-        F.length(text_or_empty()).alias("length"),
-        F.regexp_replace(text_or_empty(), f"[{BLANKS}]+", "").cast("binary").alias("content"),
-    )
-    digests = stored(texts.select("doc_id", "holder", F.sha2("content", 256).alias("text_sha256")))
-    with set_aside(suspects(digests, sparseness)) as holders:
-        suspected = membership_test(holders, filter_bytes)(F.col("holder"))
-    unique = digests.where(~suspected).selectExpr(
-        "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
-    )
-    return unique.unionByName(_verified(stored(texts.where(suspected).drop("holder"))))
+    unique, suspected = _screened(docs, sparseness, filter_bytes)
+    alone = ["at.doc_id", "at.doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"]
+    return unique.selectExpr(*alone).unionByName(_verified(suspected))
+
+
+def without_exact_duplicates(
+    docs: DataFrame, sparseness: float = SPARSENESS, filter_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Of each group of ``exact_duplicates``, the one row of ``docs`` that stays, unchanged and only once."""
+    unique, suspected = _screened(docs, sparseness, filter_bytes)
+    alone, winners = unique.select("at"), suspected.groupBy("content").agg(_winner().alias("at"))
+    keys, staying = alone.union(suspected.select("at")), alone.union(winners.select("at"))
+    return surviving_rows(docs, keys, staying, filter_bytes)
 
 
 def suspects(digests: DataFrame, sparseness: float) -> DataFrame:
@@ -78,6 +80,20 @@ def suspects(digests: DataFrame, sparseness: float) -> DataFrame:
     return answered.cogroup(replies.groupBy("sender")).applyInArrow(_named_suspects, "hash long")
 
 
+def _screened(docs: DataFrame, sparseness: float, filter_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The digests of the rows that the exchange proves unique, and the normalised texts of all others."""
+    texts = docs.select(
+        row_key().alias("at"),
+        F.length(text_or_empty()).alias("length"),
+        F.regexp_replace(text_or_empty(), f"[{BLANKS}]+", "").cast("binary").alias("content"),
+    )
+    digests = stored(texts.select("at", F.sha2("content", 256).alias("text_sha256")))
+    holder = F.xxhash64("at")
+    with set_aside(suspects(digests.withColumn("holder", holder), sparseness)) as holders:
+        suspected = membership_test(holders, filter_bytes)(holder)
+    return digests.where(~suspected), stored(texts.where(suspected))
+
+
 @dataclass(frozen=True)
 class _HashRanges:
     """Short hashes run from 0 to ``owners * width``, and each owner has ``width`` of them in a row."""
@@ -147,8 +163,9 @@ def _named_suspects(sent: pa.Table, replies: pa.Table) -> pa.Table:
 
 def _verified(suspected: DataFrame) -> DataFrame:
     """Group suspects by their bytes. Groups are summed before the shuffle, and their join can be split."""
-    summary = F.min(_precedence())["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
-    return suspected.join(per_key(suspected, ["content"], *summary), "content").select(
+    summary = _winner()["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
+    members = suspected.select("at.doc_id", "content")
+    return members.join(per_key(suspected, ["content"], *summary), "content").select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -157,5 +174,6 @@ def _verified(suspected: DataFrame) -> DataFrame:
     )
 
 
-def _precedence() -> Column:
-    return F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id")
+def _winner() -> Column:
+    """The key of a group's row with the longest original text, then the smallest id."""
+    return F.min(F.struct(-F.col("length"), F.isnull("at.doc_id"), "at"))["at"]

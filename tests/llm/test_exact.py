@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from hashlib import sha256
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -57,6 +60,17 @@ def test_the_longest_text_stays_then_the_smallest_id(spark):
     ]
 
 
+def test_one_unchanged_row_of_each_group_stays(odd_docs, odd_corpus, no_docs):
+    staying = exact.without_exact_duplicates(odd_docs)
+    assert staying.dtypes == odd_docs.dtypes
+    rows = staying.collect()
+    assert set(rows) <= set(odd_docs.collect())
+    wanted = {(row["keep_id"], row["text_sha256"]) for row in by_definition(odd_corpus, REPORT).to_pylist()}
+    found = [(row.doc_id, sha256(b"".join((row.text or "").encode().split())).hexdigest()) for row in rows]
+    assert Counter(found) == Counter(wanted)
+    assert bag(exact.without_exact_duplicates(no_docs)) == []
+
+
 def test_the_exchange_suspects_all_copies_and_few_others(spark, monkeypatch):
     monkeypatch.setattr(exact, "HASHES_PER_SORT", 1)
     # A third of the rows are one text, and a hundred pairs lie in different partitions.
