@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm import golay
+from shelfwright.llm.survivors import surviving_rows
 from shelfwright.llm.texts import each_bytes, per_text, row_key
 from shelfwright.operators.components import with_component
-from shelfwright.operators.greatest import top_per_key
 from shelfwright.operators.joins import with_group_values
 from shelfwright.workspace import stored
 
@@ -60,11 +60,9 @@ def near_duplicates(
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Of each group of ``near_duplicates``, the one row of ``docs`` with the smallest id, unchanged."""
-    groups = _groups(_fingerprinted(docs, shingle_words), max_distance, TILE_SIZE)
-    staying = groups.groupBy("component").agg(F.min("first")["at"].alias("at"))
-    rows = docs.select(row_key().alias("at"), F.struct("*").alias("row"))
-    once = top_per_key(rows, ["at"], [F.xxhash64(F.col("row").cast("string"))], 1, "copy")
-    return once.join(staying, "at", "left_semi").select("row.*")
+    prints = _fingerprinted(docs, shingle_words)
+    groups = _groups(prints, max_distance, TILE_SIZE)
+    return surviving_rows(docs, prints, groups.groupBy("component").agg(F.min("first")["at"].alias("at")))
 
 
 def links(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = TILE_SIZE) -> DataFrame:
