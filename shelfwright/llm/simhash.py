@@ -4,6 +4,9 @@ Equal fingerprints are merged first, so exact copies cost nothing further. Finge
 packed into tiles of bounded size, tiles are joined on the key, and each pair of tiles is checked bit by bit.
 A crowded key thus spreads over many tasks. A task passes on only a spanning forest of the links it finds,
 never the pairs themselves, and the forests are merged by distributed connected components.
+
+Every table here grows with the corpus, so all joins are merges. Left to itself the planner would broadcast
+the keys, which it takes to be as few as the fingerprints although they are some eighty times as many.
 """
 
 from __future__ import annotations
@@ -70,11 +73,11 @@ def links(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = TILE_
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"Golay keys find distances from 0 to {golay.MAX_DISTANCE}, not {max_distance}")
     keyed = fingerprints.select("fingerprint").mapInArrow(_keyed, "key long, fingerprint long")
-    shared = with_group_values(keyed, "key", F.count("*").alias("crowd")).where("crowd > 1")
+    shared = with_group_values(keyed.hint("merge"), "key", F.count("*").alias("crowd")).where("crowd > 1")
     tile = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("crowd") / tile_size)).alias("tile")
     tiles = stored(shared.groupBy("key", tile).agg(F.collect_list("fingerprint").alias("members")))
     same_key = F.expr("one.key = other.key AND one.tile <= other.tile")
-    pairs = tiles.alias("one").join(tiles.alias("other"), same_key)
+    pairs = tiles.alias("one").join(tiles.alias("other").hint("merge"), same_key)
     spread = pairs.repartition("one.key", "one.tile", "other.tile")
     members = spread.selectExpr("one.members AS ones", "other.members AS others")
     return members.mapInArrow(partial(_verified, max_distance=max_distance), "a long, b long")
@@ -90,7 +93,8 @@ def _groups(prints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     distinct = stored(prints.groupBy("fingerprint").agg(first))
     nodes = distinct.selectExpr("fingerprint AS node")
     components = with_component(nodes, links(distinct, max_distance, tile_size))
-    return stored(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    labels = components.withColumnRenamed("node", "fingerprint")
+    return stored(distinct.join(labels.hint("merge"), "fingerprint"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

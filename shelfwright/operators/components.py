@@ -40,5 +40,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the ids in ``column`` that ``labels(node, component)`` knows."""
-    joined = rows.join(labels.selectExpr(f"node AS {column}", "component AS label"), column, "left")
+    known = labels.selectExpr(f"node AS {column}", "component AS label")
+    # The planner judges labels by their edges' compressed files, and would broadcast those of every pass.
+    joined = rows.join(known.hint("merge"), column, "left")
     return joined.withColumn(column, F.coalesce("label", column)).drop("label")

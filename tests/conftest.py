@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from shelfwright import Stages, Target
 from shelfwright.session import build_session
@@ -74,3 +74,22 @@ def stages_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture
 def target(spark: SparkSession, tmp_path) -> Target:
     return Target(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def untuned(spark: SparkSession) -> SparkSession:
+    """A session with Spark's own planner settings."""
+    return spark.newSession()
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """The physical plan of every Parquet write during the test, by path."""
+    plans = {}
+
+    def recording(writer, path, *args, write=DataFrameWriter.parquet, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -104,3 +104,10 @@ def test_one_unchanged_row_of_each_group_stays(odd_docs, odd_rows):
     assert set(rows) <= set(odd_docs.collect())
     wanted = {(doc_id, value) for doc_id, value, group in plain_groups(odd_rows) if doc_id == group}
     assert Counter((row.doc_id, f"{plain_fingerprint(row.text):016x}") for row in rows) == Counter(wanted)
+
+
+def test_keys_tiles_and_labels_are_never_broadcast(untuned, written_plans):
+    text = prose(0, 2000)
+    docs = frame(untuned, numbered([text, f"{text} postscript", prose(1, 50)]))
+    assert bag(simhash.without_near_duplicates(docs), "doc_id") == [(0,), (2,)]
+    assert written_plans and not any("Broadcast" in plan for plan in written_plans.values())
