@@ -56,9 +56,9 @@ def near_duplicates(
     table gives an empty result.
     """
     prints = _fingerprinted(docs, shingle_words)
-    groups = _groups(prints, max_distance, tile_size)
+    groups = _groups(prints, max_distance, tile_size).hint("merge")
     named = with_group_values(groups, "component", F.min("first")["at"]["doc_id"].alias("component_id"))
-    return prints.join(named, "fingerprint").select("at.doc_id", "fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("at.doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

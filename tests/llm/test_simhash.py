@@ -14,7 +14,7 @@ import xxhash
 
 from shelfwright.llm import golay, queries, simhash
 from tests.llm.corpora import frame, numbered, prose, read_rows
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -111,3 +111,10 @@ def test_keys_tiles_and_labels_are_never_broadcast(untuned, written_plans):
     docs = frame(untuned, numbered([text, f"{text} postscript", prose(1, 50)]))
     assert bag(simhash.without_near_duplicates(docs), "doc_id") == [(0,), (2,)]
     assert written_plans and not any("Broadcast" in plan for plan in written_plans.values())
+
+
+def test_documents_get_their_groups_without_a_broadcast(untuned):
+    docs = frame(untuned, numbered([prose(0, 50), prose(1, 50), prose(0, 50)]))
+    groups = simhash.near_duplicates(docs)
+    assert "Broadcast" not in final_plan(groups)
+    assert bag(groups, "doc_id", "component_id") == [(0, 0), (1, 1), (2, 0)]
