@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from shelfwright.operators.joins import split_by_keys
+from shelfwright.plans import restatements
+from shelfwright.plans.tables import REPLENISHMENT_REPORT
+from tests.made_up import DEPOT, level, listing, noon, october
 from tests.support import bag, initial_plan
 
+LOAD = listing(datetime(2020, 10, 8, 10))
+
 
 @pytest.mark.parametrize("words", [1, 16, 4096])
 def test_splitting_by_keys_is_exact_and_leaves_unnamed_rows_where_they_are(untuned, words):
@@ -17,3 +24,11 @@ def test_splitting_by_keys_is_exact_and_leaves_unnamed_rows_where_they_are(untun
     assert bag(named) == bag(rows.join(keys, ["a", "b"], "left_semi"), *rows.columns)
     assert bag(others) == bag(rows.join(keys, ["a", "b"], "left_anti"), *rows.columns)
     assert "Exchange" not in initial_plan(others).split("Range")[0]
+
+
+def test_an_increment_does_not_cache_the_whole_report(stages_of, target, written_plans):
+    stages = stages_of(inventory_levels=[level(noon(8), 5, DEPOT)], catalog_loads=[LOAD])
+    target.publish(REPLENISHMENT_REPORT, stages.suppliable_shelves.limit(0))
+    table = restatements.update_replenishment_report(target, stages)
+    assert bag(table, "date", "inventory_quantity") == [(october(8), 5)]
+    assert not any("InMemory" in plan for plan in written_plans.values())
