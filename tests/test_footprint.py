@@ -6,15 +6,23 @@ from datetime import datetime
 
 import pytest
 
+from shelfwright import Stages
 from shelfwright.operators.joins import split_by_keys
 from shelfwright.plans import restatements
 from shelfwright.plans.tables import REPLENISHMENT_REPORT
-from tests.made_up import DEPOT, level, listing, noon, october
+from shelfwright.session import TASK_BYTES, sized_session
+from tests.made_up import DEPOT, LOOKUP_TABLES, level, listing, noon, october, write_sources
 from tests.support import bag, initial_plan
 
 LOAD = listing(datetime(2020, 10, 8, 10))
 
 
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    tables = {"inventory_levels": [level(noon(8), 5, DEPOT)], "catalog_loads": [LOAD], **LOOKUP_TABLES}
+    return write_sources(tmp_path_factory.mktemp("footprint"), **tables)
+
+
 @pytest.mark.parametrize("words", [1, 16, 4096])
 def test_splitting_by_keys_is_exact_and_leaves_unnamed_rows_where_they_are(untuned, words):
     untuned.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -32,3 +40,20 @@ def test_an_increment_does_not_cache_the_whole_report(stages_of, target, written
     table = restatements.update_replenishment_report(target, stages)
     assert bag(table, "date", "inventory_quantity") == [(october(8), 5)]
     assert not any("InMemory" in plan for plan in written_plans.values())
+
+
+def test_daily_rows_stay_in_place_in_any_session(untuned, folder):
+    stages = Stages.read(untuned, folder)
+    rows = stages.with_stages(snapshots=stages.snapshots.hint("merge")).score_card
+    assert "Exchange" not in initial_plan(rows).split("Generate")[0]
+
+
+def test_larger_sources_get_more_tasks_and_the_owners_settings_hold(untuned):
+    untuned.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1MB")
+    before = untuned.conf.getAll
+    for tasks in (100, 600):
+        conf = sized_session(untuned, tasks * TASK_BYTES).conf
+        assert conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == str(tasks)
+        assert conf.get("spark.sql.files.maxPartitionBytes") == str(TASK_BYTES)
+        assert conf.getAll.items() >= before.items()
+    assert untuned.conf.getAll == before
