@@ -6,13 +6,14 @@ from datetime import datetime
 
 import pytest
 
-from shelfwright import Stages
+from shelfwright import Sources, Stages
 from shelfwright.operators.joins import split_by_keys
 from shelfwright.plans import restatements
-from shelfwright.plans.tables import REPLENISHMENT_REPORT
+from shelfwright.plans.tables import DAILY_LOCATION_INVENTORY, REPLENISHMENT_REPORT
 from shelfwright.session import TASK_BYTES, sized_session
+from shelfwright.sources.shop import read_table
 from tests.made_up import DEPOT, LOOKUP_TABLES, level, listing, noon, october, write_sources
-from tests.support import bag, initial_plan
+from tests.support import assert_same_rows, bag, expected, initial_plan
 
 LOAD = listing(datetime(2020, 10, 8, 10))
 
@@ -57,3 +58,11 @@ def test_larger_sources_get_more_tasks_and_the_owners_settings_hold(untuned):
         assert conf.get("spark.sql.files.maxPartitionBytes") == str(TASK_BYTES)
         assert conf.getAll.items() >= before.items()
     assert untuned.conf.getAll == before
+
+
+def test_a_report_on_large_sources_is_written_where_it_is_made(untuned, odd_folder, target, written_plans):
+    session = sized_session(untuned, 5 * TASK_BYTES)
+    stages = Stages(Sources(lambda table: read_table(session, odd_folder, table)))
+    table = target.publish(DAILY_LOCATION_INVENTORY, stages.shelves)
+    assert_same_rows(table, expected(odd_folder).table("daily_location_inventory"))
+    assert ["REBALANCE" in plan for plan in written_plans.values()] == [False]
