@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -66,3 +67,9 @@ def test_a_report_on_large_sources_is_written_where_it_is_made(untuned, odd_fold
     table = target.publish(DAILY_LOCATION_INVENTORY, stages.shelves)
     assert_same_rows(table, expected(odd_folder).table("daily_location_inventory"))
     assert ["REBALANCE" in plan for plan in written_plans.values()] == [False]
+
+
+def test_the_catalog_is_shuffled_once_by_variant(untuned, folder):
+    plan = initial_plan(Stages.read(untuned, folder).filled_catalog)
+    shuffles = re.findall(r"\) Exchange\nInput .*product_name.*\nArguments: (.*)", plan)
+    assert len(shuffles) == 1 and re.match(r"hashpartitioning\(variant_id#\d+L, \d+\)", shuffles[0])
