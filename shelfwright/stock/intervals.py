@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import stamps
 from shelfwright.functions.times import SECONDS_PER_DAY, moment, plus_hours, time_slice
-from shelfwright.operators.greatest import greatest_per_key
+from shelfwright.operators.greatest import top_per_key
 from shelfwright.operators.series import Series
 from shelfwright.sources.rules import Rules
 from shelfwright.stock.calendar import Calendar
@@ -60,9 +60,16 @@ def closing_spans(records: DataFrame, as_of: datetime) -> DataFrame:
     A variant has at most one such record per location and day, however busy it is. That makes it safe
     to partition by variant alone, which every later join, sum and window per variant can then reuse:
     the daily rows, which are several times as many, are not shuffled again.
+
+    A variant's records travel side by side, where they compress to a fraction. Those of unknown items,
+    which have no variant, are spread by location and day until they have been reduced.
     """
     dated = records.withColumn("start_date", F.col(LOCAL_TIME).cast("date"))
-    closings = greatest_per_key(dated, [*SERIES, "start_date"], _record_order(records)).select(
+    spread = F.when(F.isnull("variant_id"), F.hash("inventory_location", "start_date"))
+    placed = dated.withColumn("spread", spread).sortWithinPartitions("variant_id", "location_id", LOCAL_TIME)
+    day = ["variant_id", "inventory_location", "start_date", "spread"]
+    last_first = [F.desc(name) for name in _record_order(records)]
+    closings = top_per_key(placed.repartition("variant_id", "spread"), day, last_first, 1, "place").select(
         "inventory_location", *_article(records), *_ORIGIN, "start_date", _local_now(as_of).alias("now")
     )
     by_day = Window.partitionBy("variant_id", "inventory_location").orderBy("start_date")

@@ -73,3 +73,9 @@ def test_the_catalog_is_shuffled_once_by_variant(untuned, folder):
     plan = initial_plan(Stages.read(untuned, folder).filled_catalog)
     shuffles = re.findall(r"\) Exchange\nInput .*product_name.*\nArguments: (.*)", plan)
     assert len(shuffles) == 1 and re.match(r"hashpartitioning\(variant_id#\d+L, \d+\)", shuffles[0])
+
+
+def test_the_records_of_a_variant_are_shuffled_together(untuned, folder):
+    plan = initial_plan(Stages.read(untuned, folder).stock_spans)
+    shuffles = re.findall(r"\) Exchange\nInput .*start_date.*\nArguments: (.*)", plan)
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["variant_id", "spread"], ["variant_id"]]
