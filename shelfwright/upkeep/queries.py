@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sinks.target import Target
-from shelfwright.sources.shop import MONTHLY_BORDERS, check_schemas
+from shelfwright.sources.shop import MONTHLY_BORDERS, check_schemas, session_for
 from shelfwright.upkeep import sales, stock
 from shelfwright.upkeep.job import Upkeep
 
@@ -43,4 +43,4 @@ def _catch_up(
     job: Upkeep, spark: SparkSession, folder: str, target: str | None, settings: Settings
 ) -> DataFrame:
     check_schemas(spark, folder, job.feeds)
-    return job.catch_up(Target(spark, target), folder, settings, MONTHLY_BORDERS)
+    return job.catch_up(Target(session_for(spark, folder), target), folder, settings, MONTHLY_BORDERS)

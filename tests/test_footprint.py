@@ -13,6 +13,7 @@ from shelfwright.plans import restatements
 from shelfwright.plans.tables import DAILY_LOCATION_INVENTORY, REPLENISHMENT_REPORT
 from shelfwright.session import TASK_BYTES, sized_session
 from shelfwright.sources.shop import read_table
+from shelfwright.upkeep.queries import inventory_intervals_merge
 from tests.made_up import DEPOT, LOOKUP_TABLES, level, listing, noon, october, write_sources
 from tests.support import assert_same_rows, bag, expected, initial_plan
 
@@ -79,3 +80,9 @@ def test_the_records_of_a_variant_are_shuffled_together(untuned, folder):
     plan = initial_plan(Stages.read(untuned, folder).stock_spans)
     shuffles = re.findall(r"\) Exchange\nInput .*start_date.*\nArguments: (.*)", plan)
     assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["variant_id", "spread"], ["variant_id"]]
+
+
+def test_maintained_tables_are_merged_in_tasks_of_bounded_size(untuned, folder):
+    table = inventory_intervals_merge(untuned, folder)
+    assert table.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == str(TASK_BYTES)
+    assert bag(table, "start_date", "inventory_quantity") == [(october(8), 5)]
