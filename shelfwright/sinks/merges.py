@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from shelfwright.operators.differences import count_copies
 from shelfwright.operators.joins import matching, not_matching
 from shelfwright.sinks.target import Table, Target
 from shelfwright.workspace import side_by_side
@@ -43,10 +44,14 @@ def append_unseen(target: Target, additions: Mapping[Table, DataFrame]) -> list[
     """Add to each table the distinct rows that it lacks, and return those. Nothing stored is rewritten."""
 
     def append(table: Table) -> DataFrame:
-        unseen = additions[table].distinct()
+        rows = additions[table]
         if target.has(table):
-            touched = target.partitions_of(table, additions[table])
-            unseen = not_matching(unseen, target.read(table, touched))
+            target.require_same_columns(table, rows)
+            known = target.read(table, target.partitions_of(table, rows))
+            # One shuffle drops both the copies within the batch and the rows that are known already.
+            unseen = count_copies(known, rows).where("in_old = 0").select(rows.columns)
+        else:
+            unseen = rows.distinct()
         return target.write(table, unseen, replacing=())
 
     return side_by_side(target.spark, append, additions)

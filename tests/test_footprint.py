@@ -12,6 +12,8 @@ from shelfwright.operators.joins import split_by_keys
 from shelfwright.plans import restatements
 from shelfwright.plans.tables import DAILY_LOCATION_INVENTORY, REPLENISHMENT_REPORT
 from shelfwright.session import TASK_BYTES, sized_session
+from shelfwright.sinks.merges import append_unseen
+from shelfwright.sinks.target import Table
 from shelfwright.sources.shop import read_table
 from shelfwright.upkeep.queries import inventory_intervals_merge
 from tests.made_up import DEPOT, LOOKUP_TABLES, level, listing, noon, october, write_sources
@@ -86,3 +88,13 @@ def test_maintained_tables_are_merged_in_tasks_of_bounded_size(untuned, folder):
     table = inventory_intervals_merge(untuned, folder)
     assert table.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == str(TASK_BYTES)
     assert bag(table, "start_date", "inventory_quantity") == [(october(8), 5)]
+
+
+def test_unseen_rows_are_found_in_one_shuffle(spark, target, written_plans):
+    ledger = Table("ledger")
+    target.publish(ledger, spark.range(4).selectExpr("nullif(id, 0) AS id"))
+    with target.publishing():
+        (added,) = append_unseen(target, {ledger: spark.range(12).selectExpr("nullif(id % 6, 0) AS id")})
+    assert bag(added) == [(4,), (5,)]
+    *_, plan = written_plans.values()
+    assert plan.count("Exchange") == 1
