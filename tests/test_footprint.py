@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from shelfwright import Sources, Stages
+from shelfwright.models.queries import stockout_substitutes
 from shelfwright.operators.joins import split_by_keys
 from shelfwright.plans import restatements
 from shelfwright.plans.tables import DAILY_LOCATION_INVENTORY, REPLENISHMENT_REPORT
@@ -98,3 +99,10 @@ def test_unseen_rows_are_found_in_one_shuffle(spark, target, written_plans):
     assert bag(added) == [(4,), (5,)]
     *_, plan = written_plans.values()
     assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("report", [stockout_substitutes])
+def test_large_intermediate_tables_are_kept_compressed(untuned, folder, monkeypatch, written_plans, report):
+    monkeypatch.setattr(type(untuned.range(0)), "checkpoint", lambda _: pytest.fail("kept as raw rows"))
+    report(untuned, folder)
+    assert written_plans
