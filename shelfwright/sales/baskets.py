@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.greatest import top_per_key
 from shelfwright.operators.joins import with_group_values
-from shelfwright.workspace import checkpointed, stored
+from shelfwright.workspace import stored
 
 # A set is its greatest variant and a prefix of the others. A table of holdings says which orders contain it.
 _SET = ["prefix", "variant_id"]
@@ -34,7 +34,7 @@ def frequent_sets(facts: DataFrame, min_orders: int = 10) -> DataFrame:
 
 def _frequent(holdings: DataFrame, min_orders: int) -> DataFrame:
     """The holdings of the sets that enough orders contain, with their ``variant_ids`` and ``order_count``."""
-    named = checkpointed(holdings.selectExpr(*_HOLDING, "prefix || variant_id AS variant_ids"))
+    named = stored(holdings.selectExpr(*_HOLDING, "prefix || variant_id AS variant_ids"))
     counted = with_group_values(named, ["variant_ids"], F.count("*").alias("order_count"))
     return stored(counted.where(F.col("order_count") >= min_orders))
 
@@ -46,12 +46,12 @@ def _extended(holdings: DataFrame, min_orders: int) -> DataFrame:
     So only the others propose partners, and the largest are merely asked whether they hold those too.
     """
     counted = with_group_values(holdings.select(_HOLDING), ["prefix", "order_id"], F.count("*").alias("size"))
-    sized = checkpointed(counted.where("size > 1"))
+    sized = stored(counted.where("size > 1"))
     largest = top_per_key(sized, _SET, [F.desc("size"), "order_id"], min_orders - 1, "place").select(_HOLDING)
     partners = sized.selectExpr("prefix", "order_id", "variant_id AS partner")
 
     ordinary = sized.select(_HOLDING).join(largest, _HOLDING, "left_anti")
-    found = checkpointed(ordinary.join(partners, ["prefix", "order_id"]).where("partner > variant_id"))
+    found = stored(ordinary.join(partners, ["prefix", "order_id"]).where("partner > variant_id"))
     asked = found.select(*_SET, "partner").distinct().join(largest, _SET)
     confirmed = asked.join(partners, partners.columns, "left_semi")
     return found.unionByName(confirmed).selectExpr(
