@@ -21,7 +21,7 @@ from shelfwright.sources.rules import Rules
 from shelfwright.sources.shop import Sources
 from shelfwright.stock import feed, intervals, records
 from shelfwright.stock.calendar import Calendar, report_date
-from shelfwright.workspace import cached, checkpointed, side_by_side
+from shelfwright.workspace import cached, side_by_side, stored
 
 
 class Stages:
@@ -70,7 +70,7 @@ class Stages:
 
     def keep_stock(self) -> Stages:
         """Compute the stock spans now and keep them, for a job that reads daily stock more than once."""
-        return self.with_stages(stock_spans=checkpointed(self.stock_spans).repartition("variant_id"))
+        return self.with_stages(stock_spans=stored(self.stock_spans).repartition("variant_id"))
 
     @contextmanager
     def shared(self) -> Iterator[Stages]:

@@ -12,6 +12,7 @@ from shelfwright.models.queries import stockout_substitutes
 from shelfwright.operators.joins import split_by_keys
 from shelfwright.plans import restatements
 from shelfwright.plans.tables import DAILY_LOCATION_INVENTORY, REPLENISHMENT_REPORT
+from shelfwright.refill.queries import listed_not_stocked
 from shelfwright.sales.queries import frequent_baskets
 from shelfwright.session import TASK_BYTES, sized_session
 from shelfwright.sinks.merges import append_unseen
@@ -102,7 +103,7 @@ def test_unseen_rows_are_found_in_one_shuffle(spark, target, written_plans):
     assert plan.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("report", [stockout_substitutes, frequent_baskets])
+@pytest.mark.parametrize("report", [stockout_substitutes, frequent_baskets, listed_not_stocked])
 def test_large_intermediate_tables_are_kept_compressed(untuned, folder, monkeypatch, written_plans, report):
     monkeypatch.setattr(type(untuned.range(0)), "checkpoint", lambda _: pytest.fail("kept as raw rows"))
     report(untuned, folder)
