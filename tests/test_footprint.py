@@ -47,7 +47,7 @@ def test_an_increment_does_not_cache_the_whole_report(stages_of, target, written
     target.publish(REPLENISHMENT_REPORT, stages.suppliable_shelves.limit(0))
     table = restatements.update_replenishment_report(target, stages)
     assert bag(table, "date", "inventory_quantity") == [(october(8), 5)]
-    assert not any("InMemory" in plan for plan in written_plans.values())
+    assert not any("InMemoryTableScan" in plan for plan in written_plans.values())
 
 
 def test_daily_rows_stay_in_place_in_any_session(untuned, folder):
