@@ -10,6 +10,7 @@ from shelfwright.operators.joins import null_safe_join
 from shelfwright.sources.rules import Rules
 
 DESCRIPTION = ["product_type", "product_title"]
+ITEM = "inventory_item_id"
 RECORD_KEY = ["inventory_location", "variant_id", "inventory_update_utc_timestamp"]
 
 
@@ -82,11 +83,21 @@ def spelled_out(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
     return joined.select(*rows.columns[:at], *DESCRIPTION, *rows.columns[at + 1 :])
 
 
+def wrong_by_item(wrong_history: DataFrame, variants: DataFrame) -> DataFrame:
+    """Each entry of the delete list once per stock item of its variant, partitioned by item.
+
+    Records that were just joined to their items can be matched with these entries where they lie.
+    """
+    entries = wrong_history.join(variants.select("variant_id", ITEM), "variant_id")
+    return entries.repartition(ITEM)
+
+
 def without_wrong(records: DataFrame, wrong_history: DataFrame) -> DataFrame:
     """The records that are not on the delete list. A null in the key matches nothing."""
-    return records.join(wrong_history.distinct(), RECORD_KEY, "left_anti").select(records.columns)
+    key = [ITEM, *RECORD_KEY] if ITEM in wrong_history.columns else RECORD_KEY
+    return records.join(wrong_history.distinct(), key, "left_anti").select(records.columns)
 
 
 def correct(records: DataFrame, wrong_history: DataFrame, backfill: DataFrame) -> DataFrame:
     """Delete first and add the hand-written records after, since they often have a deleted record's key."""
-    return without_wrong(records, wrong_history).unionByName(backfill)
+    return without_wrong(records, wrong_history).drop(ITEM).unionByName(backfill)
