@@ -8,16 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
+def greatest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column, id_first: bool = False
+) -> DataFrame:
     """One row per key: the greatest by the ``order`` columns, nulls lowest and text by code point.
 
     The result has the keys, the order columns and the further aggregates in ``also``. Every task
     reduces its own rows before the shuffle, so a hot key costs no more than any other.
+
+    ``id_first`` says that the first key is a number with many values. The rows then need no hash to sort
+    by, whose random bytes no shuffle can compress.
     """
     # This aggregate sorts, and a sort is fastest when its first column decides nearly every comparison.
-    groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
-    winners = groups.agg(F.max(F.struct(*order)).alias("_winner"), *also)
-    further = winners.columns[len(keys) + 2 :] if also else []
+    grouping = keys if id_first else [F.xxhash64(*keys).alias("_hash"), *keys]
+    winners = rows.groupBy(*grouping).agg(F.max(F.struct(*order)).alias("_winner"), *also)
+    further = winners.columns[len(grouping) + 1 :] if also else []
     return winners.select(*keys, "_winner.*", *further)
 
 

@@ -44,7 +44,7 @@ def dated_updates(levels: DataFrame) -> DataFrame:
 def last_of_each_day(updates: DataFrame) -> DataFrame:
     """The last of the ``dated_updates`` per item, location and UTC day. Ties go to the higher level."""
     order = ["updated_at", "inventory_quantity", "current_inventory_indicator", "schema_src"]
-    return greatest_per_key(updates, [*SHELF, "utc_date"], order)
+    return greatest_per_key(updates, [*SHELF, "utc_date"], order, id_first=True)
 
 
 def last_of_each_shelf(updates: DataFrame) -> DataFrame:

@@ -29,3 +29,8 @@ def test_a_long_delete_list_is_applied_without_shuffling_the_records(stages, odd
     keys = shuffles(stages.abridged_records, "inventory_quantity")
     assert not any("inventory_update_utc_timestamp" in each for each in keys)
     assert_same_rows(stages.shop_stock, expected(odd_folder).table("daily_market_inventory"))
+
+
+def test_stock_updates_are_shuffled_without_a_hash(stages, odd_folder):
+    assert shuffles(stages.daily_levels, "utc_date") == [["inventory_item_id", "location_id", "utc_date"]]
+    assert_same_rows(stages.suppliable_shelves, expected(odd_folder).table("replenishment_report"))
