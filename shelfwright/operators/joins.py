@@ -70,13 +70,16 @@ def split_by_keys(
     return named, screened.where(~held).select(rows.columns).union(spared)
 
 
-def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def left_join_children(
+    parents: DataFrame, children: DataFrame, key: str, child_keys: DataFrame | None = None
+) -> DataFrame:
     """A left join in which one parent may own most of the children.
 
     Spark can split a hot key on the right of an inner join but not of a left join, so this is the
-    inner join plus the childless parents.
+    inner join plus the childless parents. ``child_keys`` may give a cheaper source of the children's keys.
     """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    taken = (children if child_keys is None else child_keys).select(key).distinct()
+    childless = parents.join(taken, key, "left_anti")
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 

@@ -89,6 +89,11 @@ class Stages:
         listings = catalog.daily_snapshots(load, self.chosen_loads)
         return catalog.fill_days(listings, self.chosen_loads, self.calendar).where(F.col("date") == day)
 
+    def _with_lines(self, orders: DataFrame) -> DataFrame:
+        """Orders with their lines and refunds. One shuffle by line drops copies and finds the refunds."""
+        lines = net.counted_lines(self.sources["order_lines"].repartition("id"))
+        return net.net_lines(orders, lines, self.counted_refunds, line_orders=self.counted_lines)
+
     @cached_property
     def rules(self) -> Rules:
         """The name lists for locations, markets and till accounts."""
@@ -235,7 +240,7 @@ class Stages:
         """Net sales per day, selling location and variant."""
         located = self.rules.with_sales_location(self.sources["shop_orders"])
         orders = net.counted_orders(located, self.settings.sales_from, "sales_location_id")
-        return net.sales_per_location(net.net_lines(orders, self.counted_lines, self.counted_refunds))
+        return net.sales_per_location(self._with_lines(orders))
 
     @cached_property
     def located_orders(self) -> DataFrame:

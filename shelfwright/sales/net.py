@@ -50,9 +50,15 @@ def counted_refunds(refund_lines: DataFrame) -> DataFrame:
     return refund_lines.selectExpr("line_item_id AS line_id", "quantity AS refund_quantity").distinct()
 
 
-def net_lines(orders: DataFrame, lines: DataFrame, refunds: DataFrame) -> DataFrame:
-    """One row per counted order, line and refund. Orders without lines stay, with nothing sold."""
-    return left_join_children(orders, lines.join(refunds, "line_id", "left"), "order_id").selectExpr(
+def net_lines(
+    orders: DataFrame, lines: DataFrame, refunds: DataFrame, line_orders: DataFrame | None = None
+) -> DataFrame:
+    """One row per counted order, line and refund. Orders without lines stay, with nothing sold.
+
+    If ``lines`` were repartitioned, ``line_orders`` can give their ``order_id`` without that shuffle.
+    """
+    refunded = lines.join(refunds, "line_id", "left")
+    return left_join_children(orders, refunded, "order_id", line_orders).selectExpr(
         *orders.columns,
         "line_id",
         "variant_id",

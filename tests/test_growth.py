@@ -34,3 +34,8 @@ def test_a_long_delete_list_is_applied_without_shuffling_the_records(stages, odd
 def test_stock_updates_are_shuffled_without_a_hash(stages, odd_folder):
     assert shuffles(stages.daily_levels, "utc_date") == [["inventory_item_id", "location_id", "utc_date"]]
     assert_same_rows(stages.suppliable_shelves, expected(odd_folder).table("replenishment_report"))
+
+
+def test_location_sales_shuffle_the_lines_once_by_line_and_once_by_order(stages, odd_folder):
+    assert shuffles(stages.location_sales, "quantity") == [["id"], ["order_id"]]
+    assert_same_rows(stages.location_sales, expected(odd_folder).table("daily_location_sku_sales"))
