@@ -16,6 +16,7 @@ from shelfwright.refill import allocation
 from shelfwright.refill import shelves as refill
 from shelfwright.sales import locations, net, settled
 from shelfwright.scorecard import card, supply
+from shelfwright.session import partitioned_to_expand
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.rules import Rules
 from shelfwright.sources.shop import Sources
@@ -70,7 +71,7 @@ class Stages:
 
     def keep_stock(self) -> Stages:
         """Compute the stock spans now and keep them, for a job that reads daily stock more than once."""
-        return self.with_stages(stock_spans=stored(self.stock_spans).repartition("variant_id"))
+        return self.with_stages(stock_spans=partitioned_to_expand(stored(self.stock_spans), "variant_id"))
 
     @contextmanager
     def shared(self) -> Iterator[Stages]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These only take effect when a session starts.
 STARTUP = {
@@ -77,6 +77,18 @@ def sized_session(spark: SparkSession, source_bytes: int) -> SparkSession:
     return tune(session)
 
 
+def partitioned_to_expand(rows: DataFrame, key: str) -> DataFrame:
+    """Rows partitioned by ``key``, for a next step that makes them far more or far wider.
+
+    Spark merges partitions by their shuffled size, which says little about that step. On large sources
+    they are left unmerged, so that a task's share stays the same however the sources grow.
+    """
+    conf = rows.sparkSession.conf
+    if int(conf.get(_SOURCE_BYTES, "0")) <= _SMALL_SOURCE_BYTES:
+        return rows.repartition(key)
+    return rows.repartition(int(conf.get(_FIRST_PARTITIONS)), key)
+
+
 def write_tasks(spark: SparkSession) -> int:
     """How many tasks should write a report on all sources of a ``sized_session`` without a shuffle.
 

@@ -15,6 +15,7 @@ from shelfwright.functions import stamps
 from shelfwright.functions.times import SECONDS_PER_DAY, moment, plus_hours, time_slice
 from shelfwright.operators.greatest import top_per_key
 from shelfwright.operators.series import Series
+from shelfwright.session import partitioned_to_expand
 from shelfwright.sources.rules import Rules
 from shelfwright.stock.calendar import Calendar
 from shelfwright.stock.records import DESCRIPTION
@@ -74,7 +75,7 @@ def closing_spans(records: DataFrame, as_of: datetime) -> DataFrame:
     )
     by_day = Window.partitionBy("variant_id", "inventory_location").orderBy("start_date")
     end_date = _last_day(F.lead("start_date").over(by_day), F.col("now"))
-    return closings.repartition("variant_id").withColumn("end_date", end_date).drop("now")
+    return partitioned_to_expand(closings, "variant_id").withColumn("end_date", end_date).drop("now")
 
 
 def daily_stock(spans: DataFrame, calendar: Calendar, rules: Rules) -> DataFrame:

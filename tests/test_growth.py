@@ -7,7 +7,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from shelfwright import Stages
+from shelfwright import Sources, Stages
+from shelfwright.session import TASK_BYTES, sized_session
+from shelfwright.sources.shop import read_table
 from tests.support import assert_same_rows, expected, initial_plan
 
 
@@ -39,3 +41,10 @@ def test_stock_updates_are_shuffled_without_a_hash(stages, odd_folder):
 def test_location_sales_shuffle_the_lines_once_by_line_and_once_by_order(stages, odd_folder):
     assert shuffles(stages.location_sales, "quantity") == [["id"], ["order_id"]]
     assert_same_rows(stages.location_sales, expected(odd_folder).table("daily_location_sku_sales"))
+
+
+@pytest.mark.parametrize("tasks", [10, 20])
+def test_days_are_made_in_as_many_tasks_as_the_sources_call_for(untuned, odd_folder, tasks):
+    session = sized_session(untuned, tasks * TASK_BYTES)
+    rows = Stages(Sources(lambda table: read_table(session, odd_folder, table))).shop_stock
+    assert rows.rdd.getNumPartitions() == tasks
