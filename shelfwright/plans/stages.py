@@ -229,7 +229,7 @@ class Stages:
     @cached_property
     def net_lines(self) -> DataFrame:
         """Counted orders with their lines and refunds."""
-        return net.net_lines(self.counted_orders, self.counted_lines, self.counted_refunds)
+        return self._with_lines(self.counted_orders)
 
     @cached_property
     def shop_sales(self) -> DataFrame:

@@ -48,3 +48,8 @@ def test_days_are_made_in_as_many_tasks_as_the_sources_call_for(untuned, odd_fol
     session = sized_session(untuned, tasks * TASK_BYTES)
     rows = Stages(Sources(lambda table: read_table(session, odd_folder, table))).shop_stock
     assert rows.rdd.getNumPartitions() == tasks
+
+
+def test_shop_sales_shuffle_the_lines_once_by_line_and_once_by_order(stages, odd_folder):
+    assert shuffles(stages.shop_sales, "quantity") == [["id"], ["order_id"]]
+    assert_same_rows(stages.shop_sales, expected(odd_folder).table("daily_sku_sales"))
