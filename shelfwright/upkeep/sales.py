@@ -84,13 +84,19 @@ def _merge_sales(target: Target, batch: Stages) -> None:
         return
     refunded = _filed_under(target, _SALES_LINE_LINKS, new_refunds.select("line_id"))
     concerned = _distinct_union(*(rows.select("order_id") for rows in (new_orders, new_lines, refunded)))
-    with set_aside(concerned) as touched:
 
-        def counted(tables: Target) -> DataFrame:
-            orders, lines = (lookup(tables, ledger, touched) for ledger in (_SALES_ORDERS, _SALES_LINES))
-            return net_lines(orders, lines, _filed_under(tables, _SALES_REFUNDS, lines.select("line_id")))
-
-        signed = _signed(counted(target), 1).union(_signed(counted(before), -1))
+    def counted(tables: Target, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        refunds = tables.read(_SALES_REFUNDS, tables.partitions_of(_SALES_REFUNDS, lines))
+        return net_lines(orders, lines, refunds)
+
+    # The batch's own rows are at hand, so only the earlier ones are looked up, and only once.
+    with (
+        set_aside(concerned) as touched,
+        set_aside(lookup(before, _SALES_ORDERS, touched)) as old_orders,
+        set_aside(lookup(before, _SALES_LINES, touched)) as old_lines,
+    ):
+        now = counted(target, old_orders.unionByName(new_orders), old_lines.unionByName(new_lines))
+        signed = _signed(now, 1).union(_signed(counted(before, old_orders, old_lines), -1))
         with set_aside(_sum_by(signed, SKU_DAY)) as changes:
             merge(target, _SALES, changes, _total_sales)
 

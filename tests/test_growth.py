@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shelfwright import Sources, Stages
 from shelfwright.session import TASK_BYTES, sized_session
 from shelfwright.sources.shop import read_table
+from shelfwright.upkeep import sales as upkeep
 from tests.support import assert_same_rows, expected, initial_plan
 
 
@@ -53,3 +54,20 @@ def test_days_are_made_in_as_many_tasks_as_the_sources_call_for(untuned, odd_fol
 def test_shop_sales_shuffle_the_lines_once_by_line_and_once_by_order(stages, odd_folder):
     assert shuffles(stages.shop_sales, "quantity") == [["id"], ["order_id"]]
     assert_same_rows(stages.shop_sales, expected(odd_folder).table("daily_sku_sales"))
+
+
+def test_a_sales_batch_searches_each_ledger_once(spark, odd_folder, target, monkeypatch):
+    searched = []
+
+    def recording(tables, ledger, keys, lookup=upkeep.lookup):
+        searched.append(ledger.name)
+        return lookup(tables, ledger, keys)
+
+    monkeypatch.setattr(upkeep, "lookup", recording)
+    run, job = Stages.read(spark, odd_folder), upkeep.SHOP_SALES
+    for half in (0, 1):
+        in_half = f"pmod(hash(id, synced_at), 2) = {half}"
+        batch = {feed: run.sources[feed].where(in_half) for feed in job.feeds}
+        job.apply(target, run.with_sources(**batch))
+    assert searched and len(searched) == len(set(searched))
+    assert_same_rows(job.read(target), expected(odd_folder).table("daily_sku_sales"))
