@@ -161,7 +161,7 @@ class Stages:
         """``corrected_records`` with a number for type and title, which makes them far cheaper to shuffle."""
         items = records.abridged(self.items, self.descriptions)
         backfill = records.abridged(self.sources["inventory_backfill"], self.descriptions)
-        levels = self.daily_levels.repartition(records.ITEM)
+        levels = partitioned_to_expand(self.daily_levels, records.ITEM)
         enriched = records.enrich(levels, items, self.location_names, records.ITEM)
         wrong = records.wrong_by_item(self.sources["wrong_history"], self.variants)
         return records.correct(enriched, wrong, backfill)

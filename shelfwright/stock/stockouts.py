@@ -17,8 +17,11 @@ def spells(daily_stock: DataFrame) -> DataFrame:
     """Every unbroken run of days on which a location closed without stock of a variant."""
     known = daily_stock.dropna(subset=SERIES)
     keys = ["variant_id", "inventory_location"]
+    # Of the other days only the last matters, so they shrink to one row per shelf before anything is sorted.
+    out_date = F.expr("if(inventory_quantity <= 0, date, NULL) AS out_date")
+    days = known.groupBy(*keys, out_date).agg(F.max("date").alias("date"))
     last_known = F.max("date").over(Window.partitionBy(*keys))
-    out_days = known.withColumn("last_known", last_known).where("inventory_quantity <= 0")
+    out_days = days.withColumn("last_known", last_known).where("out_date IS NOT NULL")
     return (
         with_run_number(out_days, keys, "date", "spell")
         .groupBy(*SERIES, "spell")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shelfwright import Sources, Stages
 from shelfwright.session import TASK_BYTES, sized_session
 from shelfwright.sources.shop import read_table
+from shelfwright.stock.stockouts import spells
 from shelfwright.upkeep import sales as upkeep
 from tests.support import assert_same_rows, expected, initial_plan
 
@@ -71,3 +72,16 @@ def test_a_sales_batch_searches_each_ledger_once(spark, odd_folder, target, monk
         job.apply(target, run.with_sources(**batch))
     assert searched and len(searched) == len(set(searched))
     assert_same_rows(job.read(target), expected(odd_folder).table("daily_sku_sales"))
+
+
+def test_days_with_stock_are_not_sorted_to_find_spells(stages, odd_folder):
+    rows = spells(stages.daily_stock)
+    above_days = initial_plan(rows).split("Generate")[0]
+    assert re.findall(r"Sort\b|HashAggregate", above_days)[-1] == "HashAggregate"
+    assert_same_rows(rows, expected(odd_folder).table("stockout_spells"))
+
+
+def test_records_are_made_in_as_many_tasks_as_the_sources_call_for(untuned, odd_folder):
+    session = sized_session(untuned, 20 * TASK_BYTES)
+    rows = Stages(Sources(lambda table: read_table(session, odd_folder, table))).abridged_records
+    assert rows.rdd.getNumPartitions() >= 20
