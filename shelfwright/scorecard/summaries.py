@@ -62,7 +62,8 @@ def unexplained_losses(market_days: DataFrame) -> DataFrame:
 def dashboard_cube(card: DataFrame) -> DataFrame:
     """Score card totals for every combination of market, weekday and assortment tier.
 
-    Rows are summed per variant first, so that the cube repeats those sums and not the daily rows.
+    Rows are summed per variant first, so that the cube repeats those sums and not the daily rows. A variant
+    is then counted for each total where it already lies, and only the totals are shuffled.
     """
     filters = ["msa", "day_of_week", "target_selection"]
     variants = card.groupBy("variant_id", *filters).agg(
@@ -70,10 +71,12 @@ def dashboard_cube(card: DataFrame) -> DataFrame:
         F.expr("count_if(inventory_quantity <= 0) AS out_of_stock_rows"),
         F.sum("sku_sales_quantity").alias("units_sold"),
     )
-    sums = ["row_count", "out_of_stock_rows", "units_sold"]
-    totals = variants.cube(*filters).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *(F.sum(name).alias(name) for name in sums),
-        F.count_distinct("variant_id").alias("variant_count"),
-    )
-    return totals.select("rolled_up", *filters, *sums, "variant_count")
+    sums = [F.sum(name).alias(name) for name in ("row_count", "out_of_stock_rows", "units_sold")]
+    # Unlike ``cube``, an explode keeps the partitioning by variant.
+    subsets = variants.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(filters))))))
+    shown = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(filters))
+    }
+    shares = subsets.withColumns(shown).groupBy("variant_id", "rolled_up", *filters).agg(*sums)
+    return shares.groupBy("rolled_up", *filters).agg(*sums, F.count("variant_id").alias("variant_count"))

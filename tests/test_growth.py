@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfwright import Sources, Stages
+from shelfwright.scorecard.summaries import dashboard_cube
 from shelfwright.session import TASK_BYTES, sized_session
 from shelfwright.sources.shop import read_table
 from shelfwright.stock.stockouts import spells
@@ -85,3 +86,9 @@ def test_records_are_made_in_as_many_tasks_as_the_sources_call_for(untuned, odd_
     session = sized_session(untuned, 20 * TASK_BYTES)
     rows = Stages(Sources(lambda table: read_table(session, odd_folder, table))).abridged_records
     assert rows.rdd.getNumPartitions() >= 20
+
+
+def test_the_cube_shuffles_totals_and_no_variants(stages, odd_folder):
+    cube = dashboard_cube(stages.categorised_days)
+    assert len(shuffles(cube, "variant_id")) == len(shuffles(stages.categorised_days, "variant_id"))
+    assert_same_rows(cube, expected(odd_folder).table("score_card_cube"))
