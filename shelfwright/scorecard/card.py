@@ -70,7 +70,10 @@ def with_trailing_sales(card: DataFrame, trailing_from: date) -> DataFrame:
 def with_blanks_shop(market_days: DataFrame, unlocated_grid: DataFrame) -> DataFrame:
     """Add a shop without stock that holds the unlocated sales. The real shops keep their figures."""
     blanks = unlocated_grid.withColumns({"schema_src": F.lit(BLANKS_SHOP), "msa": F.lit(BLANKS_MARKET)})
-    both = market_days.unionByName(blanks, allowMissingColumns=True).distinct()
+    # Only a real shop of that very name can repeat a row of the added one. All others stay where they lie.
+    namesake = F.col("schema_src").eqNullSafe(BLANKS_SHOP) & F.col("msa").eqNullSafe(BLANKS_MARKET)
+    added = market_days.where(namesake).unionByName(blanks, allowMissingColumns=True).distinct()
+    both = market_days.where(~namesake).distinct().unionByName(added)
     return both.select("date", _week_before(), *market_days.drop("date").columns)
 
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfwright import Sources, Stages
+from shelfwright.scorecard.card import BLANKS_MARKET, BLANKS_SHOP, with_blanks_shop
 from shelfwright.scorecard.summaries import dashboard_cube
 from shelfwright.session import TASK_BYTES, sized_session
 from shelfwright.sources.shop import read_table
 from shelfwright.stock.stockouts import spells
 from shelfwright.upkeep import sales as upkeep
-from tests.support import assert_same_rows, expected, initial_plan
+from tests.support import assert_same_rows, bag, expected, final_plan, initial_plan
 
 
 @pytest.fixture
@@ -92,3 +93,18 @@ def test_the_cube_shuffles_totals_and_no_variants(stages, odd_folder):
     cube = dashboard_cube(stages.categorised_days)
     assert len(shuffles(cube, "variant_id")) == len(shuffles(stages.categorised_days, "variant_id"))
     assert_same_rows(cube, expected(odd_folder).table("score_card_cube"))
+
+
+def test_the_blanks_shop_is_added_without_shuffling_the_real_ones(spark):
+    day = ["DATE '2020-10-08' AS date", "'Thursday' AS day_of_week", "variant_id", "0L AS sku_sales_quantity"]
+    variants = spark.range(4).selectExpr("nullif(id % 2, 0) AS variant_id").repartition("variant_id")
+
+    def beside(shop: str, market: str) -> DataFrame:
+        own = [f"'{shop}' AS schema_src", f"'{market}' AS msa", "bigint(NULL) AS inventory_quantity"]
+        return with_blanks_shop(variants.selectExpr(*day, *own), grid)
+
+    grid = spark.range(2).selectExpr("nullif(id, 0) AS variant_id").coalesce(1).selectExpr(*day)
+    assert bag(beside(BLANKS_SHOP, BLANKS_MARKET), "variant_id") == [(None,), (1,)]
+    rows = beside("shop_mia", "MIA")
+    assert bag(rows, "variant_id") == [(None,), (None,), (1,), (1,)]
+    assert "hashpartitioning(date" not in final_plan(rows)
