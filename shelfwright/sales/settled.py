@@ -10,10 +10,13 @@ from shelfwright.operators.greatest import greatest_per_key
 from shelfwright.sources.rules import Rules
 
 
-def newest_versions(versions: DataFrame, *also: Column) -> DataFrame:
-    """Per ``id``, the version that arrived last. Ties go to the greatest values in column order."""
-    content = [name for name in versions.columns if name not in ("id", "synced_at")]
-    return greatest_per_key(versions, ["id"], ["synced_at", *content], *also).drop("synced_at")
+def newest_versions(versions: DataFrame, *also: Column, by_id: bool = False) -> DataFrame:
+    """Per ``id``, the version that arrived last. Ties go to the greatest values in column order.
+
+    With ``by_id`` they stay partitioned by it. A join on it then needs no shuffle, but cannot split a hot id.
+    """
+    order = ["synced_at", *(name for name in versions.columns if name not in ("id", "synced_at"))]
+    return greatest_per_key(versions, ["id"], order, *also, id_first=by_id).drop("synced_at")
 
 
 def settled_orders(shop_orders: DataFrame, rules: Rules | None = None) -> DataFrame:
@@ -32,7 +35,7 @@ def settled_orders(shop_orders: DataFrame, rules: Rules | None = None) -> DataFr
 
 def line_facts(orders: DataFrame, order_lines: DataFrame, refund_lines: DataFrame) -> DataFrame:
     """One row per line of the ``settled_orders``, with the order's details and the units refunded."""
-    lines = newest_versions(order_lines).selectExpr(
+    lines = newest_versions(order_lines, by_id=True).selectExpr(
         "id AS line_id", "_sdc_source_key_id AS order_id", "variant_id", "quantity"
     )
     refunded = (

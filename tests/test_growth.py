@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfwright import Sources, Stages
+from shelfwright.sales.settled import return_rates
 from shelfwright.scorecard.card import BLANKS_MARKET, BLANKS_SHOP, with_blanks_shop
 from shelfwright.scorecard.summaries import dashboard_cube
 from shelfwright.session import TASK_BYTES, sized_session
@@ -108,3 +109,8 @@ def test_the_blanks_shop_is_added_without_shuffling_the_real_ones(spark):
     rows = beside("shop_mia", "MIA")
     assert bag(rows, "variant_id") == [(None,), (None,), (1,), (1,)]
     assert "hashpartitioning(date" not in final_plan(rows)
+
+
+def test_lines_meet_their_refunds_where_they_are_settled(stages, odd_folder):
+    assert shuffles(stages.line_facts, "variant_id") == [["order_id"]]
+    assert_same_rows(return_rates(stages.line_facts), expected(odd_folder).table("refund_cancel_rates"))
