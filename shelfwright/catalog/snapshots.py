@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.times import head_office_time
 from shelfwright.operators.days import with_run_number
-from shelfwright.operators.greatest import greatest_per_key
+from shelfwright.operators.greatest import greatest_per_key, top_per_key
 from shelfwright.operators.joins import broadcast_if_small
 from shelfwright.operators.series import Series
 from shelfwright.stock.calendar import Calendar
@@ -75,10 +75,12 @@ def load_in_force(chosen: DataFrame, day: Column) -> datetime | None:
 def daily_snapshots(loads: DataFrame, chosen: DataFrame) -> DataFrame:
     """The distinct listings of the chosen loads. Rows that disagree about a listing all stay.
 
-    They are partitioned by variant like daily stock, so one shuffle serves to drop copies and to join.
+    They are partitioned by variant like daily stock and sorted by ``LISTING_DAY``, so one shuffle and one
+    sort serve to drop copies and to join. A variant's listings travel side by side, where their texts
+    compress to a fraction.
     """
     codes = F.map_from_arrays(F.lit(list(MARKET_CODES)), F.lit(list(MARKET_CODES.values())))
-    return (
+    listings = (
         loads.where(is_listing())
         .join(chosen, "load_date")
         .select(
@@ -93,9 +95,12 @@ def daily_snapshots(loads: DataFrame, chosen: DataFrame) -> DataFrame:
             "qty_of_bins",
             F.explode(F.coalesce(F.try_element_at(codes, "msa"), F.array("msa"))).alias("msa"),
         )
+        .sortWithinPartitions("variant_id", "msa", "date")
         .repartition("variant_id")
-        .distinct()
     )
+    # Before a ``distinct``, Spark would drop the sort above as needless.
+    whole_row = [*LISTING_DAY, *listings.drop(*LISTING_DAY).columns]
+    return top_per_key(listings, whole_row, ["variant_id"], 1, "copy").drop("copy")
 
 
 def fill_days(snapshots: DataFrame, chosen: DataFrame, calendar: Calendar) -> DataFrame:

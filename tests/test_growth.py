@@ -114,3 +114,10 @@ def test_the_blanks_shop_is_added_without_shuffling_the_real_ones(spark):
 def test_lines_meet_their_refunds_where_they_are_settled(stages, odd_folder):
     assert shuffles(stages.line_facts, "variant_id") == [["order_id"]]
     assert_same_rows(return_rates(stages.line_facts), expected(odd_folder).table("refund_cancel_rates"))
+
+
+def test_the_listings_of_a_variant_are_shuffled_side_by_side(stages, odd_folder):
+    after, before = final_plan(stages.snapshots).split("Exchange hashpartitioning(variant_id")
+    assert re.search(r"Sort \[variant_id#", before)
+    assert "HashAggregate" not in after
+    assert_same_rows(stages.snapshots, expected(odd_folder).table("product_snapshot"))
