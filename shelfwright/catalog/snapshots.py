@@ -105,7 +105,8 @@ def daily_snapshots(loads: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def fill_days(snapshots: DataFrame, chosen: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per calendar day and listing of the newest snapshot. Of rival rows, the roomiest wins."""
-    settled = greatest_per_key(snapshots, LISTING_DAY, _PREFERENCE, F.count("*").alias("versions"))
+    versions = F.count("*").alias("versions")
+    settled = greatest_per_key(snapshots, LISTING_DAY, _PREFERENCE, versions, id_first=True)
     in_order = Series([], ["snapshot_date"], F.year("snapshot_date"))
     terms = in_order.with_neighbours(chosen, following={"replaced": "snapshot_date"})
     in_force = settled.withColumnRenamed("date", "snapshot_date").join(terms, "snapshot_date")

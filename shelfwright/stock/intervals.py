@@ -63,14 +63,21 @@ def closing_spans(records: DataFrame, as_of: datetime) -> DataFrame:
     the daily rows, which are several times as many, are not shuffled again.
 
     A variant's records travel side by side, where they compress to a fraction. Those of unknown items,
-    which have no variant, are spread by location and day until they have been reduced.
+    which have no variant, are spread by location and day until they have been reduced. The local time
+    travels as its distance from the stamp, which repeats from record to record.
     """
     dated = records.withColumn("start_date", F.col(LOCAL_TIME).cast("date"))
     spread = F.when(F.isnull("variant_id"), F.hash("inventory_location", "start_date"))
     placed = dated.withColumn("spread", spread).sortWithinPartitions("variant_id", "location_id", LOCAL_TIME)
+    gathered = (
+        placed.withColumn("ahead", F.col(LOCAL_TIME) - _stamp_time())
+        .drop(LOCAL_TIME)
+        .repartition("variant_id", "spread")
+        .withColumn(LOCAL_TIME, _stamp_time() + F.col("ahead"))
+    )
     day = ["variant_id", "inventory_location", "start_date", "spread"]
     last_first = [F.desc(name) for name in _record_order(records)]
-    closings = top_per_key(placed.repartition("variant_id", "spread"), day, last_first, 1, "place").select(
+    closings = top_per_key(gathered, day, last_first, 1, "place").select(
         "inventory_location", *_article(records), *_ORIGIN, "start_date", _local_now(as_of).alias("now")
     )
     by_day = Window.partitionBy("variant_id", "inventory_location").orderBy("start_date")
@@ -99,6 +106,11 @@ def _description(rows: DataFrame) -> list[str]:
     return ["description"] if "description" in rows.columns else DESCRIPTION
 
 
+def _stamp_time() -> Column:
+    """The UTC time in the record's stamp, or a fixed time where a hand-written stamp has none."""
+    return F.coalesce(stamps.utc_time(F.col("inventory_update_utc_timestamp")), moment(datetime(1970, 1, 1)))
+
+
 def _local_now(as_of: datetime) -> Column:
     """The as-of time by the offset in the record's own stamp. Hand-written stamps may be invalid."""
     stamp = F.col("inventory_update_utc_timestamp")

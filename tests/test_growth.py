@@ -11,8 +11,10 @@ from shelfwright import Sources, Stages
 from shelfwright.sales.settled import return_rates
 from shelfwright.scorecard.card import BLANKS_MARKET, BLANKS_SHOP, with_blanks_shop
 from shelfwright.scorecard.summaries import dashboard_cube
+from shelfwright.scorecard.supply import supply_rollup
 from shelfwright.session import TASK_BYTES, sized_session
 from shelfwright.sources.shop import read_table
+from shelfwright.stock.intervals import LOCAL_TIME
 from shelfwright.stock.stockouts import spells
 from shelfwright.upkeep import sales as upkeep
 from tests.support import assert_same_rows, bag, expected, final_plan, initial_plan
@@ -121,3 +123,15 @@ def test_the_listings_of_a_variant_are_shuffled_side_by_side(stages, odd_folder)
     assert re.search(r"Sort \[variant_id#", before)
     assert "HashAggregate" not in after
     assert_same_rows(stages.snapshots, expected(odd_folder).table("product_snapshot"))
+
+
+def test_stock_records_are_shuffled_with_one_time_only(stages, odd_folder):
+    assert ["variant_id", "spread"] in shuffles(stages.stock_spans, "inventory_update_utc_timestamp")
+    assert ["variant_id", "spread"] not in shuffles(stages.stock_spans, LOCAL_TIME)
+    rollup = supply_rollup(stages.market_supply, stages.filled_catalog)
+    assert_same_rows(rollup, expected(odd_folder).table("days_of_supply_rollup"))
+
+
+def test_rival_listings_are_settled_without_a_sort_of_their_own(stages):
+    after, _ = final_plan(stages.filled_catalog).split("Exchange hashpartitioning(variant_id")
+    assert after.count("Sort [") == 1 and "xxhash64" not in after
